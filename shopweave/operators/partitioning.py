@@ -1,0 +1,15 @@
+"""Control over how rows are spread across tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a file scan ahead of expensive per-row work.
+
+    A few compressed files can hold a lot of work in fewer splits than there are cores. A scan
+    that already has enough splits, as any large one does, is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
