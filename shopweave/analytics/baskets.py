@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from shopweave.operators.cooccurrence import top_partners
 from shopweave.operators.itemsets import frequent_itemsets
 from shopweave.operators.joins import lookup
+from shopweave.plans.retail.clean import purchases
 from shopweave.workspace import checkpoint
 
 
 def _baskets(lines: DataFrame) -> tuple[DataFrame, int]:
     """The distinct products (``item``) bought on each invoice (``basket``), and the basket count."""
-    bought = lines.where("quantity > 0 AND invoice_id IS NOT NULL AND product_id IS NOT NULL")
+    bought = purchases(lines).where("invoice_id IS NOT NULL AND product_id IS NOT NULL")
     members = checkpoint(bought.selectExpr("invoice_id AS basket", "product_id AS item").distinct())
     return members, members.select("basket").distinct().count()
 

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopweave.analytics.retail import with_invoice_day
 from shopweave.functions.dates import month_label
 from shopweave.functions.scoring import is_high_value
 from shopweave.plans.customer.engagement import session_rows
-from shopweave.plans.retail.clean import of_known_customers
+from shopweave.plans.retail.clean import of_known_customers, with_invoice_day
 
 # 2**14 registers, at most 16 KB per sketch, give a standard error of about 0.8%.
 _HLL_REGISTER_BITS = 14

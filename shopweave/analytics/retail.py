@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopweave.functions.dates import month_label, month_number, utc_date
+from shopweave.functions.dates import month_label, month_number
 from shopweave.functions.money import sum_amounts, to_amount
 from shopweave.functions.text import empty_to_null
 from shopweave.operators.joins import lookup, matching
 from shopweave.operators.ordered import as_of_join, exact_median, running, with_quantile_bands
-from shopweave.plans.retail.clean import of_known_customers
+from shopweave.plans.retail.clean import of_known_customers, purchases, with_invoice_day
 from shopweave.workspace import checkpoint
 
 
-def with_invoice_day(lines: DataFrame) -> DataFrame:
-    """The lines that have a date, with its UTC ``day``."""
-    return lines.where("invoice_date IS NOT NULL").withColumn("day", utc_date("invoice_date"))
-
-
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Gross revenue, returns and net per country and month, with year to date and the year before.
 
@@ -165,8 +160,8 @@ def match_returns(lines: DataFrame) -> DataFrame:
         "-bigint(quantity) AS returned_units",
     )
     returns = checkpoint(returns)
-    purchases = of_known_customers(lines).where("quantity > 0")
-    sales = matching(purchases, returns.select(key).distinct(), key).selectExpr(
+    sold = purchases(of_known_customers(lines))
+    sales = matching(sold, returns.select(key).distinct(), key).selectExpr(
         *key,
         "invoice_date AS sale_date",
         "invoice_id AS sale_invoice_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopweave.functions.dates import parse_utc_time
+from shopweave.functions.dates import parse_utc_time, utc_date
 from shopweave.functions.money import line_total
 from shopweave.functions.text import empty_to_null, fingerprint
 from shopweave.operators.rules import passing
@@ -88,3 +88,13 @@ def _customer_key(column: str) -> Column:
 
 def of_known_customers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("customer_id") != UNKNOWN_CUSTOMER)
+
+
+def purchases(lines: DataFrame) -> DataFrame:
+    """The lines that are not returns."""
+    return lines.where("quantity > 0")
+
+
+def with_invoice_day(lines: DataFrame) -> DataFrame:
+    """The lines that have a date, with its UTC ``day``."""
+    return lines.where("invoice_date IS NOT NULL").withColumn("day", utc_date("invoice_date"))

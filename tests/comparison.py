@@ -20,7 +20,7 @@ def data_dir(name: str) -> str:
 
 def run_sql(sql: str, folder: str, **frames: DataFrame) -> pa.Table:
     """Run SQL, which may name definitions, over a folder's tables and the given Spark results."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else str(path)
             connection.read_parquet(files).create_view(path.stem)
