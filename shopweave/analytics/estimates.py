@@ -96,7 +96,8 @@ def frequent_routes(logs: DataFrame, one_in: int = 1000) -> DataFrame:
     partial = routes.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch"), F.count("*").alias("routes")
     )
-    merged = partial.agg(
+    # A constant key gives no row, rather than an empty sketch, if there are no routes at all.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         F.sum("routes").alias("total_routes"),
     )

@@ -123,6 +123,15 @@ def flatten_inferred(records: DataFrame) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in output.items()))
 
 
+def stacked(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of two inferred tables. A column on whose type they disagree becomes text."""
+    types = dict(other.dtypes)
+    disputed = [name for name, found in one.dtypes if types.get(name, found) != found]
+    as_text = {name: F.col(name).cast("string") for name in disputed}
+    one, other = one.withColumns(as_text), other.withColumns(as_text)
+    return one.unionByName(other, allowMissingColumns=True)
+
+
 def _value_at(steps: Steps, reached: Mapping[Steps, Column]) -> Column:
     if steps in reached:
         return reached[steps]

@@ -67,10 +67,8 @@ def json_inferred_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
         flat = json_inference.flatten_inferred(records.where(F.col("source") == source))
         return stage(flat, space.path(source))
 
-    web, engagement = concurrently(
-        spark, *(partial(stage_feed, source) for source in json_feeds.FEED_SCHEMAS)
-    )
-    return web.unionByName(engagement, allowMissingColumns=True)
+    staged = concurrently(spark, *(partial(stage_feed, feed) for feed in json_feeds.FEED_SCHEMAS))
+    return json_inference.stacked(*staged)
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,12 +76,10 @@ def _overwrite(rows: DataFrame, table: str, partition_by: Sequence[str], mode: s
 
 def empty_partition(spark: SparkSession, table: str, column: str, value: str | None) -> None:
     """Overwrite one partition with no rows, which :func:`replace_partitions` cannot express."""
-    partition = qualified(column)
+    partition = f"{qualified(column)} = {_literal(value)}"
+    nulls = ", ".join("NULL" for name in spark.table(table).columns if name != column)
     with session_settings(spark, {_OVERWRITE_MODE: "static"}):
-        spark.sql(
-            f"INSERT OVERWRITE {table} PARTITION ({partition} = {_literal(value)}) "
-            f"SELECT * EXCEPT ({partition}) FROM {table} WHERE false"
-        )
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition}) SELECT {nulls} WHERE false")
 
 
 def describe_table(spark: SparkSession, table: str) -> dict[str, str | int | bool | None]:

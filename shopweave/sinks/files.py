@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 
 # Standard CSV in which every text survives: quotes are doubled, a backslash is plain text,
-# spaces stay, and line breaks inside a field are not rewritten.
+# and spaces stay.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -43,5 +42,5 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     ``single_file`` funnels the export through one task and suits small outputs only.
     """
     replacing(rows.repartition(1) if single_file else rows).options(
-        **CSV_DIALECT, timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ss"
+        **CSV_DIALECT, lineSep="\n", timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ss"
     ).csv(folder)

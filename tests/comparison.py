@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shopweave import specs
 
@@ -60,6 +60,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     )
 
 
+def files_in(spark: SparkSession, folder: str) -> list[str]:
+    """All data files below a folder. Spark names each written file anew."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return sorted(listing.inputFiles())
+
+
 def _without_zones(table: pa.Table) -> pa.Table:
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, types)))
