@@ -9,48 +9,34 @@ from pyspark.sql import functions as F
 
 from shopweave.functions.text import empty_to_null, loose_id, plain_words
 from shopweave.operators.components import connected_components
-from shopweave.operators.joins import lookup
-from shopweave.operators.ranking import top_per_group
+from shopweave.operators.joins import lookup, matching, without
+from shopweave.operators.partitioning import spread
 from shopweave.workspace import checkpoint
 
+# A spelling of a name within one postcode or city.
+_ENTRY = ["kind", "value", "spelling"]
+_PAIR = ["customer_id", "matched_customer_id"]
 
-def _contact_keys() -> dict[str, Column]:
-    email = F.lower(F.trim("contact.email"))
-    digits = F.regexp_replace("contact.phone", "[^0-9]", "")
-    return {"email": F.when(email.contains("@"), email), "phone": empty_to_null(digits)}
-
-
-def _each(values: Mapping[str, Column]) -> Column:
-    """A generator of one (``kind``, ``value``) row per entry."""
-    entries = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
-    return F.explode(entries).alias("kind", "value")
 
+def unified_customers(web: DataFrame) -> DataFrame:
+    """Group the accounts that share an email or phone, directly or through other accounts.
 
-def _linked_accounts(web: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    """Each ``customer_id`` with a ``person`` that is the same for accounts linked by shared keys.
-
-    Every holder of a key is linked to its first holder only, so a key that thousands of accounts
-    share costs one edge for each of them.
+    A group's ``unified_id`` is its smallest customer id. Every holder of an email or phone is
+    linked to its first holder only, so one that thousands of accounts share costs an edge each.
     """
-    known = web.where("customer_id IS NOT NULL")
-    holders = checkpoint(known.select("customer_id", _each(keys)).distinct())
+    holders = checkpoint(_held_keys(web, _contact_keys()))
     held = holders.where("value IS NOT NULL")
     first_holders = held.groupBy("kind", "value").agg(
         F.min("customer_id").alias("a"), F.count("*").alias("holders")
     )
     links = lookup(held, first_holders.where("holders > 1"), ["kind", "value"], "inner")
     components = connected_components(links.selectExpr("a", "customer_id AS b"))
-    accounts = holders.select("customer_id").distinct()
-    labelled = accounts.join(components.toDF("customer_id", "person"), "customer_id", "left")
-    return checkpoint(labelled.withColumn("person", F.coalesce("person", "customer_id")))
-
-
-def unified_customers(web: DataFrame) -> DataFrame:
-    """Group the accounts that share an email or phone, directly or through other accounts.
-
-    A group's ``unified_id`` is its smallest customer id.
-    """
-    accounts = _linked_accounts(web, _contact_keys())
+    accounts = checkpoint(
+        holders.select("customer_id")
+        .distinct()
+        .join(components.toDF("customer_id", "person"), "customer_id", "left")
+        .withColumn("person", F.coalesce("person", "customer_id"))
+    )
     groups = accounts.groupBy("person").agg(
         F.min("customer_id").alias("unified_id"), F.count("*").alias("group_size")
     )
@@ -61,86 +47,113 @@ def probable_duplicates(web: DataFrame, min_similarity: float = 0.8) -> DataFram
     """Pairs of accounts with nearly the same name in the same postcode or city.
 
     Case, accents, punctuation and word order are ignored, and beyond that one letter may be
-    wrong, missing, added or swapped with its neighbour. Accounts that an id, email or phone
-    already links are not reported.
+    wrong, missing, added or swapped with its neighbour. Pairs that agree in id, email or phone
+    are not reported, since those are known to belong together.
 
-    Where many accounts carry the same name and place, each is paired with the first two of them.
-    That ties all of them together without listing every combination.
+    Accounts with the same spelling and place are each paired with the first of them, and that
+    one stands for them towards similar spellings. This ties together exactly the accounts that
+    listing every combination would.
     """
-    persons = _linked_accounts(web, {**_contact_keys(), "id": loose_id("customer_id")})
-    listings = checkpoint(lookup(_listings(web), persons, ["customer_id"], "inner"))
-
-    entry = ["kind", "value", "spelling"]
-    per_person = listings.groupBy(*entry, "person").agg(
-        F.min(F.struct("customer_id", "name")).alias("other")
-    )
-    delegates = top_per_group(per_person, entry, ["other"], 2, "place").selectExpr(
-        "kind", "value", "spelling AS other_spelling", "person AS other_person", "other"
-    )
-    similar = _similar_spellings(listings.select(entry).distinct(), min_similarity)
-    partners = lookup(similar, delegates, ["kind", "value", "other_spelling"], "inner")
-    matches = lookup(listings, partners, entry, "inner").where("person != other_person")
-
-    pair = F.sort_array(F.array(F.struct("customer_id", "name"), "other"))
-    named = matches.select(
-        pair[0]["customer_id"].alias("customer_id"),
-        pair[1]["customer_id"].alias("matched_customer_id"),
-        F.struct(
-            "name_similarity", pair[0]["name"].alias("name"), pair[1]["name"].alias("matched_name")
-        ).alias("evidence"),
-        "kind",
-    )
-    return (
-        named.groupBy("customer_id", "matched_customer_id")
-        .agg(
-            F.max("evidence").alias("evidence"),
-            F.expr("bool_or(kind = 'postcode') AS same_postcode"),
-            F.expr("bool_or(kind = 'city') AS same_city"),
-        )
-        .select("customer_id", "matched_customer_id", "evidence.*", "same_postcode", "same_city")
+    listings = checkpoint(_listings(web))
+    entries = checkpoint(listings.groupBy(_ENTRY).agg(F.min("account").alias("first_account")))
+    same_spelling = lookup(listings, entries, _ENTRY, "inner").selectExpr(
+        "kind", "array(account, first_account) AS accounts", "1D AS name_similarity"
     )
+    pairs = checkpoint(_best_evidence(same_spelling.union(_typos(entries, min_similarity))))
+
+    held = _held_keys(web, {**_contact_keys(), "id": loose_id("customer_id")}).dropna()
+    of_matched = held.withColumnRenamed("customer_id", "matched_customer_id")
+    offered = lookup(pairs.select(_PAIR), of_matched, ["matched_customer_id"], "inner")
+    return without(pairs, matching(offered, held, held.columns), _PAIR)
+
+
+def _contact_keys() -> dict[str, Column]:
+    email = F.lower(F.trim("contact.email"))
+    digits = F.regexp_replace("contact.phone", "[^0-9]", "")
+    return {"email": F.when(email.contains("@"), email), "phone": empty_to_null(digits)}
+
+
+def _each(values: Mapping[str, Column]) -> Column:
+    """A generator of one (``kind``, ``value``) row per entry."""
+    entries = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+    return F.explode(entries).alias("kind", "value")
+
+
+def _held_keys(web: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Every (``kind``, ``value``) that each ``customer_id`` has had in any of its records."""
+    return web.where("customer_id IS NOT NULL").select("customer_id", _each(keys)).distinct()
 
 
 def _listings(web: DataFrame) -> DataFrame:
-    """Each account under each of its places, by its name as written and with the words sorted."""
+    """Each ``account`` under each of its places, by its name as written and with sorted words."""
     places = {
         "postcode": F.array_join(plain_words("zip"), ""),
         "city": F.array_join(plain_words("city"), ""),
     }
-    words = plain_words("name")
-    spellings = F.array(F.array_join(words, " "), F.array_join(F.sort_array(words), " "))
-    addresses = web.where("customer_id IS NOT NULL").select(
-        "customer_id", "name", "contact.address.zip", "contact.address.city"
-    )
+    spellings = F.array(F.array_join("words", " "), F.array_join(F.sort_array("words"), " "))
     return (
-        addresses.distinct()
-        .withColumn("spelling", F.explode(F.array_distinct(spellings)))
-        .select("customer_id", "name", "spelling", _each(places))
+        web.where("customer_id IS NOT NULL")
+        .select("customer_id", "name", "contact.address.zip", "contact.address.city")
+        .distinct()
+        .withColumns({"account": F.struct("customer_id", "name"), "words": plain_words("name")})
+        .select("account", "words", _each(places))
+        .select("account", "kind", "value", F.explode(F.array_distinct(spellings)).alias("spelling"))
         .where("spelling != '' AND value != ''")
     )
 
 
-def _similar_spellings(entries: DataFrame, min_similarity: float) -> DataFrame:
-    """Pair each spelling with those of the same place that are one typo away, and with itself.
+def _typos(entries: DataFrame, min_similarity: float) -> DataFrame:
+    """The first accounts of any two entries of one place whose spellings are a typo apart.
 
     Two spellings are a typo apart only if they become equal when each loses at most one letter.
-    Joining on those shortened forms finds every such pair, and a form can only be shared by as
-    many spellings as there are ways to insert a letter, however crowded the place is.
+    Joining on hashes of those shortened forms finds every such pair, and a form can only be shared
+    by as many spellings as there are ways to insert a letter, however crowded the place is.
     """
-    forms = entries.selectExpr(
-        "*",
+    entries = entries.withColumn("entry", F.xxhash64(*_ENTRY))
+    forms = spread(entries).selectExpr(
+        "entry",
         """explode(array_distinct(transform(
                sequence(0, length(spelling)),
                kept -> xxhash64(kind, value, left(spelling, kept) || substr(spelling, kept + 2))
            ))) AS form""",
-    ).select("form", F.xxhash64(*entries.columns).alias("entry"))
-    neighbours = forms.join(forms.toDF("form", "other_entry"), "form").drop("form").distinct()
-
-    numbered = entries.withColumn("entry", F.xxhash64(*entries.columns))
-    others = numbered.withColumnsRenamed({"entry": "other_entry", "spelling": "other_spelling"})
-    pairs = neighbours.join(numbered, "entry").join(others, ["other_entry", "kind", "value"])
+    )
+    # A merge join reads both sides from one shuffle, so the forms are only made once.
+    neighbours = (
+        forms.join(forms.toDF("other_entry", "form").hint("merge"), "form")
+        .where("entry < other_entry")
+        .drop("form")
+        .distinct()
+    )
+    others = entries.withColumnsRenamed(
+        {"entry": "other_entry", "spelling": "other_spelling", "first_account": "other_account"}
+    )
     edits = F.levenshtein("spelling", "other_spelling", threshold=2)
     similarity = 1 - edits / F.greatest(F.length("spelling"), F.length("other_spelling"))
-    return pairs.where((edits >= 0) & (similarity >= min_similarity)).select(
-        *entries.columns, "other_spelling", similarity.alias("name_similarity")
+    return (
+        neighbours.join(entries, "entry")
+        .join(others, ["other_entry", "kind", "value"])
+        .where((edits >= 0) & (similarity >= min_similarity))
+        .select("kind", F.array("first_account", "other_account"), similarity)
+    )
+
+
+def _best_evidence(matches: DataFrame) -> DataFrame:
+    """One row per pair of different ``accounts``: their closest names and the places they share."""
+    named = matches.withColumn("accounts", F.sort_array("accounts")).selectExpr(
+        "accounts[0].customer_id AS customer_id",
+        "accounts[1].customer_id AS matched_customer_id",
+        "name_similarity",
+        "accounts[0].name AS name",
+        "accounts[1].name AS matched_name",
+        "kind",
+    )
+    return (
+        named.where("customer_id != matched_customer_id")
+        .groupBy(_PAIR)
+        .agg(
+            F.max(F.struct("name_similarity", "name", "matched_name")).alias("closest"),
+            F.expr("bool_or(kind = 'postcode') AS same_postcode"),
+            F.expr("bool_or(kind = 'city') AS same_city"),
+        )
+        .select(*_PAIR, "closest.*", "same_postcode", "same_city")
     )

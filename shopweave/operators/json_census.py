@@ -2,35 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from shopweave.workspace import checkpoint
+from shopweave.schemas import BIGINT, TEXT, record
 
-_LEVELS_PER_PASS = 6
-
-_KIND = """
-    CASE WHEN fields IS NOT NULL THEN 'object'
-         WHEN elements IS NOT NULL THEN 'array'
-         ELSE CASE schema_of_variant(value)
-              WHEN 'STRING' THEN 'string'
-              WHEN 'BIGINT' THEN 'integer'
-              WHEN 'BOOLEAN' THEN 'boolean'
-              ELSE 'number' END
-    END"""
-
-_ITSELF_AND_MEMBERS = f"""
-    inline(concat(
-        array(named_struct('steps', steps, 'kind', coalesce(kind, {_KIND}), 'value', NULL::variant)),
-        coalesce(
-            transform(map_entries(fields), field -> named_struct(
-                'steps', array_append(steps, field.key), 'kind', NULL::string, 'value', field.value)),
-            transform(elements, element -> named_struct(
-                'steps', array_append(steps, NULL), 'kind', NULL::string, 'value', element)),
-            array())))"""
+_KINDS = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "integer",
+    float: "number",
+    bool: "boolean",
+}
+_FINDING = record(steps=ArrayType(TEXT), kind=TEXT, occurrences=BIGINT)
 
 
 def census(records: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -39,38 +30,38 @@ def census(records: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     The path is given as ``steps``: field names, and a null for each descent into a list. ``kind``
     is 'object', 'array', 'string', 'integer', 'number' or 'boolean'.
 
-    One pass opens several levels without a shuffle and counts them on the map side. Only values
-    nested deeper than that wait for another pass.
+    SQL has no recursive walk, and opening a variant level by level copies every value once per
+    level. So each batch of records is walked in Python, and only its counts are shuffled.
     """
-    waiting = records.selectExpr(
-        *keys, "array()::array<string> AS steps", f"`{column}` AS value", "1L AS occurrences"
-    )
-    passes = []
-    while True:
-        nodes = waiting.withColumn("kind", F.lit(None).cast("string"))
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _open_level(nodes, keys)
-        counted = checkpoint(
-            nodes.groupBy(*keys, "steps", "kind", F.to_json("value").alias("deeper")).agg(
-                F.sum("occurrences").alias("occurrences")
-            )
-        )
-        passes.append(counted.where("kind IS NOT NULL AND size(steps) > 0").drop("deeper"))
-        waiting = counted.where("kind IS NULL").withColumn("value", F.parse_json("deeper"))
-        if waiting.isEmpty():
-            return reduce(DataFrame.union, passes)
+    counted = StructType([*(records.schema[key] for key in keys), *_FINDING])
+
+    def count_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def visit(value: object, path: tuple) -> None:
+            seen[path, type(value)] += 1
+            if isinstance(value, dict):
+                for name, member in value.items():
+                    visit(member, (*path, name))
+            elif isinstance(value, list):
+                for element in value:
+                    visit(element, (*path, None))
 
+        for batch in batches:
+            seen: Counter = Counter()
+            for *group, text in batch.itertuples(index=False):
+                visit(json.loads(text), (tuple(group),))
+            findings = [
+                (*group, steps, _KINDS[kind], occurrences)
+                for ((group, *steps), kind), occurrences in seen.items()
+                if steps and kind in _KINDS
+            ]
+            yield pd.DataFrame(findings, columns=counted.names)
 
-def _open_level(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each unvisited value its kind, and add its members as unvisited values."""
-    opened = nodes.where(
-        "kind IS NOT NULL OR (value IS NOT NULL AND NOT is_variant_null(value))"
-    ).selectExpr(
-        "*",
-        "try_cast(value AS map<string, variant>) AS fields",
-        "try_cast(value AS array<variant>) AS elements",
+    return (
+        records.select(*keys, F.to_json(column))
+        .mapInPandas(count_values, counted)
+        .groupBy(*keys, "steps", "kind")
+        .agg(F.sum("occurrences").alias("occurrences"))
     )
-    return opened.selectExpr(*keys, "occurrences", _ITSELF_AND_MEMBERS)
 
 
 def path_label(steps: Column | str) -> Column:

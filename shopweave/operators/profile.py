@@ -52,34 +52,33 @@ def field_profile(records: DataFrame, schema: StructType) -> DataFrame:
     reports = [
         _field_report(path, data_type, values)
         for field in schema
-        for path, data_type, values in _places(field.name, field.dataType, F.array(field.name))
+        for path, data_type, values in _places(field.name, field.dataType, f"array(`{field.name}`)")
     ]
-    return records.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return records.selectExpr(f"array({', '.join(reports)}) AS reports").select(F.inline("reports"))
 
 
-def _places(
-    path: str, data_type: DataType, values: Column
-) -> Iterator[tuple[str, DataType, Column]]:
-    """This path and all below it, each with the array of a record's values at that path."""
+def _places(path: str, data_type: DataType, values: str) -> Iterator[tuple[str, DataType, str]]:
+    """This path and all below it, each with the SQL for the array of a record's values there."""
     yield path, data_type, values
-    present = F.array_compact(values)
+    present = f"array_compact({values})"
     if isinstance(data_type, StructType):
         for field in data_type:
-            yield from _places(f"{path}.{field.name}", field.dataType, present[field.name])
+            yield from _places(f"{path}.{field.name}", field.dataType, f"{present}.`{field.name}`")
     elif isinstance(data_type, ArrayType):
-        yield from _places(f"{path}[]", data_type.elementType, F.flatten(present))
+        yield from _places(f"{path}[]", data_type.elementType, f"flatten({present})")
 
 
-def _field_report(path: str, data_type: DataType, values: Column) -> Column:
-    def total(found: Column) -> Column:
-        return F.zeroifnull(F.sum(F.array_size(found)))
+def _field_report(path: str, data_type: DataType, values: str) -> str:
+    """The SQL aggregate that gives one row of the profile, as a struct."""
 
-    length = {StringType: F.length, ArrayType: F.array_size}.get(type(data_type))
-    empty = F.filter(values, lambda value: length(value) == 0) if length else F.array()
-    return F.struct(
-        F.lit(path).alias("path"),
-        F.lit(type_name(data_type)).alias("data_type"),
-        total(values).alias("slots"),
-        total(F.filter(values, lambda value: value.isNull())).alias("null_count"),
-        total(empty).alias("empty_count"),
-    )
+    def total(condition: str) -> str:
+        return f"zeroifnull(sum(array_size(filter({values}, value -> {condition}))))"
+
+    length = {StringType: "octet_length", ArrayType: "array_size"}.get(type(data_type))
+    return f"""struct(
+        '{path}' AS path,
+        '{type_name(data_type)}' AS data_type,
+        zeroifnull(sum(array_size({values}))) AS slots,
+        {total("value IS NULL")} AS null_count,
+        {total(f"{length}(value) = 0") if length else "0L"} AS empty_count
+    )"""

@@ -27,6 +27,15 @@ DEFAULT_TABLE = "customer_360_curated"
 log = logging.getLogger(__name__)
 
 
+def check_sources(
+    web: DataFrame, logs: DataFrame, delivery_order: Sequence[str] = WEB_DELIVERY_ORDER
+) -> None:
+    """Raise an error that names the columns if a source does not have its declared shape."""
+    require_schema(web, WEB_RECORD, "web source")
+    require_columns(web, list(delivery_order), "web source")
+    require_schema(logs, ENGAGEMENT_RECORD, "engagement source")
+
+
 @dataclass(frozen=True)
 class CustomerJob:
     """One run of the customer job. Each stage starts from the files of the one before.
@@ -81,9 +90,7 @@ class CustomerJob:
         self, web: DataFrame, logs: DataFrame, delivery_order: Sequence[str] = WEB_DELIVERY_ORDER
     ) -> list[DataFrame]:
         """Check both sources, then stage the flat transactions and the engagement roll-up."""
-        require_schema(web, WEB_RECORD, "web source")
-        require_columns(web, list(delivery_order), "web source")
-        require_schema(logs, ENGAGEMENT_RECORD, "engagement source")
+        check_sources(web, logs, delivery_order)
         return concurrently(
             self.spark,
             lambda: self._stage("transactions", versioned_transactions(web, delivery_order)),
@@ -91,16 +98,19 @@ class CustomerJob:
         )
 
     def stage_curated(self, transactions: DataFrame, rollup: DataFrame) -> DataFrame:
+        """Stitch, cleanse and score the staged sources, and stage the result."""
         curated = curate(transactions, rollup, self.run_time, self.high_value_amount)
         return self._stage("curated", curated)
 
     def publish(self, curated: DataFrame) -> DataFrame:
+        """Replace the table, creating its database if absent, and return its rows."""
         catalog.ensure_database(self.spark, self.database)
         published = catalog.replace_table(curated, self.table_name, ["region"])
         log.info("published %s", self.table_name)
         return published
 
     def folder(self, stage_name: str) -> str:
+        """Where the output of the named stage lies."""
         return f"{self.staging_dir}/{stage_name}"
 
     def _stage(self, name: str, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,14 +12,17 @@ from shopweave.functions.dates import run_stamp
 from shopweave.operators.joins import matching, without
 from shopweave.plans.customer.curate import curate
 from shopweave.plans.customer.engagement import record_totals, roll_up
-from shopweave.plans.customer.job import DEFAULT_DATABASE, DEFAULT_TABLE
+from shopweave.plans.customer.job import DEFAULT_DATABASE, DEFAULT_TABLE, check_sources
 from shopweave.plans.customer.web import TRANSACTION_KEY, versioned_transactions
-from shopweave.schemas import ENGAGEMENT_RECORD, WEB_RECORD, require_schema
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
 from shopweave.sinks.ledger import BatchLog, Ledger
 from shopweave.sinks.upsert import KeyedTable
 
+_CUSTOMER = ["customer_id"]
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CustomerMerge:
@@ -26,8 +30,9 @@ class CustomerMerge:
 
     The table alone is not enough to go on: it knows neither how new its copy of a transaction is
     nor the engagement of customers who have not bought yet. So ``state_dir`` keeps each batch's
-    flat transactions and engagement roll-up. A merge curates the batch's customers again from
-    that state and upserts the rows that differ; all others keep their load timestamp.
+    flat transactions and engagement roll-up, and the first load has to be merged like any other
+    batch. A merge curates the batch's customers again from that state and upserts the rows that
+    differ; all others keep their load timestamp.
 
     Batches may come in any order. One that stopped midway has to be merged again under the same
     name, and one that finished is ignored.
@@ -41,20 +46,33 @@ class CustomerMerge:
     def merge(
         self, batch: str, web: DataFrame, logs: DataFrame, run_time: datetime | None = None
     ) -> None:
+        """Merge the nested web and engagement records of the named batch."""
         ledger = Ledger(self.spark, f"{self.state_dir}/merged")
         if ledger.entry(batch):
+            log.info("batch %s is already merged", batch)
             return
+        check_sources(web, logs)
         stamp = run_stamp(run_time)
-        curated = curate(*self._history_of_batch(batch, web, logs), stamp)
+        customers, transactions, engagement = self._add_to_state(batch, web, logs)
+        curated = curate(
+            matching(transactions, customers, _CUSTOMER),
+            matching(engagement, customers, _CUSTOMER),
+            stamp,
+        )
 
         target = self._target
         catalog.ensure_database(self.spark, self.database)
         catalog.declare_table(self.spark, target.name, curated.schema, ["region"])
-        values = [name for name in curated.columns if name != "load_timestamp"]
-        target.upsert(without(curated, target.read(), values))
+        stored = target.read()
+        if stored.inputFiles():
+            values = [name for name in curated.columns if name != "load_timestamp"]
+            curated = without(curated, matching(stored, customers, _CUSTOMER), values)
+        target.upsert(curated)
         ledger.record(batch, {"run_time": stamp.isoformat()})
+        log.info("merged batch %s into %s", batch, target.name)
 
     def rows(self) -> DataFrame:
+        """The rows read from the table."""
         return self._target.read()
 
     @property
@@ -62,20 +80,19 @@ class CustomerMerge:
         name = catalog.qualified(self.database, self.table)
         return KeyedTable(self.spark, name, TRANSACTION_KEY, f"{self.state_dir}/pending", "region")
 
-    def _history_of_batch(self, batch: str, web: DataFrame, logs: DataFrame) -> list[DataFrame]:
-        """Add the batch to the state; return all transactions and engagement of its customers."""
+    def _add_to_state(
+        self, batch: str, web: DataFrame, logs: DataFrame
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Store the batch; return its customers, and the transactions and roll-ups of all."""
         transactions = BatchLog(self.spark, f"{self.state_dir}/transactions")
         engagement = BatchLog(self.spark, f"{self.state_dir}/engagement")
-        require_schema(web, WEB_RECORD, "web source")
-        require_schema(logs, ENGAGEMENT_RECORD, "engagement source")
         new_transactions, new_engagement = concurrently(
             self.spark,
             lambda: transactions.write(batch, versioned_transactions(web)),
             lambda: engagement.write(batch, roll_up(record_totals(logs))),
         )
-        key = ["customer_id"]
-        customers = new_transactions.select(key).union(new_engagement.select(key)).distinct()
-        return [
-            matching(transactions.read(new_transactions.schema), customers, key),
-            matching(engagement.read(new_engagement.schema), customers, key),
-        ]
+        return (
+            new_transactions.select(_CUSTOMER).union(new_engagement.select(_CUSTOMER)).distinct(),
+            transactions.read(new_transactions.schema),
+            engagement.read(new_engagement.schema),
+        )

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +29,10 @@ _JSON_TYPES = {
     "boolean": "boolean",
 }
 
+# Inferred column types, narrowest first, and the kinds of value that each can hold.
+_COLUMN_TYPES = {"boolean": {"boolean"}, "bigint": {"integer"}, "double": {"integer", "number"}}
+_NESTED_KINDS = {"object", "array"}
+
 # Field names from the record down, with None for each descent into a list.
 Steps = tuple[str | None, ...]
 
@@ -65,62 +68,56 @@ def schema_drift(records: DataFrame, declared: Mapping[str, StructType]) -> Data
     )
 
 
-def infer_leaves(records: DataFrame, max_paths: int = MAX_INFERRED_PATHS) -> dict[Steps, str]:
-    """Every path that holds a scalar in some record, with the narrowest SQL type that fits all.
-
-    A field that is an object in most records and text in a few keeps its nested fields and gets a
-    text column as well. Spark's own inference would collapse all of it into text.
-    """
-    scalars = census(records, [], "record").where("kind NOT IN ('object', 'array')")
-    found = scalars.groupBy("steps").agg(F.collect_set("kind")).take(max_paths + 1)
+def infer_leaves(records: DataFrame, max_paths: int = MAX_INFERRED_PATHS) -> dict[Steps, set[str]]:
+    """Every path that holds a scalar in some record, with all kinds of value found there."""
+    kinds = census(records, [], "record").groupBy("steps").agg(F.collect_set("kind"))
+    found = kinds.take(max_paths + 1)
     if len(found) > max_paths:
         raise ValueError(f"the records have more than {max_paths} different paths")
-    leaves = {tuple(steps): _column_type(set(kinds)) for steps, kinds in found}
+    leaves = {tuple(steps): set(seen) for steps, seen in found if set(seen) - _NESTED_KINDS}
     return dict(sorted(leaves.items(), key=lambda leaf: repr(leaf[0])))
 
 
-def _column_type(kinds: set[str]) -> str:
-    if kinds == {"boolean"}:
-        return "boolean"
-    if kinds == {"integer"}:
-        return "bigint"
-    return "double" if kinds <= {"integer", "number"} else "string"
-
-
 def flatten_inferred(records: DataFrame) -> DataFrame:
     """Replace the variant ``record`` by one typed column per scalar path found in any record.
 
     Lists become rows, each with a ``_position`` column, and a record without elements keeps one
     row. Lists of the same depth are laid side by side, so they never multiply each other.
+
+    A field that is an object in most records and text in a few keeps its nested fields and gets a
+    text column as well. Spark's own inference would collapse all of it into text.
     """
-    leaves = infer_leaves(records)
-    lists_by_depth: dict[int, dict[Steps, None]] = defaultdict(dict)
-    for steps in leaves:
-        for end, step in enumerate(steps):
-            if step is None:
-                lists_by_depth[steps[:end].count(None)][steps[:end]] = None
-
-    rows = records
-    output = {name: F.col(name) for name in records.columns if name != "record"}
+    waiting = infer_leaves(records)
+    rows, names = records, [name for name in records.columns if name != "record"]
     reached: dict[Steps, Column] = {(): F.col("record")}
-    for depth, paths in sorted(lists_by_depth.items()):
-        lists = {f"_list_{depth}_{number}": steps for number, steps in enumerate(paths)}
+
+    def new_name(steps: Steps) -> str:
+        names.append(_free_name(steps, names))
+        return names[-1]
+
+    for depth in count():
+        # Values are read before the next lists are opened, so once and not for every element.
+        at_depth = [steps for steps in waiting if steps.count(None) == depth]
         rows = rows.withColumns(
             {
-                name: F.coalesce(_value_at(steps, reached).try_cast("array<variant>"), F.array())
-                for name, steps in lists.items()
+                new_name(steps): _scalar(_value_at(steps, reached), waiting.pop(steps))
+                for steps in at_depth
             }
         )
+        if not waiting:
+            return rows.select(names)
+
+        lists = list(dict.fromkeys(_list_on(steps, depth) for steps in waiting))
+        arrays = [
+            F.coalesce(_value_at(steps, reached).try_cast("array<variant>"), F.array())
+            for steps in lists
+        ]
         position, elements = f"_position_{depth}", f"_elements_{depth}"
-        rows = rows.select("*", F.posexplode_outer(F.arrays_zip(*lists)).alias(position, elements))
-        for name, steps in lists.items():
-            element = reached[(*steps, None)] = F.col(f"{elements}.{name}")
-            label = _free_name((*steps, "position"), output)
-            output[label] = F.when(element.isNotNull(), F.col(position))
-
-    for steps, column_type in leaves.items():
-        output[_free_name(steps, output)] = _scalar(_value_at(steps, reached), column_type)
-    return rows.select(*(column.alias(name) for name, column in output.items()))
+        rows = rows.select("*", F.posexplode_outer(F.arrays_zip(*arrays)).alias(position, elements))
+        for number, steps in enumerate(lists):
+            element = reached[(*steps, None)] = F.col(elements)[str(number)]
+            place = F.when(element.isNotNull(), F.col(position))
+            rows = rows.withColumn(new_name((*steps, "position")), place)
 
 
 def stacked(one: DataFrame, other: DataFrame) -> DataFrame:
@@ -141,12 +138,24 @@ def _value_at(steps: Steps, reached: Mapping[Steps, Column]) -> Column:
     return F.try_element_at(parent.try_cast("map<string, variant>"), F.lit(name))
 
 
-def _scalar(value: Column, column_type: str) -> Column:
+def _list_on(steps: Steps, depth: int) -> Steps:
+    """The path of the list that ``steps`` enters after ``depth`` others."""
+    descents = [end for end, step in enumerate(steps) if step is None]
+    return steps[: descents[depth]]
+
+
+def _scalar(value: Column, kinds: set[str]) -> Column:
+    """The value as the narrowest SQL type that fits all scalar kinds; null where it is nested."""
+    scalar_kinds = kinds - _NESTED_KINDS
+    fitting = (name for name, holds in _COLUMN_TYPES.items() if scalar_kinds <= holds)
+    typed = value.try_cast(next(fitting, "string"))
+    if kinds == scalar_kinds:
+        return typed
     nested = F.substring_index(F.schema_of_variant(value), "<", 1).isin("OBJECT", "ARRAY")
-    return F.when(~nested, value.try_cast(column_type))
+    return F.when(~nested, typed)
 
 
-def _free_name(steps: Steps, taken: Mapping[str, Column]) -> str:
+def _free_name(steps: Steps, taken: Sequence[str]) -> str:
     """A plain lower-case column name for a path, numbered if another path already has it."""
     name = re.sub(r"[^a-z0-9]+", "_", "_".join(filter(None, steps)).lower()).strip("_") or "field"
     numbered = (f"{name}_{number}" for number in count(2))

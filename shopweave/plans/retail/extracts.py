@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from shopweave.operators.joins import without
 from shopweave.operators.partitioning import spread
 from shopweave.plans.retail.clean import LINE_COLUMNS, keyed_lines, source_lines, standardized
 from shopweave.plans.retail.job import DEFAULT_DATABASE, DEFAULT_TABLE
-from shopweave.schemas import BIGINT, DOUBLE, RETAIL_HEADER, TEXT, record
+from shopweave.schemas import RETAIL_HEADER
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
 from shopweave.sinks.files import export_csv
@@ -25,8 +26,14 @@ from shopweave.sources.retail_csv import read_trusted_csv
 from shopweave.storage import safe_name
 
 _PARTITIONS = ["country", "extract"]
-_FIGURES = record(
-    extract_name=TEXT, rows_read=BIGINT, rows_added=BIGINT, amount_added=DOUBLE, table_rows=BIGINT
+_FIGURES = pa.schema(
+    {
+        "extract_name": pa.string(),
+        "rows_read": pa.int64(),
+        "rows_added": pa.int64(),
+        "amount_added": pa.float64(),
+        "table_rows": pa.int64(),
+    }
 )
 
 log = logging.getLogger(__name__)
@@ -35,7 +42,8 @@ log = logging.getLogger(__name__)
 def concatenate(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the named extracts, repeats included, each with its ``extract_name``."""
     named = [
-        source_lines(rows).withColumn("extract_name", F.lit(name)) for name, rows in extracts.items()
+        source_lines(rows).withColumn("extract_name", F.lit(name))
+        for name, rows in extracts.items()
     ]
     return reduce(DataFrame.union, named)
 
@@ -88,10 +96,10 @@ class ExtractLoader:
     def load_all(self, extracts: DataFrame) -> DataFrame:
         """Load the extracts in order of ``extract_name`` and return the figures of each."""
         figures = [
-            self.load(name, extracts.where(F.col("extract_name") == name))
+            self.load(name, extracts.where(F.col("extract_name") == name))._asdict()
             for name in extract_sizes(extracts)
         ]
-        return self.spark.createDataFrame(figures, _FIGURES)
+        return self.spark.createDataFrame(pa.Table.from_pylist(figures, _FIGURES))
 
     def load(self, name: str, raw: DataFrame) -> Appended:
         """Append an extract, unless the ledger has it already, and return its figures."""
@@ -123,6 +131,7 @@ class ExtractLoader:
         return without(lines, others, ["line_key"])
 
     def write(self, new_lines: DataFrame) -> DataFrame:
+        """Replace the extract's own partitions and return the whole table."""
         return catalog.replace_partitions(new_lines, self.table_name, _PARTITIONS)
 
     def rows(self) -> DataFrame:

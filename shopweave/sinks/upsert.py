@@ -12,7 +12,8 @@ from shopweave.operators.joins import matching, without
 from shopweave.sinks import catalog
 from shopweave.sinks.files import stage
 from shopweave.storage import read_note, write_note
-from shopweave.workspace import checkpoint
+
+Partitions = set[str | None]
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class KeyedTable:
     partition: str | None = None
 
     def read(self) -> DataFrame:
+        """The table's rows, after finishing a swap that was cut short."""
         self._publish_pending()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
@@ -38,43 +40,62 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Replace all stored rows that share a key with ``changes``. Null keys match each other."""
         stored = self.read()
-        changes = checkpoint(changes)
-        vacated: set[str | None] = set()
+        if not stored.inputFiles():
+            self._overwrite(changes)
+            return
+        # Staged files have a known size, so Spark joins a small batch without shuffling the table.
+        changes = stage(changes, f"{self.pending_dir}/changes")
+        vacated: Partitions = set()
         if self.partition:
-            receiving = self._partitions_of(changes)
+            receiving, vacated = self._affected_partitions(stored, changes)
             if not receiving:
                 return
-            if self.partition not in self.keys:
-                vacated = self._partitions_of(matching(stored, changes, self.keys)) - receiving
             stored = self._within(stored, receiving | vacated)
-        pending = stage(without(stored, changes, self.keys).unionByName(changes), self.pending_dir)
+        merged = without(stored, changes, self.keys).unionByName(changes)
+        pending = stage(merged, self._pending_rows)
         if vacated:
-            vacated -= self._partitions_of(self._within(pending, vacated))
+            remaining = self._within(pending, vacated).select(self.partition).distinct()
+            vacated -= {value for (value,) in remaining.collect()}
         write_note(self.spark, self._note, {"published": False, "emptied": list(vacated)})
         self._publish_pending()
 
+    @property
+    def _pending_rows(self) -> str:
+        return f"{self.pending_dir}/rows"
+
     @property
     def _note(self) -> str:
-        return f"{self.pending_dir}/_swap.json"
+        return f"{self._pending_rows}/_swap.json"
 
     def _publish_pending(self) -> None:
         swap = read_note(self.spark, self._note)
         if swap is None or swap["published"]:
             return
         schema = self.spark.table(self.name).schema
-        pending = self.spark.read.schema(schema).parquet(self.pending_dir)
+        self._overwrite(self.spark.read.schema(schema).parquet(self._pending_rows))
+        for value in swap["emptied"]:
+            catalog.empty_partition(self.spark, self.name, self.partition, value)
+        write_note(self.spark, self._note, {"published": True})
+
+    def _overwrite(self, rows: DataFrame) -> None:
         if self.partition:
-            catalog.replace_partitions(pending, self.name, [self.partition])
-            for value in swap["emptied"]:
-                catalog.empty_partition(self.spark, self.name, self.partition, value)
+            catalog.replace_partitions(rows, self.name, [self.partition])
         else:
-            catalog.replace_contents(pending, self.name)
-        write_note(self.spark, self._note, {"published": True})
+            catalog.replace_contents(rows, self.name)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str | None]:
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+    def _affected_partitions(
+        self, stored: DataFrame, changes: DataFrame
+    ) -> tuple[Partitions, Partitions]:
+        """The partitions that receive rows, and those that only lose rows to another one."""
+        touched = changes.select(self.partition, F.lit(True).alias("receives"))
+        if self.partition not in self.keys:
+            replaced = matching(stored, changes, self.keys)
+            touched = touched.union(replaced.select(self.partition, F.lit(False)))
+        found = touched.distinct().collect()
+        receiving = {value for value, receives in found if receives}
+        return receiving, {value for value, _ in found} - receiving
 
-    def _within(self, rows: DataFrame, partitions: set[str | None]) -> DataFrame:
+    def _within(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
         column = F.col(self.partition)
         named = column.isin([value for value in partitions if value is not None])
         return rows.where(named | column.isNull() if None in partitions else named)

@@ -3,18 +3,23 @@
 A unit is a piece of text that should hold one JSON value: an object (one record) or an array of
 objects (one record each). A unit is accepted or rejected whole. Absent fields are null, unknown
 ones are ignored, and a number in a text field becomes its digits.
+
+Spark's parser is lenient in two ways that would let damage through:
+
+* It stops after the first value. A unit is therefore wrapped in an envelope that ends with a
+  seal: if the seal is read, the parser got past all of the text.
+* It takes any value as text. Where a text field reads like a boolean, object or array, the unit
+  is parsed again with variants in place of text, which tell ``true`` from ``"true"``.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from shopweave.functions.text import is_blank
+from shopweave.operators.projection import select_once
 from shopweave.schemas import TEXT, record
 
 _STANDARD_JSON = {
@@ -23,6 +28,10 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# SQL tests of a declared text field: of its value read as text, and of it read as a variant.
+_MAY_NOT_BE_TEXT = "{0} IN ('true', 'false') OR left({0}, 1) IN ('{{', '[')"
+_IS_NOT_TEXT = "substring_index(schema_of_variant({0}), '<', 1) IN ('BOOLEAN', 'OBJECT', 'ARRAY')"
+
 
 def body_units(bodies: DataFrame) -> DataFrame:
     """Replace ``body`` by its units, as ``raw_text`` and ``unit_no`` from 1.
@@ -42,30 +51,34 @@ def line_units(lines: DataFrame) -> DataFrame:
     return units.withColumnRenamed("line_text", "raw_text")
 
 
+def element_units(units: DataFrame) -> DataFrame:
+    """Each object in the units that are valid arrays as a unit of its own, at ``place`` from 1."""
+    text = F.col("raw_text")
+    array = F.when(_is_array(text) & _is_one_value(text), F.try_parse_json(text))
+    elements = F.transform(array.cast("array<variant>"), lambda element: F.to_json(element))
+    split = units.select(*_context(units), F.posexplode(elements).alias("place", "raw_text"))
+    return split.where(text.startswith("{")).withColumn("place", F.col("place") + 1)
+
+
 def parse_units(units: DataFrame, schema: StructType) -> DataFrame:
     """Give accepted units their ``records``; rejected ones get a ``reason`` and keep their text.
 
-    The reason is the first that applies of 'not_json', 'not_record' and 'wrong_type'. A sound
-    unit is parsed once; only a rejected one is read again to find out why.
-
-    Spark's parser is lenient in two ways that would let damage through. It stops after the first
-    value, so the unit is wrapped in an envelope that ends with a seal: if the seal is read, the
-    parser got past all of the text. And it takes any value as text, so text fields are read as
-    variants and checked before they are cast.
+    The reason is the first that applies of 'not_json', 'not_record' and 'wrong_type'. An ordinary
+    unit is parsed once; only a doubtful or rejected one is read again.
     """
-    text = F.col("raw_text")
-    envelope = F.concat(
-        F.lit('{"unit":['), _as_array(text), F.lit('],"seal":'), _seal(text), F.lit("}")
+    text, records = F.col("raw_text"), "get(_parsed.unit, 0)"
+    doubtful = F.expr(_in_any_text_field(records, ArrayType(schema), _MAY_NOT_BE_TEXT))
+    as_variants = F.from_json(_as_array(text), _text_as_variant(ArrayType(schema)), _STANDARD_JSON)
+    parsed = units.withColumn("_parsed", _open_envelope(text, schema)).withColumn(
+        "_variants", F.when(doubtful, as_variants)
     )
-    shape = record(unit=ArrayType(ArrayType(_text_as_variant(schema))), seal=TEXT, unparsed=TEXT)
-    parsed = units.withColumn("_parsed", F.from_json(envelope, shape, _STANDARD_JSON))
 
-    records = F.get("_parsed.unit", 0)
     sound = (
         F.expr("_parsed.unparsed IS NULL AND array_size(_parsed.unit) = 1")
         & (F.col("_parsed.seal") == _seal(text))
-        & (_is_array(text) | (F.array_size(records) == 1))
-        & ~F.exists(records, lambda item: item.isNull() | _misuses_text_field(item, schema))
+        & (_is_array(text) | F.expr(f"array_size({records}) = 1"))
+        & F.expr(f"forall({records}, item -> item IS NOT NULL)")
+        & F.expr(f"{_in_any_text_field('_variants', ArrayType(schema), _IS_NOT_TEXT)} IS NOT TRUE")
     )
     reason = (
         F.when(sound, None)
@@ -73,23 +86,23 @@ def parse_units(units: DataFrame, schema: StructType) -> DataFrame:
         .when(~_holds_objects(text), "not_record")
         .otherwise("wrong_type")
     )
-    accepted = F.isnull("reason")
-    return (
-        parsed.withColumn("reason", reason)
-        .withColumn("records", F.when(accepted, records.cast(ArrayType(schema))))
-        .withColumn("raw_text", F.when(~accepted, text))
-        .drop("_parsed")
-    )
+    verdict = {
+        "reason": F.col("reason"),
+        "records": F.expr(f"IF(reason IS NULL, {records}, NULL)"),
+        "raw_text": F.expr("IF(reason IS NULL, NULL, raw_text)"),
+    }
+    return select_once(parsed.withColumn("reason", reason), _context(units), verdict)
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """One row per record: the unit's other columns, ``element_no`` from 0, and its fields."""
-    context = [name for name in parsed.columns if name not in ("records", "reason", "raw_text")]
+    context = _context(parsed)
     elements = parsed.select(*context, F.posexplode("records").alias("element_no", "record"))
     return elements.select(*context, "element_no", "record.*")
 
 
 def rejected_units(parsed: DataFrame) -> DataFrame:
+    """The units that gave no records, each with its ``reason`` and ``raw_text``."""
     return parsed.where("reason IS NOT NULL").drop("records")
 
 
@@ -100,7 +113,12 @@ def untyped_records(units: DataFrame) -> DataFrame:
         _is_one_value(text) & _holds_objects(text),
         F.try_parse_json(_as_array(text)).cast("array<variant>"),
     )
-    return units.select("*", F.posexplode(objects).alias("element_no", "record")).drop("raw_text")
+    return units.select(*_context(units), F.posexplode(objects).alias("element_no", "record"))
+
+
+def _context(units: DataFrame) -> list[str]:
+    """The columns that say where a unit came from."""
+    return [name for name in units.columns if name not in ("records", "reason", "raw_text")]
 
 
 def _is_array(text: Column) -> Column:
@@ -116,6 +134,15 @@ def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
+def _open_envelope(text: Column, schema: StructType) -> Column:
+    """The text's values as ``unit``, the ``seal`` read after them, and ``unparsed`` on an error."""
+    envelope = F.concat(
+        F.lit('{"unit":['), _as_array(text), F.lit('],"seal":'), _seal(text), F.lit("}")
+    )
+    shape = record(unit=ArrayType(ArrayType(schema)), seal=TEXT, unparsed=TEXT)
+    return F.from_json(envelope, shape, _STANDARD_JSON)
+
+
 def _is_one_value(text: Column) -> Column:
     sealed = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
     after_first = F.slice(F.from_json(sealed, ArrayType(TEXT), _STANDARD_JSON), 2, 2)
@@ -140,15 +167,13 @@ def _text_as_variant(data_type: DataType) -> DataType:
     return VariantType() if isinstance(data_type, StringType) else data_type
 
 
-def _misuses_text_field(value: Column, data_type: DataType) -> Column:
-    """Whether a boolean, object or array stands anywhere that text is declared; never null."""
+def _in_any_text_field(value: str, data_type: DataType, test: str) -> str:
+    """A SQL condition that ``test`` holds somewhere below ``value`` where text is declared."""
     if isinstance(data_type, StructType):
-        return reduce(or_, (_misuses_text_field(value[f.name], f.dataType) for f in data_type))
+        return " OR ".join(
+            _in_any_text_field(f"{value}.`{field.name}`", field.dataType, test)
+            for field in data_type
+        )
     if isinstance(data_type, ArrayType):
-        found = F.exists(value, lambda item: _misuses_text_field(item, data_type.elementType))
-    elif isinstance(data_type, StringType):
-        kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-        found = kind.isin("BOOLEAN", "OBJECT", "ARRAY")
-    else:
-        return F.lit(False)
-    return found.eqNullSafe(True)
+        return f"exists({value}, item -> {_in_any_text_field('item', data_type.elementType, test)})"
+    return test.format(value) if isinstance(data_type, StringType) else "false"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.text import matches
+from shopweave.operators.projection import select_once
 from shopweave.schemas import RETAIL_HEADER, RETAIL_SOURCE, TEXT, record
 from shopweave.sinks.files import CSV_DIALECT
 
@@ -46,18 +47,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fits = F.isnotnull("fields") & is_number("quantity", _INTEGER) & is_number("price", _DECIMAL)
     checked = split_lines(lines).withColumn("sound", fits.eqNullSafe(True))
     sound = F.col("sound")
-    return checked.select(
-        "file_name",
-        *(F.when(sound, value).alias(name) for name, value in values.items()),
-        F.when(~sound, F.col("line_text")).alias("broken_text"),
-    )
+    output = {name: F.when(sound, value) for name, value in values.items()}
+    output["broken_text"] = F.when(~sound, F.col("line_text"))
+    return select_once(checked, ["file_name"], output)
 
 
 def sound_lines(parsed: DataFrame) -> DataFrame:
+    """The source columns of the lines that fit the schema."""
     return parsed.where("broken_text IS NULL").select(RETAIL_SOURCE.names)
 
 
 def broken_lines(parsed: DataFrame) -> DataFrame:
+    """The file and text of all other lines."""
     return parsed.where("broken_text IS NOT NULL").select("file_name", "broken_text")
 
 

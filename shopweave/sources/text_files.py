@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopweave.sinks.files import clustered
+
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,9 +33,10 @@ def unpack_archive(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()
 
     ``subfolders`` names columns by which to divide the folder further.
     """
-    writer = lines.select(*subfolders, "file_name", "line_text").write
+    layout = [*subfolders, "file_name"]
+    writer = clustered(lines.select(*layout, "line_text"), layout).write
     # Ending lines with CR LF keeps a CR that is the last character of a line's own text.
-    writer.partitionBy(*subfolders, "file_name").text(folder, lineSep="\r\n")
+    writer.partitionBy(layout).text(folder, lineSep="\r\n")
     return folder
 
 

@@ -17,6 +17,7 @@ from shopweave.plans.ingest.json_feeds import parse_payloads, web_rejects
 from shopweave.sinks.ledger import BatchLog
 from shopweave.sources.json_records import accepted_records
 from shopweave.streaming.control import Progress
+from shopweave.streaming.repeats import first_arrivals
 
 ALERT_COLUMNS = [*TRANSACTION_KEY, "txn_amount", "txn_currency", "txn_status", "region"]
 
@@ -81,10 +82,10 @@ def current_scores(changes: BatchLog) -> DataFrame:
 def raise_alerts(
     web: DataFrame, alerts_dir: str, progress: Progress, threshold: float = HIGH_VALUE_AMOUNT
 ) -> list[StreamingQuery]:
-    """Append one alert per transaction, when the first of its copies above the threshold arrives."""
+    """Append one alert per transaction, when its first copy above the threshold arrives."""
     high_value = flat_transactions(web).where(is_high_value("txn_amount", threshold))
     identified = high_value.select(ALERT_COLUMNS).dropna(subset=TRANSACTION_KEY)
-    alerts = identified.dropDuplicates(TRANSACTION_KEY)
+    alerts = first_arrivals(identified, TRANSACTION_KEY)
     writer = alerts.writeStream.format("parquet").option("path", alerts_dir)
     return [progress.start("alerts", writer)]
 
@@ -97,22 +98,21 @@ def match_checkouts(
     Both sides are deduplicated before the join, so a match is made once whichever side comes
     last. State is spread by customer and day, and one day's transactions over ``salts`` keys.
     """
-    day = ["customer_id", "txn_date"]
-    purchases = (
-        with_txn_date(flat_transactions(web))
-        .select("customer_id", "txn_id", "txn_date")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("salt", F.pmod(F.hash("txn_id"), F.lit(salts)))
-    )
-    checkout_days = (
+    day, match = ["customer_id", "txn_date"], [*TRANSACTION_KEY, "txn_date"]
+    purchases = with_txn_date(flat_transactions(web)).select(match).dropna()
+    checkouts = (
         session_rows(logs, "customer_id", "session_date", "pages_viewed")
         .where(F.array_contains("pages_viewed", CHECKOUT_PAGE))
         .select("customer_id", parse_date("session_date").alias("txn_date"))
         .dropna()
-        .dropDuplicates()
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    matches = purchases.join(checkout_days, [*day, "salt"]).select(*TRANSACTION_KEY, "txn_date")
+    own_salt = F.pmod(F.hash("txn_id"), F.lit(salts))
+    every_salt = F.explode(F.lit(list(range(salts))))
+    matches = (
+        first_arrivals(purchases, match)
+        .withColumn("salt", own_salt)
+        .join(first_arrivals(checkouts, day).withColumn("salt", every_salt), [*day, "salt"])
+        .select(match)
+    )
     writer = matches.writeStream.format("parquet").option("path", matches_dir)
     return [progress.start("matches", writer)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopweave import storage
+from shopweave.operators.partitioning import spread
 from shopweave.sources.text_files import stream_lines, unpack_archive
 from shopweave.streaming.control import await_all
 
@@ -63,7 +64,9 @@ def replay(start: Callable[[], Sequence[StreamingQuery]], *feeds: Feed) -> None:
 
 
 def _in_deliveries(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(DELIVERIES)))
+    """All rows, dealt out in turn to the deliveries."""
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(DELIVERIES))
+    return spread(rows).withColumn("delivery", turn)
 
 
 def _open_inbox(rows: DataFrame, folder: str) -> int:

@@ -13,11 +13,12 @@ from shopweave.sinks.catalog import declare_table
 from shopweave.sinks.upsert import KeyedTable
 from shopweave.sources import retail_csv
 from shopweave.streaming.control import Progress
+from shopweave.streaming.repeats import first_arrivals
 
 
 def _clean_stream(raw: DataFrame) -> DataFrame:
     """Each distinct clean line once across all batches; the state holds just its key."""
-    return standardized(keyed_lines(raw).dropDuplicates(["line_key"])).select(LINE_COLUMNS)
+    return standardized(first_arrivals(keyed_lines(raw), ["line_key"])).select(LINE_COLUMNS)
 
 
 def load_lines(
