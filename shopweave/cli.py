@@ -12,20 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.analytics import queries as analytics
 from shopweave.functions.dates import run_stamp
+from shopweave.functions.scoring import HIGH_VALUE_AMOUNT
 from shopweave.models import queries as models
 from shopweave.plans.customer import job as customer_job
 from shopweave.plans.customer import queries as customer
 from shopweave.plans.customer.curate import preview
+from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.ingest import queries as ingest
 from shopweave.plans.ingest.warehouse import inventory, set_up_warehouse
 from shopweave.plans.retail import job as retail_job
 from shopweave.plans.retail import queries as retail
-from shopweave.plans.retail.extracts import combine_as_csv, concatenate
+from shopweave.plans.retail.extracts import ExtractLoader, combine_as_csv, concatenate
 from shopweave.quality import queries as quality
+from shopweave.schemas import ENGAGEMENT_DELIVERY, WEB_DELIVERY
 from shopweave.session import build_session
+from shopweave.sinks.catalog import ensure_database, qualified
 from shopweave.sources.payloads import fetch_payloads, successful
 from shopweave.sources.retail_csv import read_trusted_csv
+from shopweave.sources.tables import stream_records
+from shopweave.sources.text_files import stream_lines
 from shopweave.streaming import queries as streaming
+from shopweave.streaming.control import Progress, await_all
+from shopweave.streaming.customers import keep_table_current
+from shopweave.streaming.retail import load_lines
+
+Options = argparse.Namespace
+Command = argparse.ArgumentParser
 
 
 def ready_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -40,101 +52,221 @@ def ready_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _customers(spark: SparkSession, args: argparse.Namespace) -> None:
+def _table_options(command: Command, database: str, table: str | None = None) -> None:
+    command.add_argument("--database", default=database)
+    if table:
+        command.add_argument("--table", default=table)
+    command.add_argument(
+        "--no-metastore",
+        dest="metastore",
+        action="store_false",
+        help="do not turn on Hive support; use whichever catalog the session has",
+    )
+
+
+def _stream_options(command: Command) -> None:
+    add = command.add_argument
+    add("--state-dir", required=True, help="saved progress; reuse it to resume")
+    add("--files-per-batch", type=int, default=1000)
+    add("--interval", help='keep running and look for files this often, such as "1 minute"')
+
+
+def _customers_options(command: Command) -> None:
+    add = command.add_argument
+    add("--web", required=True, help="landed web JSON, or with --url the folder to land it in")
+    add("--url", action="append", help="API address to fetch and land first; may be repeated")
+    add("--whole-files", action="store_true", help="each web file is one body, such as an array")
+    add("--engagement", required=True, help="folder of engagement JSON Lines files")
+    add("--staging-dir", required=True)
+    add("--high-value-amount", type=float, default=HIGH_VALUE_AMOUNT)
+    add("--run-time", type=datetime.fromisoformat, help="load timestamp in UTC; default now")
+    add("--resume", action="store_true", help="reuse the finished stages of that --run-time")
+    _table_options(command, customer_job.DEFAULT_DATABASE, customer_job.DEFAULT_TABLE)
+
+
+def _customers(spark: SparkSession, options: Options) -> None:
+    """Build the curated customer table from raw JSON."""
+    if options.resume and not options.run_time:
+        raise SystemExit("--resume needs the --run-time of the run that stopped")
     payloads = None
-    if args.url:
-        calls = spark.createDataFrame(list(enumerate(args.url)), "payload_id bigint, url string")
+    if options.url:
+        calls = spark.createDataFrame(list(enumerate(options.url)), "payload_id bigint, url string")
         payloads = fetch_payloads(calls)
-        if successful(payloads).count() < len(args.url):
+        if successful(payloads).count() < len(options.url):
             raise SystemExit("not every call succeeded; the landing and the table are unchanged")
     job = customer_job.CustomerJob(
-        spark, args.staging_dir, args.database, args.table, run_stamp(args.run_time), args.resume
+        spark,
+        options.staging_dir,
+        options.database,
+        options.table,
+        run_stamp(options.run_time),
+        options.resume,
+        options.high_value_amount,
     )
-    preview(job.run_from_json(args.web, args.engagement, payloads, args.whole_files)).show()
+    published = job.run_from_json(options.web, options.engagement, payloads, options.whole_files)
+    preview(published).show()
+
 
+def _merge_options(command: Command) -> None:
+    add = command.add_argument
+    add("--batch", required=True, help="a name for the batch; one that is merged already is skipped")
+    add("--web", required=True, help="Parquet web records with record_id and pulled_at")
+    add("--engagement", required=True, help="Parquet engagement records")
+    add("--state-dir", required=True, help="the same folder for every batch of the table")
+    _table_options(command, customer_job.DEFAULT_DATABASE, customer_job.DEFAULT_TABLE)
 
-def _retail(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def _merge(spark: SparkSession, options: Options) -> None:
+    """Merge a batch of web and engagement records into the curated customer table."""
+    web, logs = spark.read.parquet(options.web), spark.read.parquet(options.engagement)
+    table = CustomerMerge(spark, options.state_dir, options.database, options.table)
+    table.merge(options.batch, web, logs)
+
+
+def _stream_customers_options(command: Command) -> None:
+    command.add_argument("--web", required=True, help="folder in which Parquet web records arrive")
+    command.add_argument("--engagement", required=True, help="the same for engagement records")
+    _stream_options(command)
+    _table_options(command, customer_job.DEFAULT_DATABASE, customer_job.DEFAULT_TABLE)
+
+
+def _stream_customers(spark: SparkSession, options: Options) -> None:
+    """Keep the curated customer table current while records arrive."""
+    web = stream_records(spark, options.web, WEB_DELIVERY, options.files_per_batch)
+    logs = stream_records(spark, options.engagement, ENGAGEMENT_DELIVERY, options.files_per_batch)
+    table = CustomerMerge(spark, options.state_dir, options.database, options.table)
+    progress = Progress(spark, f"{options.state_dir}/progress", options.interval)
+    await_all(keep_table_current(web, logs, table, progress))
+
+
+def _retail_options(command: Command) -> None:
+    add = command.add_argument
+    add("--source", required=True, help="CSV file or folder")
+    add("--multiline", action="store_true", help="fields hold line breaks; damage is an error")
+    add("--export-dir", required=True)
+    add("--single-file", action="store_true", help="export one CSV file")
+    add("--staging-dir", required=True)
+    _table_options(command, retail_job.DEFAULT_DATABASE, retail_job.DEFAULT_TABLE)
+
+
+def _retail(spark: SparkSession, options: Options) -> None:
+    """Build the retail table and its CSV export."""
     job = retail_job.RetailJob(
-        spark, args.export_dir, args.staging_dir, args.database, args.table, args.single_file
+        spark,
+        options.export_dir,
+        options.staging_dir,
+        options.database,
+        options.table,
+        options.single_file,
     )
-    if args.multiline:
-        job.run(read_trusted_csv(spark, args.source))
+    if options.multiline:
+        job.run(read_trusted_csv(spark, options.source))
     else:
-        job.run_from_csv(args.source)
+        job.run_from_csv(options.source)
 
 
-def _combine(spark: SparkSession, args: argparse.Namespace) -> None:
-    extracts = {path: read_trusted_csv(spark, path) for path in args.extracts}
-    combine_as_csv(concatenate(extracts), args.output)
+def _append_options(command: Command) -> None:
+    add = command.add_argument
+    add("extracts", nargs="+", help="CSV file or folder of each extract; loaded ones are skipped")
+    add("--ledger-dir", required=True, help="the same folder for every load of the table")
+    _table_options(command, retail_job.DEFAULT_DATABASE, retail_job.DEFAULT_TABLE)
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
-    set_up_warehouse(spark, args.web, args.engagement, args.database)
-    inventory(spark, args.database).show(truncate=False)
+def _append(spark: SparkSession, options: Options) -> None:
+    """Append overlapping retail extracts to a table, each line once."""
+    loader = ExtractLoader(spark, options.ledger_dir, options.database, options.table)
+    for path in options.extracts:
+        loader.load(path, read_trusted_csv(spark, path))
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = ready_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+def _stream_retail_options(command: Command) -> None:
+    command.add_argument("--source", required=True, help="folder in which CSV files arrive")
+    command.add_argument("--quarantine-dir", required=True)
+    _stream_options(command)
+    _table_options(command, retail_job.DEFAULT_DATABASE, retail_job.DEFAULT_TABLE)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shopweave")
-    commands = parser.add_subparsers(required=True)
+def _stream_retail(spark: SparkSession, options: Options) -> None:
+    """Append retail CSV files to a table as they arrive, each line once."""
+    ensure_database(spark, options.database)
+    table = qualified(options.database, options.table)
+    lines = stream_lines(spark, options.source, options.files_per_batch)
+    progress = Progress(spark, options.state_dir, options.interval)
+    await_all(load_lines(lines, table, options.quarantine_dir, progress))
 
-    def command(name: str, run: Callable, purpose: str, **layout) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, **layout)
-        added.set_defaults(run=run)
-        return added
 
-    add = command("customers", _customers, "build the curated customer table").add_argument
-    add("--web", required=True, help="landed web JSON, or with --url the folder to land it in")
-    add("--url", action="append", help="API address to fetch and land first; may be repeated")
-    add("--whole-files", action="store_true", help="each web file is one body, such as an array")
-    add("--engagement", required=True, help="folder of engagement JSON Lines files")
-    add("--staging-dir", required=True)
-    add("--database", default=customer_job.DEFAULT_DATABASE)
-    add("--table", default=customer_job.DEFAULT_TABLE)
-    add("--run-time", type=datetime.fromisoformat, help="load timestamp in UTC; default now")
-    add("--resume", action="store_true", help="reuse the finished stages of that --run-time")
+def _combine_options(command: Command) -> None:
+    command.add_argument("extracts", nargs="+", help="CSV file or folder of each extract")
+    command.add_argument("--output", required=True)
 
-    add = command("retail", _retail, "build the retail table and its export").add_argument
-    add("--source", required=True, help="CSV file or folder")
-    add("--multiline", action="store_true", help="fields hold line breaks; damage is an error")
-    add("--export-dir", required=True)
-    add("--single-file", action="store_true", help="export one CSV file")
-    add("--staging-dir", required=True)
-    add("--database", default=retail_job.DEFAULT_DATABASE)
-    add("--table", default=retail_job.DEFAULT_TABLE)
 
-    add = command("combine", _combine, "combine retail extracts into one CSV data set").add_argument
-    add("extracts", nargs="+", help="CSV file or folder of each extract")
-    add("--output", required=True)
+def _combine(spark: SparkSession, options: Options) -> None:
+    """Combine retail extracts into one CSV data set."""
+    extracts = {path: read_trusted_csv(spark, path) for path in options.extracts}
+    combine_as_csv(concatenate(extracts), options.output)
 
-    add = command("warehouse", _warehouse, "declare the raw and curated tables").add_argument
-    add("--web", required=True, help="folder of web records as JSON Lines")
-    add("--engagement", required=True, help="folder of engagement records as JSON Lines")
-    add("--database", default=customer_job.DEFAULT_DATABASE)
 
+def _warehouse_options(command: Command) -> None:
+    command.add_argument("--web", required=True, help="folder of web records as JSON Lines")
+    command.add_argument("--engagement", required=True, help="the same for engagement records")
+    _table_options(command, customer_job.DEFAULT_DATABASE)
+
+
+def _warehouse(spark: SparkSession, options: Options) -> None:
+    """Declare the raw JSON tables and the curated table, and list them."""
+    set_up_warehouse(spark, options.web, options.engagement, options.database)
+    inventory(spark, options.database).show(truncate=False)
+
+
+def _query_options(command: Command) -> None:
     queries = ready_queries()
-    add = command(
-        "query",
-        _query,
-        "run a job, report or model on a folder of source tables",
-        epilog="\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    ).add_argument
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in queries.items()
+    )
+    add = command.add_argument
     add("name", choices=queries, metavar="name", help="one of those listed below")
-    add("--data-dir", required=True)
+    add("--data-dir", required=True, help="folder of source tables")
     add("--output", help="new Parquet folder for the result; without it the first rows are shown")
+
+
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a job, report or model on a folder of source tables."""
+    result = ready_queries()[options.name](spark, options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+_COMMANDS = {
+    "customers": (_customers, _customers_options),
+    "merge": (_merge, _merge_options),
+    "stream-customers": (_stream_customers, _stream_customers_options),
+    "retail": (_retail, _retail_options),
+    "append": (_append, _append_options),
+    "stream-retail": (_stream_retail, _stream_retail_options),
+    "combine": (_combine, _combine_options),
+    "warehouse": (_warehouse, _warehouse_options),
+    "query": (_query, _query_options),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """A parser whose result holds the chosen command as ``run``."""
+    parser = argparse.ArgumentParser(prog="shopweave")
+    parser.set_defaults(metastore=False)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, add_options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        add_options(command)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    """Run the command given by ``argv``, or by the process's own arguments."""
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shopweave").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    options.run(build_session(metastore=options.metastore), options)

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from shopweave.operators.joins import lookup
 
-_BUCKET_BITS = 16
-
 
 def stratified_sample(
     rows: DataFrame, stratum: str, keys: Sequence[str], one_in: int, seed: int, size_column: str
@@ -19,11 +17,13 @@ def stratified_sample(
 
     The rows drawn are those whose unique ``keys`` have the smallest seeded hash, so neither input
     order nor partitioning matters. A histogram of the hashes shows in which bucket the sample
-    ends. Lower buckets pass by a filter, and only that one, 1/65536 of the stratum, is sorted.
-    ``rows`` is read more than once and should be stored.
+    ends. Lower buckets pass by a filter, and only that one is sorted. With about as many buckets
+    as the square root of the row count, no task sees more rows than that. ``rows`` is read more
+    than once and should be stored.
     """
+    bucket_bits = max(1, rows.count().bit_length() // 2)
     tickets = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *keys)).withColumn(
-        "_bucket", F.shiftright("_ticket", 64 - _BUCKET_BITS)
+        "_bucket", F.shiftright("_ticket", 64 - bucket_bits)
     )
     buckets = Window.partitionBy(stratum)
     cuts = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopweave.operators.partitioning import spread
 from shopweave.plans.customer.engagement import RECORD_MEASURES
@@ -14,6 +15,7 @@ from shopweave.sources.json_records import (
     body_units,
     line_units,
     parse_units,
+    record_units,
     rejected_units,
 )
 from shopweave.sources.payloads import failed_calls, land_payloads, read_landed, successful
@@ -65,6 +67,15 @@ def ingest_engagement(spark: SparkSession, source_dir: str, quarantine_dir: str)
     return accepted_records(parsed)
 
 
+def salvaged_records(rejects: DataFrame, schema: StructType) -> DataFrame:
+    """The sound records of quarantined arrays, each with its ``place`` in the array.
+
+    One value of the wrong type rejects a whole array, however many good records stand beside it.
+    """
+    singles = record_units(rejects.where("reason = 'wrong_type'"))
+    return accepted_records(parse_units(singles, schema)).drop("element_no")
+
+
 def all_rejects(payloads: DataFrame, lines: DataFrame) -> DataFrame:
     """Every failed call and unreadable unit of both feeds, by ``source`` and ``source_id``."""
     web = web_rejects(parse_payloads(payloads), payloads)

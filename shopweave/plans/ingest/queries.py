@@ -11,11 +11,12 @@ from shopweave.operators.partitioning import spread
 from shopweave.plans.ingest import json_feeds, json_inference, warehouse
 from shopweave.plans.ingest.csv_inference import inferred_types
 from shopweave.plans.retail.clean import RENAMED_COLUMNS
+from shopweave.schemas import WEB_RECORD
 from shopweave.session import concurrently
 from shopweave.sinks.catalog import replace_table
 from shopweave.sinks.files import stage
 from shopweave.sources import retail_csv, tables
-from shopweave.sources.json_records import accepted_records
+from shopweave.sources.json_records import accepted_records, rejected_units
 from shopweave.sources.text_files import read_lines, unpack_archive
 from shopweave.workspace import Workspace
 
@@ -49,6 +50,15 @@ def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(rejects, table, ["source"]).select(rejects.columns)
 
 
+def web_quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and list the sound web records that were rejected along with a faulty neighbour."""
+    parsed = json_feeds.parse_payloads(spread(tables.web_payloads(spark, data_dir)))
+    records = json_feeds.salvaged_records(rejected_units(parsed), WEB_RECORD)
+    return stage(records, Workspace(spark, "ingest").path("salvaged")).selectExpr(
+        "payload_id", "unit_no", "place", "customer_id", "array_size(transactions) AS txn_count"
+    )
+
+
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what the raw JSON holds with the declared schemas."""
     records = json_inference.read_untyped(json_feeds.all_units(*_raw_feeds(spark, data_dir)))

@@ -1,14 +1,6 @@
 -- Every unit with the reason for which it is rejected, or null.
 WITH misfits AS (
-    SELECT DISTINCT source, source_id, unit_no, true AS has_misfit
-    FROM {{json_values}} JOIN {{declared_paths}} USING (source, path)
-    WHERE NOT CASE data_type
-        WHEN 'struct' THEN kind = 'OBJECT'
-        WHEN 'array' THEN kind = 'ARRAY'
-        WHEN 'boolean' THEN kind = 'BOOLEAN'
-        WHEN 'bigint' THEN kind IN ('BIGINT', 'UBIGINT') AND try_cast(atom AS BIGINT) IS NOT NULL
-        WHEN 'double' THEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-        ELSE kind IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') END
+    SELECT DISTINCT source, source_id, unit_no, true AS has_misfit FROM {{misfit_values}}
 )
 SELECT *, CASE WHEN items IS NULL THEN 'not_json'
                WHEN NOT holds_records THEN 'not_record'

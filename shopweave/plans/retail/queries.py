@@ -9,6 +9,7 @@ from shopweave.plans.retail.extracts import combine_as_csv
 from shopweave.plans.retail.job import DEFAULT_TABLE, RetailJob
 from shopweave.plans.retail.reports import top_countries, top_spenders
 from shopweave.sinks.catalog import replace_table
+from shopweave.sinks.files import export_csv, read_export
 from shopweave.sources import tables
 from shopweave.sources.text_files import unpack_archive
 from shopweave.workspace import Workspace
@@ -48,6 +49,13 @@ def retail_extracts_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine_as_csv(tables.retail_extracts(spark, data_dir), folder)
 
 
+def retail_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the clean lines as CSV and return them as a recipient reads them back."""
+    lines, folder = read_clean_lines(spark, data_dir), Workspace(spark, "retail").path("export")
+    export_csv(lines, folder)
+    return read_export(spark, folder, lines.schema)
+
+
 def retail_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most lines in the published table."""
     return top_countries(spark.table(publish_lines(spark, data_dir)))

@@ -1,0 +1,4 @@
+-- The clean lines as they read back from CSV, where empty text becomes null.
+SELECT * REPLACE (nullif(invoice_id, '') AS invoice_id, nullif(product_id, '') AS product_id,
+                  nullif(product_name, '') AS product_name)
+FROM {{clean_lines}}

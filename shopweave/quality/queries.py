@@ -10,7 +10,9 @@ from shopweave.plans.customer.curate import stitched_rows
 from shopweave.plans.customer.job import CustomerJob
 from shopweave.plans.customer.queries import read_curated, read_sources
 from shopweave.plans.customer.web import TRANSACTION_KEY
-from shopweave.quality import customers, validation
+from shopweave.plans.retail.queries import publish_lines
+from shopweave.quality import customers, lateness, validation
+from shopweave.quality.layout import partition_sizes
 from shopweave.quality.retail import reconciliation
 from shopweave.schemas import ENGAGEMENT_RECORD, WEB_RECORD
 from shopweave.session import concurrently
@@ -41,6 +43,12 @@ def source_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_source(*findings)
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date transactions and sessions are first delivered."""
+    web, logs = read_sources(spark, data_dir)
+    return _by_source(lateness.transaction_lateness(web), lateness.session_lateness(logs))
+
+
 def stitch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customers the stitch matches, which lack engagement and which it loses."""
     return customers.coverage(*read_sources(spark, data_dir))
@@ -92,3 +100,8 @@ def curated_preview_sample(
 def retail_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many retail rows each cleaning rule drops, and how many are repaired."""
     return reconciliation(tables.retail_extracts(spark, data_dir))
+
+
+def retail_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, files and bytes of each country in the published retail table."""
+    return partition_sizes(spark.table(publish_lines(spark, data_dir)), ["country"])

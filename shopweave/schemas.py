@@ -24,6 +24,8 @@ INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
 BOOLEAN = BooleanType()
+# Delivery times carry no zone and mean UTC.
+UTC_TIME = TimestampNTZType()
 
 
 def record(**fields: DataType) -> StructType:
@@ -61,7 +63,11 @@ ENGAGEMENT_RECORD = record(
     loyalty=record(tier=TEXT, points=BIGINT, last_updated=TEXT),
 )
 
-PAYLOAD = record(payload_id=BIGINT, pulled_at=TimestampNTZType(), http_status=INT, body=TEXT)
+# Records as they are stored on arrival, with the number and time of their delivery.
+WEB_DELIVERY = StructType([*WEB_RECORD, *record(record_id=BIGINT, pulled_at=UTC_TIME)])
+ENGAGEMENT_DELIVERY = StructType([*ENGAGEMENT_RECORD, *record(record_id=BIGINT, landed_at=UTC_TIME)])
+
+PAYLOAD = record(payload_id=BIGINT, pulled_at=UTC_TIME, http_status=INT, body=TEXT)
 
 ARCHIVED_LINE = record(line_id=BIGINT, file_name=TEXT, line_text=TEXT)
 

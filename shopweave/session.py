@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,11 +23,17 @@ def build_session(
     app_name: str = "shopweave",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
+    metastore: bool = False,
 ) -> SparkSession:
-    """Start or join a session. Without ``master`` the one given to spark-submit applies."""
+    """Start or join a session. Without ``master`` the one given to spark-submit applies.
+
+    With ``metastore`` tables are registered in the Hive metastore and outlive the session.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if metastore:
+        builder = builder.enableHiveSupport()
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

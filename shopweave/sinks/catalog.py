@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from shopweave.schemas import require_columns
 from shopweave.session import session_settings
 from shopweave.sinks.files import clustered
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_OVERWRITING = threading.Lock()
 
 
 def qualified(*names: str) -> str:
@@ -25,6 +27,7 @@ def _literal(text: str | None) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create a database unless it exists, by default in the session's warehouse folder."""
     place = f"LOCATION {_literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} {place}")
 
@@ -64,12 +67,21 @@ def replace_partitions(rows: DataFrame, table: str, partition_by: Sequence[str])
     return _overwrite(rows, table, partition_by, "dynamic")
 
 
+@contextmanager
+def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Inserts take their mode from the session and ignore the writer option of the same name.
+
+    They take turns, since a mode changed by another thread would wipe a whole table.
+    """
+    with _OVERWRITING, session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
+        yield
+
+
 def _overwrite(rows: DataFrame, table: str, partition_by: Sequence[str], mode: str) -> DataFrame:
     spark = rows.sparkSession
     declared = spark.table(table).columns
     require_columns(rows, declared, table, exact=True)
-    # insertInto ignores the writer option of the same name, so the session has to carry the mode.
-    with session_settings(spark, {_OVERWRITE_MODE: mode}):
+    with _overwrite_mode(spark, mode):
         clustered(rows.select(declared), partition_by).write.insertInto(table, overwrite=True)
     return spark.table(table)
 
@@ -78,7 +90,7 @@ def empty_partition(spark: SparkSession, table: str, column: str, value: str | N
     """Overwrite one partition with no rows, which :func:`replace_partitions` cannot express."""
     partition = f"{qualified(column)} = {_literal(value)}"
     nulls = ", ".join("NULL" for name in spark.table(table).columns if name != column)
-    with session_settings(spark, {_OVERWRITE_MODE: "static"}):
+    with _overwrite_mode(spark, "static"):
         spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition}) SELECT {nulls} WHERE false")
 
 

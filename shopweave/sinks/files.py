@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 # Standard CSV in which every text survives: quotes are doubled, a backslash is plain text,
 # and spaces stay.
-CSV_DIALECT = {
+_CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 
@@ -41,6 +44,14 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
 
     ``single_file`` funnels the export through one task and suits small outputs only.
     """
-    replacing(rows.repartition(1) if single_file else rows).options(
-        **CSV_DIALECT, lineSep="\n", timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ss"
-    ).csv(folder)
+    writer = replacing(rows.repartition(1) if single_file else rows)
+    writer.options(**_CSV_DIALECT, lineSep="\n").csv(folder)
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read CSV as :func:`export_csv` writes it. Empty text is null, and any damage an error.
+
+    Fields may hold line breaks, so a file cannot be split and the work is spread file by file.
+    """
+    strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**_CSV_DIALECT, **strict).csv(folder)

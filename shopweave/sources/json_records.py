@@ -51,13 +51,11 @@ def line_units(lines: DataFrame) -> DataFrame:
     return units.withColumnRenamed("line_text", "raw_text")
 
 
-def element_units(units: DataFrame) -> DataFrame:
-    """Each object in the units that are valid arrays as a unit of its own, at ``place`` from 1."""
-    text = F.col("raw_text")
-    array = F.when(_is_array(text) & _is_one_value(text), F.try_parse_json(text))
-    elements = F.transform(array.cast("array<variant>"), lambda element: F.to_json(element))
-    split = units.select(*_context(units), F.posexplode(elements).alias("place", "raw_text"))
-    return split.where(text.startswith("{")).withColumn("place", F.col("place") + 1)
+def record_units(units: DataFrame) -> DataFrame:
+    """Split units that hold objects into one unit per object, with its ``place`` from 1."""
+    objects = F.from_json(_as_array(F.col("raw_text")), ArrayType(TEXT), _STANDARD_JSON)
+    split = units.select(*_context(units), F.posexplode(objects).alias("place", "raw_text"))
+    return split.withColumn("place", F.col("place") + 1)
 
 
 def parse_units(units: DataFrame, schema: StructType) -> DataFrame:

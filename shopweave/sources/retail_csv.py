@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopweave.functions.text import matches
 from shopweave.operators.projection import select_once
 from shopweave.schemas import RETAIL_HEADER, RETAIL_SOURCE, TEXT, record
-from shopweave.sinks.files import CSV_DIALECT
+from shopweave.sinks.files import read_export
 
 # A field is quoted, with inner quotes doubled, or does not start with a quote, or is empty.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
@@ -63,12 +63,6 @@ def broken_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_trusted_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read well-formed files whose fields may hold line breaks; any damage is an error.
-
-    Such files cannot be split, so the work is spread file by file.
-    """
+    """Read well-formed files whose fields may hold line breaks; any damage is an error."""
     titled = record(**{title: f.dataType for title, f in zip(RETAIL_HEADER, RETAIL_SOURCE)})
-    reader = spark.read.schema(titled).options(
-        **CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
-    return reader.csv(path).toDF(*RETAIL_SOURCE.names)
+    return read_export(spark, path, titled).toDF(*RETAIL_SOURCE.names)

@@ -17,12 +17,12 @@ def _read(spark: SparkSession, data_dir: str, name: str, declared: StructType) -
 
 def web_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records from the web API, with their ``record_id`` and ``pulled_at``."""
-    return _read(spark, data_dir, "web_customers", schemas.WEB_RECORD)
+    return _read(spark, data_dir, "web_customers", schemas.WEB_DELIVERY)
 
 
 def engagement_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session and loyalty records, with their ``record_id`` and ``landed_at``."""
-    return _read(spark, data_dir, "engagement_logs", schemas.ENGAGEMENT_RECORD)
+    return _read(spark, data_dir, "engagement_logs", schemas.ENGAGEMENT_DELIVERY)
 
 
 def retail_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,14 @@ def retail_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "retail_csv_lines", schemas.ARCHIVED_LINE)
 
 
+def stream_records(
+    spark: SparkSession, folder: str, declared: StructType, files_per_batch: int
+) -> DataFrame:
+    """The rows of Parquet files as they arrive in a folder or below it."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(declared).parquet(folder)
+
+
 def split_by_delivery(
     records: DataFrame, delivered_at: str, day: date
 ) -> tuple[DataFrame, DataFrame]:

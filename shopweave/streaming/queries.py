@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.retail.job import DEFAULT_TABLE
+from shopweave.schemas import ENGAGEMENT_DELIVERY, PAYLOAD, RETAIL_SOURCE, WEB_DELIVERY
 from shopweave.session import concurrently
 from shopweave.sinks.ledger import BatchLog
 from shopweave.sources import tables
@@ -20,18 +23,26 @@ def _new_run(spark: SparkSession) -> tuple[Workspace, Progress]:
     return space, Progress(spark, space.path("progress"))
 
 
+def _web_feed(space: Workspace, data_dir: str) -> Feed:
+    records = tables.web_customers(space.spark, data_dir)
+    return record_feed(records, WEB_DELIVERY, space.path("web"))
+
+
+def _engagement_feed(space: Workspace, data_dir: str) -> Feed:
+    records = tables.engagement_logs(space.spark, data_dir)
+    return record_feed(records, ENGAGEMENT_DELIVERY, space.path("logs"))
+
+
 def _customer_feeds(space: Workspace, data_dir: str) -> list[Feed]:
     return concurrently(
-        space.spark,
-        lambda: record_feed(tables.web_customers(space.spark, data_dir), space.path("web")),
-        lambda: record_feed(tables.engagement_logs(space.spark, data_dir), space.path("logs")),
+        space.spark, lambda: _web_feed(space, data_dir), lambda: _engagement_feed(space, data_dir)
     )
 
 
 def stream_web_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and flatten API payloads as they land, and return the staged transactions."""
     space, progress = _new_run(spark)
-    feed = record_feed(tables.web_payloads(spark, data_dir), space.path("payloads"))
+    feed = record_feed(tables.web_payloads(spark, data_dir), PAYLOAD, space.path("payloads"))
     staging, quarantine = (BatchLog(spark, space.path(name)) for name in ("staging", "quarantine"))
     replay(lambda: customers.stage_payloads(feed.stream, staging, quarantine, progress), feed)
     return staging.read()
@@ -42,14 +53,15 @@ def stream_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     space, progress = _new_run(spark)
     web, logs = _customer_feeds(space, data_dir)
     table = CustomerMerge(spark, space.path("state"), space.database)
-    replay(lambda: customers.keep_table_current(web.stream, logs.stream, table, progress), web, logs)
+    start = partial(customers.keep_table_current, web.stream, logs.stream, table, progress)
+    replay(start, web, logs)
     return table.rows()
 
 
 def stream_engagement_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's score and loyalty state current, and return the final ones."""
     space, progress = _new_run(spark)
-    feed = record_feed(tables.engagement_logs(spark, data_dir), space.path("logs"))
+    feed = _engagement_feed(space, data_dir)
     changes = BatchLog(spark, space.path("scores"))
     replay(lambda: customers.publish_scores(feed.stream, changes, progress), feed)
     return customers.current_scores(changes)
@@ -58,7 +70,7 @@ def stream_engagement_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per high-value transaction, and return the alert log."""
     space, progress = _new_run(spark)
-    feed = record_feed(tables.web_customers(spark, data_dir), space.path("web"))
+    feed = _web_feed(space, data_dir)
     replay(lambda: customers.raise_alerts(feed.stream, space.path("alerts"), progress), feed)
     return spark.read.parquet(space.path("alerts"))
 
@@ -85,7 +97,7 @@ def stream_retail_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retail_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly revenue per country current, and return the table."""
     space, progress = _new_run(spark)
-    feed = record_feed(tables.retail_extracts(spark, data_dir), space.path("lines"))
+    feed = record_feed(tables.retail_extracts(spark, data_dir), RETAIL_SOURCE, space.path("lines"))
     table, pending = space.table("hourly_revenue"), space.path("pending")
     replay(lambda: retail.keep_hourly_revenue(feed.stream, table, pending, progress), feed)
     return spark.table(table).drop("month")

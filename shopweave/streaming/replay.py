@@ -11,12 +11,13 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopweave import storage
 from shopweave.operators.partitioning import spread
+from shopweave.sources.tables import stream_records
 from shopweave.sources.text_files import stream_lines, unpack_archive
 from shopweave.streaming.control import await_all
 
@@ -37,20 +38,20 @@ class Feed:
             storage.move(spark, waiting, f"{self.folder}/inbox/{number}")
 
 
-def record_feed(records: DataFrame, folder: str) -> Feed:
-    """A table's rows as a stream of Parquet files with the table's schema."""
-    _in_deliveries(records).write.partitionBy("delivery").parquet(f"{folder}/outbox")
-    reader = records.sparkSession.readStream.schema(records.schema).options(
-        recursiveFileLookup=True, maxFilesPerTrigger=_open_inbox(records, folder)
-    )
-    return Feed(reader.parquet(f"{folder}/inbox"), folder)
+def record_feed(records: DataFrame, declared: StructType, folder: str) -> Feed:
+    """A table's rows as a stream of Parquet files with the declared schema."""
+    deliveries = _in_deliveries(records.to(declared))
+    deliveries.write.partitionBy("delivery").parquet(f"{folder}/outbox")
+    files_per_batch = _open_inbox(records.sparkSession, folder)
+    stream = stream_records(records.sparkSession, f"{folder}/inbox", declared, files_per_batch)
+    return Feed(stream, folder)
 
 
 def line_feed(lines: DataFrame, folder: str) -> Feed:
     """An archive of lines as a stream of text files."""
     unpack_archive(_in_deliveries(lines), f"{folder}/outbox", ["delivery"])
-    stream = stream_lines(lines.sparkSession, f"{folder}/inbox", _open_inbox(lines, folder))
-    return Feed(stream, folder)
+    files_per_batch = _open_inbox(lines.sparkSession, folder)
+    return Feed(stream_lines(lines.sparkSession, f"{folder}/inbox", files_per_batch), folder)
 
 
 def replay(start: Callable[[], Sequence[StreamingQuery]], *feeds: Feed) -> None:
@@ -69,8 +70,8 @@ def _in_deliveries(rows: DataFrame) -> DataFrame:
     return spread(rows).withColumn("delivery", turn)
 
 
-def _open_inbox(rows: DataFrame, folder: str) -> int:
+def _open_inbox(spark: SparkSession, folder: str) -> int:
     """Create the empty inbox and return how many files make one delivery, and so one batch."""
-    storage.make_folder(rows.sparkSession, f"{folder}/inbox")
-    files = rows.sparkSession.read.format("binaryFile").load(f"{folder}/outbox").inputFiles()
+    storage.make_folder(spark, f"{folder}/inbox")
+    files = spark.read.format("binaryFile").load(f"{folder}/outbox").inputFiles()
     return max(1, math.ceil(len(files) / DELIVERIES))

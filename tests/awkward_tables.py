@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shopweave import schemas
-from tests.records import ENGAGEMENT_TABLE, RETAIL_TABLE, WEB_TABLE
+from tests.records import RETAIL_TABLE
 
 TEXTS = ["", " ", ' "quoted", ', "back\\slash", "Zoë", "タコ", "🌿", "～", "a\nb", "a\r\nb", "null"]
 PARTITIONS = ["", "east", "a/b=c", "50%", "O'Ké, Upper", " padded ", "007"]
@@ -195,8 +195,8 @@ def write_all(folder: Path, seed: int) -> None:
     json_lines = [*BAD_JSON, *(make.json_line(make.engagement_record) for _ in range(120))]
     csv_lines = [*BAD_CSV, *(make.csv_line() for _ in range(300))]
     for name, schema, rows in (
-        ("web_customers", WEB_TABLE, make.with_repeats(web)),
-        ("engagement_logs", ENGAGEMENT_TABLE, make.with_repeats(logs)),
+        ("web_customers", schemas.WEB_DELIVERY, make.with_repeats(web)),
+        ("engagement_logs", schemas.ENGAGEMENT_DELIVERY, make.with_repeats(logs)),
         ("retail_extracts", RETAIL_TABLE, retail),
         ("web_payloads", schemas.PAYLOAD, payloads),
         ("engagement_lines", schemas.ARCHIVED_LINE, make.archive(json_lines)),

@@ -6,14 +6,10 @@ from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from shopweave.schemas import BIGINT, ENGAGEMENT_RECORD, RETAIL_SOURCE, TEXT, WEB_RECORD, record
+from shopweave.schemas import ENGAGEMENT_DELIVERY, RETAIL_SOURCE, TEXT, WEB_DELIVERY, record
 
-WEB_TABLE = StructType([*WEB_RECORD, *record(record_id=BIGINT, pulled_at=TimestampNTZType())])
-ENGAGEMENT_TABLE = StructType(
-    [*ENGAGEMENT_RECORD, *record(record_id=BIGINT, landed_at=TimestampNTZType())]
-)
 RETAIL_TABLE = StructType([*RETAIL_SOURCE, *record(extract_name=TEXT)])
 
 
@@ -64,11 +60,11 @@ def retail_line(invoice="1", **fields):
 
 
 def web(spark, *records):
-    return frame(spark, WEB_TABLE, records)
+    return frame(spark, WEB_DELIVERY, records)
 
 
 def logs(spark, *records):
-    return frame(spark, ENGAGEMENT_TABLE, records)
+    return frame(spark, ENGAGEMENT_DELIVERY, records)
 
 
 def retail(spark, *lines):

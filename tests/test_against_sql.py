@@ -30,12 +30,14 @@ DEFINED = [
     (retail.retail_transactions_load, "clean_lines"),
     (retail.retail_csv_to_table, "clean_lines_from_csv"),
     (retail.retail_extracts_concat, "combined_extracts"),
+    (retail.retail_csv_export, "exported_lines"),
     (retail.retail_top_countries, "top_countries"),
     (retail.retail_top_spenders, "top_spenders"),
     (ingest.warehouse_bootstrap, "warehouse_inventory"),
     (ingest.web_payload_landing, "web_record_summaries"),
     (ingest.engagement_json_scan, "engagement_record_summaries"),
     (ingest.json_quarantine, "json_rejects"),
+    (ingest.web_quarantine_salvage, "salvaged_records"),
     (ingest.json_schema_drift, "schema_drift"),
     (ingest.retail_csv_scan, "scanned_csv_lines"),
     (ingest.retail_csv_type_inference, "csv_column_types"),
@@ -46,6 +48,7 @@ DEFINED = [
     (quality.stitch_coverage, "customer_coverage"),
     (quality.duplicate_transaction_conflicts, "transaction_conflicts"),
     (quality.curated_column_profile, "column_profile"),
+    (quality.delivery_lateness, "delivery_lateness"),
     (analytics.region_top_customers, "top_customers_of_region"),
     (analytics.customer_feature_table, "customer_features"),
     (analytics.revenue_dashboard_rollup, "revenue_rollup"),
@@ -73,10 +76,6 @@ DEFINED = [
     (streaming.stream_retail_hourly_revenue, "hourly_revenue"),
 ]
 
-DECLARED_ROWS = """
-    SELECT * REPLACE (try_cast(loyalty_points AS INT) AS loyalty_points) FROM {{curated_rows}}
-"""
-
 
 @pytest.mark.parametrize("query, name", DEFINED)
 def test_result_equals_definition(spark, folder, query, name):
@@ -88,7 +87,7 @@ def test_result_equals_definition(spark, folder, query, name):
     [
         pytest.param(customer.customer_360_build, "{{curated_rows}}", id="records"),
         pytest.param(customer.customer_360_from_json, "{{curated_rows_from_json}}", id="json"),
-        pytest.param(customer.curated_declared_insert, DECLARED_ROWS, id="declared"),
+        pytest.param(customer.curated_declared_insert, "{{declared_rows}}", id="declared"),
     ],
 )
 def test_published_table_equals_definition_with_one_stamp(spark, folder, query, sql):
@@ -99,6 +98,11 @@ def test_published_table_equals_definition_with_one_stamp(spark, folder, query,
     assert stamp is not None
 
 
+def test_partition_report_accounts_for_every_row(spark, folder):
+    report = quality.retail_partition_report(spark, folder)
+    assert_matches_sql(report.drop("file_count", "total_bytes"), "{{partition_rows}}", folder)
+
+
 def test_streamed_table_equals_the_batch_definition(spark, folder):
     table = streaming.stream_customer_360(spark, folder)
     assert_matches_sql(table.drop("load_timestamp"), definition("curated_rows"), folder)

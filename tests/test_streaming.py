@@ -8,22 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopweave.plans.customer.merge import CustomerMerge
-from shopweave.schemas import PAYLOAD
+from shopweave.schemas import ENGAGEMENT_DELIVERY, PAYLOAD, WEB_DELIVERY
 from shopweave.sinks.ledger import BatchLog
 from shopweave.sources.text_files import stream_lines
 from shopweave.streaming import customers, retail
 from shopweave.streaming.control import Progress, await_all
 from shopweave.streaming.queries import stream_high_value_alerts
+from shopweave.streaming.repeats import first_arrivals
 from tests.comparison import rows_of, sql_row
-from tests.records import (
-    ENGAGEMENT_TABLE,
-    RETAIL_TABLE,
-    WEB_TABLE,
-    engagement_record,
-    frame,
-    retail_line,
-    web_record,
-)
+from tests.records import RETAIL_TABLE, engagement_record, frame, retail_line, web_record
 
 
 class Inbox:
@@ -42,7 +35,9 @@ def progress(spark, tmp_path):
 
 
 @pytest.fixture
-def run_and_lose_the_commit(tmp_path):
+def run_and_crash(tmp_path):
+    """Run streams to their end and then lose the record that their batches were written."""
+
     def run(streams):
         await_all(streams)
         commits = list(tmp_path.glob("progress/*/commits/*"))
@@ -53,33 +48,35 @@ def run_and_lose_the_commit(tmp_path):
     return run
 
 
-def test_payloads_are_staged_once(spark, space, tmp_path, progress, run_and_lose_the_commit):
+def test_payloads_are_staged_once(spark, space, tmp_path, progress, run_and_crash):
     inbox = Inbox(spark, tmp_path / "in", PAYLOAD)
     staging, quarantine = BatchLog(spark, space.path("flat")), BatchLog(spark, space.path("bad"))
     # The damaged line and the failed call are made up for the test.
     inbox.receive((1, None, 200, '{"customer_id": "ann"}\n{"cut'), (2, None, 503, "{}"))
-    run_and_lose_the_commit(customers.stage_payloads(inbox.stream, staging, quarantine, progress))
+    run_and_crash(customers.stage_payloads(inbox.stream, staging, quarantine, progress))
     inbox.receive((3, None, 200, '{"customer_id": "ann"}'))
     await_all(customers.stage_payloads(inbox.stream, staging, quarantine, progress))
     assert rows_of(staging.read(), "payload_id", "customer_id") == [(1, "ann"), (3, "ann")]
     assert rows_of(quarantine.read(), "payload_id", "reason") == [(1, "not_json"), (2, "http_error")]
 
 
-def test_a_replayed_batch_is_merged_once(spark, space, tmp_path, progress, run_and_lose_the_commit):
-    web, logs = Inbox(spark, tmp_path / "a", WEB_TABLE), Inbox(spark, tmp_path / "b", ENGAGEMENT_TABLE)
+def test_a_replayed_batch_is_merged_once(spark, space, tmp_path, progress, run_and_crash):
+    web = Inbox(spark, tmp_path / "web", WEB_DELIVERY)
+    logs = Inbox(spark, tmp_path / "logs", ENGAGEMENT_DELIVERY)
     table = CustomerMerge(spark, space.path("state"), space.database)
     logs.receive(engagement_record(1, "ann", (60, 1)))
-    run_and_lose_the_commit(customers.keep_table_current(web.stream, logs.stream, table, progress))
+    run_and_crash(customers.keep_table_current(web.stream, logs.stream, table, progress))
     assert table.rows().isEmpty()
     web.receive(web_record(1, "ann", ("t1", 5.0)))
     await_all(customers.keep_table_current(web.stream, logs.stream, table, progress))
     assert rows_of(table.rows(), "txn_id", "total_sessions", "engagement_score") == [("t1", 1, 2.0)]
 
 
-def test_only_changed_scores_are_published(spark, space, tmp_path, progress, run_and_lose_the_commit):
-    logs, changes = Inbox(spark, tmp_path / "in", ENGAGEMENT_TABLE), BatchLog(spark, space.folder)
+def test_only_changed_scores_are_published(spark, space, tmp_path, progress, run_and_crash):
+    logs = Inbox(spark, tmp_path / "in", ENGAGEMENT_DELIVERY)
+    changes = BatchLog(spark, space.folder)
     logs.receive(engagement_record(1, "ann", (60, 1)), engagement_record(2, "bo", tier=None))
-    run_and_lose_the_commit(customers.publish_scores(logs.stream, changes, progress))
+    run_and_crash(customers.publish_scores(logs.stream, changes, progress))
     logs.receive(engagement_record(3, "ann", (60, 3), tier="bronze", on="2024-01-01"))
     await_all(customers.publish_scores(logs.stream, changes, progress))
     assert rows_of(changes.read(), "batch_id", "customer_id") == [(0, "ann"), (0, "bo"), (1, "ann")]
@@ -87,10 +84,10 @@ def test_only_changed_scores_are_published(spark, space, tmp_path, progress, run
     assert current == [("gold", 6.0), ("unrated", None)]
 
 
-def test_an_alert_is_never_repeated(spark, space, tmp_path, progress, run_and_lose_the_commit):
-    web = Inbox(spark, tmp_path / "in", WEB_TABLE)
+def test_an_alert_is_never_repeated(spark, space, tmp_path, progress, run_and_crash):
+    web = Inbox(spark, tmp_path / "in", WEB_DELIVERY)
     web.receive(web_record(1, "ann", ("t1", 6000.0), ("t2", 5000.0), (None, 7000.0)))
-    run_and_lose_the_commit(customers.raise_alerts(web.stream, space.folder, progress))
+    run_and_crash(customers.raise_alerts(web.stream, space.folder, progress))
     web.receive(web_record(2, "ann", ("t1", 9000.0), ("t2", 5001.0)))
     await_all(customers.raise_alerts(web.stream, space.folder, progress))
     alerts = spark.read.parquet(space.folder)
@@ -117,13 +114,14 @@ def test_alerts_are_one_delivered_copy_of_each_high_value_transaction(spark, fol
     assert checks["invented"] == 0
 
 
-def test_a_match_waits_for_its_second_side(spark, space, tmp_path, progress, run_and_lose_the_commit):
-    web, logs = Inbox(spark, tmp_path / "a", WEB_TABLE), Inbox(spark, tmp_path / "b", ENGAGEMENT_TABLE)
+def test_a_match_waits_for_its_second_side(spark, space, tmp_path, progress, run_and_crash):
+    web = Inbox(spark, tmp_path / "web", WEB_DELIVERY)
+    logs = Inbox(spark, tmp_path / "logs", ENGAGEMENT_DELIVERY)
     purchase = {"transactions": [{"txn_id": "t1", "timestamp": "2025-01-02T23:59:59Z"}]}
     visit = {"sessions": [{"date": "2025-01-02", "pages_viewed": [None, "checkout"]}]}
     web.receive(purchase | {"customer_id": "ann"}, purchase | {"customer_id": "cy"})
     logs.receive(visit | {"customer_id": "bo"}, visit | {"customer_id": "cy"})
-    run_and_lose_the_commit(customers.match_checkouts(web.stream, logs.stream, space.folder, progress))
+    run_and_crash(customers.match_checkouts(web.stream, logs.stream, space.folder, progress))
     everyone = ["ann", "bo", "cy"]
     web.receive(*(purchase | {"customer_id": name} for name in everyone))
     logs.receive(*(visit | {"customer_id": name} for name in everyone))
@@ -132,25 +130,25 @@ def test_a_match_waits_for_its_second_side(spark, space, tmp_path, progress, run
     assert matches == [(name, "t1", date(2025, 1, 2)) for name in everyone]
 
 
-def test_a_csv_line_is_loaded_once(spark, space, tmp_path, progress, run_and_lose_the_commit):
+def test_a_csv_line_is_loaded_once(spark, space, tmp_path, progress, run_and_crash):
     (tmp_path / "in").mkdir()
     lines = stream_lines(spark, str(tmp_path / "in"), files_per_batch=5)
     table, quarantine = space.table("lines"), space.path("quarantine")
     # The short line is made up for the test.
     (tmp_path / "in" / "a.csv").write_text("1,P,PEG,2,,1.5,,Home\ntoo,short\n")
-    run_and_lose_the_commit(retail.load_lines(lines, table, quarantine, progress))
+    run_and_crash(retail.load_lines(lines, table, quarantine, progress))
     (tmp_path / "in" / "b.csv").write_text('"1",P,PEG,02,"",1.50,,Home\n2,P,PEG,2,,1.5,,\n')
     await_all(retail.load_lines(lines, table, quarantine, progress))
     assert rows_of(spark.table(table), "invoice_id", "country") == [("1", "Home"), ("2", None)]
     assert rows_of(spark.read.parquet(quarantine)) == [("a.csv", "too,short")]
 
 
-def test_a_late_line_corrects_its_hour(spark, space, tmp_path, progress, run_and_lose_the_commit):
+def test_a_late_line_corrects_its_hour(spark, space, tmp_path, progress, run_and_crash):
     lines = Inbox(spark, tmp_path / "in", RETAIL_TABLE)
     table, pending = space.table("hours"), space.path("pending")
     old = retail_line("1", invoicedate="2024-01-01 08:00:00")
     lines.receive(old, retail_line("2"))
-    run_and_lose_the_commit(retail.keep_hourly_revenue(lines.stream, table, pending, progress))
+    run_and_crash(retail.keep_hourly_revenue(lines.stream, table, pending, progress))
     lines.receive(old, retail_line("R1", quantity=-1, invoicedate="2024-01-01 08:59:59"))
     await_all(retail.keep_hourly_revenue(lines.stream, table, pending, progress))
     hours = spark.table(table).withColumn("hour", F.hour("hour_start"))
@@ -158,3 +156,14 @@ def test_a_late_line_corrects_its_hour(spark, space, tmp_path, progress, run_and
         (8, 2, 1, 1.5),
         (10, 1, 0, 3.0),
     ]
+
+
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path, progress):
+    inbox = Inbox(spark, tmp_path / "in", "key string, copy int")
+    inbox.receive(*[("flood", n) for n in range(30_000)], (None, 1), (None, 2), ("", 3))
+    writer = first_arrivals(inbox.stream, ["key"]).writeStream.option("path", str(tmp_path / "out"))
+    stream = progress.start("flood", writer)
+    await_all([stream])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "key") == [(None,), ("",), ("flood",)]
+    (state,) = stream.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 300
