@@ -64,9 +64,13 @@ def segment(curated: DataFrame, model_dir: str, segments: int = 5, starts: int =
     """Cluster customers on the standardised logarithms of their measures.
 
     K-means can settle in a poor optimum, so the best of several starts is kept. The scaling and
-    the centres are saved together as one model.
+    the centres are saved together as one model. If no two customers differ there is nothing to
+    learn, and all are in segment 0.
     """
     customers = with_features(_behaviour(curated), _FEATURES)
+    any_differs = " OR ".join(f"min({feature}) < max({feature})" for feature in _FEATURES)
+    if not customers.selectExpr(any_differs).first()[0]:
+        return customers.select("customer_id", *MEASURES, F.lit(0).alias("segment"))
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="point").fit(customers)
     points = scaler.transform(customers).select("point").persist()
     try:

@@ -39,6 +39,8 @@ def recommend(lines: DataFrame, cutoff: date, model_dir: str, count: int = 10) -
         lambda: _integer_ids(earlier, "product_id", "item"),
         earlier.count,
     )
+    if not rating_count:
+        return earlier.selectExpr("customer_id", "1 AS rec_rank", "product_id", "bought_later")
     coded = lookup(lookup(earlier, users, ["customer_id"]), items, ["product_id"])
     ratings = checkpoint(coded.select("user", "item", F.log1p("times").alias("rating")))
 

@@ -21,7 +21,7 @@ from shopweave.plans.customer.web import (
     newest_transactions,
     versioned_transactions,
 )
-from shopweave.schemas import CURATED_TABLE
+from shopweave.schemas import CURATED_ROW
 
 
 def curate(
@@ -42,7 +42,7 @@ def curate(
         "is_high_value": is_high_value("txn_amount", high_value_amount),
         "load_timestamp": F.lit(run_stamp(run_time)),
     }
-    return stitched.fillna(ENGAGEMENT_DEFAULTS).withColumns(derived).select(CURATED_TABLE.names)
+    return stitched.fillna(ENGAGEMENT_DEFAULTS).withColumns(derived).select(CURATED_ROW.names)
 
 
 def curated_rows(web: DataFrame, logs: DataFrame, run_time: datetime | None = None) -> DataFrame:

@@ -13,7 +13,9 @@ from shopweave.operators.joins import matching, without
 from shopweave.plans.customer.curate import curate
 from shopweave.plans.customer.engagement import record_totals, roll_up
 from shopweave.plans.customer.job import DEFAULT_DATABASE, DEFAULT_TABLE, check_sources
+from shopweave.plans.customer.publish import fitted_points
 from shopweave.plans.customer.web import TRANSACTION_KEY, versioned_transactions
+from shopweave.schemas import CURATED_ROW
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
 from shopweave.sinks.ledger import BatchLog, Ledger
@@ -60,10 +62,9 @@ class CustomerMerge:
             stamp,
         )
 
-        target = self._target
-        catalog.ensure_database(self.spark, self.database)
-        catalog.declare_table(self.spark, target.name, curated.schema, ["region"])
+        target = self._open_table()
         stored = target.read()
+        curated = curated.withColumn("loyalty_points", fitted_points(stored.schema))
         if stored.inputFiles():
             values = [name for name in curated.columns if name != "load_timestamp"]
             curated = without(curated, matching(stored, customers, _CUSTOMER), values)
@@ -73,11 +74,12 @@ class CustomerMerge:
 
     def rows(self) -> DataFrame:
         """The rows read from the table."""
-        return self._target.read()
+        return self._open_table().read()
 
-    @property
-    def _target(self) -> KeyedTable:
+    def _open_table(self) -> KeyedTable:
         name = catalog.qualified(self.database, self.table)
+        catalog.ensure_database(self.spark, self.database)
+        catalog.declare_table(self.spark, name, CURATED_ROW, ["region"])
         return KeyedTable(self.spark, name, TRANSACTION_KEY, f"{self.state_dir}/pending", "region")
 
     def _add_to_state(

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopweave.operators.ordered import numbered
 from shopweave.plans.customer.web import TRANSACTION_KEY
@@ -17,6 +18,11 @@ from shopweave.sinks.files import stage
 log = logging.getLogger(__name__)
 
 
+def fitted_points(declared: StructType) -> Column:
+    """``loyalty_points`` in the type that a table declares, and null where they do not fit it."""
+    return F.col("loyalty_points").try_cast(declared["loyalty_points"].dataType)
+
+
 def insert_declared(curated: DataFrame, table: str, report_dir: str) -> DataFrame:
     """Replace the contents of the declared table, declaring it if absent, and return its rows.
 
@@ -28,8 +34,7 @@ def insert_declared(curated: DataFrame, table: str, report_dir: str) -> DataFram
     declared = spark.table(table).schema
     require_columns(curated, declared.names, table, exact=True)
 
-    points = F.col("loyalty_points")
-    fitted = points.try_cast(declared["loyalty_points"].dataType)
+    points, fitted = F.col("loyalty_points"), fitted_points(declared)
     unfit = curated.where(points.isNotNull() & fitted.isNull()).select("customer_id", points)
     if customers := stage(unfit.distinct(), report_dir).count():
         log.warning("loyalty points of %d customers do not fit, see %s", customers, report_dir)

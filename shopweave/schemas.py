@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -24,6 +25,7 @@ INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
 BOOLEAN = BooleanType()
+DATE = DateType()
 # Delivery times carry no zone and mean UTC.
 UTC_TIME = TimestampNTZType()
 
@@ -65,7 +67,9 @@ ENGAGEMENT_RECORD = record(
 
 # Records as they are stored on arrival, with the number and time of their delivery.
 WEB_DELIVERY = StructType([*WEB_RECORD, *record(record_id=BIGINT, pulled_at=UTC_TIME)])
-ENGAGEMENT_DELIVERY = StructType([*ENGAGEMENT_RECORD, *record(record_id=BIGINT, landed_at=UTC_TIME)])
+ENGAGEMENT_DELIVERY = StructType(
+    [*ENGAGEMENT_RECORD, *record(record_id=BIGINT, landed_at=UTC_TIME)]
+)
 
 PAYLOAD = record(payload_id=BIGINT, pulled_at=UTC_TIME, http_status=INT, body=TEXT)
 
@@ -94,8 +98,8 @@ RETAIL_HEADER = (
     "Country",
 )
 
-# The curated customer table as the warehouse declares it, with the partition column last.
-CURATED_TABLE = record(
+# A row of the curated customer table, with the partition column last.
+CURATED_ROW = record(
     customer_id=TEXT,
     name=TEXT,
     signup_date=TEXT,
@@ -110,7 +114,7 @@ CURATED_TABLE = record(
     txn_timestamp=TEXT,
     newsletter_opt_in=BOOLEAN,
     loyalty_tier=TEXT,
-    loyalty_points=INT,
+    loyalty_points=BIGINT,
     total_sessions=BIGINT,
     total_engagement_sec=BIGINT,
     avg_pages_per_session=DOUBLE,
@@ -120,6 +124,11 @@ CURATED_TABLE = record(
     region=TEXT,
 )
 
+# Where the warehouse declares that table beforehand, it gives the points 32 bits.
+CURATED_TABLE = record(
+    **{field.name: field.dataType for field in CURATED_ROW} | {"loyalty_points": INT}
+)
+
 # Pairs of (found, declared) types where the first converts to the second without loss.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 

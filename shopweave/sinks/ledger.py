@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopweave.sinks.files import stage
-from shopweave.storage import read_note, safe_name, write_note
+from shopweave.storage import make_folder, read_note, safe_name, write_note
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ class BatchLog:
         return stage(rows, f"{self.folder}/{safe_name(batch)}")
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The rows of all batches."""
+        """The rows of all batches. Given their schema, this works before the first batch too."""
+        make_folder(self.spark, self.folder)
         reader = self.spark.read.option("recursiveFileLookup", True)
         return (reader.schema(schema) if schema else reader).parquet(self.folder)

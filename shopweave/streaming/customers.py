@@ -12,14 +12,42 @@ from shopweave.functions.scoring import HIGH_VALUE_AMOUNT, is_high_value
 from shopweave.operators.ranking import latest
 from shopweave.plans.customer.engagement import customer_engagement, record_totals, session_rows
 from shopweave.plans.customer.merge import CustomerMerge
-from shopweave.plans.customer.web import TRANSACTION_KEY, flat_transactions, with_txn_date
+from shopweave.plans.customer.web import (
+    TRANSACTION_COLUMNS,
+    TRANSACTION_KEY,
+    flat_transactions,
+    with_txn_date,
+)
 from shopweave.plans.ingest.json_feeds import parse_payloads, web_rejects
+from shopweave.schemas import BIGINT, CURATED_ROW, DATE, DOUBLE, TEXT, record
 from shopweave.sinks.ledger import BatchLog
 from shopweave.sources.json_records import accepted_records
 from shopweave.streaming.control import Progress
 from shopweave.streaming.repeats import first_arrivals
 
-ALERT_COLUMNS = [*TRANSACTION_KEY, "txn_amount", "txn_currency", "txn_status", "region"]
+# The rows that the jobs write. Readers need these as long as an output is still empty.
+STAGED_TRANSACTION = record(
+    payload_id=BIGINT, **{name: CURATED_ROW[name].dataType for name in TRANSACTION_COLUMNS}
+)
+SCORE_CHANGE = record(
+    customer_id=TEXT,
+    loyalty_tier=TEXT,
+    loyalty_points=BIGINT,
+    total_sessions=BIGINT,
+    total_engagement_sec=BIGINT,
+    avg_pages_per_session=DOUBLE,
+    engagement_score=DOUBLE,
+    batch_id=BIGINT,
+)
+ALERT = record(
+    customer_id=TEXT,
+    txn_id=TEXT,
+    txn_amount=DOUBLE,
+    txn_currency=TEXT,
+    txn_status=TEXT,
+    region=TEXT,
+)
+CHECKOUT_MATCH = record(customer_id=TEXT, txn_id=TEXT, txn_date=DATE)
 
 
 def stage_payloads(
@@ -76,7 +104,7 @@ def publish_scores(logs: DataFrame, changes: BatchLog, progress: Progress) -> li
 
 def current_scores(changes: BatchLog) -> DataFrame:
     """Each customer's most recently published row."""
-    return latest(changes.read(), ["customer_id"], ["batch_id"]).drop("batch_id")
+    return latest(changes.read(SCORE_CHANGE), ["customer_id"], ["batch_id"]).drop("batch_id")
 
 
 def raise_alerts(
@@ -84,7 +112,7 @@ def raise_alerts(
 ) -> list[StreamingQuery]:
     """Append one alert per transaction, when its first copy above the threshold arrives."""
     high_value = flat_transactions(web).where(is_high_value("txn_amount", threshold))
-    identified = high_value.select(ALERT_COLUMNS).dropna(subset=TRANSACTION_KEY)
+    identified = high_value.select(ALERT.names).dropna(subset=TRANSACTION_KEY)
     alerts = first_arrivals(identified, TRANSACTION_KEY)
     writer = alerts.writeStream.format("parquet").option("path", alerts_dir)
     return [progress.start("alerts", writer)]
@@ -98,7 +126,7 @@ def match_checkouts(
     Both sides are deduplicated before the join, so a match is made once whichever side comes
     last. State is spread by customer and day, and one day's transactions over ``salts`` keys.
     """
-    day, match = ["customer_id", "txn_date"], [*TRANSACTION_KEY, "txn_date"]
+    day, match = ["customer_id", "txn_date"], CHECKOUT_MATCH.names
     purchases = with_txn_date(flat_transactions(web)).select(match).dropna()
     checkouts = (
         session_rows(logs, "customer_id", "session_date", "pages_viewed")

@@ -45,7 +45,7 @@ def stream_web_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = record_feed(tables.web_payloads(spark, data_dir), PAYLOAD, space.path("payloads"))
     staging, quarantine = (BatchLog(spark, space.path(name)) for name in ("staging", "quarantine"))
     replay(lambda: customers.stage_payloads(feed.stream, staging, quarantine, progress), feed)
-    return staging.read()
+    return staging.read(customers.STAGED_TRANSACTION)
 
 
 def stream_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     space, progress = _new_run(spark)
     feed = _web_feed(space, data_dir)
     replay(lambda: customers.raise_alerts(feed.stream, space.path("alerts"), progress), feed)
-    return spark.read.parquet(space.path("alerts"))
+    return spark.read.schema(customers.ALERT).parquet(space.path("alerts"))
 
 
 def stream_checkout_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_checkout_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     web, logs = _customer_feeds(space, data_dir)
     matches = space.path("matches")
     replay(lambda: customers.match_checkouts(web.stream, logs.stream, matches, progress), web, logs)
-    return spark.read.parquet(matches)
+    return spark.read.schema(customers.CHECKOUT_MATCH).parquet(matches)
 
 
 def stream_retail_load(spark: SparkSession, data_dir: str) -> DataFrame:
