@@ -1,22 +1,28 @@
-"""Product recommendations from implicit-feedback matrix factorisation."""
+"""Item-to-item product recommendations, learned from which products share an invoice.
+
+The model is two tables, and scoring joins them to what each customer has bought. The work grows
+with the purchases, not with customers times products, and a bestseller is just a hot join key.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopweave.models.training import saved_and_reloaded
-from shopweave.operators.inner_products import best_items
+from shopweave.operators.cooccurrence import top_partners
 from shopweave.operators.joins import lookup
 from shopweave.operators.ordered import numbered
+from shopweave.operators.ranking import top_per_group
 from shopweave.plans.retail.clean import of_known_customers, purchases, with_invoice_day
-from shopweave.session import concurrently
+from shopweave.sinks.files import stage
 from shopweave.workspace import checkpoint
 
-_RATINGS_PER_BLOCK = 2_000_000
+# The model relates each product to this many others.
+_RELATED_PRODUCTS = 20
+
+_OFFER = ["customer_id", "product_id"]
 
 
 def recommend(lines: DataFrame, cutoff: date, model_dir: str, count: int = 10) -> DataFrame:
@@ -24,37 +30,59 @@ def recommend(lines: DataFrame, cutoff: date, model_dir: str, count: int = 10) -
 
     ``bought_later`` says whether they went on to buy the product from the cutoff on.
     """
-    bought = checkpoint(
-        with_invoice_day(purchases(of_known_customers(lines)).where("product_id IS NOT NULL"))
-        .groupBy("customer_id", "product_id")
-        .agg(
-            F.count_if(F.col("day") < cutoff).alias("times"),
-            (F.max("day") >= cutoff).alias("bought_later"),
-        )
-    )
-    earlier = bought.where("times > 0")
-    users, items, rating_count = concurrently(
-        lines.sparkSession,
-        lambda: _integer_ids(earlier, "customer_id", "user"),
-        lambda: _integer_ids(earlier, "product_id", "item"),
-        earlier.count,
-    )
-    if not rating_count:
-        return earlier.selectExpr("customer_id", "1 AS rec_rank", "product_id", "bought_later")
-    coded = lookup(lookup(earlier, users, ["customer_id"]), items, ["product_id"])
-    ratings = checkpoint(coded.select("user", "item", F.log1p("times").alias("rating")))
-
-    blocks = max(4, rating_count // _RATINGS_PER_BLOCK)
-    estimator = ALS(rank=16, maxIter=8, regParam=0.1, implicitPrefs=True, seed=0)
-    model = saved_and_reloaded(estimator.setNumBlocks(blocks).fit(ratings), model_dir)
-
-    best = best_items(model.userFactors, model.itemFactors, ratings, count)
-    named = lookup(lookup(best, users, ["user"]), items, ["item"])
-    return named.join(bought, ["customer_id", "product_id"], "left").selectExpr(
-        "customer_id", "rank AS rec_rank", "product_id", "bought_later IS TRUE AS bought_later"
+    sold = with_invoice_day(purchases(of_known_customers(lines)).where("product_id IS NOT NULL"))
+    sold = checkpoint(sold.select(*_OFFER, "invoice_id", (F.col("day") < cutoff).alias("is_past")))
+    history = sold.where("is_past")
+    train(history, model_dir)
+    later = sold.where("NOT is_past").select(*_OFFER, F.lit(True).alias("bought_later")).distinct()
+    return (
+        best_new_products(history, model_dir, count)
+        .join(later, _OFFER, "left")
+        .select("customer_id", "rec_rank", "product_id", "bought_later")
+        .fillna({"bought_later": False})
     )
 
 
-def _integer_ids(rows: DataFrame, column: str, name: str) -> DataFrame:
-    ids = numbered(rows.select(column).distinct(), [column], name)
-    return ids.withColumn(name, F.col(name).cast("int"))
+def train(history: DataFrame, model_dir: str) -> None:
+    """Save the model of these purchase lines: all products by popularity, and their affinities.
+
+    The ``affinity`` of a product to another is the share of its sales that had the other with it.
+    """
+    sales = history.groupBy("product_id").agg(F.count("*").alias("sales"))
+    ranked = numbered(sales, [F.desc("sales"), "product_id"], "place")
+    popularity = stage(ranked, f"{model_dir}/popularity")
+
+    baskets = history.selectExpr("invoice_id AS basket", "product_id AS item").dropna().distinct()
+    partners = top_partners(checkpoint(baskets), _RELATED_PRODUCTS)
+    related = lookup(partners.withColumnRenamed("item", "product_id"), popularity, ["product_id"])
+    affinities = related.selectExpr("product_id", "other", "together / sales AS affinity")
+    stage(affinities, f"{model_dir}/affinities")
+
+
+def best_new_products(history: DataFrame, model_dir: str, count: int = 10) -> DataFrame:
+    """Rank, as ``rec_rank``, the products that each customer of these purchases has not bought.
+
+    A product scores its affinities to what the customer bought. Popular products fill the list:
+    someone who owns ``n`` products lacks at least ``count`` of the first ``n + count``.
+    """
+    popularity = history.sparkSession.read.parquet(f"{model_dir}/popularity")
+    affinities = history.sparkSession.read.parquet(f"{model_dir}/affinities")
+    owned = history.groupBy(_OFFER).agg(F.count("*").alias("times"))
+    related = lookup(owned, affinities, ["product_id"], "inner").selectExpr(
+        "customer_id", "other AS product_id", "log1p(times) * affinity AS score"
+    )
+    places = owned.groupBy("customer_id").agg(
+        F.explode(F.sequence(F.lit(1), F.count("times") + count)).alias("place")
+    )
+    popular = lookup(places, popularity.drop("sales"), ["place"], "inner")
+    offers = (
+        related.unionByName(popular, allowMissingColumns=True)
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy(_OFFER)
+        .agg(*(F.sum(name).alias(name) for name in ("score", "place", "times")))
+        .where("times IS NULL")
+    )
+    # Rounding keeps the order of equal scores from depending on the order of their sum.
+    best_first = [F.round("score", 9).desc_nulls_last(), F.asc_nulls_last("place"), "product_id"]
+    best = top_per_group(offers, ["customer_id"], best_first, count, "rec_rank")
+    return best.select("customer_id", "rec_rank", "product_id")

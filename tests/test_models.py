@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopweave.models import anomalies, forecasts, profiles, propensity, queries, refunds
+from shopweave.models.recommendations import recommend
 from shopweave.plans.customer.queries import read_sources
 from shopweave.plans.customer.web import current_transactions
 from shopweave.plans.retail.clean import clean_lines
@@ -222,6 +223,23 @@ def test_retail_forecasts_do_not_see_past_the_cutoff(spark, space):
     )
 
 
+def test_recommendations_put_related_products_first_and_fill_up_with_popular_ones(spark, space):
+    baskets = {"ann": "tea", "bo": "tea pot", "cy": "peg", "dee": "peg rug", "eve": "peg"}
+    lines = [
+        retail_line(customer, customer_id=customer, stockcode=product)
+        for customer, products in baskets.items()
+        for product in products.split()
+    ]
+    later = {"customer_id": "ann", "invoicedate": "2025-10-01 00:00:00"}
+    lines += [retail_line("later", stockcode=code, **later) for code in ("tea", "rug", "new")]
+    offers = recommend(clean_lines(retail(spark, *lines)), queries.CUTOFF, space.folder)
+    assert rows_of(offers.where("customer_id = 'ann'").drop("customer_id")) == [
+        (1, "pot", False),
+        (2, "peg", False),
+        (3, "rug", True),
+    ]
+
+
 def test_keying_errors_stand_out_and_a_wholesalers_bulk_does_not(spark):
     chance = random.Random(4)
     ordinary = [

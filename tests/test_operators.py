@@ -17,7 +17,6 @@ from shopweave.operators.absorption import reach_probability
 from shopweave.operators.components import connected_components
 from shopweave.operators.cooccurrence import top_partners
 from shopweave.operators.diff import diff
-from shopweave.operators.inner_products import best_items
 from shopweave.operators.itemsets import frequent_itemsets
 from shopweave.operators.sampling import stratified_sample
 from shopweave.session import session_settings
@@ -198,27 +197,3 @@ def test_frequent_itemsets_of_every_size(spark, chance):
     found = rows_of(frequent_itemsets(members_of(spark, baskets), 5))
     assert found == sorted((list(subset), n) for subset, n in counts.items() if n >= 5)
     assert max(len(items) for items, _ in found) >= 5
-
-
-@pytest.mark.parametrize("items_per_pass", [15, 1000])
-def test_best_items_equal_scoring_everything(spark, items_per_pass):
-    generator = np.random.default_rng(5)
-    users = generator.normal(size=(30, 3)).astype("float32")
-    items = (generator.normal(size=(40, 3)) * generator.exponential(size=(40, 1))).astype("float32")
-    owned = generator.random((30, 40)) < 0.3
-    owned[0], owned[1, 2:], owned[2] = True, True, False
-    scores = users @ items.T
-    expected = [
-        (user, item, rank)
-        for user in range(len(users))
-        for rank, item in enumerate([i for i in np.argsort(-scores[user]) if not owned[user, i]][:4], 1)
-    ]
-    shape = "id int, features array<float>"
-    best = best_items(
-        frame(spark, shape, list(enumerate(users.tolist()))),
-        frame(spark, shape, list(enumerate(items.tolist()))),
-        frame(spark, "user int, item int", np.argwhere(owned).tolist()),
-        4,
-        items_per_pass,
-    )
-    assert rows_of(best, "user", "item", "rank") == sorted(expected)
