@@ -15,7 +15,7 @@ from shopweave.workspace import checkpoint
 
 
 def _baskets(lines: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct products (``item``) bought on each invoice (``basket``), and the basket count."""
+    """The distinct products (``item``) on each invoice (``basket``), and the basket count."""
     bought = purchases(lines).where("invoice_id IS NOT NULL AND product_id IS NOT NULL")
     members = checkpoint(bought.selectExpr("invoice_id AS basket", "product_id AS item").distinct())
     return members, members.select("basket").distinct().count()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.functions.dates import month_label, month_number, parse_date
@@ -57,6 +57,7 @@ def customer_features(curated: DataFrame) -> DataFrame:
             F.max(F.when(bought, F.col("txn_date"))).alias("last_txn_date"),
         )
     )
+    # The least of these is the most frequent category, and of equally frequent ones the smallest.
     standing = F.when(F.isnotnull("category"), F.struct(-F.col("txn_count"), "category"))
     features = checkpoint(
         by_category.groupBy(customer).agg(
@@ -80,19 +81,19 @@ def revenue_rollup(transactions: DataFrame) -> DataFrame:
     dated = with_txn_date(transactions.where("txn_id IS NOT NULL")).withColumn(
         "txn_month", month_label("txn_date")
     )
-    amounts = [
-        to_amount(
-            sum_amounts(F.when(F.col("txn_status") == status, F.col("txn_amount")), _AMOUNT_DECIMALS)
-        ).alias(f"{status}_amount")
-        for status in ("completed", "refunded")
-    ]
+
+    def total_of(status: str) -> Column:
+        amount = F.when(F.col("txn_status") == status, F.col("txn_amount"))
+        return to_amount(sum_amounts(amount, _AMOUNT_DECIMALS))
+
     levels = [dimensions[: depth + 1] for depth in range(len(dimensions))]
     totals = dated.groupingSets(levels, *dimensions).agg(
         (len(dimensions) - 1 - F.bit_count(F.grouping_id())).alias("depth"),
         F.count("*").alias("txn_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.count_if(is_high_value("txn_amount")).alias("high_value_count"),
-        *amounts,
+        total_of("completed").alias("completed_amount"),
+        total_of("refunded").alias("refunded_amount"),
     )
     return totals.select("depth", *totals.drop("depth").columns)
 
@@ -167,9 +168,8 @@ def cohort_retention(web: DataFrame) -> DataFrame:
 
 def audience(web: DataFrame, curated: DataFrame) -> DataFrame:
     """One row per channel of each engaged or high-value customer whose newest record opts in."""
-    contacts = web.where("customer_id IS NOT NULL").select(
-        "customer_id", "name", "contact.email", "contact.phone", "preferences.*", *WEB_DELIVERY_ORDER
-    )
+    details = ["customer_id", "name", "contact.email", "contact.phone", "preferences.*"]
+    contacts = web.where("customer_id IS NOT NULL").select(*details, *WEB_DELIVERY_ORDER)
     consenting = latest(contacts, ["customer_id"], WEB_DELIVERY_ORDER).where("newsletter")
     standing = ["loyalty_tier", "engagement_score"]
     notable = notable_rows(curated).select("customer_id", *standing).distinct()

@@ -97,8 +97,9 @@ def _listings(web: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"account": F.struct("customer_id", "name"), "words": plain_words("name")})
         .select("account", "words", _each(places))
-        .select("account", "kind", "value", F.explode(F.array_distinct(spellings)).alias("spelling"))
+        .withColumn("spelling", F.explode(F.array_distinct(spellings)))
         .where("spelling != '' AND value != ''")
+        .drop("words")
     )
 
 

@@ -46,7 +46,9 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
 def invoice_totals(lines: DataFrame) -> DataFrame:
     """One header per invoice and customer: when and where, size, value, and sale or return."""
     kind = (
-        F.when(F.min("quantity") > 0, "sale").when(F.max("quantity") < 0, "return").otherwise("mixed")
+        F.when(F.min("quantity") > 0, "sale")
+        .when(F.max("quantity") < 0, "return")
+        .otherwise("mixed")
     )
     return (
         lines.where("invoice_id IS NOT NULL")
@@ -77,6 +79,7 @@ def product_catalog(lines: DataFrame) -> DataFrame:
         )
     )
     names = offers.groupBy("product_id", "name").agg(F.sum("lines").alias("lines"), *span)
+    # The least of these is the commonest name, and of equally common ones the smallest.
     standing = F.when(F.isnotnull("name"), F.struct(-F.col("lines"), "name"))
     products = names.groupBy("product_id").agg(
         F.min(standing)["name"].alias("product_name"),

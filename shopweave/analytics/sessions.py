@@ -97,10 +97,9 @@ def funnel(logs: DataFrame) -> DataFrame:
 
     A session's pages are reduced to the number of steps taken before anything is shuffled.
     """
-    next_step = " ".join(f"WHEN {taken} THEN {test}" for taken, test in enumerate(FUNNEL_STEPS.values()))
-    steps_taken = F.expr(
-        f"aggregate(pages_viewed, 0, (taken, page) -> IF(CASE taken {next_step} END, taken + 1, taken))"
-    )
+    cases = " ".join(f"WHEN {step} THEN {test}" for step, test in enumerate(FUNNEL_STEPS.values()))
+    advance = f"(taken, page) -> IF(CASE taken {cases} END, taken + 1, taken)"
+    steps_taken = F.expr(f"aggregate(pages_viewed, 0, {advance})")
     copies = session_copies(logs, "session_date", "device_type", "pages_viewed")
     sessions = newest_sessions(copies.withColumn("steps", steps_taken).drop("pages_viewed"))
     month = month_label(parse_date("session_date")).alias("session_month")

@@ -7,7 +7,8 @@ SELECT one.product_id,
            AS pair_rank,
        other.product_id AS other_product_id, count(*) AS together,
        count(*) / one.baskets AS confidence,
-       count(*) / one.baskets * (SELECT count(DISTINCT invoice_id) FROM members) / other.baskets AS lift
+       count(*) / one.baskets * (SELECT count(DISTINCT invoice_id) FROM members) / other.baskets
+           AS lift
 FROM members AS one JOIN members AS other USING (invoice_id)
 WHERE one.product_id <> other.product_id
 GROUP BY one.product_id, other.product_id, one.baskets, other.baskets

@@ -11,6 +11,7 @@ SELECT customer_id, loyalty_tier, total_sessions, engagement_score, count(txn_id
        count(DISTINCT txn_category) AS category_count, top_category,
        min(txn_date) AS first_txn_date, max(txn_date) AS last_txn_date,
        ((SELECT max(txn_date) FROM purchases) - max(txn_date))::INT AS recency_days
-FROM (SELECT DISTINCT customer_id, loyalty_tier, total_sessions, engagement_score FROM {{curated_rows}})
+FROM (SELECT DISTINCT customer_id, loyalty_tier, total_sessions, engagement_score
+      FROM {{curated_rows}})
 LEFT JOIN purchases USING (customer_id) LEFT JOIN favourites USING (customer_id)
 GROUP BY customer_id, loyalty_tier, total_sessions, engagement_score, top_category

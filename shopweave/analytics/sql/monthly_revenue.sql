@@ -10,7 +10,8 @@ SELECT now.country, strftime(now.month, '%Y-%m') AS invoice_month, now.invoice_c
        now.gross::DOUBLE AS gross_amount, now.returned::DOUBLE AS returned_amount,
        (now.gross - now.returned)::DOUBLE AS net_amount,
        (sum(now.gross - now.returned)
-           OVER (PARTITION BY now.country, year(now.month) ORDER BY now.month))::DOUBLE AS year_to_date,
+           OVER (PARTITION BY now.country, year(now.month) ORDER BY now.month))::DOUBLE
+           AS year_to_date,
        (past.gross - past.returned)::DOUBLE AS net_year_before
 FROM monthly AS now LEFT JOIN monthly AS past
   ON now.country IS NOT DISTINCT FROM past.country AND past.month = now.month - INTERVAL 1 YEAR

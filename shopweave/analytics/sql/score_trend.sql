@@ -14,9 +14,12 @@ WITH monthly AS (
 ), scored AS (
     SELECT customer_id, strftime(month, '%Y-%m') AS session_month,
            sessions::BIGINT AS total_sessions, seconds::BIGINT AS total_engagement_sec,
-           (sign(seconds) * ((abs(seconds) * (views + lists) * 200 // (60 * lists) + 1) // 2))::DOUBLE
+           (sign(seconds)
+               * ((abs(seconds) * (views + lists) * 200 // (60 * lists) + 1) // 2))::DOUBLE
                / 100 AS engagement_score
     FROM totals
 )
-SELECT *, lag(engagement_score) OVER (PARTITION BY customer_id ORDER BY session_month) AS previous_score
+SELECT *,
+       lag(engagement_score) OVER (PARTITION BY customer_id ORDER BY session_month)
+           AS previous_score
 FROM scored

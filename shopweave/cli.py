@@ -109,7 +109,7 @@ def _customers(spark: SparkSession, options: Options) -> None:
 
 def _merge_options(command: Command) -> None:
     add = command.add_argument
-    add("--batch", required=True, help="a name for the batch; one that is merged already is skipped")
+    add("--batch", required=True, help="a name for the batch; a merged one is skipped")
     add("--web", required=True, help="Parquet web records with record_id and pulled_at")
     add("--engagement", required=True, help="Parquet engagement records")
     add("--state-dir", required=True, help="the same folder for every batch of the table")

@@ -32,6 +32,7 @@ def parse_utc_time(text: Column | str) -> Column:
 
 
 def utc_date(timestamp: Column | str) -> Column:
+    """The UTC calendar date of a timestamp."""
     days = F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY)
     return F.date_from_unix_date(days.cast("int"))
 
@@ -53,6 +54,7 @@ def month_number(day: Column | str) -> Column:
 
 
 def midnight(day: date) -> datetime:
+    """The start of a day in UTC."""
     return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
 
 

@@ -17,6 +17,7 @@ _BASE_LETTERS = {"ø": "o", "đ": "d", "ł": "l"} | {
 
 
 def as_column(value: Column | str) -> Column:
+    """A column as it is, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -26,6 +27,7 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
+    """Whether the text holds nothing but white space."""
     return matches(text, r"\s*+")
 
 
@@ -35,6 +37,7 @@ def is_missing(text: Column | str) -> Column:
 
 
 def empty_to_null(text: Column | str) -> Column:
+    """The text, or null if it has no characters."""
     return F.nullif(as_column(text), F.lit(""))
 
 

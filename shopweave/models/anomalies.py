@@ -52,11 +52,12 @@ def suspicious_lines(
     price = beyond_limit(F.col("log_price") - F.col("price"), "price_scatter")
     quantity = beyond_limit(F.col("log_units") - usual_units, "lot_scatter", "appetite_scatter")
     reasons = {"price_too_high": price, "price_too_low": -price, "quantity_too_high": quantity}
+    found = [F.when(distance > 1, name) for name, distance in reasons.items()]
     judged = stitch(compared, appetites, ["customer_id"]).select(
         *lines.columns,
         F.round(F.exp("price"), 2).alias("usual_price"),
         F.round(F.exp(usual_units), 1).alias("usual_quantity"),
-        F.concat_ws(",", *(F.when(size > 1, name) for name, size in reasons.items())).alias("reason"),
+        F.concat_ws(",", *found).alias("reason"),
         F.greatest(*reasons.values()).alias("severity"),
     )
     return judged.where("severity > 1")

@@ -43,7 +43,7 @@ def _pair_counts(members: DataFrame) -> DataFrame:
 
 
 def _add_large_baskets(pairs: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """Complete the counts of ``pairs`` and add the few pairs that could rank by large baskets alone.
+    """Complete the counts of ``pairs`` and add those that could rank by large baskets alone.
 
     Items that lie in exactly the same large baskets form a class, and overlaps are counted between
     classes: one basket that holds the whole catalogue is one class. A partner met in no ordinary

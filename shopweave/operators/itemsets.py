@@ -12,14 +12,14 @@ from shopweave.workspace import checkpoint
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
-    """Every set of sorted ``items`` that lies in at least ``min_baskets`` baskets, with ``baskets``.
+    """Every set of sorted ``items`` whose number of ``baskets`` is at least ``min_baskets``.
 
     ``members`` holds distinct (``basket``, ``item``) rows and should be stored.
 
     A set is a prefix plus a last item. Only two frequent sets with the same prefix, found in the
     same basket, are combined into a longer one. Infrequent items are gone before a basket is
     gathered, so its row is bounded by the number of frequent items and not by its own size. Unlike
-    FP-growth, nothing holds a tree of baskets in memory: each level is an aggregate and a semi join.
+    FP-growth, no tree of baskets is held in memory: each level is an aggregate and a semi join.
     """
     key = ["prefix", "item"]
     occurrences = members.withColumn("prefix", F.slice(F.array("item"), 1, 0))

@@ -104,13 +104,15 @@ def with_quantile_bands(rows: DataFrame, measures: Mapping[str, Column], bands:
     these few numbers then place the rows without a shuffle. ``rows`` should be stored.
     """
     cells = rows.select(*(value.cast("double").alias(name) for name, value in measures.items()))
-    counts = cells.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
+    values = cells.unpivot([], list(measures), "measure", "value")
+    counts = values.groupBy("measure", "value").count()
     ranked = running(counts, ["measure"], ["value"], sums={"through": F.col("count")})
-    band = F.expr(f"int({bands} * (through - count) DIV {max(rows.count(), 1)} + 1)")
-    starts = ranked.groupBy("measure", band).agg(F.min("value")).collect()
+    band = F.expr(f"int({bands} * (through - count) DIV {max(rows.count(), 1)} + 1) AS band")
+    starts = ranked.groupBy("measure", band).agg(F.min("value").alias("lowest")).collect()
 
     def band_of(name: str) -> Column:
-        reached = [F.when(measures[name] >= low, number) for of, number, low in starts if of == name]
+        own_starts = [start for start in starts if start.measure == name]
+        reached = [F.when(measures[name] >= start.lowest, start.band) for start in own_starts]
         return F.array_max(F.array(F.lit(1), *reached))
 
     return rows.withColumns({name: band_of(name) for name in measures})

@@ -55,6 +55,7 @@ class CustomerJob:
 
     @property
     def table_name(self) -> str:
+        """The table's full name, quoted for SQL."""
         return catalog.qualified(self.database, self.table)
 
     def run(

@@ -22,6 +22,7 @@ from shopweave.sinks.ledger import BatchLog, Ledger
 from shopweave.sinks.upsert import KeyedTable
 
 _CUSTOMER = ["customer_id"]
+_COMPARED = [name for name in CURATED_ROW.names if name != "load_timestamp"]
 
 log = logging.getLogger(__name__)
 
@@ -56,19 +57,21 @@ class CustomerMerge:
         check_sources(web, logs)
         stamp = run_stamp(run_time)
         customers, transactions, engagement = self._add_to_state(batch, web, logs)
-        curated = curate(
-            matching(transactions, customers, _CUSTOMER),
-            matching(engagement, customers, _CUSTOMER),
-            stamp,
-        )
-
         target = self._open_table()
         stored = target.read()
-        curated = curated.withColumn("loyalty_points", fitted_points(stored.schema))
+
+        def curated(*history: DataFrame) -> DataFrame:
+            rows = curate(*history, stamp)
+            return rows.withColumn("loyalty_points", fitted_points(stored.schema))
+
+        def of_batch(rows: DataFrame) -> DataFrame:
+            return matching(rows, customers, _CUSTOMER)
+
         if stored.inputFiles():
-            values = [name for name in curated.columns if name != "load_timestamp"]
-            curated = without(curated, matching(stored, customers, _CUSTOMER), values)
-        target.upsert(curated)
+            current = curated(of_batch(transactions), of_batch(engagement))
+            target.upsert(without(current, of_batch(stored), _COMPARED))
+        else:
+            target.upsert(curated(transactions, engagement))
         ledger.record(batch, {"run_time": stamp.isoformat()})
         log.info("merged batch %s into %s", batch, target.name)
 

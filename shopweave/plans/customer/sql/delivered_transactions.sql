@@ -8,7 +8,8 @@ SELECT customer_id, name, region, signup_date,
 FROM (
     SELECT *, transactions[position] AS txn
     FROM (
-        SELECT *, unnest(if(len(transactions) > 0, range(1, len(transactions) + 1), [NULL])) AS position
+        SELECT *, unnest(if(len(transactions) > 0, range(1, len(transactions) + 1), [NULL]))
+                      AS position
         FROM web_customers
     )
 )

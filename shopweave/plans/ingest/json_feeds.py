@@ -38,10 +38,10 @@ def parse_engagement_lines(lines: DataFrame) -> DataFrame:
     return parse_units(line_units(lines), ENGAGEMENT_RECORD)
 
 
-def web_rejects(parsed: DataFrame, payloads: DataFrame | None) -> DataFrame:
+def web_rejects(parsed: DataFrame, payloads: DataFrame) -> DataFrame:
     """Rejected units and failed calls, with the reason and the raw text for a replay."""
-    rejects = rejected_units(parsed).select("payload_id", "unit_no", "reason", "raw_text")
-    return rejects if payloads is None else rejects.unionByName(failed_calls(payloads))
+    failed = failed_calls(payloads)
+    return rejected_units(parsed).select(failed.columns).union(failed)
 
 
 def ingest_web(
@@ -56,7 +56,8 @@ def ingest_web(
         land_payloads(payloads, landing_dir)
     units = spread(body_units(read_landed(spark, landing_dir, whole_files)))
     parsed = checkpoint(parse_units(units, WEB_RECORD))
-    stage(web_rejects(parsed, payloads), quarantine_dir)
+    rejects = rejected_units(parsed) if payloads is None else web_rejects(parsed, payloads)
+    stage(rejects, quarantine_dir)
     return accepted_records(parsed)
 
 

@@ -7,7 +7,8 @@ WITH items AS (
 SELECT payload_id, pulled_at,
        row_number() OVER (PARTITION BY payload_id ORDER BY unit_no, place)::INT AS record_no,
        unnest(from_json(item, '{
-           "customer_id": "VARCHAR", "name": "VARCHAR", "region": "VARCHAR", "signup_date": "VARCHAR",
+           "customer_id": "VARCHAR", "name": "VARCHAR", "region": "VARCHAR",
+           "signup_date": "VARCHAR",
            "contact": {"email": "VARCHAR", "phone": "VARCHAR", "address": {
                "city": "VARCHAR", "state": "VARCHAR", "country": "VARCHAR", "zip": "VARCHAR"}},
            "transactions": [{"txn_id": "VARCHAR", "amount": "DOUBLE", "currency": "VARCHAR",

@@ -9,7 +9,8 @@ WITH cells AS (
            count(*) - count(text) AS empty_values,
            CASE count(text)
                WHEN 0 THEN 'string'
-               WHEN count(try_cast(text AS INT)) FILTER (regexp_full_match(text, '-?\d+')) THEN 'int'
+               WHEN count(try_cast(text AS INT)) FILTER (regexp_full_match(text, '-?\d+'))
+                   THEN 'int'
                WHEN count(try_cast(text AS BIGINT)) FILTER (regexp_full_match(text, '-?\d+'))
                    THEN 'bigint'
                WHEN count(*) FILTER (regexp_full_match(text, '-?\d+(\.\d+)?')) THEN 'double'

@@ -87,6 +87,7 @@ def _customer_key(column: str) -> Column:
 
 
 def of_known_customers(lines: DataFrame) -> DataFrame:
+    """The lines that name a customer."""
     return lines.where(F.col("customer_id") != UNKNOWN_CUSTOMER)
 
 

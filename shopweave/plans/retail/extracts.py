@@ -91,6 +91,7 @@ class ExtractLoader:
 
     @property
     def table_name(self) -> str:
+        """The table's full name, quoted for SQL."""
         return catalog.qualified(self.database, self.table)
 
     def load_all(self, extracts: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ SELECT invoice AS invoice_id, stockcode AS product_id, description AS product_na
        round(quantity * price::VARCHAR::DECIMAL(27, 12), 2)::DOUBLE AS total_amount,
        nullif(country, '') AS country
 FROM (
-    SELECT DISTINCT invoice, stockcode, description, quantity, invoicedate, price, customer_id, country
+    SELECT DISTINCT invoice, stockcode, description, quantity, invoicedate, price,
+                    customer_id, country
     FROM retail_extracts
 )
 WHERE quantity <> 0 AND price >= 0

@@ -12,33 +12,30 @@ from shopweave.plans.customer.engagement import SESSION_KEY, session_rows
 from shopweave.plans.customer.web import TRANSACTION_KEY, flat_transactions, with_txn_date
 
 
-def transaction_lateness(web: DataFrame) -> DataFrame:
-    """How many transactions were first delivered each number of days after their date."""
-    copies = with_txn_date(flat_transactions(web, keep=["pulled_at"]))
-    return _lateness(copies, TRANSACTION_KEY, "txn_date", "pulled_at")
-
-
-def session_lateness(logs: DataFrame) -> DataFrame:
-    """How many sessions were first delivered each number of days after their date."""
-    copies = session_rows(logs, *SESSION_KEY, "session_date", "landed_at")
-    dated = copies.withColumn("day", parse_date("session_date"))
-    return _lateness(dated, SESSION_KEY, "day", "landed_at")
+def lateness(web: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per source and ``days_late``: the ``events`` first delivered then, and the share by then.
 
+    Events are the transactions and sessions that have a whole key and a real date. They are
+    counted first, so a source's window holds one row per number of days.
+    """
+    transactions = with_txn_date(flat_transactions(web, keep=["pulled_at"]))
+    sessions = session_rows(logs, *SESSION_KEY, "session_date", "landed_at")
+    sessions = sessions.withColumn("session_date", parse_date("session_date"))
+    counts = _count_delays("web", transactions, TRANSACTION_KEY, "txn_date", "pulled_at").union(
+        _count_delays("engagement", sessions, SESSION_KEY, "session_date", "landed_at")
+    )
+    source = Window.partitionBy("source")
+    share = F.sum("events").over(source.orderBy("days_late")) / F.sum("events").over(source)
+    return counts.withColumn("share_arrived", share)
 
-def _lateness(copies: DataFrame, key: Sequence[str], day: str, delivered_at: str) -> DataFrame:
-    """Per ``days_late``: the ``events``, and the share of all events that had arrived by then.
 
-    An event needs a whole key and a real date. The window holds one row per number of days.
-    """
-    first_deliveries = (
+def _count_delays(
+    source: str, copies: DataFrame, key: Sequence[str], day: str, delivered_at: str
+) -> DataFrame:
+    return (
         copies.dropna(subset=[*key, day])
         .groupBy(*key, day)
         .agg(F.min(delivered_at).cast("date").alias("arrived"))
+        .groupBy(F.lit(source).alias("source"), F.datediff("arrived", day).alias("days_late"))
+        .agg(F.count("*").alias("events"))
     )
-    counts = first_deliveries.groupBy(F.datediff("arrived", day).alias("days_late")).agg(
-        F.count("*").alias("events")
-    )
-    so_far = Window.orderBy("days_late")
-    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.sum("events").over(so_far) / F.sum("events").over(in_all)
-    return counts.withColumn("share_arrived", share)

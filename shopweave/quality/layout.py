@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def partition_sizes(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Per partition of a file table: its rows, their share of the table, its files and bytes.
+    """Per partition of a file table: its files, bytes and rows, and its share of all rows.
 
-    No data column is read, and the window holds one row per partition.
+    No data column is read.
     """
     files = table.groupBy(*partition_by, "_metadata.file_path", "_metadata.file_size").count()
-    rows = F.sum("count")
-    return files.groupBy(*partition_by).agg(
-        rows.alias("row_count"),
-        (rows / F.sum(rows).over(Window.partitionBy())).alias("row_share"),
+    partitions = files.groupBy(*partition_by).agg(
         F.count("*").alias("file_count"),
         F.sum("file_size").alias("total_bytes"),
+        F.sum("count").alias("row_count"),
     )
+    return partitions.withColumn("row_share", F.col("row_count") / table.groupBy().count().scalar())

@@ -11,7 +11,8 @@ from shopweave.plans.customer.job import CustomerJob
 from shopweave.plans.customer.queries import read_curated, read_sources
 from shopweave.plans.customer.web import TRANSACTION_KEY
 from shopweave.plans.retail.queries import publish_lines
-from shopweave.quality import customers, lateness, validation
+from shopweave.quality import customers, validation
+from shopweave.quality.lateness import lateness
 from shopweave.quality.layout import partition_sizes
 from shopweave.quality.retail import reconciliation
 from shopweave.schemas import ENGAGEMENT_RECORD, WEB_RECORD
@@ -45,8 +46,7 @@ def source_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after their date transactions and sessions are first delivered."""
-    web, logs = read_sources(spark, data_dir)
-    return _by_source(lateness.transaction_lateness(web), lateness.session_lateness(logs))
+    return lateness(*read_sources(spark, data_dir))
 
 
 def stitch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH judged AS (
 SELECT 'read' AS measure, count(*) AS row_count FROM retail_extracts
 UNION ALL SELECT 'duplicate', (SELECT count(*) FROM retail_extracts) - count(*) FROM judged
 UNION ALL SELECT name, count(verdict)
-    FROM unnest(['null_quantity', 'null_price', 'zero_quantity', 'negative_price', 'clean']) AS names(name)
+    FROM unnest(['null_quantity', 'null_price', 'zero_quantity', 'negative_price', 'clean'])
+        AS names(name)
     LEFT JOIN judged ON verdict = name GROUP BY name
 UNION ALL SELECT 'unknown_customer', count(*) FROM clean WHERE customer_id = 'UNKNOWN'
 UNION ALL SELECT 'no_date', count(*) FROM clean WHERE invoice_date IS NULL

@@ -22,7 +22,8 @@ _CSV_DIALECT = {
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather rows by partition into tasks of even size.
 
-    Small partitions end up in one file rather than one per task, and a large one is split.
+    A large partition is split. A small one ends up in one file rather than one per task, unless
+    it happens to be hashed together with a large one.
     """
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 

@@ -24,6 +24,7 @@ class Ledger:
         return read_note(self.spark, self._path(batch))
 
     def record(self, batch: str, entry: dict[str, Any]) -> None:
+        """Mark a batch as finished."""
         write_note(self.spark, self._path(batch), entry)
 
     def _path(self, batch: str) -> str:

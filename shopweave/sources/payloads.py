@@ -50,6 +50,7 @@ def fetch_payloads(calls: DataFrame, timeout_sec: float = 10) -> DataFrame:
 
 
 def successful(payloads: DataFrame) -> DataFrame:
+    """The calls that the API answered with status 200."""
     return payloads.where(F.col("http_status") == HTTP_OK)
 
 

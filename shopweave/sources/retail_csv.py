@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.functions.text import matches
+from shopweave.functions.text import empty_to_null, matches
 from shopweave.operators.projection import select_once
 from shopweave.schemas import RETAIL_HEADER, RETAIL_SOURCE, TEXT, record
 from shopweave.sinks.files import read_export
@@ -22,11 +22,18 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Empty values are null. ``fields`` itself is null if the line has another number of values or
     a quote that is never closed.
     """
-    as_text = record(**dict.fromkeys(RETAIL_SOURCE.names, TEXT))
-    well_formed = matches("line_text", ",".join([_FIELD] * len(RETAIL_HEADER)))
-    fields = F.when(well_formed, F.from_csv("line_text", as_text.toDDL(), {"escape": '"'}))
-    records = lines.where(~F.col("line_text").isin("", ",".join(RETAIL_HEADER)))
-    return records.withColumn("fields", fields)
+    line, names = F.col("line_text"), RETAIL_SOURCE.names
+    has_quotes = line.contains('"')
+    # Most lines have no quotes, and splitting them is much cheaper than checking and parsing.
+    records = lines.where(~line.isin("", ",".join(RETAIL_HEADER))).withColumn(
+        "_parts", F.when(~has_quotes, F.split(line, ","))
+    )
+    plain = [empty_to_null(F.col("_parts")[place]).alias(name) for place, name in enumerate(names)]
+    quoted = F.from_csv(line, record(**dict.fromkeys(names, TEXT)).toDDL(), {"escape": '"'})
+    fields = F.when(F.array_size("_parts") == len(names), F.struct(*plain)).when(
+        has_quotes & matches(line, ",".join([_FIELD] * len(names))), quoted
+    )
+    return records.withColumn("fields", fields).drop("_parts")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

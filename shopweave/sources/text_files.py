@@ -45,9 +45,14 @@ def _named_lines(text: DataFrame) -> DataFrame:
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     # A partition value is escaped once in its folder's name and once more in the file's URI.
     unpacked = _unescape(_unescape(F.substr(parent, F.lit(len("file_name=") + 1))))
-    file_name = F.when(
-        parent.startswith("file_name="), F.replace(unpacked, F.lit(_EMPTY_PARTITION_VALUE))
-    ).otherwise(_unescape(F.substring_index(path, "/", -1)))
+    own_name = F.col("_metadata.file_name")
+    # This runs for every line, so a cheap search comes before each costly step.
+    is_unpacked = path.contains("/file_name=") & parent.startswith("file_name=")
+    file_name = (
+        F.when(is_unpacked, F.replace(unpacked, F.lit(_EMPTY_PARTITION_VALUE)))
+        .when(own_name.contains("%"), _unescape(own_name))
+        .otherwise(own_name)
+    )
     line_text = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
     return text.select(file_name.alias("file_name"), line_text.alias("line_text"))
 

@@ -22,22 +22,26 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where absent."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Store a few values as a JSON file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:

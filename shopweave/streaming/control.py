@@ -34,12 +34,19 @@ class Progress:
     def start(
         self, name: str, writer: DataStreamWriter, table: str | None = None
     ) -> StreamingQuery:
+        """Start or resume the named stream, into ``table`` if one is given."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/{name}")
-        state = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
-        with session_settings(self.spark, state):
+        with session_settings(self.spark, self._state_settings()):
             return writer.toTable(table) if table else writer.start()
 
+    def _state_settings(self) -> dict[str, str]:
+        defaults, context = dict(STATE_DEFAULTS), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Stateful shuffles are never coalesced, and 200 stores would swamp a few cores.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""

@@ -32,6 +32,7 @@ class Feed:
     folder: str
 
     def deliver(self, number: int) -> None:
+        """Let the files of one delivery arrive together. A delivery may be empty."""
         spark = self.stream.sparkSession
         waiting = f"{self.folder}/outbox/delivery={number}"
         if storage.exists(spark, waiting):

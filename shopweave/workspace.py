@@ -48,12 +48,15 @@ class Workspace:
         self.folder = f"{shared_folder(spark)}/{self.name}"
 
     def path(self, name: str) -> str:
+        """A path inside the workspace."""
         return f"{self.folder}/{name}"
 
     @cached_property
     def database(self) -> str:
+        """The name of the workspace's database, which is created on first use."""
         ensure_database(self.spark, self.name, location=self.path("warehouse"))
         return self.name
 
     def table(self, name: str) -> str:
+        """The full, quoted name of a table in that database."""
         return qualified(self.database, name)

@@ -36,6 +36,7 @@ BAD_JSON = [
     '{"transactions": {}, "sessions": [{"duration_sec": 1.5}]}',
     '{"preferences": {"channels": [["app"]]}, "sessions": [{"pages_viewed": [false]}]}',
     '[{"customer_id": "C1"}, null]',
+    '[{"customer_id": "C1", "transactions": [{}]}, {"customer_id": false}, {"customer_id": "[1]"}]',
     '[{"customer_id": "C1"}]]',
     *["[1]", "[[]]", "[]", "{}", "null", "42", '"text"', "<html>", "", " \t"],
 ]
@@ -77,19 +78,23 @@ class _Maker(random.Random):
 
     def transaction(self):
         clock = self.choice(["00:00:00", "23:59:59"])
+        statuses = ["completed", "refunded", "pending"]
         return {
             "txn_id": self.maybe(f"T{self.randrange(25)}", [""]),
             "amount": self.maybe(self.choice([0.0, -3.5, 0.005, 19.99, 5000.0, 5000.01, 1e9])),
             "currency": self.maybe(self.choice(["AAA", "BBB"]), ["", "aaa"]),
             "category": self.maybe(self.choice(["toys", "pets"]), TEXTS),
             "timestamp": self.maybe(f"{self.day()}T{clock}Z", [*BAD_DAYS, "2025-01-01T24:00:00Z"]),
-            "status": self.maybe(self.choice(["completed", "refunded", "pending"]), ["", "Refunded"]),
+            "status": self.maybe(self.choice(statuses), ["", "Refunded"]),
         }
 
     def web_record(self):
-        address = {name: self.maybe(self.choice(TEXTS)) for name in ("city", "state", "country", "zip")}
+        address = {
+            name: self.maybe(self.choice(TEXTS)) for name in ("city", "state", "country", "zip")
+        }
+        odd_emails = ["none", "", "u1@X.example"]
         contact = {
-            "email": self.maybe(f" U{self.randrange(1500)}@x.example", ["none", "", "u1@X.example"]),
+            "email": self.maybe(f" U{self.randrange(1500)}@x.example", odd_emails),
             "phone": self.maybe(f"+9-{self.randrange(1500)}", ["n/a", "(9) 1"]),
             "address": self.maybe(address),
         }
@@ -109,7 +114,11 @@ class _Maker(random.Random):
 
     def session(self):
         pages = ["home", "product/1", "product/", "cart", "checkout", "Cart", "", "🌿"]
-        device = {"type": self.maybe("web", [""]), "os": self.maybe("x", ["X"]), "app_version": None}
+        device = {
+            "type": self.maybe("web", [""]),
+            "os": self.maybe("x", ["X"]),
+            "app_version": None,
+        }
         return {
             "session_id": self.maybe(f"S{self.randrange(25)}", [""]),
             "device": self.maybe(device),
@@ -133,6 +142,7 @@ class _Maker(random.Random):
     def retail_line(self):
         day = self.day().replace("2025", self.choice(["2024", "2025"]))
         prices = [0.0, -0.0, -1.0, 0.145, 1.005, 1e-7, 12345678.9]
+        odd_ids = ["", "1", "x.0", "1.0\n", "UNKNOWN"]
         return {
             "invoice": self.maybe(f"{self.randrange(30)}", [""]),
             "stockcode": self.maybe(f"0{self.randrange(8)}", ["", "p", "🌿", "～"]),
@@ -140,7 +150,7 @@ class _Maker(random.Random):
             "quantity": self.maybe(self.choice([1, 1, 3, 12, -1, -3]), [0, 2**31 - 1, -(2**31)]),
             "invoicedate": self.maybe(f"{day} {self.choice(['00:00:00', '23:59:59'])}", BAD_DAYS),
             "price": self.maybe(self.choice([0.5, 2.55, 4.0]), prices),
-            "customer_id": self.maybe(f"{self.randrange(9)}.0", ["", "1", "x.0", "1.0\n", "UNKNOWN"]),
+            "customer_id": self.maybe(f"{self.randrange(9)}.0", odd_ids),
             "country": self.maybe("Home", PARTITIONS),
         }
 
@@ -177,7 +187,8 @@ def write_all(folder: Path, seed: int) -> None:
     make = _Maker(seed)
     web = [make.web_record() | {"record_id": n, "pulled_at": make.delivery()} for n in range(200)]
     logs = [
-        make.engagement_record() | {"record_id": n, "landed_at": make.delivery()} for n in range(160)
+        make.engagement_record() | {"record_id": n, "landed_at": make.delivery()}
+        for n in range(160)
     ]
     retail = [
         line | {"extract_name": make.choice(["year 1", "Year/2", ""])}

@@ -9,6 +9,7 @@ import pytest
 from shopweave.cli import main
 from shopweave.schemas import RETAIL_HEADER
 from tests.comparison import data_dir, rows_of
+from tests.records import engagement_record, logs, web, web_record
 
 RECORDS = [
     {"customer_id": "ann", "name": "Zoë", "transactions": [{"txn_id": "t1", "amount": amount}]}
@@ -59,7 +60,8 @@ def test_combined_extracts_feed_the_retail_job(spark, space, tmp_path):
     folders = ["--export-dir", space.path("export"), "--staging-dir", space.path("staging")]
     source = ["--source", space.path("all"), "--multiline"]
     main(["retail", *source, *folders, "--database", space.database])
-    assert rows_of(spark.table(space.table("transactions")), "invoice_id", "product_name", "country") == [
+    table = spark.table(space.table("transactions"))
+    assert rows_of(table, "invoice_id", "product_name", "country") == [
         ("1", "two\nlines", "Home"),
         ("2024", "PEG", "Home"),
         ("2025", "PEG", "Home"),
@@ -67,5 +69,41 @@ def test_combined_extracts_feed_the_retail_job(spark, space, tmp_path):
 
 
 def test_a_query_runs_by_name(spark, space):
-    main(["query", "retail_row_reconciliation", "--data-dir", data_dir("sf0.001"), "--output", space.folder])
+    folders = ["--data-dir", data_dir("sf0.001"), "--output", space.folder]
+    main(["query", "retail_row_reconciliation", *folders])
     assert spark.read.parquet(space.folder).count() == 10
+
+
+def test_resuming_needs_the_time_of_the_stopped_run(customers):
+    with pytest.raises(SystemExit, match="--run-time"):
+        customers("--web", "unused", "--resume")
+
+
+@pytest.mark.parametrize("command", ["merge", "stream-customers"])
+def test_later_records_update_a_declared_customer_table(spark, space, tmp_path, command):
+    database = ["--database", space.database]
+    main(["warehouse", "--web", str(tmp_path), "--engagement", str(tmp_path), *database])
+    for day, (amount, points) in enumerate([(1.0, 5), (2.0, 2**31)]):
+        record = web_record(day, "ann", ("t1", amount), name="Zoë")
+        visit = engagement_record(day, "ann", (45, 1), points=points)
+        web(spark, record).write.parquet(space.path(f"web/{day}"))
+        logs(spark, visit).write.parquet(space.path(f"logs/{day}"))
+        part, batch = (f"/{day}", ["--batch", str(day)]) if command == "merge" else ("", [])
+        sources = ["--web", space.path("web") + part, "--engagement", space.path("logs") + part]
+        main([command, *batch, *sources, "--state-dir", space.path("state"), *database])
+    assert published(spark, space) == [("Zoë", 2.0, 3.0)]
+
+
+@pytest.mark.parametrize("command", ["append", "stream-retail"])
+def test_overlapping_files_add_each_line_once(spark, space, tmp_path, command):
+    for year, invoices in (("2024", "12"), ("2025", "23")):
+        lines = [",".join(RETAIL_HEADER), *(f"{invoice},P,PEG,1,,1,,Home" for invoice in invoices)]
+        (tmp_path / f"{year}.csv").write_text("\n".join(lines))
+        if command == "append":
+            options = [*map(str, sorted(tmp_path.iterdir())), "--ledger-dir", space.path("ledger")]
+        else:
+            options = ["--source", str(tmp_path), "--state-dir", space.path("state")]
+            options += ["--quarantine-dir", space.path("quarantine")]
+        main([command, *options, "--database", space.database])
+    table = spark.table(space.table("transactions"))
+    assert rows_of(table, "invoice_id") == [("1",), ("2",), ("3",)]

@@ -95,7 +95,8 @@ def test_resume_reuses_finished_stages_and_discards_partial_output(spark, job, s
 def test_resume_does_not_trust_the_stages_of_another_run(spark, job, sources):
     job.run(*sources)
     later = replace(job, run_time=SECOND, resume=True)
-    assert rows_of(later.run(web(spark, web_record(1, "dee")), logs(spark)), "customer_id") == [("dee",)]
+    table = later.run(web(spark, web_record(1, "dee")), logs(spark))
+    assert rows_of(table, "customer_id") == [("dee",)]
 
 
 def test_declared_table_keeps_its_types_and_reports_what_did_not_fit(spark, space, sources):

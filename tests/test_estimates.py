@@ -104,7 +104,8 @@ def test_preview_sample_is_a_fair_hundredth_of_every_region(spark, folder):
             FROM {{curated_rows}}
         ), marked AS (
             SELECT *, to_json(curated) IN (SELECT to_json(drawn) FROM drawn) AS is_drawn,
-                   2 - ntile(2) OVER (PARTITION BY region ORDER BY customer_id, txn_id) AS lower_half
+                   2 - ntile(2) OVER (PARTITION BY region ORDER BY customer_id, txn_id)
+                       AS lower_half
             FROM curated
         )
         SELECT count(*) AS size, count(*) FILTER (is_drawn) AS drawn,
@@ -118,4 +119,5 @@ def test_preview_sample_is_a_fair_hundredth_of_every_region(spark, folder):
     assert sample.count() == sum(region["drawn"] for region in regions)
     for region in regions:
         assert region["drawn"] == math.ceil(region["size"] / 100)
-        assert max(abs(region["value_bias"]), abs(region["order_bias"])) <= 2 / region["drawn"] ** 0.5
+        bias = max(abs(region["value_bias"]), abs(region["order_bias"]))
+        assert bias <= 2 / region["drawn"] ** 0.5

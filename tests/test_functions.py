@@ -29,7 +29,8 @@ def test_engagement_score_is_the_exact_fraction_to_two_decimals(spark):
     chance = random.Random(3)
     cases = [(465, 5, 2), (-465, 5, 2), (0, 0, 1), (2**40, 3 * 10**12 + 1, 10**12)]
     cases += [
-        (chance.randint(-900, 9000), chance.randint(0, 60), chance.randint(1, 20)) for _ in range(999)
+        (chance.randint(-900, 9000), chance.randint(0, 60), chance.randint(1, 20))
+        for _ in range(999)
     ]
     expected = []
     for seconds, views, lists in cases:
@@ -47,7 +48,8 @@ def test_engagement_score_is_null_without_page_lists(spark):
 
 
 def test_high_value_means_strictly_above_the_threshold(spark):
-    flags = evaluate(spark, "a double", [(5000.0,), (5000.01,), (None,)], scoring.is_high_value("a"))
+    amounts = [(5000.0,), (5000.01,), (None,)]
+    flags = evaluate(spark, "a double", amounts, scoring.is_high_value("a"))
     assert flags == [False, True, False]
 
 
@@ -62,7 +64,8 @@ def test_line_total_takes_the_price_as_written(spark):
 
 
 def test_only_real_dates_in_the_exact_format_parse(spark):
-    texts = ["2024-02-29", "2025-02-29", "2025-1-5", "2025-01-05 ", "2025-01-05\n", "0000-01-01", None]
+    unreadable = ["2025-02-29", "2025-1-5", "2025-01-05 ", "2025-01-05\n", "0000-01-01", None]
+    texts = ["2024-02-29", *unreadable]
     parsed = evaluate(spark, "t string", [(t,) for t in texts], dates.parse_date("t"))
     assert parsed == [date(2024, 2, 29), *[None] * 6]
 

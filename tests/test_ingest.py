@@ -88,7 +88,8 @@ def test_csv_lines_split_as_they_were_written(spark):
         csv.writer(line, quoting=quoting, lineterminator="").writerow(values)
         lines.append((number, line.getvalue()))
     split = retail_csv.split_lines(frame(spark, "number int, line_text string", lines))
-    assert [[value or "" for value in row[1]] for row in rows_of(split, "number", "fields")] == records
+    found = [fields for _, fields in rows_of(split, "number", "fields")]
+    assert [[value or "" for value in fields] for fields in found] == records
 
 
 def test_any_text_survives_the_combined_csv(spark, space):
@@ -131,7 +132,8 @@ def test_inferred_staging_holds_every_page_view_once(spark, folder):
     pages = json_inferred_flatten(spark, folder).where("source = 'engagement'")
     expected = """SELECT source_id, atom ->> '$' AS sessions_pages_viewed FROM {{json_values}}
                   WHERE source = 'engagement' AND path = 'sessions[].pages_viewed[]'"""
-    assert_matches_sql(pages.select("source_id", "sessions_pages_viewed").dropna(), expected, folder)
+    views = pages.select("source_id", "sessions_pages_viewed").dropna()
+    assert_matches_sql(views, expected, folder)
 
 
 def test_setting_up_the_warehouse_again_changes_nothing(spark, space, tmp_path):

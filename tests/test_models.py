@@ -18,7 +18,8 @@ from tests.comparison import assert_matches_sql, data_dir, rows_of, run_sql, sql
 from tests.records import retail, retail_line
 
 OUTCOMES = """
-    SELECT customer_id, count(*) FILTER (txn_date < '2025-10-01' AND txn_amount > 5000) AS prior_high_value,
+    SELECT customer_id,
+           count(*) FILTER (txn_date < '2025-10-01' AND txn_amount > 5000) AS prior_high_value,
            count(*) FILTER (is_ahead AND txn_amount > 5000) > 0 AS bought_high_value,
            count(*) FILTER (is_ahead) = 0 AS churned
     FROM (SELECT *, txn_date BETWEEN '2025-10-01' AND '2025-12-31' AS is_ahead
@@ -88,7 +89,8 @@ def test_refund_risk_beats_the_overall_rate(spark, folder, has_signal):
 
 def test_suggested_tiers_beat_the_commonest_tier(spark, folder, has_signal):
     result = queries.loyalty_tier_prediction(spark, folder)
-    active = "SELECT DISTINCT customer_id, loyalty_tier FROM {{curated_rows}} WHERE total_sessions > 0"
+    active = """
+        SELECT DISTINCT customer_id, loyalty_tier FROM {{curated_rows}} WHERE total_sessions > 0"""
     assert_matches_sql(result.drop("predicted_tier"), active, folder)
     found = result.toPandas()
     assert found.predicted_tier.isin(profiles.TIERS).all()
@@ -126,9 +128,11 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, folder, has
             FROM {PURCHASES} WHERE customer_id <> 'UNKNOWN' AND product_id IS NOT NULL GROUP BY ALL
         ), eligible AS (
             SELECT customer_id, product_id, later IS TRUE AS bought_later,
-                   row_number() OVER (PARTITION BY customer_id ORDER BY buyers DESC, product_id) AS place
+                   row_number() OVER (PARTITION BY customer_id ORDER BY buyers DESC, product_id)
+                       AS place
             FROM (SELECT DISTINCT customer_id FROM bought WHERE earlier)
-            CROSS JOIN (SELECT product_id, count(*) AS buyers FROM bought WHERE earlier GROUP BY ALL)
+            CROSS JOIN (SELECT product_id, count(*) AS buyers
+                        FROM bought WHERE earlier GROUP BY ALL)
             LEFT JOIN bought USING (customer_id, product_id)
             WHERE earlier IS NOT TRUE
         ), popular AS (FROM eligible WHERE place <= 10)
@@ -153,7 +157,8 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, folder, has_signal
     result = queries.retail_demand_forecast(spark, folder)
     actuals = f"""
         SELECT product_id, week_start,
-               sum(if(date_trunc('week', invoice_date) = week_start, quantity, 0))::BIGINT AS actual_units,
+               sum(if(date_trunc('week', invoice_date) = week_start, quantity, 0))::BIGINT
+                   AS actual_units,
                sum(if(date_trunc('week', invoice_date) = '2025-11-24', quantity, 0)) AS last_week
         FROM {PURCHASES}, (SELECT DATE '2025-12-01' + 7 * range::INT AS week_start FROM range(4))
         WHERE product_id IS NOT NULL GROUP BY ALL HAVING min(invoice_date) < '2025-12-01'"""
@@ -162,7 +167,8 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, folder, has_signal
     found = result.toPandas()
     assert found.forecast_units.between(0, np.inf, inclusive="left").all()
     if has_signal:
-        naive = sql_row(f"SELECT sum(abs(last_week - actual_units)) AS error FROM ({actuals})", folder)
+        naive_error = f"SELECT sum(abs(last_week - actual_units)) AS error FROM ({actuals})"
+        naive = sql_row(naive_error, folder)
         assert (found.forecast_units - found.actual_units).abs().sum() < 0.9 * int(naive["error"])
 
 
@@ -243,7 +249,9 @@ def test_recommendations_put_related_products_first_and_fill_up_with_popular_one
 def test_keying_errors_stand_out_and_a_wholesalers_bulk_does_not(spark):
     chance = random.Random(4)
     ordinary = [
-        retail_line(str(n), customer_id=str(n % 20), quantity=chance.randint(1, 4), price=2 + n / 999)
+        retail_line(
+            str(n), customer_id=str(n % 20), quantity=chance.randint(1, 4), price=2 + n / 999
+        )
         for n in range(300)
     ]
     bulk = [retail_line(f"w{n}", customer_id="whole", quantity=200 + n) for n in range(20)]

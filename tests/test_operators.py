@@ -43,7 +43,8 @@ def skewed_key(chance):
 def test_joins_treat_null_keys_as_documented(spark):
     rows = frame(spark, "key string, n int", [("a", 1), (None, 2), ("b", 3)])
     table = frame(spark, "key string, label string", [("a", "A"), (None, "N"), ("c", "C")])
-    assert rows_of(joins.lookup(rows, table, ["key"]), "n", "label") == [(1, "A"), (2, "N"), (3, None)]
+    looked_up = joins.lookup(rows, table, ["key"])
+    assert rows_of(looked_up, "n", "label") == [(1, "A"), (2, "N"), (3, None)]
     assert rows_of(joins.stitch(rows, table, ["key"]), "label") == [(None,), (None,), ("A",)]
     assert rows_of(joins.matching(rows, table, ["key"])) == [(None, 2), ("a", 1)]
     assert rows_of(joins.without(rows, table, ["key"])) == [("b", 3)]
@@ -61,11 +62,14 @@ def test_diff_reports_added_removed_and_changed_keys(spark):
 
 
 def test_running_totals_carry_across_slices(spark, chance):
-    rows = [(skewed_key(chance), n, chance.choice([None, chance.randint(-9, n)])) for n in range(600)]
+    rows = [
+        (skewed_key(chance), n, chance.choice([None, chance.randint(-9, n)])) for n in range(600)
+    ]
     seen, expected = defaultdict(list), []
     for key, place, value in rows:
         seen[key] += [] if value is None else [value]
-        expected.append((place, sum(seen[key]) if seen[key] else None, max(seen[key], default=None)))
+        totals = (sum(seen[key]), max(seen[key])) if seen[key] else (None, None)
+        expected.append((place, *totals))
     data = frame(spark, "key string, place int, value int", rows)
     result = ordered.running(data, ["key"], ["place"], {"sum": data.value}, {"max": data.value})
     assert rows_of(result, "place", "sum", "max") == expected
@@ -103,7 +107,11 @@ def test_as_of_join_takes_the_latest_entry_at_or_before(spark, chance):
     questions, history = events(400), events(150)
     expected = []
     for key, asked, number in questions:
-        earlier = [(t, n) for k, t, n in history if None not in (k, t, asked) and k == key and t <= asked]
+        earlier = [
+            (noted, entry)
+            for owner, noted, entry in history
+            if None not in (owner, noted, asked) and owner == key and noted <= asked
+        ]
         expected.append((number, *max(earlier, default=(None, None))))
     result = ordered.as_of_join(
         frame(spark, "key string, asked int, number int", questions),

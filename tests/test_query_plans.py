@@ -7,12 +7,17 @@ import re
 from pyspark.sql import functions as F
 
 from shopweave.analytics import queries as analytics
-from shopweave.plans.customer.engagement import session_rows
 from shopweave.plans.customer.curate import curated_rows
+from shopweave.plans.customer.engagement import session_rows
 from shopweave.plans.customer.queries import read_curated, read_sources
+from shopweave.plans.ingest.json_feeds import parse_engagement_lines
+from shopweave.plans.retail.clean import clean_lines
 from shopweave.plans.retail.queries import read_clean_lines
 from shopweave.plans.retail.reports import top_spenders
 from shopweave.session import session_settings
+from shopweave.sources import tables
+from shopweave.sources.json_records import accepted_records
+from shopweave.sources.retail_csv import parse_lines, sound_lines
 from tests.comparison import data_dir
 
 
@@ -68,3 +73,11 @@ def test_retail_rules_reach_the_scan_and_the_top_ten_needs_no_sort(spark):
     assert "GreaterThanOrEqual(price,0.0)" in plan
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+def test_filters_on_parsed_fields_do_not_parse_the_text_again(spark):
+    lines = parse_lines(tables.retail_csv_lines(spark, data_dir("sf0.001")))
+    assert plan_of(clean_lines(sound_lines(lines))).count("from_csv(") == 1
+    units = parse_engagement_lines(tables.engagement_lines(spark, data_dir("sf0.001")))
+    known = accepted_records(units).where("customer_id IS NOT NULL")
+    assert plan_of(known).count('"seal"') == 1

@@ -18,7 +18,8 @@ from tests.records import retail, retail_line
 
 @pytest.fixture
 def job(spark, space, tmp_path):
-    return RetailJob(spark, str(tmp_path / "export"), space.folder, space.database, single_file=True)
+    export_dir = str(tmp_path / "export")
+    return RetailJob(spark, export_dir, space.folder, space.database, single_file=True)
 
 
 def test_job_exports_reports_and_can_be_rerun(spark, job, tmp_path):

@@ -57,7 +57,8 @@ def test_payloads_are_staged_once(spark, space, tmp_path, progress, run_and_cras
     inbox.receive((3, None, 200, '{"customer_id": "ann"}'))
     await_all(customers.stage_payloads(inbox.stream, staging, quarantine, progress))
     assert rows_of(staging.read(), "payload_id", "customer_id") == [(1, "ann"), (3, "ann")]
-    assert rows_of(quarantine.read(), "payload_id", "reason") == [(1, "not_json"), (2, "http_error")]
+    rejects = rows_of(quarantine.read(), "payload_id", "reason")
+    assert rejects == [(1, "not_json"), (2, "http_error")]
 
 
 def test_a_replayed_batch_is_merged_once(spark, space, tmp_path, progress, run_and_crash):
