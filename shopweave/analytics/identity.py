@@ -120,9 +120,10 @@ def _typos(entries: DataFrame, min_similarity: float) -> DataFrame:
     )
     # A merge join reads both sides from one shuffle, so the forms are only made once.
     neighbours = (
-        forms.join(forms.toDF("other_entry", "form").hint("merge"), "form")
+        forms.alias("one")
+        .join(forms.alias("other").hint("merge"), "form")
+        .selectExpr("one.entry", "other.entry AS other_entry")
         .where("entry < other_entry")
-        .drop("form")
         .distinct()
     )
     others = entries.withColumnsRenamed(

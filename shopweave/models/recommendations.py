@@ -6,6 +6,7 @@ with the purchases, not with customers times products, and a bestseller is just
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -46,16 +47,19 @@ def recommend(lines: DataFrame, cutoff: date, model_dir: str, count: int = 10) -
 def train(history: DataFrame, model_dir: str) -> None:
     """Save the model of these purchase lines: all products by popularity, and their affinities.
 
-    The ``affinity`` of a product to another is the share of its sales that had the other with it.
+    Within the model a product goes by its ``place`` in that order, a key that is cheap to shuffle.
+    Its ``affinity`` to another is the share of its sales that had the other on the same invoice.
     """
     sales = history.groupBy("product_id").agg(F.count("*").alias("sales"))
     ranked = numbered(sales, [F.desc("sales"), "product_id"], "place")
-    popularity = stage(ranked, f"{model_dir}/popularity")
+    products = stage(ranked, f"{model_dir}/products")
 
-    baskets = history.selectExpr("invoice_id AS basket", "product_id AS item").dropna().distinct()
-    partners = top_partners(checkpoint(baskets), _RELATED_PRODUCTS)
-    related = lookup(partners.withColumnRenamed("item", "product_id"), popularity, ["product_id"])
-    affinities = related.selectExpr("product_id", "other", "together / sales AS affinity")
+    invoiced = lookup(history.where("invoice_id IS NOT NULL"), products, ["product_id"])
+    baskets = checkpoint(invoiced.selectExpr("invoice_id AS basket", "place AS item").distinct())
+    partners = top_partners(baskets, _RELATED_PRODUCTS).withColumnRenamed("item", "place")
+    affinities = lookup(partners, products, ["place"]).selectExpr(
+        "place", "other", "together / sales AS affinity"
+    )
     stage(affinities, f"{model_dir}/affinities")
 
 
@@ -65,24 +69,27 @@ def best_new_products(history: DataFrame, model_dir: str, count: int = 10) -> Da
     A product scores its affinities to what the customer bought. Popular products fill the list:
     someone who owns ``n`` products lacks at least ``count`` of the first ``n + count``.
     """
-    popularity = history.sparkSession.read.parquet(f"{model_dir}/popularity")
+    products = history.sparkSession.read.parquet(f"{model_dir}/products")
     affinities = history.sparkSession.read.parquet(f"{model_dir}/affinities")
-    owned = history.groupBy(_OFFER).agg(F.count("*").alias("times"))
-    related = lookup(owned, affinities, ["product_id"], "inner").selectExpr(
-        "customer_id", "other AS product_id", "log1p(times) * affinity AS score"
+    owned = (
+        lookup(history, products, ["product_id"])
+        .groupBy("customer_id", "place")
+        .agg(F.count("*").alias("times"))
     )
-    places = owned.groupBy("customer_id").agg(
-        F.explode(F.sequence(F.lit(1), F.count("times") + count)).alias("place")
+    related = lookup(owned, affinities, ["place"], "inner").selectExpr(
+        "customer_id", "other AS place", "log1p(times) * affinity AS score"
     )
-    popular = lookup(places, popularity.drop("sales"), ["place"], "inner")
-    offers = (
-        related.unionByName(popular, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy(_OFFER)
-        .agg(*(F.sum(name).alias(name) for name in ("score", "place", "times")))
-        .where("times IS NULL")
+    popular = owned.groupBy("customer_id").agg(
+        F.explode(F.sequence(F.lit(1), F.count("times") + count)), F.lit(0.0)
     )
+    ruled_out = owned.select("customer_id", "place", F.lit(-math.inf))
     # Rounding keeps the order of equal scores from depending on the order of their sum.
-    best_first = [F.round("score", 9).desc_nulls_last(), F.asc_nulls_last("place"), "product_id"]
-    best = top_per_group(offers, ["customer_id"], best_first, count, "rec_rank")
-    return best.select("customer_id", "rec_rank", "product_id")
+    offers = (
+        related.union(popular)
+        .union(ruled_out)
+        .groupBy("customer_id", "place")
+        .agg(F.rint(F.sum("score") * 1e9).alias("score"))
+        .where("score >= 0")
+    )
+    best = top_per_group(offers, ["customer_id"], [F.desc("score"), "place"], count, "rec_rank")
+    return lookup(best, products, ["place"], "inner").select(*_OFFER, "rec_rank")

@@ -1,8 +1,10 @@
-"""Exact single-pass profiles of flat columns and nested fields."""
+"""Exact profiles of flat columns and nested fields."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,36 +51,44 @@ def field_profile(records: DataFrame, schema: StructType) -> DataFrame:
 
     A struct's field has one place per non-null parent, and ``list[]`` one per element.
     """
-    reports = [
-        _field_report(path, data_type, values)
-        for field in schema
-        for path, data_type, values in _places(field.name, field.dataType, f"array(`{field.name}`)")
-    ]
-    return records.selectExpr(f"array({', '.join(reports)}) AS reports").select(F.inline("reports"))
-
-
-def _places(path: str, data_type: DataType, values: str) -> Iterator[tuple[str, DataType, str]]:
-    """This path and all below it, each with the SQL for the array of a record's values there."""
-    yield path, data_type, values
-    present = f"array_compact({values})"
-    if isinstance(data_type, StructType):
-        for field in data_type:
-            yield from _places(f"{path}.{field.name}", field.dataType, f"{present}.`{field.name}`")
-    elif isinstance(data_type, ArrayType):
-        yield from _places(f"{path}[]", data_type.elementType, f"flatten({present})")
-
-
-def _field_report(path: str, data_type: DataType, values: str) -> str:
-    """The SQL aggregate that gives one row of the profile, as a struct."""
-
-    def total(condition: str) -> str:
-        return f"zeroifnull(sum(array_size(filter({values}, value -> {condition}))))"
-
-    length = {StringType: "octet_length", ArrayType: "array_size"}.get(type(data_type))
-    return f"""struct(
-        '{path}' AS path,
-        '{type_name(data_type)}' AS data_type,
-        zeroifnull(sum(array_size({values}))) AS slots,
-        {total("value IS NULL")} AS null_count,
-        {total(f"{length}(value) = 0") if length else "0L"} AS empty_count
-    )"""
+    roots = [_Place(field.name, field.dataType, F.col(field.name), F.lit(True)) for field in schema]
+    return reduce(DataFrame.union, _profile_levels(records, roots))
+
+
+class _Place(NamedTuple):
+    """A path, its value in a row, and whether that row has a place for the value at all."""
+
+    path: str
+    data_type: DataType
+    value: Column
+    exists: Column
+
+
+def _profile_levels(rows: DataFrame, roots: Sequence[_Place]) -> Iterator[DataFrame]:
+    """One aggregate for all that is reached without entering a list, and one for each list."""
+    places = [place for root in roots for place in _with_fields(root)]
+    reports = rows.agg(F.array(*map(_report, places)).alias("reports"))
+    yield reports.select(F.inline("reports"))
+    for path, data_type, value, _ in places:
+        if isinstance(data_type, ArrayType):
+            element = _Place(f"{path}[]", data_type.elementType, F.col("element"), F.lit(True))
+            yield from _profile_levels(rows.select(F.explode(value).alias("element")), [element])
+
+
+def _with_fields(place: _Place) -> Iterator[_Place]:
+    yield place
+    if isinstance(place.data_type, StructType):
+        for field in place.data_type:
+            path, value = f"{place.path}.{field.name}", place.value[field.name]
+            yield from _with_fields(_Place(path, field.dataType, value, place.value.isNotNull()))
+
+
+def _report(place: _Place) -> Column:
+    length = {StringType: F.octet_length, ArrayType: F.array_size}.get(type(place.data_type))
+    return F.struct(
+        F.lit(place.path).alias("path"),
+        F.lit(type_name(place.data_type)).alias("data_type"),
+        F.count_if(place.exists).alias("slots"),
+        F.count_if(place.exists & place.value.isNull()).alias("null_count"),
+        F.count_if(length(place.value) == 0 if length else F.lit(False)).alias("empty_count"),
+    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,7 @@ from shopweave.operators.ordered import numbered
 from shopweave.plans.customer.web import TRANSACTION_KEY
 from shopweave.schemas import CURATED_TABLE, require_columns
 from shopweave.sinks import catalog
-from shopweave.sinks.files import stage
-
-log = logging.getLogger(__name__)
+from shopweave.sinks.files import set_aside, stage
 
 
 def fitted_points(declared: StructType) -> Column:
@@ -36,8 +33,7 @@ def insert_declared(curated: DataFrame, table: str, report_dir: str) -> DataFram
 
     points, fitted = F.col("loyalty_points"), fitted_points(declared)
     unfit = curated.where(points.isNotNull() & fitted.isNull()).select("customer_id", points)
-    if customers := stage(unfit.distinct(), report_dir).count():
-        log.warning("loyalty points of %d customers do not fit, see %s", customers, report_dir)
+    set_aside(unfit.distinct(), report_dir, "customers whose loyalty points do not fit")
     return catalog.replace_contents(curated.withColumn("loyalty_points", fitted), table, ["region"])
 
 

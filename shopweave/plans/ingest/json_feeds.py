@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from shopweave.operators.partitioning import spread
 from shopweave.plans.customer.engagement import RECORD_MEASURES
 from shopweave.schemas import ENGAGEMENT_RECORD, WEB_RECORD
-from shopweave.sinks.files import stage
+from shopweave.sinks.files import set_aside
 from shopweave.sources.json_records import (
     accepted_records,
     body_units,
@@ -57,14 +57,15 @@ def ingest_web(
     units = spread(body_units(read_landed(spark, landing_dir, whole_files)))
     parsed = checkpoint(parse_units(units, WEB_RECORD))
     rejects = rejected_units(parsed) if payloads is None else web_rejects(parsed, payloads)
-    stage(rejects, quarantine_dir)
+    set_aside(rejects, quarantine_dir, "failed calls and unreadable web units")
     return accepted_records(parsed)
 
 
 def ingest_engagement(spark: SparkSession, source_dir: str, quarantine_dir: str) -> DataFrame:
     """The engagement records of a folder of JSON Lines files, each with its ``file_name``."""
     parsed = checkpoint(parse_engagement_lines(spread(read_lines(spark, source_dir))))
-    stage(rejected_units(parsed).select("file_name", "reason", "raw_text"), quarantine_dir)
+    rejects = rejected_units(parsed).select("file_name", "reason", "raw_text")
+    set_aside(rejects, quarantine_dir, "unreadable engagement lines")
     return accepted_records(parsed)
 
 

@@ -11,7 +11,7 @@ from shopweave.plans.retail.clean import clean_lines
 from shopweave.plans.retail.reports import top_countries, top_spenders
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
-from shopweave.sinks.files import export_csv, stage
+from shopweave.sinks.files import export_csv, set_aside, stage
 from shopweave.sources import retail_csv
 from shopweave.sources.text_files import read_lines
 
@@ -73,9 +73,7 @@ class RetailJob:
         """Load CSV files with one record per line; broken lines go to ``quarantine`` in staging."""
         lines = retail_csv.parse_lines(read_lines(self.spark, source_path))
         parsed = stage(lines, f"{self.staging_dir}/parsed")
-        quarantine = f"{self.staging_dir}/quarantine"
-        if broken := stage(retail_csv.broken_lines(parsed), quarantine).count():
-            log.warning("%d broken lines were set aside in %s", broken, quarantine)
+        set_aside(retail_csv.broken_lines(parsed), f"{self.staging_dir}/quarantine", "broken lines")
         return self.run(retail_csv.sound_lines(parsed))
 
     def _publish(self, clean: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +19,8 @@ _CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+log = logging.getLogger(__name__)
+
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather rows by partition into tasks of even size.
@@ -40,6 +43,12 @@ def stage(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
+def set_aside(rows: DataFrame, folder: str, what: str) -> None:
+    """Replace a Parquet folder with rows that need a look, and log a warning if there are any."""
+    if count := stage(rows, folder).count():
+        log.warning("%d %s, see %s", count, what, folder)
+
+
 def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     """Replace a folder of CSV files with headers. Timestamps are written in UTC.
 
