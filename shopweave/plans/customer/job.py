@@ -13,6 +13,7 @@ from shopweave.functions.dates import run_stamp
 from shopweave.functions.scoring import HIGH_VALUE_AMOUNT
 from shopweave.plans.customer.curate import curate
 from shopweave.plans.customer.engagement import loyalty_state_rollup
+from shopweave.plans.customer.publish import replace_by_region
 from shopweave.plans.customer.web import WEB_DELIVERY_ORDER, versioned_transactions
 from shopweave.plans.ingest.json_feeds import JSON_DELIVERY_ORDER, ingest_engagement, ingest_web
 from shopweave.schemas import ENGAGEMENT_RECORD, WEB_RECORD, require_columns, require_schema
@@ -106,7 +107,7 @@ class CustomerJob:
     def publish(self, curated: DataFrame) -> DataFrame:
         """Replace the table, creating its database if absent, and return its rows."""
         catalog.ensure_database(self.spark, self.database)
-        published = catalog.replace_table(curated, self.table_name, ["region"])
+        published = replace_by_region(curated, self.table_name)
         log.info("published %s", self.table_name)
         return published
 

@@ -1,4 +1,8 @@
-"""Other ways to deliver curated rows: into a declared table, by region, and as a sorted export."""
+"""Delivering curated rows: as a table, into a declared one, by region, and as a sorted export.
+
+There are only a handful of regions, so a task that writes a file into each still writes large
+files. Clustering by region first would shuffle the whole table for nothing.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,11 @@ from shopweave.sinks import catalog
 from shopweave.sinks.files import set_aside, stage
 
 
+def replace_by_region(curated: DataFrame, table: str) -> DataFrame:
+    """Replace the table by one that is partitioned by region, and return its rows."""
+    return catalog.replace_table(curated, table, ["region"], cluster=False)
+
+
 def fitted_points(declared: StructType) -> Column:
     """``loyalty_points`` in the type that a table declares, and null where they do not fit it."""
     return F.col("loyalty_points").try_cast(declared["loyalty_points"].dataType)
@@ -34,13 +43,13 @@ def insert_declared(curated: DataFrame, table: str, report_dir: str) -> DataFram
     points, fitted = F.col("loyalty_points"), fitted_points(declared)
     unfit = curated.where(points.isNotNull() & fitted.isNull()).select("customer_id", points)
     set_aside(unfit.distinct(), report_dir, "customers whose loyalty points do not fit")
-    return catalog.replace_contents(curated.withColumn("loyalty_points", fitted), table, ["region"])
+    return catalog.replace_contents(curated.withColumn("loyalty_points", fitted), table)
 
 
 def refresh_regions(curated: DataFrame, table: str, regions: Sequence[str]) -> DataFrame:
     """Replace each of these regions that has rows in ``curated``, and return the whole table."""
     batch = curated.where(F.col("region").isin(list(regions)))
-    return catalog.replace_partitions(batch, table, ["region"])
+    return catalog.replace_partitions(batch, table)
 
 
 def export_sorted(curated: DataFrame, folder: str) -> DataFrame:

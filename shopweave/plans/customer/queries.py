@@ -19,7 +19,6 @@ from shopweave.plans.customer.job import DEFAULT_TABLE, CustomerJob
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.customer.tier_history import TierHistory
 from shopweave.plans.customer.web import TRANSACTION_KEY, flat_transactions
-from shopweave.sinks.catalog import replace_table
 from shopweave.sinks.files import stage
 from shopweave.sources import tables
 from shopweave.sources.text_files import unpack_archive
@@ -44,7 +43,7 @@ def read_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_curated(spark: SparkSession, data_dir: str) -> str:
     """Publish the curated rows, without the staged by-products, and return the table's name."""
     table = Workspace(spark, "customers").table(DEFAULT_TABLE)
-    replace_table(read_curated(spark, data_dir), table, ["region"])
+    publish.replace_by_region(read_curated(spark, data_dir), table)
     return table
 
 
@@ -135,7 +134,7 @@ def customer_360_region_refresh(
     """Publish the earlier records, reload some regions from all records, and return the table."""
     earlier, _ = _split_sources(spark, data_dir, first_load)
     table = Workspace(spark, "customers").table(DEFAULT_TABLE)
-    replace_table(curated_rows(*earlier, midnight(first_load)), table, ["region"])
+    publish.replace_by_region(curated_rows(*earlier, midnight(first_load)), table)
     current = curated_rows(*read_sources(spark, data_dir), midnight(second_load))
     return publish.refresh_regions(current, table, regions)
 

@@ -49,22 +49,27 @@ def declare_json_table(spark: SparkSession, table: str, schema: StructType, fold
     )
 
 
-def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a table, declaration included, and return the rows read from it."""
-    clustered(rows, partition_by).write.saveAsTable(
+def replace_table(
+    rows: DataFrame, table: str, partition_by: Sequence[str] = (), cluster: bool = True
+) -> DataFrame:
+    """Replace a table, declaration included, and return the rows read from it.
+
+    Without ``cluster`` nothing is shuffled, and every task writes a file into each partition.
+    """
+    clustered(rows, partition_by if cluster else ()).write.saveAsTable(
         table, format="parquet", mode="overwrite", partitionBy=list(partition_by)
     )
     return rows.sparkSession.table(table)
 
 
-def replace_contents(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_contents(rows: DataFrame, table: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Replace all rows of a table and keep its declaration. Columns are matched by name."""
-    return _overwrite(rows, table, partition_by, "static")
+    return _overwrite(clustered(rows, cluster_by), table, "static")
 
 
-def replace_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:
+def replace_partitions(rows: DataFrame, table: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Replace the partitions that occur in ``rows`` and leave the files of all others alone."""
-    return _overwrite(rows, table, partition_by, "dynamic")
+    return _overwrite(clustered(rows, cluster_by), table, "dynamic")
 
 
 @contextmanager
@@ -77,12 +82,12 @@ def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
         yield
 
 
-def _overwrite(rows: DataFrame, table: str, partition_by: Sequence[str], mode: str) -> DataFrame:
+def _overwrite(rows: DataFrame, table: str, mode: str) -> DataFrame:
     spark = rows.sparkSession
     declared = spark.table(table).columns
     require_columns(rows, declared, table, exact=True)
     with _overwrite_mode(spark, mode):
-        clustered(rows.select(declared), partition_by).write.insertInto(table, overwrite=True)
+        rows.select(declared).write.insertInto(table, overwrite=True)
     return spark.table(table)
 
 

@@ -22,7 +22,8 @@ class KeyedTable:
 
     The new contents of those partitions go to ``pending_dir`` before the table is touched. If
     the job stops while they are swapped in, the next use of the table finishes the swap, so no
-    row is lost. There must be one writer at a time. The partition column, if any, holds text.
+    row is lost. There must be one writer at a time. The partition column, if any, holds text;
+    if it has many values, name it in ``cluster_by`` as well to keep the number of files down.
     """
 
     spark: SparkSession
@@ -30,6 +31,7 @@ class KeyedTable:
     keys: Sequence[str]
     pending_dir: str
     partition: str | None = None
+    cluster_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The table's rows, after finishing a swap that was cut short."""
@@ -79,7 +81,7 @@ class KeyedTable:
 
     def _overwrite(self, rows: DataFrame) -> None:
         if self.partition:
-            catalog.replace_partitions(rows, self.name, [self.partition])
+            catalog.replace_partitions(rows, self.name, self.cluster_by)
         else:
             catalog.replace_contents(rows, self.name)
 

@@ -54,7 +54,7 @@ def keep_hourly_revenue(
     )
     declare_table(raw.sparkSession, table, hourly.schema, ["month"])
     key = ["month", "country", "hour_start"]
-    target = KeyedTable(raw.sparkSession, table, key, pending_dir, "month")
+    target = KeyedTable(raw.sparkSession, table, key, pending_dir, "month", cluster_by=["month"])
     writer = hourly.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: target.upsert(changed)
     )
