@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopweave.operators.joins import lookup
 from shopweave.schemas import record
-from shopweave.workspace import checkpoint
+from shopweave.workspace import materialize
 
 # Contraction goes on until no more than this many edges are left for one task to finish.
 REMAINDER_EDGES = 100_000
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     edges = _distinct_links(edges)
     moves: list[DataFrame] = []
     while edges.count() > remainder_edges:
-        moves.append(checkpoint(_smallest_neighbour(edges, seed=len(moves))))
+        moves.append(materialize(_smallest_neighbour(edges, seed=len(moves))))
         for end in ("a", "b"):
             moved = lookup(edges, moves[-1].withColumnRenamed("node", end), [end], "inner")
             edges = moved.drop(end).withColumnRenamed("moved_to", end)
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpoint(links.distinct())
+    return materialize(links.distinct())
 
 
 def _smallest_neighbour(edges: DataFrame, seed: int) -> DataFrame:

@@ -9,20 +9,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.functions.text import loose_id
-from shopweave.operators.joins import lookup
+from shopweave.operators.joins import lookup, stitch
 from shopweave.plans.customer.web import TRANSACTION_KEY, versioned_transactions
 
 
+def rows_per_customer(rows: DataFrame) -> DataFrame:
+    """The number of ``rows`` of each ``customer_id``, null included."""
+    return rows.groupBy("customer_id").agg(F.count("*").alias("rows"))
+
+
+def stitched_per_customer(transactions: DataFrame, rollup: DataFrame) -> DataFrame:
+    """:func:`rows_per_customer` of the stitch, which is multiplied out here and never formed."""
+    states = rows_per_customer(rollup).withColumnRenamed("rows", "states")
+    return stitch(rows_per_customer(transactions), states, ["customer_id"]).selectExpr(
+        "customer_id", "rows * coalesce(states, 1) AS rows"
+    )
+
+
 def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named stage: its rows, its distinct customers and its rows without a customer."""
+    """From each named stage's rows per customer: its rows, customers and rows without one."""
     counts = [
-        rows.agg(
+        per_customer.agg(
             F.lit(name).alias("stage"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.count_if(F.isnull("customer_id")).alias("null_id_rows"),
+            F.zeroifnull(F.sum("rows")).alias("row_count"),
+            F.count("customer_id").alias("customer_count"),
+            F.expr("zeroifnull(sum(rows) FILTER (WHERE customer_id IS NULL)) AS null_id_rows"),
         )
-        for name, rows in stages.items()
+        for name, per_customer in stages.items()
     ]
     return reduce(DataFrame.union, counts)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.operators.profile import column_profile, field_profile
 from shopweave.operators.sampling import stratified_sample
-from shopweave.plans.customer.curate import stitched_rows
 from shopweave.plans.customer.job import CustomerJob
 from shopweave.plans.customer.queries import read_curated, read_sources
 from shopweave.plans.customer.web import TRANSACTION_KEY
@@ -71,13 +70,13 @@ def customer_360_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError(f"the catalog does not list {job.table_name}")
     return customers.stage_counts(
         {
-            "web_raw": web,
-            "engagement_raw": logs,
-            "web_flat": transactions,
-            "engagement_rollup": rollup,
-            "stitched": stitched_rows(transactions, rollup),
-            "curated": curated,
-            "table": published,
+            "web_raw": customers.rows_per_customer(web),
+            "engagement_raw": customers.rows_per_customer(logs),
+            "web_flat": customers.rows_per_customer(transactions),
+            "engagement_rollup": customers.rows_per_customer(rollup),
+            "stitched": customers.stitched_per_customer(transactions, rollup),
+            "curated": customers.rows_per_customer(curated),
+            "table": customers.rows_per_customer(published),
         }
     )
 

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.sinks.catalog import ensure_database, qualified
+from shopweave.sinks.files import stage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +40,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet into the shared folder and return them from there.
+
+    Loops that join their own results need this in place of :func:`checkpoint`. A checkpoint keeps
+    its plan's size estimate and each join multiplies estimates, so after a dozen steps the planner
+    stalls on numbers with millions of digits. Files have their real size.
+    """
+    return stage(rows, Workspace(rows.sparkSession, "step").folder)
+
+
 class Workspace:
     """A new folder and database inside the shared folder, for the outputs of one ad-hoc run."""
 

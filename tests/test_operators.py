@@ -149,6 +149,12 @@ def test_components_of_chains_stars_and_loops(spark, chance, remainder_edges):
     assert all(component in nodes for component, nodes in found.items())
 
 
+def test_a_very_long_chain_is_contracted_without_stalling_the_planner(spark):
+    chain = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b")
+    sizes = connected_components(chain, remainder_edges=0).groupBy("component").count()
+    assert rows_of(sizes, "count") == [(20_001,)]
+
+
 @pytest.mark.parametrize("states, moves_per_block", [(400, 10_000), (9, 15)])
 def test_reach_probability_solves_the_equations(spark, chance, states, moves_per_block):
     names = ["goal", "trap", *map(str, range(states - 2))]
