@@ -25,6 +25,9 @@ from shopweave.storage import read_note, write_note
 DEFAULT_DATABASE = "analytics"
 DEFAULT_TABLE = "customer_360_curated"
 
+_SOURCE_STAGES = ("transactions", "engagement")
+_COMPLETION_NOTE = "_complete.json"
+
 log = logging.getLogger(__name__)
 
 
@@ -80,6 +83,9 @@ class CustomerJob:
         ``payloads`` are landed in ``landing_dir`` first; without them that path must hold landed
         JSON already. What cannot be read goes to ``quarantine`` in the staging folder.
         """
+        if all(map(self._can_reuse, _SOURCE_STAGES)):
+            staged = [self.spark.read.parquet(self.folder(name)) for name in _SOURCE_STAGES]
+            return self.publish(self.stage_curated(*staged))
         quarantine = self.folder("quarantine")
         web, logs = concurrently(
             self.spark,
@@ -115,14 +121,20 @@ class CustomerJob:
         """Where the output of the named stage lies."""
         return f"{self.staging_dir}/{stage_name}"
 
+    @property
+    def _this_run(self) -> dict[str, str]:
+        return {"run_time": run_stamp(self.run_time).isoformat()}
+
+    def _can_reuse(self, name: str) -> bool:
+        note_path = f"{self.folder(name)}/{_COMPLETION_NOTE}"
+        return self.resume and read_note(self.spark, note_path) == self._this_run
+
     def _stage(self, name: str, rows: DataFrame) -> DataFrame:
         folder = self.folder(name)
-        note_path = f"{folder}/_complete.json"
-        this_run = {"run_time": run_stamp(self.run_time).isoformat()}
-        if self.resume and read_note(self.spark, note_path) == this_run:
-            log.info("reusing stage %s of the run of %s", name, this_run["run_time"])
+        if self._can_reuse(name):
+            log.info("reusing stage %s of the run of %s", name, self._this_run["run_time"])
             return self.spark.read.schema(rows.schema).parquet(folder)
         staged = stage(rows, folder)
-        write_note(self.spark, note_path, this_run)
-        log.info("completed stage %s of the run of %s", name, this_run["run_time"])
+        write_note(self.spark, f"{folder}/{_COMPLETION_NOTE}", self._this_run)
+        log.info("completed stage %s of the run of %s", name, self._this_run["run_time"])
         return staged

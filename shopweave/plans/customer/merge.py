@@ -67,11 +67,11 @@ class CustomerMerge:
         def of_batch(rows: DataFrame) -> DataFrame:
             return matching(rows, customers, _CUSTOMER)
 
-        if stored.inputFiles():
+        if stored.isEmpty():
+            target.upsert(curated(transactions, engagement))
+        else:
             current = curated(of_batch(transactions), of_batch(engagement))
             target.upsert(without(current, of_batch(stored), _COMPARED))
-        else:
-            target.upsert(curated(transactions, engagement))
         ledger.record(batch, {"run_time": stamp.isoformat()})
         log.info("merged batch %s into %s", batch, target.name)
 

@@ -42,7 +42,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Replace all stored rows that share a key with ``changes``. Null keys match each other."""
         stored = self.read()
-        if not stored.inputFiles():
+        if stored.isEmpty():
             self._overwrite(changes)
             return
         # Staged files have a known size, so Spark joins a small batch without shuffling the table.

@@ -21,7 +21,11 @@ from shopweave.workspace import checkpoint
 HTTP_OK = 200
 
 _LANDING_NOTE = "_landing.json"
-_LANDING_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_LANDING_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # By default the reader refuses a body of more than twenty million characters.
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def fetch_payloads(calls: DataFrame, timeout_sec: float = 10) -> DataFrame:

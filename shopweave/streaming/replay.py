@@ -74,5 +74,5 @@ def _in_deliveries(rows: DataFrame) -> DataFrame:
 def _open_inbox(spark: SparkSession, folder: str) -> int:
     """Create the empty inbox and return how many files make one delivery, and so one batch."""
     storage.make_folder(spark, f"{folder}/inbox")
-    files = spark.read.format("binaryFile").load(f"{folder}/outbox").inputFiles()
-    return max(1, math.ceil(len(files) / DELIVERIES))
+    files = spark.read.format("binaryFile").load(f"{folder}/outbox").count()
+    return max(1, math.ceil(files / DELIVERIES))

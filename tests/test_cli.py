@@ -74,6 +74,15 @@ def test_a_query_runs_by_name(spark, space):
     assert spark.read.parquet(space.folder).count() == 10
 
 
+def test_a_resumed_run_does_not_read_staged_sources_again(spark, space, tmp_path, customers):
+    (tmp_path / "web.json").write_text(json.dumps(RECORDS))
+    run_time = ["--run-time", "2026-02-01T00:00:00"]
+    customers("--web", str(tmp_path / "web.json"), *run_time)
+    spark.sql(f"DROP TABLE {space.table('customer_360_curated')}")
+    customers("--web", str(tmp_path / "absent.json"), *run_time, "--resume")
+    assert published(spark, space) == [("Zoë", 2.0, 3.0)]
+
+
 def test_resuming_needs_the_time_of_the_stopped_run(customers):
     with pytest.raises(SystemExit, match="--run-time"):
         customers("--web", "unused", "--resume")

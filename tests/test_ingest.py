@@ -7,6 +7,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopweave.plans.ingest import json_feeds, json_inference, warehouse
 from shopweave.plans.ingest.queries import json_inferred_flatten
@@ -63,6 +64,14 @@ def test_landing_keeps_bodies_unchanged_and_replaces_the_last_one(spark, space,
     assert landed == rows_of(payloads.successful(calls), "pulled_at", "payload_id", "body")
 
 
+def test_a_very_large_body_is_landed_and_parsed_whole(spark, space):
+    item = '{"name": "' + "x" * 1000 + '"}'
+    body = F.concat(F.lit("["), F.repeat(F.lit(item + ","), 24_999), F.lit(item + "]"))
+    call = frame(spark, PAYLOAD, [(1, None, 200, None)]).withColumn("body", body)
+    records = json_feeds.ingest_web(spark, space.path("landing"), space.path("quarantine"), call)
+    assert records.count() == 25_000
+
+
 def test_web_ingest_quarantines_failed_calls_and_rejected_units(spark, space, awkward):
     quarantine = space.path("quarantine")
     json_feeds.ingest_web(spark, space.path("landing"), quarantine, web_payloads(spark, awkward))

@@ -17,21 +17,6 @@ from shopweave.plans.retail.queries import read_clean_lines
 from tests.comparison import assert_matches_sql, data_dir, rows_of, run_sql, sql_row
 from tests.records import retail, retail_line
 
-OUTCOMES = """
-    SELECT customer_id,
-           count(*) FILTER (txn_date < '2025-10-01' AND txn_amount > 5000) AS prior_high_value,
-           count(*) FILTER (is_ahead AND txn_amount > 5000) > 0 AS bought_high_value,
-           count(*) FILTER (is_ahead) = 0 AS churned
-    FROM (SELECT *, txn_date BETWEEN '2025-10-01' AND '2025-12-31' AS is_ahead
-          FROM {{current_transactions}})
-    GROUP BY customer_id HAVING min(txn_date) < '2025-10-01'
-"""
-SETTLED = """
-    SELECT customer_id, txn_id, txn_status = 'refunded' AS refunded FROM {{current_transactions}}
-    WHERE txn_id IS NOT NULL AND txn_status IN ('completed', 'refunded')
-"""
-PURCHASES = "(SELECT * FROM {{clean_lines}} WHERE quantity > 0 AND invoice_date IS NOT NULL)"
-
 
 @pytest.fixture
 def has_signal(folder):
@@ -46,7 +31,7 @@ def area_under_curve(scores, outcomes):
 
 def test_churn_beats_recency(spark, folder, has_signal):
     result = queries.churn_prediction(spark, folder)
-    labels = f"SELECT customer_id, churned FROM ({OUTCOMES})"
+    labels = "SELECT customer_id, churned FROM {{quarter_outcomes}}"
     assert_matches_sql(result.drop("churn_probability"), labels, folder)
     found = run_sql(
         """SELECT result.*, DATE '2025-10-01' - max(txn_date) AS recency
@@ -63,7 +48,7 @@ def test_churn_beats_recency(spark, folder, has_signal):
 
 def test_propensity_beats_counting_earlier_high_value_purchases(spark, folder, has_signal):
     result = queries.high_value_propensity(spark, folder)
-    labels = f"SELECT * EXCLUDE (churned) FROM ({OUTCOMES})"
+    labels = "SELECT * EXCLUDE (churned) FROM {{quarter_outcomes}}"
     assert_matches_sql(result.drop("propensity"), labels, folder)
     found = result.toPandas()
     assert found.propensity.between(0, 1).all()
@@ -74,7 +59,8 @@ def test_propensity_beats_counting_earlier_high_value_purchases(spark, folder, h
 
 def test_refund_risk_beats_the_overall_rate(spark, folder, has_signal):
     result = queries.refund_risk(spark, folder)
-    labels = f"{SETTLED} AND txn_date >= '2025-10-01'"
+    labels = """SELECT * EXCLUDE (txn_date) FROM {{settled_transactions}}
+                WHERE txn_date >= '2025-10-01'"""
     assert_matches_sql(result.drop("refund_probability"), labels, folder)
     found = result.toPandas()
     assert found.refund_probability.between(0, 1, inclusive="neither").all()
@@ -83,15 +69,14 @@ def test_refund_risk_beats_the_overall_rate(spark, folder, has_signal):
         return -np.log(np.where(found.refunded, probability, 1 - probability)).mean()
 
     if has_signal:
-        past = f"SELECT avg(refunded::INT) AS rate FROM ({SETTLED} AND txn_date < '2025-10-01')"
+        past = """SELECT avg(refunded::INT) AS rate FROM {{settled_transactions}}
+                  WHERE txn_date < '2025-10-01'"""
         assert log_loss(found.refund_probability) < 0.97 * log_loss(sql_row(past, folder)["rate"])
 
 
 def test_suggested_tiers_beat_the_commonest_tier(spark, folder, has_signal):
     result = queries.loyalty_tier_prediction(spark, folder)
-    active = """
-        SELECT DISTINCT customer_id, loyalty_tier FROM {{curated_rows}} WHERE total_sessions > 0"""
-    assert_matches_sql(result.drop("predicted_tier"), active, folder)
+    assert_matches_sql(result.drop("predicted_tier"), "{{tiers_of_visitors}}", folder)
     found = result.toPandas()
     assert found.predicted_tier.isin(profiles.TIERS).all()
     if has_signal:
@@ -102,12 +87,7 @@ def test_suggested_tiers_beat_the_commonest_tier(spark, folder, has_signal):
 
 def test_segments_are_compact_and_settled(spark, folder, has_signal):
     result = queries.customer_segments(spark, folder)
-    measures = """
-        SELECT customer_id, count(txn_id) AS txn_count,
-               count(*) FILTER (is_high_value) AS high_value_count,
-               total_sessions, total_engagement_sec, avg_pages_per_session
-        FROM {{curated_rows}} GROUP BY ALL"""
-    assert_matches_sql(result.drop("segment"), measures, folder)
+    assert_matches_sql(result.drop("segment"), "{{customer_measures}}", folder)
     found = result.toPandas()
     points = np.log1p(found[profiles.MEASURES].fillna(0).clip(lower=0).to_numpy())
     points = (points - points.mean(0)) / points.std(0)
@@ -121,11 +101,12 @@ def test_segments_are_compact_and_settled(spark, folder, has_signal):
 
 def test_recommendations_are_new_complete_and_beat_popularity(spark, folder, has_signal):
     checks = sql_row(
-        f"""
+        """
         WITH bought AS (
             SELECT customer_id, product_id, min(invoice_date) < '2025-10-01' AS earlier,
                    max(invoice_date) >= '2025-10-01' AS later
-            FROM {PURCHASES} WHERE customer_id <> 'UNKNOWN' AND product_id IS NOT NULL GROUP BY ALL
+            FROM {{dated_purchases}}
+            WHERE customer_id <> 'UNKNOWN' AND product_id IS NOT NULL GROUP BY ALL
         ), eligible AS (
             SELECT customer_id, product_id, later IS TRUE AS bought_later,
                    row_number() OVER (PARTITION BY customer_id ORDER BY buyers DESC, product_id)
@@ -155,32 +136,19 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, folder, has
 
 def test_demand_forecast_beats_repeating_the_last_week(spark, folder, has_signal):
     result = queries.retail_demand_forecast(spark, folder)
-    actuals = f"""
-        SELECT product_id, week_start,
-               sum(if(date_trunc('week', invoice_date) = week_start, quantity, 0))::BIGINT
-                   AS actual_units,
-               sum(if(date_trunc('week', invoice_date) = '2025-11-24', quantity, 0)) AS last_week
-        FROM {PURCHASES}, (SELECT DATE '2025-12-01' + 7 * range::INT AS week_start FROM range(4))
-        WHERE product_id IS NOT NULL GROUP BY ALL HAVING min(invoice_date) < '2025-12-01'"""
-    labels = f"SELECT * EXCLUDE (last_week) FROM ({actuals})"
+    labels = "SELECT * EXCLUDE (last_week) FROM {{weekly_units}}"
     assert_matches_sql(result.drop("forecast_units"), labels, folder)
     found = result.toPandas()
     assert found.forecast_units.between(0, np.inf, inclusive="left").all()
     if has_signal:
-        naive_error = f"SELECT sum(abs(last_week - actual_units)) AS error FROM ({actuals})"
+        naive_error = "SELECT sum(abs(last_week - actual_units)) AS error FROM {{weekly_units}}"
         naive = sql_row(naive_error, folder)
         assert (found.forecast_units - found.actual_units).abs().sum() < 0.9 * int(naive["error"])
 
 
 def test_spend_forecast_beats_repeating_the_last_quarter(spark, folder, has_signal):
     result = queries.retail_spend_forecast(spark, folder)
-    actuals = f"""
-        SELECT customer_id, sum(if(quarter = '2025-07-01', amount, 0))::DOUBLE AS previous_spend,
-               sum(if(quarter = '2025-10-01', amount, 0))::DOUBLE AS actual_spend
-        FROM (SELECT customer_id, date_trunc('quarter', invoice_date) AS quarter,
-                     total_amount::DECIMAL(28, 2) AS amount FROM {PURCHASES})
-        WHERE customer_id <> 'UNKNOWN' GROUP BY ALL HAVING min(quarter) < '2025-10-01'"""
-    assert_matches_sql(result.drop("predicted_spend"), actuals, folder)
+    assert_matches_sql(result.drop("predicted_spend"), "{{quarterly_spend}}", folder)
     found = np.log1p(result.drop("customer_id").toPandas())
     assert found.predicted_spend.between(0, np.inf, inclusive="left").all()
     if has_signal:
