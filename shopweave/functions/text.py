@@ -41,9 +41,14 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(as_column(text), F.lit(""))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z in lower case and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def loose_id(text: Column | str) -> Column:
     """An id without outer spaces and with ASCII letters in lower case."""
-    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(F.trim(text))
 
 
 def plain_words(text: Column | str) -> Column:

@@ -3,18 +3,35 @@
 from __future__ import annotations
 
 import atexit
+import io
 import shutil
 import tempfile
 import uuid
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopweave import storage
+from shopweave.session import session_settings
 from shopweave.sinks.catalog import ensure_database, qualified
 from shopweave.sinks.files import stage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows into files and returns them from there.
+Store = Callable[[DataFrame], DataFrame]
+
+_SPARING_DISK = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+_contexts_with_library = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -45,9 +62,40 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Loops that join their own results need this in place of :func:`checkpoint`. A checkpoint keeps
     its plan's size estimate and each join multiplies estimates, so after a dozen steps the planner
-    stalls on numbers with millions of digits. Files have their real size.
+    stalls on numbers with millions of digits. Files have their real size. The shuffle files that
+    led to them are released at once.
     """
-    return stage(rows, Workspace(rows.sparkSession, "step").folder)
+    return _store(rows, Workspace(rows.sparkSession, "step").folder)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` that writes into a new folder, which is removed after the block."""
+    space = Workspace(spark, "scratch")
+    try:
+        yield lambda rows: _store(rows, space.path(uuid.uuid4().hex))
+    finally:
+        file_system, own_folder = storage.locate(spark, space.folder)
+        file_system.delete(own_folder, True)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _SPARING_DISK):
+        return stage(rows, folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package without having it installed."""
+    if spark.sparkContext in _contexts_with_library:
+        return
+    package, archive = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = Workspace(spark, package.name).folder + ".zip"
+    storage.write_file(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _contexts_with_library.add(spark.sparkContext)
 
 
 class Workspace:
