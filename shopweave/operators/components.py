@@ -2,63 +2,45 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.operators.joins import lookup
-from shopweave.schemas import record
-from shopweave.workspace import materialize
+from shopweave.workspace import materialize, scratch
 
-# Contraction goes on until no more than this many edges are left for one task to finish.
-REMAINDER_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that an edge (``a``, ``b``) links to another its ``component``.
 
-    A component is named after one of its nodes. In each step every node moves to the neighbour
+    A component is named after its smallest node. In each step every node moves to the neighbour
     with the smallest hash, which removes a constant share of the nodes, so a chain of any length
     takes a logarithmic number of steps. A hub only ever meets aggregates and splittable joins.
     """
-    edges = _distinct_links(edges)
-    moves: list[DataFrame] = []
-    while edges.count() > remainder_edges:
-        moves.append(materialize(_smallest_neighbour(edges, seed=len(moves))))
-        for end in ("a", "b"):
-            moved = lookup(edges, moves[-1].withColumnRenamed("node", end), [end], "inner")
-            edges = moved.drop(end).withColumnRenamed("moved_to", end)
-        edges = _distinct_links(edges)
-
-    labels = _finish(edges)
-    for move in reversed(moves):
-        followed = lookup(move, labels.withColumnRenamed("node", "moved_to"), ["moved_to"])
-        labels = followed.select("node", F.coalesce("component", "moved_to").alias("component"))
-    return labels
+    with scratch(edges.sparkSession) as store:
+        edges = store(_distinct_links(edges))
+        moves: list[DataFrame] = []
+        while not edges.isEmpty():
+            # Keeping a hash for two steps lets a hub take on its least neighbour, then the others.
+            moves.append(store(_smallest_neighbour(edges, seed=len(moves) // 2)))
+            for end in ("a", "b"):
+                moved = lookup(edges, moves[-1].withColumnRenamed("node", end), [end], "inner")
+                edges = moved.drop(end).withColumnRenamed("moved_to", end)
+            edges = store(_distinct_links(edges))
+
+        roots = edges.selectExpr("a AS node", "b AS root")
+        for move in reversed(moves):
+            followed = lookup(move, roots.withColumnRenamed("node", "moved_to"), ["moved_to"])
+            roots = followed.selectExpr("node", "coalesce(root, moved_to) AS root")
+        roots = store(roots)
+        names = roots.groupBy("root").agg(F.min("node").alias("component"))
+        return materialize(lookup(roots, names, ["root"]).drop("root"))
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
-    links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(links.distinct())
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _smallest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("moved_to"))
-
-
-def _finish(remainder: DataFrame) -> DataFrame:
-    def label(edges: pa.Table) -> pa.Table:
-        nodes = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-        a, b = nodes.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
-
-    node_type = remainder.schema["a"].dataType
-    return remainder.groupBy().applyInArrow(label, record(node=node_type, component=node_type))

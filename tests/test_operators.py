@@ -135,14 +135,13 @@ def test_stratified_sample_is_the_smallest_hashes_of_each_stratum(spark):
     assert rows_of(drawn, "id", "size") == sorted(expected)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 60, 10_000])
-def test_components_of_chains_stars_and_loops(spark, chance, remainder_edges):
+def test_components_of_chains_stars_and_loops(spark, chance):
     names = [f"n{number}" for number in chance.sample(range(1000), 400)]
     groups = [names[:200], names[200:340], *(names[at : at + 2] for at in range(340, 400, 2))]
     edges = list(zip(groups[0], groups[0][1:])) + [("alone", "alone"), (None, names[0])]
     edges += [(group[-1], name) for group in groups[1:] for name in group] * 2
     found = defaultdict(list)
-    labels = connected_components(frame(spark, "a string, b string", edges), remainder_edges)
+    labels = connected_components(frame(spark, "a string, b string", edges))
     for node, component in labels.collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
@@ -151,7 +150,7 @@ def test_components_of_chains_stars_and_loops(spark, chance, remainder_edges):
 
 def test_a_very_long_chain_is_contracted_without_stalling_the_planner(spark):
     chain = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b")
-    sizes = connected_components(chain, remainder_edges=0).groupBy("component").count()
+    sizes = connected_components(chain).groupBy("component").count()
     assert rows_of(sizes, "count") == [(20_001,)]
 
 
