@@ -40,7 +40,9 @@ def replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWri
 def stage(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet folder and return its rows, so that later steps start from the files."""
     replacing(rows, partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    # Partition columns are read back last.
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def set_aside(rows: DataFrame, folder: str, what: str) -> None:
