@@ -66,7 +66,7 @@ def format_conversations(
         return _assemble(conversations, trained_role)
 
     formatted = batch_function(turns.sparkSession, assemble, _FORMATTED)("turns")
-    return parts.select("conv_id", "part", formatted.alias("out")).select("conv_id", "part", "out.*")
+    return parts.withColumn("out", formatted).select("conv_id", "part", "out.*")
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:

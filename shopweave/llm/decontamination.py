@@ -102,7 +102,7 @@ def contamination_report(
 
 
 def _sections(items: DataFrame, item: str, question: str, answer: str | None) -> DataFrame:
-    """The ``words`` of each section (``entry``), of which the first ``asked`` are the question's."""
+    """The ``words`` of each section (``entry``). The first ``asked`` are the question's."""
     words = batch_function(items.sparkSession, arrays.words, "array<string>")
     parts = items.select(item, words(question), words(F.col(answer) if answer else F.lit("")))
     parts = parts.toDF("item_id", "question", "answer").distinct()

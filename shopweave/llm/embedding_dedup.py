@@ -156,7 +156,7 @@ def _placed(points: DataFrame, forest: Forest) -> DataFrame:
 def _compare_leaves(
     placed: DataFrame, tiled: DataFrame, first_tree: int, end_tree: int, min_cosine: float
 ) -> DataFrame:
-    """Per leaf of these trees and linked ``node``: its new ``partners`` and a ``root`` they share."""
+    """Per leaf of these trees and linked ``node``: its new ``partners`` and their ``root``."""
     in_leaves = placed.withColumn("leaf", F.explode("leaves")).where(
         F.shiftright("leaf", _PATH_BITS).between(first_tree, end_tree - 1)
     )

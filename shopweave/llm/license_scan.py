@@ -119,7 +119,7 @@ def _diagonals(texts: DataFrame, templates: Sequence[Template], gram_words: int)
 
 
 def _spans(diagonals: DataFrame, max_shift: int) -> DataFrame:
-    """Merge neighbouring diagonals, and measure each span's ``coverage`` and unbroken ``copies``."""
+    """Merge neighbouring diagonals into spans, each with its ``coverage`` and ``copies``."""
     in_order = Window.partitionBy(*_TEXT, "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > max_shift
     numbered = diagonals.withColumn("apart", apart).withColumns(

@@ -56,9 +56,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
-    in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, length, token_ids))) AS parts")
-    sequences = packed.groupBy("sequence_id").agg(in_order)
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
+    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     return sequences.selectExpr(
         "sequence_id",
         "aggregate(parts.token_ids, X'', (ids, more) -> concat(ids, more)) AS token_ids",

@@ -82,7 +82,8 @@ class _Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self.tokenizer.normalizer is None
-            and all(token.content.split() == [token.content] and not token.rstrip for token in added)
+            and all(token.content.split() == [token.content] for token in added)
+            and not any(token.rstrip for token in added)
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
