@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: the session's own value, then that of each open block.
+_layers: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_SETTING = threading.Lock()
+
 
 def build_session(
     app_name: str = "shopweave",
@@ -39,18 +44,33 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and restore the earlier ones afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings for the length of a block and restore the earlier ones afterwards.
+
+    Blocks of several threads may overlap. The session's own value returns when the last one ends.
+    """
+    block = object()
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _SETTING:
+            for key, value in settings.items():
+                _layers.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _SETTING:
+            for key in settings:
+                _remove_layer(spark, key, block)
+
+
+def _remove_layer(spark: SparkSession, key: str, block: object) -> None:
+    layers = _layers.get((spark, key), {})
+    if layers.pop(block, None) is None:
+        return
+    if (value := next(reversed(layers.values()))) is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
+    if len(layers) == 1:
+        del _layers[spark, key]
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
