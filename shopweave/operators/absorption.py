@@ -1,124 +1,95 @@
-"""The probability that a random walk over counted moves reaches a goal before it ends."""
+"""The probability that a random walk over counted moves reaches a goal before it ends.
 
-from __future__ import annotations
+The probabilities solve ``x = gain + moves x``. That system is solved by restarted GMRES (Saad and
+Schultz, 1986), which a pair of states that alternate for long delays by a step or two where plain
+iteration would stall. Each step is one join and one aggregate, and only the inner products of the
+vectors, a few dozen numbers, are collected.
+"""
 
-import math
+from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.operators.joins import lookup
-from shopweave.workspace import checkpoint
+from shopweave.workspace import Store, materialize, scratch
 
-MOVES_PER_BLOCK = 1_000_000
-MAX_PASSES = 2_000
-
-# The states that each hold more than 1/_HUB_STATES of all visits share a block.
-_HUB_STATES = 1_000
-# Within a block, walks among this many of the busiest states are summed in closed form.
-_DENSE_STATES = 256
-_NEGLIGIBLE = 1e-16
+# A cycle ends once it has cut the residual by this factor, near where its basis loses accuracy.
+_GAIN_PER_CYCLE = 1e-7
 
 
 def reach_probability(
-    moves: DataFrame, goal: str, tolerance: float = 1e-10, moves_per_block: int = MOVES_PER_BLOCK
+    moves: DataFrame, goal: str, tolerance: float = 1e-12, basis_size: int = 30
 ) -> DataFrame:
     """Per ``state``: its ``visits`` and the ``probability`` of going on to ``goal``.
 
     ``moves`` counts how often (``times``) a ``state`` was followed by ``next_state``, which is
-    null where the walk ended. Walks end at the goal, and every state must be able to end.
-
-    This is block Jacobi iteration. States are hashed into as many blocks as their moves need. In
-    each pass a join carries the current values along the moves between blocks, and each block
-    then solves its inner moves. The chances of reaching and of missing the goal both rise from
-    zero, so what they lack to one bounds the error, and an unreachable goal gives exactly zero.
+    null where the walk ended. Walks end at the goal, and every state must be able to end. Every
+    state's equation holds within ``tolerance``, and an unreachable goal gives exactly zero.
     """
-    moves = checkpoint(moves)
-    states = _states_in_blocks(moves, moves_per_block)
-    targets = states.selectExpr("state AS next_state", "block AS next_block")
-    # Staying in a state changes no outcome, so only the moves that leave it share its probability.
-    leaving = lookup(moves.where("NOT state <=> next_state"), states, ["state"], "inner")
-    steps = checkpoint(
-        lookup(leaving, targets, ["next_state"]).selectExpr(
-            "block",
-            "state",
-            "visits",
-            "next_state",
-            "times / departures AS chance",
-            "block <=> next_block AS is_inner",
+    is_goal = F.col("state") == goal
+    with scratch(moves.sparkSession) as store:
+        moves = store(moves)
+        # Staying in a state changes no outcome, so only the moves that leave it count.
+        leaves, arrives = F.expr("NOT state <=> next_state"), F.col("next_state") == goal
+        states = moves.groupBy("state").agg(
+            F.sum("times").alias("visits"),
+            F.sum(F.when(leaves, F.col("times"))).alias("departures"),
+            F.sum(F.when(arrives, F.col("times")).otherwise(0)).alias("arrivals"),
         )
-    )
-    outer = steps.where("NOT is_inner")
-    at_goal = F.col("state") == goal
-    known = outer.select("*", *(F.lit(0.0).alias(outcome) for outcome in ("reach", "miss")))
-    for _ in range(MAX_PASSES):
-        gains = [
-            F.sum(
-                F.col("chance")
-                * F.when(F.isnull("next_state"), ending.cast("double")).otherwise(F.col(outcome))
-            ).alias(outcome)
-            for outcome, ending in (("reach", at_goal), ("miss", ~at_goal))
-        ]
-        inflow = known.groupBy("block", "state", "visits").agg(*gains)
-        values = checkpoint(_solve_blocks(steps.where("is_inner"), inflow))
-        if values.where(1 - F.col("reach") - F.col("miss") > tolerance).isEmpty():
-            return values.selectExpr("state", "visits", "least(reach, 1D) AS probability")
-        by_target = values.selectExpr("state AS next_state", "reach", "miss")
-        known = lookup(outer, by_target, ["next_state"])
-    raise RuntimeError(f"the probabilities did not settle within {MAX_PASSES} passes")
-
-
-def _states_in_blocks(moves: DataFrame, moves_per_block: int) -> DataFrame:
-    move_count, all_visits = moves.agg(F.count("*"), F.zeroifnull(F.sum("times"))).first()
-    blocks = max(1, math.ceil(move_count / moves_per_block))
-    states = moves.groupBy("state").agg(
-        F.sum("times").alias("visits"),
-        F.expr("sum(times) FILTER (WHERE NOT state <=> next_state)").alias("departures"),
-    )
-    is_hub = F.col("visits") > all_visits / min(_HUB_STATES, math.isqrt(moves_per_block))
-    return states.withColumn(
-        "block", F.when(is_hub, 0).otherwise(F.pmod(F.xxhash64("state"), F.lit(blocks)))
-    )
-
-
-def _solve_blocks(inner_steps: DataFrame, inflow: DataFrame) -> DataFrame:
-    """Solve ``value = inflow + inner moves x value`` in each block, for both outcomes."""
-
-    def solve(block: pa.Table) -> pa.Table:
-        states = block.group_by(["state", "visits"]).aggregate([])
-        states = states.sort_by([("visits", "descending")])
-        size, core = len(states), min(len(states), _DENSE_STATES)
-
-        def numbers(rows: pa.Table, column: str) -> np.ndarray:
-            return pc.index_in(rows[column], states["state"]).to_numpy()
-
-        is_step = pc.is_valid(block["chance"])
-        steps, gains = block.filter(is_step), block.filter(pc.invert(is_step))
-        source, target = numbers(steps, "state"), numbers(steps, "next_state")
-        chance = steps["chance"].to_numpy()
-
-        # Repeated squaring sums walks of any length, however long they circle among busy states.
-        dense = (source < core) & (target < core)
-        power, walks = np.zeros((core, core)), np.eye(core)
-        power[source[dense], target[dense]] = chance[dense]
-        while power.max() > _NEGLIGIBLE:
-            walks, power = walks + power @ walks, power @ power
-        source, target, chance = source[~dense], target[~dense], chance[~dense]
-
-        for outcome in ("reach", "miss"):
-            value, gain = np.zeros(size), np.zeros(size)
-            gain[numbers(gains, "state")] = gains[outcome].to_numpy()
-            while gain.max() > _NEGLIGIBLE:
-                gain[:core] = walks @ gain[:core]
-                value += gain
-                gain = np.bincount(source, chance * gain[target], size)
-            states = states.append_column(outcome, pa.array(value))
-        return states
-
-    rows = inner_steps.drop("is_inner").unionByName(inflow, allowMissingColumns=True)
-    return rows.groupBy("block").applyInArrow(
-        solve, "state string, visits bigint, reach double, miss double"
-    )
+        steps = store(moves.where(leaves & ~arrives))
+        gain = F.col("arrivals") / F.col("departures")
+        states = store(states.withColumns({"value": F.lit(0.0), "fresh": gain}))
+
+        while not states.where(F.abs("fresh") > tolerance).isEmpty():
+            improved = _cycle(states, steps, tolerance, basis_size, store)
+            explained = _multiply(improved, F.col("value"), steps)
+            states = store(explained.withColumn("fresh", gain - F.col("fresh")))
+
+        within_bounds = F.expr("least(greatest(value, 0D), 1D)")
+        probability = F.when(is_goal, 1.0).otherwise(within_bounds).alias("probability")
+        return materialize(states.select("state", "visits", probability))
+
+
+def _multiply(states: DataFrame, vector: Column, steps: DataFrame) -> DataFrame:
+    """Set ``fresh`` to the vector less its expected value after one move."""
+    ahead = states.select(F.col("state").alias("next_state"), vector.alias("ahead"))
+    flows = lookup(steps, ahead, ["next_state"], "inner").groupBy("state")
+    carried = flows.agg(F.sum(F.col("times") * F.col("ahead")).alias("carried"))
+    fresh = vector - F.zeroifnull("carried") / F.col("departures")
+    return states.join(carried, "state", "left").withColumn("fresh", fresh).drop("carried")
+
+
+def _cycle(
+    states: DataFrame, steps: DataFrame, tolerance: float, basis_size: int, store: Store
+) -> DataFrame:
+    """Add to ``value`` the correction from the Krylov space of the residual, which is ``fresh``.
+
+    Inner products are weighted by departures. No more walks enter a state than leave it, so the
+    system is positive under those weights and every cycle makes progress.
+    """
+    states = states.withColumn("basis", F.array().cast("array<double>"))
+    # Column 0 holds the residual and column n the product with basis vector n - 1, in the basis.
+    images = np.zeros((basis_size + 1, basis_size + 1))
+    for size in range(basis_size + 1):
+        vectors = [*(F.col("basis")[n] for n in range(size)), F.col("fresh")]
+        products = (F.sum(F.col("departures") * F.col("fresh") * vector) for vector in vectors)
+        *along, square = states.agg(*products).first()
+        remainder = np.sqrt(max(square - np.dot(along, along), 0))
+        images[: size + 1, size] = *along, remainder
+
+        residual, span = images[:, 0], images[:, 1 : size + 1]
+        weights = np.linalg.lstsq(span, residual)[0]
+        left = np.linalg.norm(residual - span @ weights)
+        exhausted = size == basis_size or remainder**2 <= 1e-13 * square
+        if exhausted or left <= max(_GAIN_PER_CYCLE * residual[0], tolerance):
+            break
+        unit = (F.col("fresh") - _combination(along)) / float(remainder)
+        states = states.withColumn("basis", F.array_append("basis", unit))
+        states = store(_multiply(states, F.col("basis")[size], steps))
+    return states.withColumn("value", F.col("value") + _combination(weights)).drop("basis")
+
+
+def _combination(weights: list[float] | np.ndarray) -> Column:
+    return F.expr(" + ".join(["0D", *(f"{w:.17e}D * basis[{n}]" for n, w in enumerate(weights))]))
