@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shopweave.operators.cooccurrence import top_partners
 from shopweave.operators.itemsets import frequent_itemsets
 from shopweave.operators.joins import lookup
+from shopweave.operators.ordered import numbered
 from shopweave.plans.retail.clean import purchases
-from shopweave.workspace import checkpoint
+from shopweave.workspace import checkpoint, materialize
 
 
 def _baskets(lines: DataFrame) -> tuple[DataFrame, int]:
@@ -25,13 +26,18 @@ def bought_together(lines: DataFrame, count: int = 5) -> DataFrame:
     """For each product the products most often on the same invoice, with confidence and lift."""
     members, basket_count = _baskets(lines)
     popularity = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    partners = lookup(top_partners(members, count), popularity, ["item"], "inner")
-    partners = lookup(partners, popularity.toDF("other", "other_baskets"), ["other"], "inner")
+    # Pairs are counted on numbers that sort as the product codes do and are cheaper to shuffle.
+    products = materialize(numbered(popularity, ["item"], "number"))
+    coded = lookup(members, products, ["item"]).selectExpr("basket", "number AS item")
+    partners = top_partners(coded, count)
+    partners = lookup(partners, products.toDF("item", "product_id", "baskets"), ["item"])
+    others = products.toDF("other", "other_product_id", "other_baskets")
+    partners = lookup(partners, others, ["other"])
     confidence = F.col("together") / F.col("baskets")
     return partners.select(
-        F.col("item").alias("product_id"),
+        "product_id",
         F.col("rank").alias("pair_rank"),
-        F.col("other").alias("other_product_id"),
+        "other_product_id",
         "together",
         confidence.alias("confidence"),
         (confidence * basket_count / F.col("other_baskets")).alias("lift"),

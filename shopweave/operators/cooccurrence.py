@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopweave.operators.joins import lookup, matching, without
 from shopweave.operators.ranking import top_per_group
-from shopweave.workspace import checkpoint
+from shopweave.workspace import materialize
 
 # A basket with more items than this is never gathered or expanded into pairs.
 LARGE_BASKET = 500
@@ -22,12 +22,13 @@ def top_partners(members: DataFrame, count: int, large_basket: int = LARGE_BASKE
     Ordinary baskets are counted directly, with a bounded number of partners per row. Large ones
     still count in full, by way of :func:`_add_large_baskets`.
     """
-    large = checkpoint(members.groupBy("basket").count().where(F.col("count") > large_basket))
-    if large.isEmpty():
-        pairs = _pair_counts(members)
-    else:
-        pairs = _pair_counts(without(members, large, ["basket"]))
-        pairs = _add_large_baskets(pairs, matching(members, large, ["basket"]), count)
+    large = materialize(members.groupBy("basket").count().where(F.col("count") > large_basket))
+    pairs = _pair_counts(without(members, large, ["basket"]))
+    in_large = matching(members, large, ["basket"])
+    return _best(_add_large_baskets(pairs, in_large, count, large_basket), count)
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["item"], [F.desc("together"), "other"], count, "rank")
 
 
@@ -42,7 +43,7 @@ def _pair_counts(members: DataFrame) -> DataFrame:
     return ascending.selectExpr("stack(2, item, other, other, item) AS (item, other)", "together")
 
 
-def _add_large_baskets(pairs: DataFrame, members: DataFrame, count: int) -> DataFrame:
+def _add_large_baskets(pairs: DataFrame, members: DataFrame, count: int, block: int) -> DataFrame:
     """Complete the counts of ``pairs`` and add those that could rank by large baskets alone.
 
     Items that lie in exactly the same large baskets form a class, and overlaps are counted between
@@ -51,26 +52,37 @@ def _add_large_baskets(pairs: DataFrame, members: DataFrame, count: int) -> Data
     win. One more than ``count`` is kept, because an item may find itself among them.
     """
     signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
-    classes = checkpoint(members.groupBy("item").agg(signature.alias("class")))
+    classes = materialize(members.groupBy("item").agg(signature.alias("class")))
     other_classes = classes.toDF("other", "other_class")
 
     places = lookup(members, classes, ["item"], "inner").select("basket", "class").distinct()
-    overlaps = checkpoint(
-        lookup(places, places.toDF("basket", "other_class"), ["basket"], "inner")
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("shared"))
-    )
+    overlaps = materialize(_class_overlaps(places, block))
     first_names = top_per_group(other_classes, ["other_class"], ["other"], count + 1, "place")
     contenders = lookup(overlaps, first_names, ["other_class"], "inner")
     best = top_per_group(contenders, ["class"], [F.desc("shared"), "other"], count + 1, "place")
     newcomers = lookup(classes, best, ["class"], "inner").where("item != other")
 
-    candidates = (
-        pairs.union(newcomers.selectExpr("item", "other", "0L"))
+    classed = lookup(lookup(pairs, classes, ["item"]), other_classes, ["other"])
+    completed = lookup(classed, overlaps, ["class", "other_class"]).selectExpr(
+        "item", "other", "together + zeroifnull(shared) AS together"
+    )
+    candidates = _best(completed, count).drop("rank")
+    return (
+        candidates.union(newcomers.select("item", "other", "shared"))
         .groupBy("item", "other")
-        .agg(F.sum("together").alias("together"))
+        .agg(F.max("together").alias("together"))
     )
-    classed = lookup(lookup(candidates, classes, ["item"]), other_classes, ["other"])
-    return lookup(classed, overlaps, ["class", "other_class"]).selectExpr(
-        "item", "other", "together + zeroifnull(shared) AS together"
+
+
+def _class_overlaps(places: DataFrame, block: int) -> DataFrame:
+    """How many baskets each two classes have ``shared``. A basket is paired block by block."""
+    blocks = places.groupBy("basket").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    tiled = lookup(places, blocks, ["basket"]).selectExpr(
+        "basket",
+        "class",
+        "pmod(xxhash64(class), blocks) AS block",
+        "explode(sequence(0, blocks - 1)) AS other_block",
     )
+    mirrored = tiled.toDF("basket", "other_class", "other_block", "block")
+    met = lookup(tiled, mirrored, ["basket", "block", "other_block"], "inner")
+    return met.groupBy("class", "other_class").agg(F.count("*").alias("shared"))
