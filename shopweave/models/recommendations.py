@@ -1,29 +1,25 @@
-"""Item-to-item product recommendations, learned from which products share an invoice.
+"""Product recommendations from implicit-feedback matrix factorisation.
 
-The model is two tables, and scoring joins them to what each customer has bought. The work grows
-with the purchases, not with customers times products, and a bestseller is just a hot join key.
+The model learns from every purchase before the cutoff (Hu, Koren and Volinsky, 2008).
 """
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopweave.operators.cooccurrence import top_partners
+from shopweave.models.training import saved_and_reloaded
+from shopweave.operators.inner_products import best_items
 from shopweave.operators.joins import lookup
 from shopweave.operators.ordered import numbered
-from shopweave.operators.ranking import top_per_group
 from shopweave.plans.retail.clean import of_known_customers, purchases, with_invoice_day
-from shopweave.sinks.files import stage
+from shopweave.session import concurrently
 from shopweave.workspace import checkpoint
 
-# The model relates each product to this many others.
-_RELATED_PRODUCTS = 20
-
-_OFFER = ["customer_id", "product_id"]
+_RATINGS_PER_BLOCK = 2_000_000
 
 
 def recommend(lines: DataFrame, cutoff: date, model_dir: str, count: int = 10) -> DataFrame:
@@ -31,65 +27,37 @@ def recommend(lines: DataFrame, cutoff: date, model_dir: str, count: int = 10) -
 
     ``bought_later`` says whether they went on to buy the product from the cutoff on.
     """
-    sold = with_invoice_day(purchases(of_known_customers(lines)).where("product_id IS NOT NULL"))
-    sold = checkpoint(sold.select(*_OFFER, "invoice_id", (F.col("day") < cutoff).alias("is_past")))
-    history = sold.where("is_past")
-    train(history, model_dir)
-    later = sold.where("NOT is_past").select(*_OFFER, F.lit(True).alias("bought_later")).distinct()
-    return (
-        best_new_products(history, model_dir, count)
-        .join(later, _OFFER, "left")
-        .select("customer_id", "rec_rank", "product_id", "bought_later")
-        .fillna({"bought_later": False})
+    bought = checkpoint(
+        with_invoice_day(purchases(of_known_customers(lines)).where("product_id IS NOT NULL"))
+        .groupBy("customer_id", "product_id")
+        .agg(
+            F.count_if(F.col("day") < cutoff).alias("times"),
+            (F.max("day") >= cutoff).alias("bought_later"),
+        )
     )
-
-
-def train(history: DataFrame, model_dir: str) -> None:
-    """Save the model of these purchase lines: all products by popularity, and their affinities.
-
-    Within the model a product goes by its ``place`` in that order, a key that is cheap to shuffle.
-    Its ``affinity`` to another is the share of its sales that had the other on the same invoice.
-    """
-    sales = history.groupBy("product_id").agg(F.count("*").alias("sales"))
-    ranked = numbered(sales, [F.desc("sales"), "product_id"], "place")
-    products = stage(ranked, f"{model_dir}/products")
-
-    invoiced = lookup(history.where("invoice_id IS NOT NULL"), products, ["product_id"])
-    baskets = checkpoint(invoiced.selectExpr("invoice_id AS basket", "place AS item").distinct())
-    partners = top_partners(baskets, _RELATED_PRODUCTS).withColumnRenamed("item", "place")
-    affinities = lookup(partners, products, ["place"]).selectExpr(
-        "place", "other", "together / sales AS affinity"
+    earlier = bought.where("times > 0")
+    users, items, rating_count = concurrently(
+        lines.sparkSession,
+        lambda: _integer_ids(earlier, "customer_id", "user"),
+        lambda: _integer_ids(earlier, "product_id", "item"),
+        earlier.count,
+    )
+    if not rating_count:
+        return earlier.selectExpr("customer_id", "1 AS rec_rank", "product_id", "bought_later")
+    coded = lookup(lookup(earlier, users, ["customer_id"]), items, ["product_id"])
+    ratings = checkpoint(coded.select("user", "item", F.log1p("times").alias("rating")))
+
+    blocks = 4 + rating_count // _RATINGS_PER_BLOCK
+    estimator = ALS(rank=16, maxIter=8, regParam=0.1, implicitPrefs=True, seed=0)
+    model = saved_and_reloaded(estimator.setNumBlocks(blocks).fit(ratings), model_dir)
+
+    best = best_items(model.userFactors, model.itemFactors, ratings, count)
+    named = lookup(lookup(best, users, ["user"]), items, ["item"])
+    return named.join(bought, ["customer_id", "product_id"], "left").selectExpr(
+        "customer_id", "rank AS rec_rank", "product_id", "bought_later IS TRUE AS bought_later"
     )
-    stage(affinities, f"{model_dir}/affinities")
-
 
-def best_new_products(history: DataFrame, model_dir: str, count: int = 10) -> DataFrame:
-    """Rank, as ``rec_rank``, the products that each customer of these purchases has not bought.
 
-    A product scores its affinities to what the customer bought. Popular products fill the list:
-    someone who owns ``n`` products lacks at least ``count`` of the first ``n + count``.
-    """
-    products = history.sparkSession.read.parquet(f"{model_dir}/products")
-    affinities = history.sparkSession.read.parquet(f"{model_dir}/affinities")
-    owned = (
-        lookup(history, products, ["product_id"])
-        .groupBy("customer_id", "place")
-        .agg(F.count("*").alias("times"))
-    )
-    related = lookup(owned, affinities, ["place"], "inner").selectExpr(
-        "customer_id", "other AS place", "log1p(times) * affinity AS score"
-    )
-    popular = owned.groupBy("customer_id").agg(
-        F.explode(F.sequence(F.lit(1), F.count("times") + count)), F.lit(0.0)
-    )
-    ruled_out = owned.select("customer_id", "place", F.lit(-math.inf))
-    # Rounding keeps the order of equal scores from depending on the order of their sum.
-    offers = (
-        related.union(popular)
-        .union(ruled_out)
-        .groupBy("customer_id", "place")
-        .agg(F.rint(F.sum("score") * 1e9).alias("score"))
-        .where("score >= 0")
-    )
-    best = top_per_group(offers, ["customer_id"], [F.desc("score"), "place"], count, "rec_rank")
-    return lookup(best, products, ["place"], "inner").select(*_OFFER, "rec_rank")
+def _integer_ids(rows: DataFrame, column: str, name: str) -> DataFrame:
+    ids = numbered(rows.select(column).distinct(), [column], name)
+    return ids.withColumn(name, F.col(name).cast("int"))

@@ -197,7 +197,17 @@ def test_retail_forecasts_do_not_see_past_the_cutoff(spark, space):
     )
 
 
-def test_recommendations_put_related_products_first_and_fill_up_with_popular_ones(spark, space):
+def test_recommendations_do_not_see_past_the_cutoff(spark, space):
+    lines, cutoff = read_clean_lines(spark, data_dir("sf0.001")), queries.CUTOFF
+    past = lines.where(F.col("invoice_date") < cutoff)
+    with_future, without_future = (
+        rows_of(recommend(known, cutoff, space.path(name)).drop("bought_later"))
+        for name, known in (("all", lines), ("past", past))
+    )
+    assert with_future == without_future
+
+
+def test_only_known_products_that_the_customer_lacks_are_recommended(spark, space):
     baskets = {"ann": "tea", "bo": "tea pot", "cy": "peg", "dee": "peg rug", "eve": "peg"}
     lines = [
         retail_line(customer, customer_id=customer, stockcode=product)
@@ -207,11 +217,9 @@ def test_recommendations_put_related_products_first_and_fill_up_with_popular_one
     later = {"customer_id": "ann", "invoicedate": "2025-10-01 00:00:00"}
     lines += [retail_line("later", stockcode=code, **later) for code in ("tea", "rug", "new")]
     offers = recommend(clean_lines(retail(spark, *lines)), queries.CUTOFF, space.folder)
-    assert rows_of(offers.where("customer_id = 'ann'").drop("customer_id")) == [
-        (1, "pot", False),
-        (2, "peg", False),
-        (3, "rug", True),
-    ]
+    best, *others = rows_of(offers.where("customer_id = 'ann'").drop("customer_id"))
+    assert best == (1, "pot", False)
+    assert sorted(offer[1:] for offer in others) == [("peg", False), ("rug", True)]
 
 
 def test_keying_errors_stand_out_and_a_wholesalers_bulk_does_not(spark):

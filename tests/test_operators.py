@@ -17,6 +17,7 @@ from shopweave.operators.absorption import reach_probability
 from shopweave.operators.components import connected_components
 from shopweave.operators.cooccurrence import top_partners
 from shopweave.operators.diff import diff
+from shopweave.operators.inner_products import best_items
 from shopweave.operators.itemsets import frequent_itemsets
 from shopweave.operators.sampling import stratified_sample
 from shopweave.session import session_settings
@@ -145,7 +146,7 @@ def test_components_of_chains_stars_and_loops(spark, chance):
     for node, component in labels.collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
-    assert all(component in nodes for component, nodes in found.items())
+    assert all(component == min(nodes) for component, nodes in found.items())
 
 
 def test_a_very_long_chain_is_contracted_without_stalling_the_planner(spark):
@@ -154,8 +155,8 @@ def test_a_very_long_chain_is_contracted_without_stalling_the_planner(spark):
     assert rows_of(sizes, "count") == [(20_001,)]
 
 
-@pytest.mark.parametrize("states, moves_per_block", [(400, 10_000), (9, 15)])
-def test_reach_probability_solves_the_equations(spark, chance, states, moves_per_block):
+@pytest.mark.parametrize("states, basis_size", [(400, 30), (9, 5)])
+def test_reach_probability_solves_the_equations(spark, chance, states, basis_size):
     names = ["goal", "trap", *map(str, range(states - 2))]
     moves = Counter({("goal", None): 9, ("trap", "trap"): 50, ("trap", None): 1})
     for name in names[2:]:
@@ -174,13 +175,21 @@ def test_reach_probability_solves_the_equations(spark, chance, states, moves_per
     counted = frame(
         spark, "state string, next_state string, times bigint", [(*m, n) for m, n in moves.items()]
     )
-    result = reach_probability(counted, "goal", moves_per_block=moves_per_block).collect()
+    result = reach_probability(counted, "goal", basis_size=basis_size).collect()
     probabilities = {row["state"]: row["probability"] for row in result}
     assert probabilities == pytest.approx(dict(zip(names, expected)), abs=1e-9)
     assert (probabilities["goal"], probabilities["trap"]) == (1, 0)
     assert {row["state"]: row["visits"] for row in result} == visits
 
 
+def test_two_rare_states_that_alternate_for_long_reach_the_goal(spark):
+    moves = [("a", "b", 100), ("b", "a", 99), ("b", "goal", 1), ("goal", None, 10**9 + 1)]
+    moves += [("hub", "goal", 10**9), ("hub", None, 3 * 10**9)]
+    counted = frame(spark, "state string, next_state string, times bigint", moves)
+    found = dict(rows_of(reach_probability(counted, "goal"), "state", "probability"))
+    assert found == pytest.approx({"a": 1, "b": 1, "goal": 1, "hub": 0.25}, abs=1e-9)
+
+
 def members_of(spark, baskets):
     rows = [(f"b{number}", item) for number, basket in enumerate(baskets) for item in basket]
     return frame(spark, "basket string, item string", rows)
@@ -210,3 +219,26 @@ def test_frequent_itemsets_of_every_size(spark, chance):
     found = rows_of(frequent_itemsets(members_of(spark, baskets), 5))
     assert found == sorted((list(subset), n) for subset, n in counts.items() if n >= 5)
     assert max(len(items) for items, _ in found) >= 5
+
+
+@pytest.mark.parametrize("items_per_pass", [15, 1000])
+def test_best_items_equal_scoring_everything(spark, items_per_pass):
+    generator = np.random.default_rng(5)
+    users = generator.normal(size=(30, 3)).astype("float32")
+    items = (generator.normal(size=(40, 3)) * generator.exponential(size=(40, 1))).astype("float32")
+    owned = generator.random((30, 40)) < 0.3
+    owned[0], owned[1, 2:], owned[2] = True, True, False
+    expected = [
+        (user, item, rank)
+        for user, ranking in enumerate(np.argsort(-users @ items.T))
+        for rank, item in enumerate(ranking[~owned[user, ranking]][:4], 1)
+    ]
+    shape = "id int, features array<float>"
+    best = best_items(
+        frame(spark, shape, list(enumerate(users.tolist()))),
+        frame(spark, shape, list(enumerate(items.tolist()))),
+        frame(spark, "user int, item int", np.argwhere(owned).tolist()),
+        4,
+        items_per_pass,
+    )
+    assert rows_of(best, "user", "item", "rank") == sorted(expected)
