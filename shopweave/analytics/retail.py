@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopweave.functions.dates import month_label, month_number
-from shopweave.functions.money import sum_amounts, to_amount
+from shopweave.functions.money import sum_amounts, sum_totals, to_amount, total_of
 from shopweave.functions.text import empty_to_null
 from shopweave.operators.joins import lookup, matching
 from shopweave.operators.ordered import as_of_join, exact_median, running, with_quantile_bands
@@ -26,6 +26,7 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("invoice_id").alias("invoice_count"),
             sum_amounts(F.when(sold, amount)).alias("gross"),
+            sum_amounts(F.when(~sold, -amount)).alias("returned"),
             sum_amounts(amount).alias("net"),
         )
     )
@@ -36,10 +37,10 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
         month_label("month").alias("invoice_month"),
         "invoice_count",
         to_amount("gross").alias("gross_amount"),
-        to_amount(F.col("gross") - F.col("net")).alias("returned_amount"),
+        to_amount("returned").alias("returned_amount"),
         to_amount("net").alias("net_amount"),
-        to_amount(F.sum("net").over(in_year)).alias("year_to_date"),
-        to_amount(F.sum("net").over(in_order.rangeBetween(-12, -12))).alias("net_year_before"),
+        to_amount(sum_totals("net", in_year)).alias("year_to_date"),
+        to_amount(sum_totals("net", in_order.rangeBetween(-12, -12))).alias("net_year_before"),
     )
 
 
@@ -106,18 +107,19 @@ def product_ranking(lines: DataFrame) -> DataFrame:
         lines.where("product_id IS NOT NULL")
         .groupBy("country", "product_id")
         .agg(sum_amounts("total_amount").alias("net"), F.sum("quantity").alias("net_units"))
-        .where("net > 0")
+        .withColumn("net_amount", to_amount("net"))
+        .where("net_amount > 0")
     )
-    sums = {"product_rank": F.lit(1), "net_so_far": F.col("net")}
-    ranked = running(earners, ["country"], [F.desc("net"), "product_id"], sums)
-    totals = ranked.groupBy("country").agg(F.sum("net").alias("country_net"))
+    sums = {"product_rank": F.lit(1), "exact": F.col("net.exact"), "huge": F.col("net.huge")}
+    ranked = running(earners, ["country"], [F.desc("net_amount"), "product_id"], sums)
+    totals = ranked.groupBy("country").agg(sum_totals("net").alias("country_net"))
     return lookup(ranked, totals, ["country"]).select(
         "country",
         "product_id",
-        to_amount("net").alias("net_amount"),
+        "net_amount",
         "net_units",
         F.col("product_rank").cast("int"),
-        (to_amount("net_so_far") / to_amount("country_net")).alias("cumulative_share"),
+        (to_amount(total_of("exact", "huge")) / to_amount("country_net")).alias("cumulative_share"),
     )
 
 

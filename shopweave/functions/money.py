@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from shopweave.functions.text import as_column
@@ -23,10 +23,30 @@ def line_total(quantity: Column | str, price: Column | str) -> Column:
 
 
 def sum_amounts(amount: Column | str, decimals: int = 2) -> Column:
-    """The exact decimal sum of amounts that have at most ``decimals`` places; 0 for none."""
-    return F.coalesce(F.sum(as_column(amount).cast(f"decimal(38,{decimals})")), F.lit(0))
+    """The total of amounts that have at most ``decimals`` places; 0 for none.
+
+    A total has two parts. ``exact`` is a decimal. Amounts so large that a double has no cents left
+    for them are added up in ``huge``, as doubles, so that no finite value can overflow the sum.
+    """
+    amount = as_column(amount)
+    has_cents = F.abs(amount) < 1e15
+    exact = F.when(has_cents, amount).cast(f"decimal(38,{decimals})")
+    return total_of(F.sum(exact), F.sum(F.when(~has_cents, amount)), empty=0)
+
+
+def sum_totals(total: str, window: WindowSpec | None = None) -> Column:
+    """The total of a column of totals, in a group or over a window; null for none."""
+    parts = [F.sum(f"{total}.{part}") for part in ("exact", "huge")]
+    return total_of(*(part.over(window) if window else part for part in parts))
+
+
+def total_of(exact: Column | str, huge: Column | str, empty: int | None = None) -> Column:
+    """A total made of its two parts, with ``empty`` in place of a part that is null."""
+    parts = {"exact": exact, "huge": huge}
+    return F.struct(*(F.coalesce(part, F.lit(empty)).alias(name) for name, part in parts.items()))
 
 
 def to_amount(total: Column | str) -> Column:
-    """An exact total as a double with two decimals, the form that tables publish."""
-    return F.round(total, 2).cast("double")
+    """A total as a double with two decimals, the form that tables publish."""
+    total = as_column(total)
+    return F.round(total["exact"], 2).cast("double") + total["huge"]

@@ -89,7 +89,7 @@ def spending(lines: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     daily = (
         with_invoice_day(purchases(of_known_customers(lines)))
         .groupBy("customer_id", "day")
-        .agg(sum_amounts("total_amount").alias("amount"))
+        .agg(to_amount(sum_amounts("total_amount")).alias("amount"))
     )
     spans = {
         "actual_spend": "quarter = 0",
