@@ -7,16 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopweave.functions.text import empty_to_null, loose_id, plain_words
+from shopweave.functions.text import empty_to_null
 from shopweave.operators.components import connected_components
-from shopweave.operators.joins import lookup, matching, without
-from shopweave.operators.partitioning import spread
+from shopweave.operators.joins import lookup
 from shopweave.workspace import checkpoint
 
-# A spelling of a name within one postcode or city.
-_ENTRY = ["kind", "value", "spelling"]
-_PAIR = ["customer_id", "matched_customer_id"]
-
 
 def unified_customers(web: DataFrame) -> DataFrame:
     """Group the accounts that share an email or phone, directly or through other accounts.
@@ -24,7 +19,7 @@ def unified_customers(web: DataFrame) -> DataFrame:
     A group's ``unified_id`` is its smallest customer id. Every holder of an email or phone is
     linked to its first holder only, so one that thousands of accounts share costs an edge each.
     """
-    holders = checkpoint(_held_keys(web, _contact_keys()))
+    holders = checkpoint(held_keys(web, contact_keys()))
     held = holders.where("value IS NOT NULL")
     first_holders = held.groupBy("kind", "value").agg(
         F.min("customer_id").alias("a"), F.count("*").alias("holders")
@@ -34,40 +29,15 @@ def unified_customers(web: DataFrame) -> DataFrame:
     accounts = checkpoint(
         holders.select("customer_id")
         .distinct()
-        .join(components.toDF("customer_id", "person"), "customer_id", "left")
-        .withColumn("person", F.coalesce("person", "customer_id"))
-    )
-    groups = accounts.groupBy("person").agg(
-        F.min("customer_id").alias("unified_id"), F.count("*").alias("group_size")
+        .join(components.toDF("customer_id", "unified_id"), "customer_id", "left")
+        .withColumn("unified_id", F.coalesce("unified_id", "customer_id"))
     )
-    return lookup(accounts, groups, ["person"], "inner").drop("person")
-
-
-def probable_duplicates(web: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """Pairs of accounts with nearly the same name in the same postcode or city.
+    groups = accounts.groupBy("unified_id").agg(F.count("*").alias("group_size"))
+    return lookup(accounts, groups, ["unified_id"], "inner")
 
-    Case, accents, punctuation and word order are ignored, and beyond that one letter may be
-    wrong, missing, added or swapped with its neighbour. Pairs that agree in id, email or phone
-    are not reported, since those are known to belong together.
-
-    Accounts with the same spelling and place are each paired with the first of them, and that
-    one stands for them towards similar spellings. This ties together exactly the accounts that
-    listing every combination would.
-    """
-    listings = checkpoint(_listings(web))
-    entries = checkpoint(listings.groupBy(_ENTRY).agg(F.min("account").alias("first_account")))
-    same_spelling = lookup(listings, entries, _ENTRY, "inner").selectExpr(
-        "kind", "array(account, first_account) AS accounts", "1D AS name_similarity"
-    )
-    pairs = checkpoint(_best_evidence(same_spelling.union(_typos(entries, min_similarity))))
 
-    held = _held_keys(web, {**_contact_keys(), "id": loose_id("customer_id")}).dropna()
-    of_matched = held.withColumnRenamed("customer_id", "matched_customer_id")
-    offered = lookup(pairs.select(_PAIR), of_matched, ["matched_customer_id"], "inner")
-    return without(pairs, matching(offered, held, held.columns), _PAIR)
-
-
-def _contact_keys() -> dict[str, Column]:
+def contact_keys() -> dict[str, Column]:
+    """A record's email and phone in the form in which they are compared, or else null."""
     email = F.lower(F.trim("contact.email"))
     digits = F.regexp_replace("contact.phone", "[^0-9]", "")
     return {"email": F.when(email.contains("@"), email), "phone": empty_to_null(digits)}
@@ -79,83 +49,6 @@ def _each(values: Mapping[str, Column]) -> Column:
     return F.explode(entries).alias("kind", "value")
 
 
-def _held_keys(web: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+def held_keys(web: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Every (``kind``, ``value``) that each ``customer_id`` has had in any of its records."""
     return web.where("customer_id IS NOT NULL").select("customer_id", _each(keys)).distinct()
-
-
-def _listings(web: DataFrame) -> DataFrame:
-    """Each ``account`` under each of its places, by its name as written and with sorted words."""
-    places = {
-        "postcode": F.array_join(plain_words("zip"), ""),
-        "city": F.array_join(plain_words("city"), ""),
-    }
-    spellings = F.array(F.array_join("words", " "), F.array_join(F.sort_array("words"), " "))
-    return (
-        web.where("customer_id IS NOT NULL")
-        .select("customer_id", "name", "contact.address.zip", "contact.address.city")
-        .distinct()
-        .withColumns({"account": F.struct("customer_id", "name"), "words": plain_words("name")})
-        .select("account", "words", _each(places))
-        .withColumn("spelling", F.explode(F.array_distinct(spellings)))
-        .where("spelling != '' AND value != ''")
-        .drop("words")
-    )
-
-
-def _typos(entries: DataFrame, min_similarity: float) -> DataFrame:
-    """The first accounts of any two entries of one place whose spellings are a typo apart.
-
-    Two spellings are a typo apart only if they become equal when each loses at most one letter.
-    Joining on hashes of those shortened forms finds every such pair, and a form can only be shared
-    by as many spellings as there are ways to insert a letter, however crowded the place is.
-    """
-    entries = entries.withColumn("entry", F.xxhash64(*_ENTRY))
-    forms = spread(entries).selectExpr(
-        "entry",
-        """explode(array_distinct(transform(
-               sequence(0, length(spelling)),
-               kept -> xxhash64(kind, value, left(spelling, kept) || substr(spelling, kept + 2))
-           ))) AS form""",
-    )
-    # A merge join reads both sides from one shuffle, so the forms are only made once.
-    neighbours = (
-        forms.alias("one")
-        .join(forms.alias("other").hint("merge"), "form")
-        .selectExpr("one.entry", "other.entry AS other_entry")
-        .where("entry < other_entry")
-        .distinct()
-    )
-    others = entries.withColumnsRenamed(
-        {"entry": "other_entry", "spelling": "other_spelling", "first_account": "other_account"}
-    )
-    edits = F.levenshtein("spelling", "other_spelling", threshold=2)
-    similarity = 1 - edits / F.greatest(F.length("spelling"), F.length("other_spelling"))
-    return (
-        neighbours.join(entries, "entry")
-        .join(others, ["other_entry", "kind", "value"])
-        .where((edits >= 0) & (similarity >= min_similarity))
-        .select("kind", F.array("first_account", "other_account"), similarity)
-    )
-
-
-def _best_evidence(matches: DataFrame) -> DataFrame:
-    """One row per pair of different ``accounts``: their closest names and the places they share."""
-    named = matches.withColumn("accounts", F.sort_array("accounts")).selectExpr(
-        "accounts[0].customer_id AS customer_id",
-        "accounts[1].customer_id AS matched_customer_id",
-        "name_similarity",
-        "accounts[0].name AS name",
-        "accounts[1].name AS matched_name",
-        "kind",
-    )
-    return (
-        named.where("customer_id != matched_customer_id")
-        .groupBy(_PAIR)
-        .agg(
-            F.max(F.struct("name_similarity", "name", "matched_name")).alias("closest"),
-            F.expr("bool_or(kind = 'postcode') AS same_postcode"),
-            F.expr("bool_or(kind = 'city') AS same_city"),
-        )
-        .select(*_PAIR, "closest.*", "same_postcode", "same_city")
-    )

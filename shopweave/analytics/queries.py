@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.analytics import baskets, customers, estimates, identity, retail, sessions
+from shopweave.analytics.fuzzy_matching import probable_duplicates
 from shopweave.plans.customer.curate import curated_rows
 from shopweave.plans.customer.queries import publish_curated, read_curated, read_sources
 from shopweave.plans.customer.web import current_transactions
@@ -64,7 +65,7 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that look like one person by name and address, though nothing else links them."""
-    return identity.probable_duplicates(web_customers(spark, data_dir))
+    return probable_duplicates(web_customers(spark, data_dir))
 
 
 def engagement_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from string import ascii_lowercase, digits
 
-from shopweave.analytics.identity import probable_duplicates, unified_customers
+from pyspark.sql import functions as F
+
+from shopweave.analytics.fuzzy_matching import probable_duplicates
+from shopweave.analytics.identity import unified_customers
 from tests.comparison import rows_of
 from tests.records import web, web_record
 
 
-def account(customer, name, postcode="AB 12", city="Elmby", email=None, phone=None):
-    contact = {"email": email, "phone": phone, "address": {"zip": postcode, "city": city}}
-    return web_record(0, customer, name=name, contact=contact)
+def account(customer, name, postcode="AB 12", city="Elmby", country="Home", **contact):
+    address = {"zip": postcode, "city": city, "country": country}
+    return web_record(0, customer, name=name, contact=contact | {"address": address})
+
+
+def groups(records):
+    found = probable_duplicates(records).groupBy("group_id")
+    listed = found.agg(F.sort_array(F.collect_list("customer_id")))
+    assert all(group_id == members[0] for group_id, members in rows_of(listed))
+    return [members for _, members in rows_of(listed)]
 
 
 def test_similar_names_match_only_nearby_and_only_if_nothing_links_them(spark):
@@ -32,17 +43,43 @@ def test_similar_names_match_only_nearby_and_only_if_nothing_links_them(spark):
         account("f1", None),
         account("f2", ""),
         account(None, "Marlo Quennick"),
+        account("g1", "Pell Harrowgate", postcode="11111"),
+        account("g2", "Pell Harrowgate", postcode="11112", city="Elmbi"),
+        account("h1", "Ysolde Brannock"),
+        account("h2", "Ysolde K. Brannock"),
+        account("h3", "Ysolde Brannock", city="Farport", country="Abroad"),
+        account("h4", "Ysolde Brannock", country="Abroad"),
+        account("h5", "Ysolde Brannock", postcode="ZZ 99"),
     )
-    found = probable_duplicates(records)
-    assert rows_of(found, "customer_id", "matched_customer_id", "same_postcode", "same_city") == [
-        ("a1", "a2", True, False),
-        ("b1", "b2", False, True),
+    assert groups(records) == [["a1", "a2"], ["b1", "b2"], ["g1", "g2"], ["h1", "h2"]]
+
+
+def test_precision_and_recall_on_varied_errors_among_namesakes(spark):
+    chance = random.Random(3)
+
+    def word(letters, length):
+        return "".join(chance.choices(letters, k=length))
+
+    def mistyped(text):
+        at = chance.randrange(len(text) - 1)
+        a, b = text[at : at + 2]
+        return text[:at] + chance.choice([a + b, b + a, a, a + a + b, "x" + b]) + text[at + 2 :]
+
+    names, cities = ([word(ascii_lowercase, 7) for _ in range(count)] for count in (15, 3))
+    people = [
+        (" ".join(chance.sample(names, 2)), word(digits, 6), chance.choice(cities))
+        for _ in range(400)
     ]
+    accounts = [account(f"{n:03}", *person) for n, person in enumerate(people)]
+    accounts += [account(f"{n:03}+", *map(mistyped, people[n])) for n in range(200)]
+    found = {pair for group in groups(web(spark, *accounts)) for pair in combinations(group, 2)}
+    right = found & {(f"{n:03}", f"{n:03}+") for n in range(200)}
+    assert len(right) >= 0.97 * max(len(found), 200)
 
 
 def test_every_pair_one_letter_apart_is_found(spark):
     chance = random.Random(2)
-    names = sorted({"".join(chance.choices("abc", k=chance.randint(5, 6))) for _ in range(150)})
+    names = sorted({"".join(chance.choices("abcde", k=chance.randint(5, 6))) for _ in range(150)})
 
     def one_letter_apart(one, other):
         shorter, longer = sorted((one, other), key=len)
@@ -51,16 +88,15 @@ def test_every_pair_one_letter_apart_is_found(spark):
         return any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
 
     found = probable_duplicates(web(spark, *(account(name, name) for name in names)))
-    expected = [pair for pair in combinations(names, 2) if one_letter_apart(*pair)]
-    assert rows_of(found, "customer_id", "matched_customer_id") == expected
+    group_of = dict(rows_of(found, "customer_id", "group_id"))
+    close = [pair for pair in combinations(names, 2) if one_letter_apart(*pair)]
+    assert len(close) > 20 and len(set(group_of.values())) > 10
+    assert all(group_of[one] == group_of[other] for one, other in close)
 
 
 def test_a_crowd_of_equal_accounts_is_tied_together_without_listing_all_pairs(spark):
     crowd = [f"c{number:03}" for number in range(300)]
-    found = probable_duplicates(web(spark, *(account(name, "Guest Buyer") for name in crowd)))
-    pairs = rows_of(found, "customer_id", "matched_customer_id")
-    assert {(crowd[0], other) for other in crowd[1:]} <= set(pairs)
-    assert len(pairs) < 2 * len(crowd)
+    assert groups(web(spark, *(account(name, "Guest Buyer") for name in crowd))) == [crowd]
 
 
 def test_emails_and_phones_link_accounts_over_a_long_chain(spark):
