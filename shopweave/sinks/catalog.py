@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import threading
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopweave.schemas import require_columns
+from shopweave import storage
+from shopweave.schemas import SchemaMismatch, require_columns
 from shopweave.session import session_settings
 from shopweave.sinks.files import clustered
 
 _OVERWRITING = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 def qualified(*names: str) -> str:
     """A dotted SQL name with every part quoted."""
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
-def _literal(text: str | None) -> str:
-    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(value: object) -> str:
+    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return "NULL" if value is None else f"'{escaped}'"
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -54,12 +62,46 @@ def replace_table(
 ) -> DataFrame:
     """Replace a table, declaration included, and return the rows read from it.
 
-    Without ``cluster`` nothing is shuffled, and every task writes a file into each partition.
+    The rows go into a second table, which takes over the name once it is complete. A write that
+    fails or is killed therefore leaves the old table as it was, and a stop between the two
+    renames is made good by the next call. Without ``cluster`` nothing is shuffled, and every task
+    writes a file into each partition.
     """
-    clustered(rows, partition_by if cluster else ()).write.saveAsTable(
-        table, format="parquet", mode="overwrite", partitionBy=list(partition_by)
-    )
-    return rows.sparkSession.table(table)
+    spark = rows.sparkSession
+    database, name = _split_name(spark, table)
+    names = [name, f"{name}__incoming", f"{name}__outgoing"]
+    table, incoming, outgoing = (qualified(database, each) for each in names)
+    listed = list_tables(spark, database)
+    for absent in set(names) - set(listed):
+        _vacate(spark, f"{spark.catalog.getDatabase(qualified(database)).locationUri}/{absent}")
+    if names[2] in listed and name not in listed:
+        spark.sql(f"ALTER TABLE {outgoing} RENAME TO {table}")
+
+    # Declaring it first puts the files of an unfinished write into the catalog's care.
+    rows.limit(0).write.saveAsTable(incoming, "parquet", "overwrite", list(partition_by))
+    in_order = rows.select(*map(qualified, spark.table(incoming).columns))
+    clustered(in_order, partition_by if cluster else ()).write.insertInto(incoming)
+
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE IF EXISTS {outgoing}")
+        spark.sql(f"ALTER TABLE {table} RENAME TO {outgoing}")
+    spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
+    spark.sql(f"DROP TABLE IF EXISTS {outgoing}")
+    return spark.table(table)
+
+
+def _split_name(spark: SparkSession, table: str) -> tuple[str, str]:
+    """The database and the name of a table, unquoted and in the catalog's lower case."""
+    *database, name = table.replace("`", "").lower().split(".")
+    return database[-1] if database else spark.catalog.currentDatabase(), name
+
+
+def _vacate(spark: SparkSession, folder: str) -> None:
+    """Files that lie where a table belongs but are unknown to the catalog are kept beside it."""
+    if storage.exists(spark, folder):
+        kept = f"{folder}__unlisted_{uuid.uuid4().hex[:8]}"
+        storage.move(spark, folder, kept)
+        log.warning("files that belong to no table lay in %s and are now in %s", folder, kept)
 
 
 def replace_contents(rows: DataFrame, table: str, cluster_by: Sequence[str] = ()) -> DataFrame:
@@ -72,6 +114,49 @@ def replace_partitions(rows: DataFrame, table: str, cluster_by: Sequence[str] =
     return _overwrite(clustered(rows, cluster_by), table, "dynamic")
 
 
+def replace_where(
+    rows: DataFrame, table: str, partitions: Column, cluster_by: Sequence[str] = ()
+) -> DataFrame:
+    """Make ``rows`` the whole contents of the partitions that meet a condition."""
+    spark = rows.sparkSession
+    partition = F.struct(*partition_columns(spark, table)).alias("partition")
+
+    def first_files() -> set[Row]:
+        files = spark.table(table).where(partitions).select(partition, "_metadata.file_path")
+        return set(files.groupBy("partition").agg(F.min("file_path")).collect())
+
+    before = first_files()
+    replace_partitions(rows, table, cluster_by)
+    for vacated, _ in before and before & first_files():
+        empty_partition(spark, table, vacated.asDict())
+    return spark.table(table)
+
+
+def append_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Add rows to a table, matching columns by name, and return all of its rows."""
+    spark = rows.sparkSession
+    declared = spark.table(table).columns
+    require_columns(rows, declared, table, exact=True)
+    rows.select(declared).write.insertInto(table)
+    return spark.table(table)
+
+
+def add_columns(spark: SparkSession, table: str, columns: StructType) -> None:
+    """Add those of the columns that a table lacks, leaving its files as they are.
+
+    A column that exists with another type is an error, and then none is added.
+    """
+    declared = {field.name.lower(): field.dataType for field in spark.table(table).schema}
+    for field in columns:
+        if (found := declared.get(field.name.lower(), field.dataType)) != field.dataType:
+            raise SchemaMismatch(
+                f"column {field.name} of {table} is {found.simpleString()}, "
+                f"not {field.dataType.simpleString()}"
+            )
+    if missing := [field for field in columns if field.name.lower() not in declared]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(missing).toDDL()})")
+
+
 @contextmanager
 def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
     """Inserts take their mode from the session and ignore the writer option of the same name.
@@ -91,23 +176,30 @@ def _overwrite(rows: DataFrame, table: str, mode: str) -> DataFrame:
     return spark.table(table)
 
 
-def empty_partition(spark: SparkSession, table: str, column: str, value: str | None) -> None:
+def empty_partition(spark: SparkSession, table: str, values: Mapping[str, object]) -> None:
     """Overwrite one partition with no rows, which :func:`replace_partitions` cannot express."""
-    partition = f"{qualified(column)} = {_literal(value)}"
-    nulls = ", ".join("NULL" for name in spark.table(table).columns if name != column)
+    partition = ", ".join(f"{qualified(name)} = {_literal(values[name])}" for name in values)
+    nulls = ", ".join("NULL" for name in spark.table(table).columns if name not in values)
     with _overwrite_mode(spark, "static"):
         spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition}) SELECT {nulls} WHERE false")
 
 
+def _description(spark: SparkSession, table: str) -> dict[str, Any]:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns by which a table is partitioned."""
+    return _description(spark, table).get("partition_columns", [])
+
+
 def describe_table(spark: SparkSession, table: str) -> dict[str, str | int | bool | None]:
     """What the catalog says about a table's storage and shape."""
-    described = spark.sql(f"DESCRIBE EXTENDED {table} AS JSON")
-    shape = "type string, provider string, partition_columns array<string>, columns array<string>"
-    facts = described.select(F.from_json(described.columns[0], shape)).first()[0]
+    facts = _description(spark, table)
     return {
         "is_external": facts["type"] == "EXTERNAL",
         "file_format": facts["provider"].lower(),
-        "partition_column": ",".join(facts["partition_columns"] or []) or None,
+        "partition_column": ",".join(facts.get("partition_columns", [])) or None,
         "column_count": len(facts["columns"]),
     }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -60,10 +61,16 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     writer.options(**_CSV_DIALECT, lineSep="\n").csv(folder)
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read CSV as :func:`export_csv` writes it. Empty text is null, and any damage an error.
+def read_export(
+    spark: SparkSession, folder: str, schema: StructType, multiline: bool, keep_empty: bool = True
+) -> DataFrame:
+    """Read CSV as :func:`export_csv` writes it. Any damage is an error.
 
-    Fields may hold line breaks, so a file cannot be split and the work is spread file by file.
+    With ``keep_empty`` a pair of quotes is empty text and only a field with nothing in it is null.
+    With ``multiline`` fields may hold line breaks, and then a file cannot be split between tasks.
     """
-    strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_CSV_DIALECT, **strict).csv(folder)
+    options = {"multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
+    if keep_empty:
+        # The reader puts its null marker in place of a bare field and then looks for that marker.
+        options["nullValue"] = uuid.uuid4().hex
+    return spark.read.schema(schema).options(**_CSV_DIALECT, **options).csv(folder)

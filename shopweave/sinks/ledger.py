@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopweave.operators.ranking import latest
 from shopweave.sinks.files import stage
 from shopweave.storage import make_folder, read_note, safe_name, write_note
 
@@ -47,3 +50,52 @@ class BatchLog:
         make_folder(self.spark, self.folder)
         reader = self.spark.read.option("recursiveFileLookup", True)
         return (reader.schema(schema) if schema else reader).parquet(self.folder)
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """The newest row per key of a series of numbered batches: a snapshot plus recent changes.
+
+    Batches take turns in a ring of ``span`` folders. The batch that completes a turn folds the ring
+    into the next snapshot, and two snapshots alternate, so the log never grows with its age.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    keys: Sequence[str]
+    span: int = 10
+
+    def write(self, batch_id: int, changed: DataFrame) -> None:
+        """Store the rows that a batch changed. Numbers go up by one; the last may come again."""
+        numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        turn, place = divmod(batch_id, self.span)
+        self._ring.write(str(place), numbered)
+        if place == self.span - 1 and turn not in self._snapshots():
+            folder = f"{self.folder}/snapshot_{turn % 2}"
+            stage(self._newest(), folder)
+            write_note(self.spark, f"{folder}/_complete.json", {"turn": turn})
+
+    def recent(self) -> DataFrame:
+        """The changes of the last ``span`` batches, each with its ``batch_id``."""
+        return self._ring.read(self.schema[:].add("batch_id", "long"))
+
+    def current(self) -> DataFrame:
+        """The newest row of every key."""
+        return self._newest().drop("batch_id")
+
+    @property
+    def _ring(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/changes")
+
+    def _snapshots(self) -> dict[int, str]:
+        folders = (f"{self.folder}/snapshot_{side}" for side in (0, 1))
+        notes = {folder: read_note(self.spark, f"{folder}/_complete.json") for folder in folders}
+        return {note["turn"]: folder for folder, note in notes.items() if note}
+
+    def _newest(self) -> DataFrame:
+        rows = self.recent()
+        if snapshots := self._snapshots():
+            newest = snapshots[max(snapshots)]
+            rows = rows.union(self.spark.read.schema(rows.schema).parquet(newest))
+        return latest(rows, self.keys, ["batch_id"])

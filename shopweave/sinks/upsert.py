@@ -76,7 +76,7 @@ class KeyedTable:
         schema = self.spark.table(self.name).schema
         self._overwrite(self.spark.read.schema(schema).parquet(self._pending_rows))
         for value in swap["emptied"]:
-            catalog.empty_partition(self.spark, self.name, self.partition, value)
+            catalog.empty_partition(self.spark, self.name, {self.partition: value})
         write_note(self.spark, self._note, {"published": True})
 
     def _overwrite(self, rows: DataFrame) -> None:

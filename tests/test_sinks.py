@@ -8,9 +8,13 @@ from urllib.parse import urlparse
 
 import pytest
 
+from shopweave import storage
 from shopweave.quality.layout import partition_sizes
 from shopweave.session import concurrently, session_settings
 from shopweave.sinks import catalog
+from shopweave.sinks.compaction import Compaction
+from shopweave.sinks.files import export_csv, read_export
+from shopweave.sinks.ledger import ChangeLog
 from shopweave.sinks.upsert import KeyedTable
 from shopweave.sources.text_files import read_lines, unpack_archive
 from tests.comparison import files_in, rows_of
@@ -78,3 +82,85 @@ def test_a_scattered_archive_is_not_unpacked_into_a_part_per_task(spark, space):
     unpack_archive(lines, space.folder)
     assert len(files_in(spark, space.folder)) == 5
     assert rows_of(read_lines(spark, space.folder)) == rows_of(lines)
+
+
+def test_a_failed_write_leaves_the_old_table(spark, space):
+    table, old = space.table("kept"), [("a", 1, "x")]
+    catalog.replace_table(frame(spark, SHAPE, old), table, ["part"])
+    failing = spark.range(4).selectExpr("IF(id = 3, raise_error('lost'), id) AS id", "'y' AS part")
+    with pytest.raises(Exception, match="lost"):
+        catalog.replace_table(failing, table, ["part"], cluster=False)
+    assert rows_of(spark.table(table)) == old
+    assert catalog.replace_table(failing.limit(0), table, ["part"]).collect() == []
+    assert catalog.list_tables(spark, space.database) == ["kept"]
+
+
+@pytest.mark.parametrize("renames_before_the_stop", [0, 1, 2])
+def test_a_stop_while_tables_change_names_is_made_good(
+    spark, space, monkeypatch, renames_before_the_stop
+):
+    table, new, renames, run = space.table("kept"), [("b", 2, None)], [], spark.sql
+    catalog.replace_table(frame(spark, SHAPE, [("a", 1, "x")]), table, ["part"])
+
+    def stopping(statement):
+        if len(renames) == renames_before_the_stop and statement.startswith(("ALTER", "DROP")):
+            raise InterruptedError
+        renames.extend([statement] if "RENAME" in statement else [])
+        return run(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(spark, "sql", stopping)
+        catalog.replace_table(frame(spark, SHAPE, new), table, ["part"])
+    assert rows_of(catalog.replace_table(frame(spark, SHAPE, new), table, ["part"])) == new
+    assert catalog.list_tables(spark, space.database) == ["kept"]
+
+
+def test_files_that_belong_to_no_table_are_kept_and_block_nothing(spark, space):
+    table, rows = space.table("kept"), [("a", 1, "x")]
+    storage.write_file(spark, space.path("warehouse/kept/left over"), b"x")
+    storage.make_folder(spark, space.path("warehouse/kept__incoming/_temporary"))
+    assert rows_of(catalog.replace_table(frame(spark, SHAPE, rows), table, ["part"])) == rows
+    assert sum("left%20over" in name for name in files_in(spark, space.folder)) == 1
+
+
+def test_the_csv_export_keeps_empty_text_and_null_apart(spark, space):
+    rows = frame(spark, SHAPE, [("", None, None), (None, 1, ""), ('""', 2, "a\nb"), (None,) * 3])
+    export_csv(rows, space.folder)
+    assert rows_of(read_export(spark, space.folder, rows.schema, multiline=True)) == rows_of(rows)
+
+
+def test_a_change_log_stays_small_and_survives_replays(spark, space):
+    changes = ChangeLog(spark, space.folder, frame(spark, SHAPE, []).schema, ["key"], span=2)
+    for number in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        changes.write(number, frame(spark, SHAPE, [("all", number, ""), (str(number), number, "")]))
+    assert dict(rows_of(changes.current(), "key", "value")) == {"all": 6} | {
+        str(number): number for number in range(7)
+    }
+    assert rows_of(changes.recent().select("batch_id").distinct()) == [(5,), (6,)]
+
+
+def test_compaction_rewrites_only_fragmented_partitions_and_survives_a_stop(
+    spark, space, monkeypatch
+):
+    rows = spark.range(60_000, numPartitions=12).selectExpr(
+        "xxhash64(id) AS value", "CASE WHEN id < 9 THEN 'tidy' WHEN id % 99 > 0 THEN 'big' END part"
+    )
+    table = space.table("appended")
+    before = catalog.replace_table(rows, table, ["part"], cluster=False).inputFiles()
+    compaction = Compaction(spark, table, space.path("pending"), target_bytes=200_000)
+
+    def stop_with_a_partition_gone(*_):
+        catalog.empty_partition(spark, table, {"part": "big"})
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catalog, "replace_partitions", stop_with_a_partition_gone)
+        compaction.run()
+    compacted = compaction.run()
+    assert rows_of(compacted) == rows_of(rows)
+    assert rows_of(compaction.file_sizes(), "part", "files") == [(None, 1), ("big", 3), ("tidy", 1)]
+    after = sorted(compacted.inputFiles())
+    assert [name for name in after if name in before] == [name for name in before if "tidy" in name]
+    assert files_in(spark, space.path("warehouse")) == after
+    assert sorted(compaction.run().inputFiles()) == after
+    assert spark.read.parquet(space.path("pending/rows")).isEmpty()
