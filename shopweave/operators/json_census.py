@@ -20,15 +20,17 @@ _KINDS = {
     int: "integer",
     float: "number",
     bool: "boolean",
+    type(None): "null",
 }
 _FINDING = record(steps=ArrayType(TEXT), kind=TEXT, occurrences=BIGINT)
 
 
 def census(records: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Count the non-null values below a variant column, per group, path and kind.
+    """Count the values below a variant column, per group, path and kind.
 
     The path is given as ``steps``: field names, and a null for each descent into a list. ``kind``
-    is 'object', 'array', 'string', 'integer', 'number' or 'boolean'.
+    is 'object', 'array', 'string', 'boolean', 'null', 'integer', 'wide integer' for one beyond 64
+    bits, or 'number'.
 
     SQL has no recursive walk, and opening a variant level by level copies every value once per
     level. So each batch of records is walked in Python, and only its counts are shuffled.
@@ -37,7 +39,8 @@ def census(records: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
     def count_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def visit(value: object, path: tuple) -> None:
-            seen[path, type(value)] += 1
+            is_wide = type(value) is int and not -(2**63) <= value < 2**63
+            seen[path, "wide integer" if is_wide else _KINDS[type(value)]] += 1
             if isinstance(value, dict):
                 for name, member in value.items():
                     visit(member, (*path, name))
@@ -50,9 +53,9 @@ def census(records: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
             for *group, text in batch.itertuples(index=False):
                 visit(json.loads(text), (tuple(group),))
             findings = [
-                (*group, steps, _KINDS[kind], occurrences)
+                (*group, steps, kind, occurrences)
                 for ((group, *steps), kind), occurrences in seen.items()
-                if steps and kind in _KINDS
+                if steps
             ]
             yield pd.DataFrame(findings, columns=counted.names)
 

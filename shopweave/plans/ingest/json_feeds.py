@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopweave.operators.partitioning import spread
 from shopweave.plans.customer.engagement import RECORD_MEASURES
 from shopweave.schemas import ENGAGEMENT_RECORD, WEB_RECORD
+from shopweave.session import concurrently
 from shopweave.sinks.files import set_aside
 from shopweave.sources.json_records import (
     accepted_records,
@@ -18,9 +18,16 @@ from shopweave.sources.json_records import (
     record_units,
     rejected_units,
 )
-from shopweave.sources.payloads import failed_calls, land_payloads, read_landed, successful
+from shopweave.sources.payloads import (
+    failed_calls,
+    land_payloads,
+    land_records,
+    read_landed,
+    read_landed_records,
+    successful,
+)
 from shopweave.sources.text_files import read_lines
-from shopweave.workspace import checkpoint
+from shopweave.workspace import materialize
 
 # The columns that put the records of ingest_web in order of delivery.
 JSON_DELIVERY_ORDER = ("delivery", "unit_no", "element_no")
@@ -44,26 +51,41 @@ def web_rejects(parsed: DataFrame, payloads: DataFrame) -> DataFrame:
     return rejected_units(parsed).select(failed.columns).union(failed)
 
 
+def land_web(payloads: DataFrame, landing_dir: str, work_dir: str) -> DataFrame:
+    """Replace the landing folder by the records that the payloads hold, and return those records.
+
+    The landing is plain JSON Lines, one record to a line, so a table can lie directly over it.
+    ``work_dir`` keeps the unparsed ``bodies`` and the ``quarantine``.
+    """
+    land_payloads(payloads, f"{work_dir}/bodies")
+    parsed = _parse_files(payloads.sparkSession, f"{work_dir}/bodies")
+    records, rejects = accepted_records(parsed), web_rejects(parsed, payloads)
+    concurrently(
+        payloads.sparkSession,
+        lambda: land_records(records, landing_dir),
+        lambda: set_aside(rejects, f"{work_dir}/quarantine/web", "failed or unreadable units"),
+    )
+    return records
+
+
 def ingest_web(
-    spark: SparkSession,
-    landing_dir: str,
-    quarantine_dir: str,
-    payloads: DataFrame | None = None,
-    whole_files: bool = False,
+    spark: SparkSession, landing_dir: str, work_dir: str, whole_files: bool = False
 ) -> DataFrame:
-    """Land ``payloads``, if given, and return the web records of the landed files."""
-    if payloads is not None:
-        land_payloads(payloads, landing_dir)
-    units = spread(body_units(read_landed(spark, landing_dir, whole_files)))
-    parsed = checkpoint(parse_units(units, WEB_RECORD))
-    rejects = rejected_units(parsed) if payloads is None else web_rejects(parsed, payloads)
-    set_aside(rejects, quarantine_dir, "failed calls and unreadable web units")
+    """The web records of a folder that :func:`land_web` or another tool has landed."""
+    if (records := read_landed_records(spark, landing_dir)) is not None:
+        return records
+    parsed = _parse_files(spark, landing_dir, whole_files)
+    set_aside(rejected_units(parsed), f"{work_dir}/quarantine/web", "unreadable web units")
     return accepted_records(parsed)
 
 
+def _parse_files(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    return materialize(parse_units(body_units(read_landed(spark, path, whole_files)), WEB_RECORD))
+
+
 def ingest_engagement(spark: SparkSession, source_dir: str, quarantine_dir: str) -> DataFrame:
     """The engagement records of a folder of JSON Lines files, each with its ``file_name``."""
-    parsed = checkpoint(parse_engagement_lines(spread(read_lines(spark, source_dir))))
+    parsed = materialize(parse_engagement_lines(read_lines(spark, source_dir)))
     rejects = rejected_units(parsed).select("file_name", "reason", "raw_text")
     set_aside(rejects, quarantine_dir, "unreadable engagement lines")
     return accepted_records(parsed)

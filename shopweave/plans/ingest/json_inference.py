@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopweave.operators.joins import lookup, matching, without
 from shopweave.operators.json_census import census, path_label
 from shopweave.schemas import field_paths, type_name
 from shopweave.session import session_settings
-from shopweave.sources.json_records import untyped_records
+from shopweave.sources.json_records import LAST_KEY_WINS, untyped_records
 from shopweave.workspace import checkpoint
 
-# More paths than this mean that data is being used as field names, which no flat table can hold.
-MAX_INFERRED_PATHS = 10_000
+# An object with more field names than this is using data as names.
+MAP_LIKE_FIELDS = 200
 
 # The JSON type that carries each declared SQL type.
 _JSON_TYPES = {
@@ -30,8 +32,13 @@ _JSON_TYPES = {
 }
 
 # Inferred column types, narrowest first, and the kinds of value that each can hold.
-_COLUMN_TYPES = {"boolean": {"boolean"}, "bigint": {"integer"}, "double": {"integer", "number"}}
-_NESTED_KINDS = {"object", "array"}
+_COLUMN_TYPES = {
+    "boolean": {"boolean"},
+    "bigint": {"integer"},
+    "decimal(38,0)": {"integer", "wide integer"},
+    "double": {"integer", "number"},
+}
+_NESTED_KINDS = {"object", "array", "map"}
 
 # Field names from the record down, with None for each descent into a list.
 Steps = tuple[str | None, ...]
@@ -39,7 +46,7 @@ Steps = tuple[str | None, ...]
 
 def read_untyped(units: DataFrame) -> DataFrame:
     """Parse every record once into the variant ``record``. Of a repeated key the last counts."""
-    with session_settings(units.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    with session_settings(units.sparkSession, LAST_KEY_WINS):
         return checkpoint(untyped_records(units))
 
 
@@ -59,65 +66,87 @@ def schema_drift(records: DataFrame, declared: Mapping[str, StructType]) -> Data
         .when(expected != F.col("json_type"), "type_differs")
         .otherwise("declared")
     )
-    json_type = F.expr("IF(kind = 'integer', 'number', kind)")
+    json_type = F.expr("IF(endswith(kind, 'integer'), 'number', kind)")
     return (
         census(records, ["source"], "record")
+        .where("kind != 'null'")
         .groupBy("source", path_label("steps").alias("path"), json_type.alias("json_type"))
         .agg(F.sum("occurrences").alias("occurrences"))
         .withColumn("status", status)
     )
 
 
-def infer_leaves(records: DataFrame, max_paths: int = MAX_INFERRED_PATHS) -> dict[Steps, set[str]]:
-    """Every path that holds a scalar in some record, with all kinds of value found there."""
-    kinds = census(records, [], "record").groupBy("steps").agg(F.collect_set("kind"))
-    found = kinds.take(max_paths + 1)
-    if len(found) > max_paths:
-        raise ValueError(f"the records have more than {max_paths} different paths")
-    leaves = {tuple(steps): set(seen) for steps, seen in found if set(seen) - _NESTED_KINDS}
-    return dict(sorted(leaves.items(), key=lambda leaf: repr(leaf[0])))
+def infer_paths(records: DataFrame, max_fields: int = MAP_LIKE_FIELDS) -> dict[Steps, set[str]]:
+    """Every path of the records, with all kinds of value found there.
+
+    Of an object with more than ``max_fields`` names, only those are listed that make up at least
+    one in ``max_fields`` of its members. The object then has the kind 'map', for the others.
+    """
+    counted = census(records, [], "record").groupBy("steps")
+    paths = counted.agg(F.collect_set("kind").alias("kinds"), F.sum("occurrences").alias("times"))
+    paths = checkpoint(paths.withColumn("parent", F.expr("slice(steps, 1, size(steps) - 1)")))
+    fields = paths.where("element_at(steps, -1) IS NOT NULL")
+    objects = fields.groupBy("parent").agg(F.count("*").alias("names"), F.sum("times").alias("all"))
+    rare = lookup(fields, objects, ["parent"]).where(
+        f"names > {max_fields} AND times * {max_fields} < all"
+    )
+    maps = rare.selectExpr("parent AS steps", "array('map') AS kinds").distinct()
+    listed = paths.select("steps", "kinds").union(maps)
+
+    prefixes = "explode(transform(steps, (_, n) -> slice(steps, 1, n + 1))) AS prefix"
+    rare_fields = rare.selectExpr("steps AS prefix")
+    beneath = matching(listed.selectExpr("steps", prefixes), rare_fields, ["prefix"])
+    found: dict[Steps, set[str]] = {}
+    for steps, kinds in without(listed, beneath, ["steps"]).collect():
+        found.setdefault(tuple(steps), set()).update(kinds)
+    return dict(sorted(found.items(), key=lambda path: repr(path[0])))
 
 
-def flatten_inferred(records: DataFrame) -> DataFrame:
-    """Replace the variant ``record`` by one typed column per scalar path found in any record.
+def flatten_inferred(records: DataFrame, max_fields: int = MAP_LIKE_FIELDS) -> DataFrame:
+    """Replace the variant ``record`` by one typed column per field found in any record.
 
-    Lists become rows, each with a ``_position`` column, and a record without elements keeps one
-    row. Lists of the same depth are laid side by side, so they never multiply each other.
+    Each record gives a row, and so does each element of each of its lists. ``row_of`` names the
+    list. A row holds only its own values and the ``_position`` in each list around it, so every
+    value stands exactly once. The rare members of a map-like object (see :func:`infer_paths`) get
+    rows too, with their ``_key`` and their ``_value`` as JSON.
 
-    A field that is an object in most records and text in a few keeps its nested fields and gets a
-    text column as well. Spark's own inference would collapse all of it into text.
+    A field that is always null or empty becomes a text column. One that is an object in most
+    records and text in a few keeps its nested fields and gets a text column as well, where Spark's
+    own inference would collapse all of it into text. Integers are exact up to 38 digits.
     """
-    waiting = infer_leaves(records)
-    rows, names = records, [name for name in records.columns if name != "record"]
-    reached: dict[Steps, Column] = {(): F.col("record")}
+    paths = infer_paths(records, max_fields)
+    context = [name for name in records.columns if name != "record"]
+    names, parents = [*context, "row_of"], {steps[:-1] for steps in paths if steps}
+    parts = []
 
-    def new_name(steps: Steps) -> str:
+    def new_name(*steps: str | None) -> str:
         names.append(_free_name(steps, names))
         return names[-1]
 
-    for depth in count():
-        # Values are read before the next lists are opened, so once and not for every element.
-        at_depth = [steps for steps in waiting if steps.count(None) == depth]
-        rows = rows.withColumns(
-            {
-                new_name(steps): _scalar(_value_at(steps, reached), waiting.pop(steps))
-                for steps in at_depth
-            }
-        )
-        if not waiting:
-            return rows.select(names)
-
-        lists = list(dict.fromkeys(_list_on(steps, depth) for steps in waiting))
-        arrays = [
-            F.coalesce(_value_at(steps, reached).try_cast("array<variant>"), F.array())
-            for steps in lists
-        ]
-        position, elements = f"_position_{depth}", f"_elements_{depth}"
-        rows = rows.select("*", F.posexplode_outer(F.arrays_zip(*arrays)).alias(position, elements))
-        for number, steps in enumerate(lists):
-            element = reached[(*steps, None)] = F.col(elements)[str(number)]
-            place = F.when(element.isNotNull(), F.col(position))
-            rows = rows.withColumn(new_name((*steps, "position")), place)
+    def add_level(rows: DataFrame, place: list[str], base: Steps) -> None:
+        """Add the rows for the variants ``_item`` at the path ``base``, and those beneath them."""
+        columns, lists = [], []
+        for steps, kinds in paths.items():
+            if steps[: len(base)] != base or None in steps[len(base) :]:
+                continue
+            value = reduce(_member, steps[len(base) :], F.col("_item"))
+            if kinds - _NESTED_KINDS - {"null"} or steps not in parents and "map" not in kinds:
+                columns.append(_scalar(value, kinds).alias(new_name(*steps)))
+            if "map" in kinds:
+                common = [field[-1] for field in paths if field and field[:-1] == steps]
+                key, text = new_name(*steps, "key"), new_name(*steps, "value")
+                members = _rare_members(rows, place, value, common).toDF(*place, key, text)
+                parts.append(members.withColumn("row_of", F.lit(_label(steps) + "{}")))
+            if (*steps, None) in paths:
+                lists.append((steps, value))
+        parts.append(rows.select(*place, F.lit(_label(base)).alias("row_of"), *columns))
+        for steps, value in lists:
+            position = new_name(*steps, "position")
+            elements = F.posexplode(value.try_cast("array<variant>")).alias(position, "_item")
+            add_level(rows.select(*place, elements), [*place, position], (*steps, None))
+
+    add_level(records.withColumnRenamed("record", "_item"), context, ())
+    return reduce(stacked, parts).select(names)
 
 
 def stacked(one: DataFrame, other: DataFrame) -> DataFrame:
@@ -129,27 +158,29 @@ def stacked(one: DataFrame, other: DataFrame) -> DataFrame:
     return one.unionByName(other, allowMissingColumns=True)
 
 
-def _value_at(steps: Steps, reached: Mapping[Steps, Column]) -> Column:
-    if steps in reached:
-        return reached[steps]
-    parent, name = _value_at(steps[:-1], reached), steps[-1]
+def _label(steps: Steps) -> str:
+    return "record" + "".join("[]" if step is None else f".{step}" for step in steps)
+
+
+def _member(parent: Column, name: str) -> Column:
     if name.isidentifier():
         return F.try_variant_get(parent, f"$.{name}", "variant")
     return F.try_element_at(parent.try_cast("map<string, variant>"), F.lit(name))
 
 
-def _list_on(steps: Steps, depth: int) -> Steps:
-    """The path of the list that ``steps`` enters after ``depth`` others."""
-    descents = [end for end, step in enumerate(steps) if step is None]
-    return steps[: descents[depth]]
+def _rare_members(rows: DataFrame, place: list[str], value: Column, common: list) -> DataFrame:
+    entries = F.explode(value.try_cast("map<string, variant>"))
+    members = rows.select(*place, entries.alias("_k", "_v"))
+    named = [name for name in common if name is not None]
+    return members.where(~F.col("_k").isin(named)).withColumn("_v", F.to_json("_v"))
 
 
 def _scalar(value: Column, kinds: set[str]) -> Column:
     """The value as the narrowest SQL type that fits all scalar kinds; null where it is nested."""
-    scalar_kinds = kinds - _NESTED_KINDS
+    scalar_kinds = kinds - _NESTED_KINDS - {"null"} or {"string"}
     fitting = (name for name, holds in _COLUMN_TYPES.items() if scalar_kinds <= holds)
     typed = value.try_cast(next(fitting, "string"))
-    if kinds == scalar_kinds:
+    if not kinds & _NESTED_KINDS:
         return typed
     nested = F.substring_index(F.schema_of_variant(value), "<", 1).isin("OBJECT", "ARRAY")
     return F.when(~nested, typed)

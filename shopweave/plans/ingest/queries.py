@@ -2,39 +2,70 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.operators.partitioning import spread
+from shopweave.plans.customer.web import flat_transactions
 from shopweave.plans.ingest import json_feeds, json_inference, warehouse
 from shopweave.plans.ingest.csv_inference import inferred_types
+from shopweave.plans.ingest.schema_evolution import NewField, append_with_new_fields
 from shopweave.plans.retail.clean import RENAMED_COLUMNS
-from shopweave.schemas import WEB_RECORD
+from shopweave.schemas import BIGINT, TEXT, WEB_RECORD
 from shopweave.session import concurrently
 from shopweave.sinks.catalog import replace_table
 from shopweave.sinks.files import stage
 from shopweave.sources import retail_csv, tables
 from shopweave.sources.json_records import accepted_records, rejected_units
 from shopweave.sources.text_files import read_lines, unpack_archive
-from shopweave.workspace import Workspace
+from shopweave.workspace import Workspace, materialize
+
+# The fields that the API began to send after its schema was declared.
+NEW_WEB_FIELDS = (
+    NewField("referral.source", "referral_source", TEXT),
+    NewField("referral.level", "referral_level", BIGINT),
+    NewField("transactions[].coupon", "txn_coupon", TEXT),
+)
 
 
 def _raw_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    payloads, lines = tables.web_payloads(spark, data_dir), tables.engagement_lines(spark, data_dir)
-    return spread(payloads), spread(lines)
+    return tables.web_payloads(spark, data_dir), tables.engagement_lines(spark, data_dir)
 
 
 def web_payload_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the API responses, parse them, and return one row per accepted customer record."""
-    space = Workspace(spark, "ingest")
-    records = json_feeds.ingest_web(
-        spark, space.path("landing"), space.path("quarantine"), tables.web_payloads(spark, data_dir)
-    )
+    space, payloads = Workspace(spark, "ingest"), tables.web_payloads(spark, data_dir)
+    records = json_feeds.land_web(payloads, space.path("landing"), space.folder)
     return json_feeds.summarize_web(records)
 
 
+def raw_landing_table(
+    spark: SparkSession, data_dir: str, second_landing: date = date(2026, 1, 16)
+) -> DataFrame:
+    """Land the payloads in two turns under the raw table, and return what it holds after each."""
+    space = Workspace(spark, "analytics")
+    landing = space.path("landing")
+    warehouse.set_up_warehouse(spark, landing, space.path("engagement"), space.database)
+
+    def reading(number: int, payloads: DataFrame) -> DataFrame:
+        json_feeds.land_web(payloads, landing, space.path(f"work_{number}"))
+        rows = warehouse.raw_transactions(spark, space.database)
+        return materialize(rows.select(F.lit(number).alias("landing"), "*"))
+
+    payloads = tables.web_payloads(spark, data_dir)
+    first, second = tables.split_by_delivery(payloads, "pulled_at", second_landing)
+    return reading(1, first).union(reading(2, second))
+
+
+def staging_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged transactions, then append those of the payloads with three new fields."""
+    table = Workspace(spark, "staging").table("web_transactions")
+    replace_table(flat_transactions(tables.web_customers(spark, data_dir)), table)
+    return append_with_new_fields(tables.web_payloads(spark, data_dir), table, NEW_WEB_FIELDS)
+
+
 def engagement_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the folder of engagement files and return one row per accepted record."""
     space = Workspace(spark, "ingest")
@@ -52,7 +83,7 @@ def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and list the sound web records that were rejected along with a faulty neighbour."""
-    parsed = json_feeds.parse_payloads(spread(tables.web_payloads(spark, data_dir)))
+    parsed = json_feeds.parse_payloads(tables.web_payloads(spark, data_dir))
     records = json_feeds.salvaged_records(rejected_units(parsed), WEB_RECORD)
     return stage(records, Workspace(spark, "ingest").path("salvaged")).selectExpr(
         "payload_id", "unit_no", "place", "customer_id", "array_size(transactions) AS txn_count"
@@ -108,4 +139,4 @@ def retail_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which retail CSV files would change an inferred schema."""
-    return inferred_types(spread(tables.retail_csv_lines(spark, data_dir)))
+    return inferred_types(tables.retail_csv_lines(spark, data_dir))

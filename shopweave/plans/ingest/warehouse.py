@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shopweave.plans.customer.job import DEFAULT_DATABASE, DEFAULT_TABLE
+from shopweave.plans.customer.publish import DEFAULT_DATABASE, DEFAULT_TABLE
 from shopweave.schemas import CURATED_TABLE, ENGAGEMENT_RECORD, WEB_RECORD
 from shopweave.sinks import catalog
 
@@ -31,6 +31,22 @@ def set_up_warehouse(
     catalog.declare_table(spark, curated, CURATED_TABLE, ["region"])
 
 
+def raw_transactions(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """What lies under the raw web table now: one row per transaction, or per record without any."""
+    table = catalog.qualified(database, RAW_WEB_TABLE)
+    spark.catalog.refreshTable(table)
+    elements = spark.table(table).selectExpr("*", "posexplode_outer(transactions) AS (place, txn)")
+    details = ("amount", "currency", "category", "status", "timestamp")
+    return elements.selectExpr(
+        *("customer_id", "name", "region", "signup_date"),
+        *("contact.email", "contact.phone", "contact.address.*", "preferences.newsletter"),
+        "array_size(preferences.channels) AS channel_count",
+        "place + 1 AS txn_no",
+        "txn.txn_id",
+        *(f"txn.{name} AS txn_{name}" for name in details),
+    )
+
+
 def inventory(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
     """One row per table that the catalog lists: how it is stored and how much it holds."""
     names = catalog.list_tables(spark, database)

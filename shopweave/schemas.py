@@ -73,6 +73,8 @@ ENGAGEMENT_DELIVERY = StructType(
 
 PAYLOAD = record(payload_id=BIGINT, pulled_at=UTC_TIME, http_status=INT, body=TEXT)
 
+ERASURE_REQUEST = record(request_id=BIGINT, customer_id=TEXT, requested_at=UTC_TIME)
+
 ARCHIVED_LINE = record(line_id=BIGINT, file_name=TEXT, line_text=TEXT)
 
 RETAIL_SOURCE = record(

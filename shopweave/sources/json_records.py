@@ -9,7 +9,8 @@ Spark's parser is lenient in two ways that would let damage through:
 * It stops after the first value. A unit is therefore wrapped in an envelope that ends with a
   seal: if the seal is read, the parser got past all of the text.
 * It takes any value as text. Where a text field reads like a boolean, object or array, the unit
-  is parsed again with variants in place of text, which tell ``true`` from ``"true"``.
+  is parsed again with variants in place of text, which tell ``true`` from ``"true"``. The same
+  goes for a fraction that it has turned into scientific notation, whose digits a variant keeps.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from shopweave.functions.text import is_blank
 from shopweave.operators.projection import select_once
 from shopweave.schemas import TEXT, record
 
+# Makes variants treat a repeated key as typed fields do.
+LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,7 +33,10 @@ _STANDARD_JSON = {
 }
 
 # SQL tests of a declared text field: of its value read as text, and of it read as a variant.
-_MAY_NOT_BE_TEXT = "{0} IN ('true', 'false') OR left({0}, 1) IN ('{{', '[')"
+_MAY_NOT_BE_TEXT = (
+    "{0} IN ('true', 'false') OR left({0}, 1) IN ('{{', '[') "
+    "OR instr({0}, '.') IN (2, 3) AND {0} RLIKE '^-?[0-9][.][0-9]+E'"
+)
 _IS_NOT_TEXT = "substring_index(schema_of_variant({0}), '<', 1) IN ('BOOLEAN', 'OBJECT', 'ARRAY')"
 
 
@@ -84,9 +91,10 @@ def parse_units(units: DataFrame, schema: StructType) -> DataFrame:
         .when(~_holds_objects(text), "not_record")
         .otherwise("wrong_type")
     )
+    reread = f"try_cast(_variants AS {ArrayType(schema).simpleString()})"
     verdict = {
         "reason": F.col("reason"),
-        "records": F.expr(f"IF(reason IS NULL, {records}, NULL)"),
+        "records": F.expr(f"IF(reason IS NULL, coalesce({reread}, {records}), NULL)"),
         "raw_text": F.expr("IF(reason IS NULL, NULL, raw_text)"),
     }
     return select_once(parsed.withColumn("reason", reason), _context(units), verdict)

@@ -11,6 +11,7 @@ from urllib.request import urlopen
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopweave.functions.text import is_blank
 from shopweave.schemas import PAYLOAD, require_schema
@@ -21,6 +22,7 @@ from shopweave.workspace import checkpoint
 HTTP_OK = 200
 
 _LANDING_NOTE = "_landing.json"
+_RECORDS_NOTE = "_records.json"
 _LANDING_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     # By default the reader refuses a body of more than twenty million characters.
@@ -66,7 +68,7 @@ def failed_calls(payloads: DataFrame) -> DataFrame:
 
 
 def land_payloads(payloads: DataFrame, folder: str) -> None:
-    """Replace the landing folder with the successful bodies, unparsed and in UTF-8.
+    """Replace a folder with the successful bodies, unparsed and in UTF-8.
 
     A file per call would swamp the file system, so each line of a landed file holds one body,
     unchanged, together with the number and time of its call.
@@ -76,6 +78,19 @@ def land_payloads(payloads: DataFrame, folder: str) -> None:
     write_note(payloads.sparkSession, f"{folder}/{_LANDING_NOTE}", {"layout": "body_per_line"})
 
 
+def land_records(records: DataFrame, folder: str) -> None:
+    """Replace a folder with one line per record, and note the fields that the lines have."""
+    replacing(records).options(**_LANDING_OPTIONS).json(folder)
+    write_note(records.sparkSession, f"{folder}/{_RECORDS_NOTE}", records.schema.jsonValue())
+
+
+def read_landed_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The records that :func:`land_records` wrote, or None if the path holds something else."""
+    note = read_note(spark, f"{path}/{_RECORDS_NOTE}")
+    reader = spark.read.options(**_LANDING_OPTIONS, mode="FAILFAST")
+    return reader.json(path, StructType.fromJson(note)) if note else None
+
+
 def read_landed(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     """Landed bodies as ``payload_id``, ``body`` and a ``delivery`` that sorts them by age.
 

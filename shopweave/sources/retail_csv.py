@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +38,15 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return records.withColumn("fields", fields).drop("_parts")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per record line: ``file_name``, the typed source columns and ``broken_text``.
+def written_fields(line: Column | str) -> Column:
+    """The fields of a line as written, quotes included; none if a quote is out of place."""
+    ended = F.concat(line, F.lit(","))
+    fields = F.regexp_extract_all(ended, F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(matches(ended, f"(?:{_FIELD},)*+"), fields).otherwise(F.array())
+
+
+def parse_lines(lines: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
+    """One row per record line: the ``keep`` columns, the typed source columns and ``broken_text``.
 
     A line that does not fit the declared schema has its text in ``broken_text`` and null in
     every source column. Each line stands alone, so a stray quote cannot swallow its neighbours.
@@ -56,7 +65,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     sound = F.col("sound")
     output = {name: F.when(sound, value) for name, value in values.items()}
     output["broken_text"] = F.when(~sound, F.col("line_text"))
-    return select_once(checked, ["file_name"], output)
+    return select_once(checked, keep, output)
 
 
 def sound_lines(parsed: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def broken_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("broken_text IS NOT NULL").select("file_name", "broken_text")
 
 
-def read_trusted_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read well-formed files whose fields may hold line breaks; any damage is an error."""
+def read_trusted_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read well-formed files, in which any damage is an error. Empty fields are null."""
     titled = record(**{title: f.dataType for title, f in zip(RETAIL_HEADER, RETAIL_SOURCE)})
-    return read_export(spark, path, titled).toDF(*RETAIL_SOURCE.names)
+    return read_export(spark, path, titled, multiline, keep_empty=False).toDF(*RETAIL_SOURCE.names)

@@ -45,6 +45,11 @@ def retail_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "retail_csv_lines", schemas.ARCHIVED_LINE)
 
 
+def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests to erase a customer, with the time at which each was made."""
+    return _read(spark, data_dir, "erasure_requests", schemas.ERASURE_REQUEST)
+
+
 def stream_records(
     spark: SparkSession, folder: str, declared: StructType, files_per_batch: int
 ) -> DataFrame:

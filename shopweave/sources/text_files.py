@@ -17,9 +17,18 @@ _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line of a file, folder or glob."""
-    return _named_lines(spark.read.options(**_READ_OPTIONS).text(path))
+def read_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
+    """``file_name``, ``line_text`` and, if asked for, ``file_path`` of every line below a path."""
+    extra = ["_metadata.file_path"] if with_path else []
+    return _named_lines(spark.read.options(**_READ_OPTIONS).text(path), *extra)
+
+
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path`` and ``line_text`` of the first line of each file that is not empty."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    text = spark.read.options(**_READ_OPTIONS).text(path)
+    lines = _named_lines(text, "_metadata.file_path", place).where("line_text != ''")
+    return lines.groupBy("file_path").agg(F.min_by("line_text", "place").alias("line_text"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -40,7 +49,7 @@ def unpack_archive(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()
     return folder
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _named_lines(text: DataFrame, *extra: Column | str) -> DataFrame:
     path = F.col("_metadata.file_path")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     # A partition value is escaped once in its folder's name and once more in the file's URI.
@@ -54,7 +63,7 @@ def _named_lines(text: DataFrame) -> DataFrame:
         .otherwise(own_name)
     )
     line_text = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    return text.select(file_name.alias("file_name"), line_text.alias("line_text"))
+    return text.select(file_name.alias("file_name"), line_text.alias("line_text"), *extra)
 
 
 def _unescape(text: Column) -> Column:

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopweave.plans.customer.web import flat_transactions
 from shopweave.plans.ingest import json_feeds, json_inference, warehouse
-from shopweave.plans.ingest.queries import json_inferred_flatten
+from shopweave.plans.ingest.queries import NEW_WEB_FIELDS, json_inferred_flatten
+from shopweave.plans.ingest.schema_evolution import NewField, append_with_new_fields
 from shopweave.plans.retail.extracts import combine_as_csv
-from shopweave.schemas import PAYLOAD, WEB_RECORD
+from shopweave.schemas import PAYLOAD, TEXT, WEB_RECORD, SchemaMismatch
 from shopweave.sinks import catalog
 from shopweave.sources import payloads, retail_csv
-from shopweave.sources.json_records import parse_units
+from shopweave.sources.csv_headers import read_by_header
+from shopweave.sources.json_records import accepted_records, parse_units
 from shopweave.sources.tables import web_payloads
 from tests.comparison import assert_matches_sql, files_in, rows_of
-from tests.records import frame, retail, retail_line
+from tests.records import frame, retail, retail_line, web, web_record
 
 VERDICTS = {
     "{}": None,
@@ -68,13 +73,13 @@ def test_a_very_large_body_is_landed_and_parsed_whole(spark, space):
     item = '{"name": "' + "x" * 1000 + '"}'
     body = F.concat(F.lit("["), F.repeat(F.lit(item + ","), 24_999), F.lit(item + "]"))
     call = frame(spark, PAYLOAD, [(1, None, 200, None)]).withColumn("body", body)
-    records = json_feeds.ingest_web(spark, space.path("landing"), space.path("quarantine"), call)
+    records = json_feeds.land_web(call, space.path("landing"), space.folder)
     assert records.count() == 25_000
 
 
 def test_web_ingest_quarantines_failed_calls_and_rejected_units(spark, space, awkward):
-    quarantine = space.path("quarantine")
-    json_feeds.ingest_web(spark, space.path("landing"), quarantine, web_payloads(spark, awkward))
+    quarantine = space.path("quarantine/web")
+    json_feeds.land_web(web_payloads(spark, awkward), space.path("landing"), space.folder)
     expected = """SELECT source_id AS payload_id, unit_no, reason, raw_text
                   FROM {{json_rejects}} WHERE source = 'web'"""
     assert_matches_sql(spark.read.parquet(quarantine), expected, awkward)
@@ -112,7 +117,16 @@ def untyped(spark, *texts):
     return json_inference.read_untyped(frame(spark, "id int, raw_text string", enumerate(texts)))
 
 
-def test_inference_keeps_conflicting_and_oddly_named_fields(spark):
+def filled(flat):
+    """The values of each row that are not null, by the list that the row is from."""
+    rows = defaultdict(list)
+    for row in rows_of(flat):
+        values = {name: value for name, value in zip(flat.columns, row) if value is not None}
+        rows[values.pop("row_of")].append(values)
+    return rows
+
+
+def test_inference_keeps_conflicting_fields_and_gives_each_list_its_own_rows(spark):
     records = untyped(
         spark,
         '{"a": {"b": 1}, "a.b": true, "xs": [{"n": 1.5, "ys": [7, 8]}, {"n": 2}], "zs": ["z"]}',
@@ -120,29 +134,89 @@ def test_inference_keeps_conflicting_and_oddly_named_fields(spark):
         "not json",
     )
     flat = json_inference.flatten_inferred(records.drop("element_no"))
-    found = [{k: v for k, v in row.asDict().items() if v is not None} for row in flat.collect()]
-    first = {"id": 0, "a_b": 1, "a_b_2": True}
-    assert found == [
-        first | dict(xs_position=0, xs_n=1.5, xs_ys_position=0, xs_ys=7, zs_position=0, zs="z"),
-        first | dict(xs_position=0, xs_n=1.5, xs_ys_position=1, xs_ys=8, zs_position=0, zs="z"),
-        first | dict(xs_position=1, xs_n=2.0),
-        {"id": 1, "id_2": 5, "a": "text"},
-    ]
+    assert filled(flat) == {
+        "record": [dict(id=0, a_b=1, a_b_2=True), dict(id=1, id_2=5, a="text")],
+        "record.xs[]": [dict(id=0, xs_position=0, xs_n=1.5), dict(id=0, xs_position=1, xs_n=2.0)],
+        "record.xs[].ys[]": [
+            dict(id=0, xs_position=0, xs_ys_position=0, xs_ys=7),
+            dict(id=0, xs_position=0, xs_ys_position=1, xs_ys=8),
+        ],
+        "record.zs[]": [dict(id=0, zs_position=0, zs="z")],
+    }
     types = dict(flat.dtypes)
     assert [types[name] for name in ("a_b", "a_b_2", "xs_n")] == ["bigint", "boolean", "double"]
 
 
-def test_inference_refuses_data_used_as_field_names(spark):
-    with pytest.raises(ValueError, match="more than 2 different paths"):
-        json_inference.infer_leaves(untyped(spark, '{"k1": 1, "k2": 1, "k3": 1}'), max_paths=2)
+def test_inference_keeps_empty_fields_and_wide_integers(spark):
+    records = untyped(spark, f'{{"none": null, "list": [], "wide": {10**22 + 1}}}', '{"wide": 1}')
+    flat = json_inference.flatten_inferred(records)
+    assert rows_of(flat, "none", "list", "wide") == [(None, None, 1), (None, None, 10**22 + 1)]
+
+
+def test_inference_turns_data_used_as_field_names_into_rows(spark):
+    crowded = {"name": "a", **{f"k{number}": {"n": number} for number in range(12_000)}}
+    records = untyped(spark, json.dumps(crowded), *['{"name": "b"}'] * 99)
+    rows = filled(json_inference.flatten_inferred(records.drop("element_no", "id")))
+    assert rows["record"] == [{"name": "a"}] + [{"name": "b"}] * 99
+    members = {row["key"]: json.loads(row["value"]) for row in rows["record{}"]}
+    assert {"name": "a"} | members == crowded
 
 
-def test_inferred_staging_holds_every_page_view_once(spark, folder):
-    pages = json_inferred_flatten(spark, folder).where("source = 'engagement'")
-    expected = """SELECT source_id, atom ->> '$' AS sessions_pages_viewed FROM {{json_values}}
-                  WHERE source = 'engagement' AND path = 'sessions[].pages_viewed[]'"""
-    views = pages.select("source_id", "sessions_pages_viewed").dropna()
-    assert_matches_sql(views, expected, folder)
+def test_a_fraction_in_a_text_field_becomes_plain_digits(spark):
+    numbers = ["12345678.5", "0.0001", "-0.00000025", "7.25", '"1.0E-4"']
+    texts = (f'{{"name": {text}, "transactions": [{{"amount": 0.1}}]}}' for text in numbers)
+    units = frame(spark, "id int, raw_text string", enumerate(texts))
+    records = accepted_records(parse_units(units, WEB_RECORD))
+    assert rows_of(records, "id", "name", "transactions.amount") == [
+        (n, text.strip('"'), [0.1]) for n, text in enumerate(numbers)
+    ]
+
+
+def test_new_fields_are_added_once_and_never_reject_a_record(spark, space):
+    table = space.table("staged")
+    old_files = catalog.replace_table(flat_transactions(web(spark, web_record(1, "a"))), table)
+    old_files = set(old_files.inputFiles())
+    body = """{"customer_id": "b", "referral": {"source": 7, "level": 1, "level": 2}}
+        {"customer_id": "c", "referral": {"source": true, "level": "2"}, "transactions": [null]}
+        {"customer_id": "d", "referral": [], "transactions": [{"coupon": "X", "Coupon": "Y"}]}"""
+    calls = frame(spark, PAYLOAD, [(1, None, 200, body)])
+    append_with_new_fields(calls.limit(0), table, NEW_WEB_FIELDS)
+    rows = append_with_new_fields(calls, table, NEW_WEB_FIELDS)
+    assert rows_of(rows, "customer_id", *rows.columns[14:]) == [
+        ("a", None, None, None),
+        ("b", "7", 2, None),
+        ("c", None, None, None),
+        ("d", None, None, "X"),
+    ]
+    assert old_files < set(rows.inputFiles())
+    with pytest.raises(SchemaMismatch, match="referral_level"):
+        append_with_new_fields(calls, table, [NewField("referral.level", "referral_level", TEXT)])
+
+
+def test_csv_columns_are_matched_by_header(spark, space, tmp_path):
+    header = 'Note,"COUNTRY",Customer ID,Price,InvoiceDate,Quantity,Description,StockCode,Invoice'
+    lines = [header, 'x,Home,7,1.5,,2,"a, ""b""",P,1', header, "x,Home,7,1.5,,2,a,P,1,extra"]
+    (tmp_path / "a.csv").write_text("\r\n".join(lines))
+    rows = read_by_header(spark, str(tmp_path), space.folder)
+    assert rows_of(rows, "invoice", "description", "price", "unknown_columns", "broken_text") == [
+        (None, None, None, "Note", lines[-1]),
+        ("1", 'a, "b"', 1.5, "Note", None),
+    ]
+    (tmp_path / "b.csv").write_text(header.replace("Price", "invoice"))
+    with pytest.raises(SchemaMismatch, match="b.csv lacks or repeats the column Invoice,Price"):
+        read_by_header(spark, str(tmp_path), space.folder)
+
+
+def test_inferred_staging_holds_every_list_value_of_both_feeds_once(spark, folder):
+    flat = json_inferred_flatten(spark, folder)
+    for source, path, column in [
+        ("engagement", "sessions[].pages_viewed[]", "sessions_pages_viewed"),
+        ("web", "transactions[].txn_id", "transactions_txn_id"),
+        ("web", "preferences.channels[]", "preferences_channels"),
+    ]:
+        expected = f"SELECT source_id, atom ->> '$' AS {column} FROM {{{{json_values}}}}"
+        values = flat.where(F.col("source") == source).select("source_id", column).dropna()
+        assert_matches_sql(values, f"{expected} WHERE source || path = '{source}{path}'", folder)
 
 
 def test_setting_up_the_warehouse_again_changes_nothing(spark, space, tmp_path):
