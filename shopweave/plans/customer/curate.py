@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,10 +19,26 @@ from shopweave.plans.customer.engagement import (
 )
 from shopweave.plans.customer.web import (
     TRANSACTION_COLUMNS,
+    WEB_DELIVERY_ORDER,
     newest_transactions,
     versioned_transactions,
 )
-from shopweave.schemas import CURATED_ROW
+from shopweave.schemas import (
+    CURATED_ROW,
+    ENGAGEMENT_RECORD,
+    WEB_RECORD,
+    require_columns,
+    require_schema,
+)
+
+
+def check_sources(
+    web: DataFrame, logs: DataFrame, delivery_order: Sequence[str] = WEB_DELIVERY_ORDER
+) -> None:
+    """Raise an error that names the columns if a source does not have its declared shape."""
+    require_schema(web, WEB_RECORD, "web source")
+    require_columns(web, list(delivery_order), "web source")
+    require_schema(logs, ENGAGEMENT_RECORD, "engagement source")
 
 
 def curate(

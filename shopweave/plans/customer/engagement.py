@@ -39,8 +39,10 @@ RECORD_MEASURES = {
     "total_sessions": "zeroifnull(array_size(array_compact(sessions.session_id)))",
     "total_engagement_sec": "aggregate(array_compact(sessions.duration_sec), bigint(NULL), "
     "(total, seconds) -> zeroifnull(total) + seconds)",
-    "page_views": "array_size(flatten(array_compact(sessions.pages_viewed)))",
-    "page_lists": "array_size(array_compact(sessions.pages_viewed))",
+    "page_views": "aggregate(sessions.pages_viewed, 0, "
+    "(total, pages) -> total + zeroifnull(array_size(pages)))",
+    "page_lists": "aggregate(sessions.pages_viewed, 0, "
+    "(total, pages) -> total + int(pages IS NOT NULL))",
 }
 
 
@@ -72,7 +74,7 @@ def newest_sessions(copies: DataFrame) -> DataFrame:
     return latest(copies, SESSION_KEY, version).drop(*version)
 
 
-def record_totals(logs: DataFrame) -> DataFrame:
+def record_totals(logs: DataFrame, *extra: str) -> DataFrame:
     """Each record as a roll-up of its own, summed in place so that no session is shuffled."""
     return logs.selectExpr(
         "customer_id",
@@ -80,6 +82,7 @@ def record_totals(logs: DataFrame) -> DataFrame:
         "bigint(loyalty.points) AS loyalty_points",
         *(f"{contribution} AS {name}" for name, contribution in RECORD_MEASURES.items()),
         "struct(loyalty.last_updated, bigint(loyalty.points) AS points, loyalty.tier) AS loyalty",
+        *extra,
     )
 
 
@@ -103,12 +106,17 @@ def rollup_figures(rollup: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def customer_engagement(totals: DataFrame) -> DataFrame:
-    """One row per known customer: newest loyalty state, session figures and engagement score."""
-    per_customer = roll_up(totals.where("customer_id IS NOT NULL")).withColumns(
+def scored(rollup: DataFrame) -> DataFrame:
+    """A roll-up with its newest loyalty state, defaults filled in, and the engagement score."""
+    newest = rollup.withColumns(
         {"loyalty_tier": F.col("loyalty.tier"), "loyalty_points": F.col("loyalty.points")}
     )
-    scored = per_customer.fillna(ENGAGEMENT_DEFAULTS).withColumn(
+    return newest.fillna(ENGAGEMENT_DEFAULTS).withColumn(
         "engagement_score", engagement_score("total_engagement_sec", "page_views", "page_lists")
     )
-    return rollup_figures(scored, "engagement_score")
+
+
+def customer_engagement(totals: DataFrame) -> DataFrame:
+    """One row per known customer: newest loyalty state, session figures and engagement score."""
+    per_customer = roll_up(totals.where("customer_id IS NOT NULL"))
+    return rollup_figures(scored(per_customer), "engagement_score")

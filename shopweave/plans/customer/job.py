@@ -6,40 +6,35 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.functions.dates import run_stamp
 from shopweave.functions.scoring import HIGH_VALUE_AMOUNT
-from shopweave.plans.customer.curate import curate
+from shopweave.plans.customer.curate import check_sources, curate
 from shopweave.plans.customer.engagement import loyalty_state_rollup
-from shopweave.plans.customer.publish import replace_by_region
+from shopweave.plans.customer.merge import CustomerMerge
+from shopweave.plans.customer.publish import DEFAULT_DATABASE, DEFAULT_TABLE, replace_by_region
 from shopweave.plans.customer.web import WEB_DELIVERY_ORDER, versioned_transactions
-from shopweave.plans.ingest.json_feeds import JSON_DELIVERY_ORDER, ingest_engagement, ingest_web
-from shopweave.schemas import ENGAGEMENT_RECORD, WEB_RECORD, require_columns, require_schema
+from shopweave.plans.ingest.json_feeds import (
+    JSON_DELIVERY_ORDER,
+    ingest_engagement,
+    ingest_web,
+    land_web,
+)
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
+from shopweave.sinks.buckets import DEFAULT_BUCKETS
 from shopweave.sinks.files import stage
 from shopweave.storage import read_note, write_note
 
-DEFAULT_DATABASE = "analytics"
-DEFAULT_TABLE = "customer_360_curated"
-
 _SOURCE_STAGES = ("transactions", "engagement")
 _COMPLETION_NOTE = "_complete.json"
 
 log = logging.getLogger(__name__)
 
 
-def check_sources(
-    web: DataFrame, logs: DataFrame, delivery_order: Sequence[str] = WEB_DELIVERY_ORDER
-) -> None:
-    """Raise an error that names the columns if a source does not have its declared shape."""
-    require_schema(web, WEB_RECORD, "web source")
-    require_columns(web, list(delivery_order), "web source")
-    require_schema(logs, ENGAGEMENT_RECORD, "engagement source")
-
-
 @dataclass(frozen=True)
 class CustomerJob:
     """One run of the customer job. Each stage starts from the files of the one before.
@@ -47,6 +42,8 @@ class CustomerJob:
     A finished stage notes the run time in its own folder, and replacing the folder removes the
     note. With ``resume``, stages that carry this run's time are reused and the others redone;
     without it every output is replaced. The table is only published from complete curated rows.
+
+    With a ``state_dir`` the run also leaves there what :class:`CustomerMerge` needs to carry on.
     """
 
     spark: SparkSession
@@ -56,6 +53,8 @@ class CustomerJob:
     run_time: datetime = field(default_factory=run_stamp)
     resume: bool = False
     high_value_amount: float = HIGH_VALUE_AMOUNT
+    state_dir: str | None = None
+    buckets: int = DEFAULT_BUCKETS
 
     @property
     def table_name(self) -> str:
@@ -69,7 +68,7 @@ class CustomerJob:
 
         Of several copies of a transaction, the last by the ``delivery_order`` columns wins.
         """
-        return self.publish(self.stage_curated(*self.stage_sources(web, logs, delivery_order)))
+        return self._finish(*self.stage_sources(web, logs, delivery_order))
 
     def run_from_json(
         self,
@@ -85,12 +84,14 @@ class CustomerJob:
         """
         if all(map(self._can_reuse, _SOURCE_STAGES)):
             staged = [self.spark.read.parquet(self.folder(name)) for name in _SOURCE_STAGES]
-            return self.publish(self.stage_curated(*staged))
-        quarantine = self.folder("quarantine")
+            return self._finish(*staged)
+        if payloads is None:
+            read_web = partial(ingest_web, self.spark, landing_dir, self.staging_dir, whole_files)
+        else:
+            read_web = partial(land_web, payloads, landing_dir, self.staging_dir)
+        quarantine = self.folder("quarantine/engagement")
         web, logs = concurrently(
-            self.spark,
-            lambda: ingest_web(self.spark, landing_dir, f"{quarantine}/web", payloads, whole_files),
-            lambda: ingest_engagement(self.spark, engagement_dir, f"{quarantine}/engagement"),
+            self.spark, read_web, lambda: ingest_engagement(self.spark, engagement_dir, quarantine)
         )
         return self.run(web, logs, JSON_DELIVERY_ORDER)
 
@@ -121,6 +122,14 @@ class CustomerJob:
         """Where the output of the named stage lies."""
         return f"{self.staging_dir}/{stage_name}"
 
+    def _finish(self, transactions: DataFrame, rollup: DataFrame) -> DataFrame:
+        curated = self.stage_curated(transactions, rollup)
+        if self.state_dir is None:
+            return self.publish(curated)
+        target = self.database, self.table, self.buckets, self.high_value_amount
+        incremental = CustomerMerge(self.spark, self.state_dir, *target)
+        return incremental.seed(transactions, rollup, curated)
+
     @property
     def _this_run(self) -> dict[str, str]:
         return {"run_time": run_stamp(self.run_time).isoformat()}

@@ -7,22 +7,25 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopweave.functions.dates import run_stamp
-from shopweave.operators.joins import matching, without
-from shopweave.plans.customer.curate import curate
+from shopweave.functions.scoring import HIGH_VALUE_AMOUNT
+from shopweave.functions.text import loose_id
+from shopweave.operators.joins import lookup
+from shopweave.operators.ranking import latest
+from shopweave.plans.customer.curate import check_sources, curate
 from shopweave.plans.customer.engagement import record_totals, roll_up
-from shopweave.plans.customer.job import DEFAULT_DATABASE, DEFAULT_TABLE, check_sources
-from shopweave.plans.customer.publish import fitted_points
+from shopweave.plans.customer.publish import DEFAULT_DATABASE, DEFAULT_TABLE, fitted_points
 from shopweave.plans.customer.web import TRANSACTION_KEY, versioned_transactions
 from shopweave.schemas import CURATED_ROW
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
-from shopweave.sinks.ledger import BatchLog, Ledger
-from shopweave.sinks.upsert import KeyedTable
+from shopweave.sinks.buckets import DEFAULT_BUCKETS, BucketedState, Change
 
-_CUSTOMER = ["customer_id"]
-_COMPARED = [name for name in CURATED_ROW.names if name != "load_timestamp"]
+_CONTENT_KEY = [*TRANSACTION_KEY, "content"]
+_STAMP = [*_CONTENT_KEY, "load_timestamp"]
+_PARTITIONS = ["region", "bucket"]
+_VERSION = "struct<pulled_at:timestamp_ntz,record_id:bigint,position:int>"
 
 log = logging.getLogger(__name__)
 
@@ -32,72 +35,127 @@ class CustomerMerge:
     """Merges batches of new records into the curated table, without rereading earlier sources.
 
     The table alone is not enough to go on: it knows neither how new its copy of a transaction is
-    nor the engagement of customers who have not bought yet. So ``state_dir`` keeps each batch's
-    flat transactions and engagement roll-up, and the first load has to be merged like any other
-    batch. A merge curates the batch's customers again from that state and upserts the rows that
-    differ; all others keep their load timestamp.
+    nor the engagement of customers who have not bought yet. So ``state_dir`` keeps the newest copy
+    of each transaction, one roll-up per customer and each row's load timestamp, which stays as
+    long as the row does not change. Customers are hashed into ``buckets``, in the state and within
+    each region of the table. A merge reads and writes only the buckets of its batch, each once.
 
     Batches may come in any order. One that stopped midway has to be merged again under the same
-    name, and one that finished is ignored.
+    name, and one that finished is ignored. A table that was filled without this state is refused.
     """
 
     spark: SparkSession
     state_dir: str
     database: str = DEFAULT_DATABASE
     table: str = DEFAULT_TABLE
+    buckets: int = DEFAULT_BUCKETS
+    high_value_amount: float = HIGH_VALUE_AMOUNT
 
     def merge(
         self, batch: str, web: DataFrame, logs: DataFrame, run_time: datetime | None = None
     ) -> None:
         """Merge the nested web and engagement records of the named batch."""
-        ledger = Ledger(self.spark, f"{self.state_dir}/merged")
-        if ledger.entry(batch):
+        state = self._open()
+        if state.holds(batch):
             log.info("batch %s is already merged", batch)
             return
         check_sources(web, logs)
-        stamp = run_stamp(run_time)
-        customers, transactions, engagement = self._add_to_state(batch, web, logs)
-        target = self._open_table()
-        stored = target.read()
-
-        def curated(*history: DataFrame) -> DataFrame:
-            rows = curate(*history, stamp)
-            return rows.withColumn("loyalty_points", fitted_points(stored.schema))
-
-        def of_batch(rows: DataFrame) -> DataFrame:
-            return matching(rows, customers, _CUSTOMER)
-
-        if stored.isEmpty():
-            target.upsert(curated(transactions, engagement))
-        else:
-            current = curated(of_batch(transactions), of_batch(engagement))
-            target.upsert(without(current, of_batch(stored), _COMPARED))
-        ledger.record(batch, {"run_time": stamp.isoformat()})
-        log.info("merged batch %s into %s", batch, target.name)
+        web, logs = (rows.where("customer_id IS NOT NULL") for rows in (web, logs))
+        buckets = state.buckets_of(web.select("customer_id").union(logs.select("customer_id")))
+        history = concurrently(
+            self.spark,
+            lambda: state.extend("transactions", versioned_transactions(web), buckets, _newest),
+            lambda: state.extend("engagement", roll_up(record_totals(logs)), buckets, roll_up),
+        )
+        self._republish(state, buckets, history, run_time)
+        state.commit(buckets, batch)
+        log.info("merged batch %s into %d buckets of %s", batch, len(buckets), self._name)
+
+    def seed(self, versioned: DataFrame, rollup: DataFrame, curated: DataFrame) -> DataFrame:
+        """Replace table and state by the stages of a full run, and return the table's rows.
+
+        Transactions that came without a record number count as older than all that are merged.
+        """
+        state = self._state()
+        transactions = _newest(versioned.where("customer_id IS NOT NULL"))
+        if dict(transactions.dtypes)["version"] != _VERSION:
+            transactions = transactions.withColumn("version", F.lit(None).cast(_VERSION))
+        engagement = roll_up(rollup.where("customer_id IS NOT NULL"))
+        rows = curated.withColumn("bucket", state.bucket)
+        concurrently(
+            self.spark,
+            lambda: state.write("transactions", transactions, state.all_buckets),
+            lambda: state.write("engagement", engagement, state.all_buckets),
+            lambda: state.write("stamps", _with_content(curated).select(_STAMP), state.all_buckets),
+        )
+        catalog.ensure_database(self.spark, self.database)
+        catalog.replace_table(rows, self._name, _PARTITIONS)
+        state.commit(state.all_buckets)
+        return self.rows()
+
+    def erase(self, customers: DataFrame, keep: Change) -> None:
+        """In the buckets of these customers, reduce state and table to the rows to keep."""
+        state = self._open()
+        buckets = state.buckets_of(customers)
+        state.purge(buckets, keep)
+        if "transactions" in state:
+            history = [state.read(name, buckets) for name in ("transactions", "engagement")]
+            self._republish(state, buckets, history)
 
     def rows(self) -> DataFrame:
         """The rows read from the table."""
-        return self._open_table().read()
+        self._open()
+        return self.spark.table(self._name).drop("bucket")
+
+    @property
+    def _name(self) -> str:
+        return catalog.qualified(self.database, self.table)
+
+    def _state(self) -> BucketedState:
+        # All spellings of an id share a bucket, which is where an erasure looks for them.
+        return BucketedState(self.spark, self.state_dir, loose_id("customer_id"), self.buckets)
 
-    def _open_table(self) -> KeyedTable:
-        name = catalog.qualified(self.database, self.table)
+    def _open(self) -> BucketedState:
+        """The state, after making sure that the table exists and belongs to it."""
+        state = self._state()
         catalog.ensure_database(self.spark, self.database)
-        catalog.declare_table(self.spark, name, CURATED_ROW, ["region"])
-        return KeyedTable(self.spark, name, TRANSACTION_KEY, f"{self.state_dir}/pending", "region")
-
-    def _add_to_state(
-        self, batch: str, web: DataFrame, logs: DataFrame
-    ) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Store the batch; return its customers, and the transactions and roll-ups of all."""
-        transactions = BatchLog(self.spark, f"{self.state_dir}/transactions")
-        engagement = BatchLog(self.spark, f"{self.state_dir}/engagement")
-        new_transactions, new_engagement = concurrently(
+        declared = CURATED_ROW[:].add("bucket", "integer")
+        catalog.declare_table(self.spark, self._name, declared, _PARTITIONS)
+        self.spark.catalog.refreshTable(self._name)
+        state.claim(self._name)
+        if "bucket" not in (empty := self.spark.table(self._name)).columns:
+            catalog.replace_table(empty.withColumn("bucket", F.lit(0)), self._name, _PARTITIONS)
+        return state
+
+    def _republish(
+        self,
+        state: BucketedState,
+        buckets: list[int],
+        history: list[DataFrame],
+        run_time: datetime | None = None,
+    ) -> None:
+        """Curate whole buckets again, which also restores what a stopped write left damaged."""
+        declared = self.spark.table(self._name).schema
+        current = curate(*history, run_time, self.high_value_amount)
+        rows = _with_content(current.withColumn("loyalty_points", fitted_points(declared)))
+        if "stamps" in state:
+            earlier = state.read("stamps", buckets).withColumnRenamed("load_timestamp", "loaded")
+            rows = lookup(rows, earlier, _CONTENT_KEY)
+            rows = rows.withColumn("load_timestamp", F.coalesce("loaded", "load_timestamp"))
+        published = rows.select(*CURATED_ROW.names, state.bucket.alias("bucket"))
+        in_buckets = F.col("bucket").isin(buckets)
+        concurrently(
             self.spark,
-            lambda: transactions.write(batch, versioned_transactions(web)),
-            lambda: engagement.write(batch, roll_up(record_totals(logs))),
-        )
-        return (
-            new_transactions.select(_CUSTOMER).union(new_engagement.select(_CUSTOMER)).distinct(),
-            transactions.read(new_transactions.schema),
-            engagement.read(new_engagement.schema),
+            lambda: state.write("stamps", rows.select(_STAMP), buckets),
+            lambda: catalog.replace_where(published, self._name, in_buckets, ["bucket"]),
         )
+
+
+def _newest(versioned: DataFrame) -> DataFrame:
+    return latest(versioned, TRANSACTION_KEY, ["version"])
+
+
+def _with_content(curated: DataFrame) -> DataFrame:
+    """Add a hash of everything in the row but its load timestamp."""
+    values = F.struct(*(name for name in CURATED_ROW.names if name != "load_timestamp"))
+    return curated.withColumn("content", F.xxhash64(F.to_json(values)))

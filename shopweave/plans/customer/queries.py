@@ -8,15 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopweave.functions.dates import midnight
 from shopweave.operators.diff import diff
-from shopweave.plans.customer import engagement, publish
+from shopweave.plans.customer import documents, engagement, publish
 from shopweave.plans.customer.curate import curated_rows, preview, stitched_rows
-from shopweave.plans.customer.job import DEFAULT_TABLE, CustomerJob
+from shopweave.plans.customer.erasure import CustomerStores
+from shopweave.plans.customer.job import CustomerJob
 from shopweave.plans.customer.merge import CustomerMerge
+from shopweave.plans.customer.publish import DEFAULT_TABLE
+from shopweave.plans.customer.snapshots import publish_snapshots
 from shopweave.plans.customer.tier_history import TierHistory
 from shopweave.plans.customer.web import TRANSACTION_KEY, flat_transactions
 from shopweave.sinks.files import stage
@@ -27,6 +32,10 @@ from shopweave.workspace import Workspace
 FIRST_LOAD = date(2025, 10, 1)
 SECOND_LOAD = date(2026, 2, 1)
 
+# The columns by which an erasure is audited: those that identify a row or a person.
+_AUDITED = """store customer_id email region txn_id txn_amount loyalty_tier total_sessions
+    engagement_score source source_id unit_no raw_text""".split()
+
 Sources = tuple[DataFrame, DataFrame]
 
 
@@ -88,7 +97,7 @@ def sessions_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_rollup_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage session figures per customer and loyalty state."""
     rollup = engagement.loyalty_state_rollup(tables.engagement_logs(spark, data_dir))
-    return engagement.rollup_figures(stage(rollup, Workspace(spark, "staging").path("engagement")))
+    return stage(engagement.rollup_figures(rollup), Workspace(spark, "staging").path("engagement"))
 
 
 def stitch_staged_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +167,38 @@ def loyalty_tier_history(
     history = TierHistory(spark, space.table("loyalty_tier_history"), space.path("state"))
     history.merge(f"before {first_load}", earlier)
     return history.merge(f"since {first_load}", later)
+
+
+def customer_snapshot_backfill(
+    spark: SparkSession, data_dir: str, first: date = date(2025, 2, 1), last: date = SECOND_LOAD
+) -> DataFrame:
+    """Publish what was known about every customer at the start of each month."""
+    table = Workspace(spark, "customers").table("customer_snapshots")
+    return publish_snapshots(*read_sources(spark, data_dir), first, last, table)
+
+
+def customer_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the curated rows as JSON documents per customer, and return them as read back."""
+    curated, folder = read_curated(spark, data_dir), Workspace(spark, "documents").folder
+    return documents.document_rows(documents.export_documents(curated, folder))
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
+) -> DataFrame:
+    """Deliver and erase up to ``first_load`` and then the rest, and list what every store holds."""
+    earlier, later = _split_sources(spark, data_dir, first_load)
+    payloads = tables.web_payloads(spark, data_dir)
+    payloads = tables.split_by_delivery(payloads, "pulled_at", first_load)
+    requests = tables.erasure_requests(spark, data_dir)
+    requests = tables.split_by_delivery(requests, "requested_at", first_load)
+    lines = tables.engagement_lines(spark, data_dir)
+
+    space = Workspace(spark, "customers")
+    stores = CustomerStores(CustomerMerge(spark, space.path("state"), space.database), space.folder)
+    stores.deliver(f"before {first_load}", *earlier, payloads[0], lines.where(F.lit(False)))
+    stores.erase(requests[0])
+    stores.deliver(f"since {first_load}", *later, payloads[1], lines)
+    stores.erase(requests[1])
+    named = (rows.withColumn("store", F.lit(name)) for name, rows in stores.contents().items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named).select(_AUDITED)

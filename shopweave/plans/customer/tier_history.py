@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopweave.functions.dates import parse_date
-from shopweave.operators.joins import matching
 from shopweave.operators.ranking import latest
 from shopweave.sinks import catalog
-from shopweave.sinks.ledger import BatchLog
-from shopweave.sinks.upsert import KeyedTable
+from shopweave.sinks.buckets import DEFAULT_BUCKETS, BucketedState
 
 
 def dated_states(logs: DataFrame) -> DataFrame:
@@ -23,7 +21,7 @@ def dated_states(logs: DataFrame) -> DataFrame:
         "loyalty.points",
         "loyalty.tier",
     )
-    return _one_per_day(states.dropna(subset=["customer_id", "state_date", "tier"]))
+    return states.dropna(subset=["customer_id", "state_date", "tier"])
 
 
 def _one_per_day(states: DataFrame) -> DataFrame:
@@ -61,21 +59,28 @@ class TierHistory:
     """A history table that takes engagement records in batches, in any order and repeatedly.
 
     A late state can split a period, and the periods alone do not say where the tier resumed. So
-    ``state_dir`` keeps the daily states, and each merge rebuilds the periods of its customers.
+    ``state_dir`` keeps the daily states. Both it and the table are divided into ``buckets`` of
+    customers, and a merge rebuilds only the buckets of its batch.
     """
 
     spark: SparkSession
     table: str
     state_dir: str
+    buckets: int = DEFAULT_BUCKETS
 
     def merge(self, batch: str, logs: DataFrame) -> DataFrame:
         """Merge a batch of records and return the rows of the table."""
-        states = BatchLog(self.spark, f"{self.state_dir}/states")
-        arrived = states.write(batch, dated_states(logs))
-        customers = arrived.select("customer_id").distinct()
-        periods = tier_periods(matching(states.read(arrived.schema), customers, ["customer_id"]))
-
-        catalog.declare_table(self.spark, self.table, periods.schema)
-        history = KeyedTable(self.spark, self.table, ["customer_id"], f"{self.state_dir}/pending")
-        history.upsert(periods)
-        return history.read()
+        state = BucketedState(self.spark, self.state_dir, F.col("customer_id"), self.buckets)
+        arrived = dated_states(logs)
+
+        def periods(states: DataFrame) -> DataFrame:
+            return tier_periods(states).withColumn("bucket", state.bucket)
+
+        catalog.declare_table(self.spark, self.table, periods(arrived).schema, ["bucket"])
+        state.claim(self.table)
+        if not state.holds(batch):
+            buckets = state.buckets_of(arrived)
+            rebuilt = periods(state.extend("states", arrived, buckets, _one_per_day))
+            catalog.replace_where(rebuilt, self.table, F.col("bucket").isin(buckets), ["bucket"])
+            state.commit(buckets, batch)
+        return self.spark.table(self.table).drop("bucket")

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shopweave.plans.customer import publish
 from shopweave.plans.customer.curate import curated_rows, preview
+from shopweave.plans.customer.documents import customer_documents
+from shopweave.plans.customer.erasure import CustomerStores
 from shopweave.plans.customer.job import CustomerJob
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.customer.queries import read_curated
+from shopweave.plans.customer.snapshots import publish_snapshots
 from shopweave.plans.customer.tier_history import TierHistory
-from shopweave.schemas import SchemaMismatch
+from shopweave.schemas import ARCHIVED_LINE, PAYLOAD, SchemaMismatch
 from shopweave.session import session_settings
 from shopweave.sinks import catalog
+from shopweave.sinks.buckets import MissingState
 from tests.comparison import files_in, rows_of
-from tests.records import engagement_record, logs, web, web_record
+from tests.records import engagement_record, frame, logs, web, web_record
 
 FIRST, SECOND = datetime(2025, 6, 15), datetime(2026, 6, 15)
 
@@ -146,7 +154,7 @@ def test_merge_survives_a_stop_during_the_swap(spark, space, sources, monkeypatc
     )
 
     def stop_with_a_partition_gone(rows, name, partition_by):
-        catalog.empty_partition(spark, name, "region", "NORTH")
+        catalog.empty_partition(spark, name, {"region": "NORTH", "bucket": rows.first().bucket})
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -188,3 +196,82 @@ def test_a_late_state_splits_a_tier_period(spark, space):
         ("ann", march, None, "gold", "silver", 3, True),
         ("bo", january, None, "gold", None, 1, True),
     ]
+
+
+def test_a_small_batch_leaves_the_other_buckets_unread_and_unchanged(spark, space):
+    table = CustomerMerge(spark, space.path("state"), space.database, buckets=4)
+    customers = [f"c{number}" for number in range(40)]
+    records = web(spark, *(web_record(1, name, ("t", 1.0)) for name in customers))
+    table.merge("all", records, logs(spark, *(engagement_record(1, name) for name in customers)))
+    stored = spark.table(space.table(publish.DEFAULT_TABLE))
+    own = f"bucket={stored.where(F.col('customer_id') == 'c0').first().bucket}"
+
+    files = Path(urlparse(space.folder).path).rglob("*.parquet")
+    others = {file: file.read_bytes() for file in files if own not in file.parts}
+    for file in others:
+        file.write_bytes(b"unreadable")
+    table.merge("one", web(spark, web_record(2, "c0", ("t", 2.0), region="EAST")), logs(spark))
+    for file, content in others.items():
+        assert file.read_bytes() == b"unreadable"
+        file.write_bytes(content)
+    assert len(others) == 9
+    assert rows_of(table.rows().groupBy("region", "txn_amount").count()) == [
+        ("EAST", 2.0, 1),
+        ("NORTH", 1.0, 39),
+    ]
+
+
+def test_a_tier_history_is_not_merged_without_its_state(spark, space):
+    visit = logs(spark, engagement_record(1, "ann"))
+    TierHistory(spark, space.table("history"), space.path("state")).merge("first", visit)
+    with pytest.raises(MissingState):
+        TierHistory(spark, space.table("history"), space.path("other")).merge("second", visit)
+
+
+def test_an_erased_customer_is_in_no_file_and_stays_out(spark, space):
+    curated = CustomerMerge(spark, space.path("state"), space.database, buckets=2)
+    stores = CustomerStores(curated, space.folder)
+
+    def deliver(number):
+        names = ["K-7", " k-7", "K-77"]
+        # The cut-off bodies are made up for the test.
+        bodies = [(10 * number + n, None, 200, f'{{"id": "{name}') for n, name in enumerate(names)]
+        stores.deliver(
+            str(number),
+            web(spark, *(web_record(number, name, (f"t{number}", 1.0)) for name in names)),
+            logs(spark, *(engagement_record(number, name, (60, 1)) for name in names)),
+            frame(spark, PAYLOAD, bodies),
+            frame(spark, ARCHIVED_LINE, []),
+        )
+
+    deliver(1)
+    deliver(2)
+    stores.erase(frame(spark, "customer_id string", [("K-7 ",), ("k-7",), (None,)]))
+    for file in Path(urlparse(space.folder).path).rglob("*.parquet"):
+        mentioned = re.search(r"(?i)k-7\b", str(pq.ParquetFile(file).read().to_pylist()))
+        assert not mentioned or file.parent.name == "erased_ids"
+    deliver(3)
+    assert rows_of(stores.erased_ids()) == [("k-7",)]
+    assert [rows.count() for rows in stores.contents().values()] == [3, 3, 1, 3]
+
+
+def test_a_rerun_replaces_only_its_own_snapshots(spark, space):
+    table, months = space.table("snapshots"), [date(2025, month, 1) for month in (2, 3, 4, 5)]
+    publish_snapshots(web(spark, web_record(1, "ann")), logs(spark), months[0], months[3], table)
+    late = web(spark, web_record(2, "bo", pulled_at=datetime(2025, 3, 1)))
+    published = publish_snapshots(late, logs(spark), months[1], months[2], table)
+    assert rows_of(published, "snapshot_date", "customer_id") == [
+        (months[0], "ann"),
+        (months[2], "bo"),
+        (months[3], "ann"),
+    ]
+
+
+def test_documents_are_cut_into_pages(spark):
+    record = web_record(1, "ann", *((txn, 1.0) for txn in ("c", None, "a", "d", "b")))
+    pages = customer_documents(curated_rows(web(spark, record), logs(spark)), page_rows=2)
+    assert rows_of(pages, "page_no", "transactions.txn_id", "loyalty.loyalty_tier") == [
+        (1, [None, "a"], "unrated"),
+        (2, ["b", "c"], "unrated"),
+        (3, ["d"], "unrated"),
+    ]
