@@ -92,3 +92,43 @@ def _report(place: _Place) -> Column:
         F.count_if(place.exists & place.value.isNull()).alias("null_count"),
         F.count_if(length(place.value) == 0 if length else F.lit(False)).alias("empty_count"),
     )
+
+
+def column_summary(rows: DataFrame) -> DataFrame:
+    """One row per column of a flat table: its type, nulls, empty texts, distinct values and range.
+
+    Every task counts the copies of its values first, so a frequent value is shuffled once per task.
+    """
+    cells, described = [], []
+    for number, (name, data_type) in enumerate(rows.dtypes, 1):
+        value = rows[name]
+        is_number = isinstance(rows.schema[name].dataType, NumericType)
+        # Adding zero turns -0.0 into 0.0, which it equals but is not spelled like.
+        forms = [
+            F.lit(None) if data_type == "timestamp" else value + 0 if is_number else value,
+            value if is_number else F.lit(None),
+            value if data_type == "timestamp" else F.lit(None),
+        ]
+        shape = "struct<column_no: int, text: string, number: double, time: timestamp>"
+        cells.append(F.struct(F.lit(number), *forms).cast(shape))
+        described.append(F.struct(F.lit(name), F.lit(number), F.lit(data_type)))
+
+    values = rows.select(F.inline(F.array(cells))).groupBy("column_no", "text", "number", "time")
+    is_null = "text IS NULL AND time IS NULL"
+    counts = {
+        "row_count": "sum(count)",
+        "null_count": f"sum(count) FILTER (WHERE {is_null})",
+        "empty_count": "sum(count) FILTER (WHERE text = '')",
+        "distinct_count": f"count_if(NOT ({is_null}))",
+    }
+    ranges = {
+        f"{end}_{name}": f"{end}({column})"
+        for name, column in (("value", "number"), ("time", "time"))
+        for end in ("min", "max")
+    }
+    figures = (F.expr(f"{figure} AS {name}") for name, figure in (counts | ranges).items())
+    measured = values.count().groupBy("column_no").agg(*figures)
+    names = ["column_name", "column_no", "data_type"]
+    columns = rows.sparkSession.range(1).select(F.inline(F.array(described))).toDF(*names)
+    summary = columns.join(measured, "column_no", "left").fillna(0, list(counts))
+    return summary.select(*names, *counts, *ranges)

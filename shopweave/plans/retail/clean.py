@@ -58,14 +58,16 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return standardized(distinct).select(LINE_COLUMNS)
 
 
-def keyed_lines(raw: DataFrame) -> DataFrame:
-    """The source lines that break no rule, each with a ``line_key`` that its repeats share.
-
-    The key is what incremental loads remember in place of whole lines.
-    """
+def line_key() -> Column:
+    """The digest that a source line shares with its repeats, which incremental loads remember."""
     # Adding zero turns a price of -0.0 into 0.0, which it equals but is not spelled like.
     values = [F.col(name) + 0.0 if name == "price" else name for name in RETAIL_SOURCE.names]
-    return passing(source_lines(raw), REJECTION_RULES).withColumn("line_key", fingerprint(*values))
+    return fingerprint(*values)
+
+
+def keyed_lines(raw: DataFrame) -> DataFrame:
+    """The source lines that break no rule, each with its ``line_key``."""
+    return passing(source_lines(raw), REJECTION_RULES).withColumn("line_key", line_key())
 
 
 def standardized(lines: DataFrame) -> DataFrame:

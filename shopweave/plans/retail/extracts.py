@@ -9,18 +9,18 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopweave.functions.dates import month_number, parse_utc_time, utc_date
 from shopweave.functions.money import sum_amounts, to_amount
 from shopweave.operators.joins import without
-from shopweave.operators.partitioning import spread
 from shopweave.plans.retail.clean import LINE_COLUMNS, keyed_lines, source_lines, standardized
 from shopweave.plans.retail.job import DEFAULT_DATABASE, DEFAULT_TABLE
 from shopweave.schemas import RETAIL_HEADER
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
-from shopweave.sinks.files import export_csv
+from shopweave.sinks.files import clustered, export_csv
 from shopweave.sinks.ledger import Ledger
 from shopweave.sources.retail_csv import read_trusted_csv
 from shopweave.storage import safe_name
@@ -59,10 +59,10 @@ def combine_as_csv(extracts: DataFrame, folder: str) -> DataFrame:
     sizes, _ = concurrently(
         extracts.sparkSession,
         lambda: extract_sizes(extracts),
-        lambda: export_csv(spread(titled), folder),
+        lambda: export_csv(titled, folder),
     )
     log.info("rows per extract: %s, in all: %d", sizes, sum(sizes.values()))
-    return read_trusted_csv(extracts.sparkSession, folder)
+    return read_trusted_csv(extracts.sparkSession, folder, multiline=True)
 
 
 class Appended(NamedTuple):
@@ -82,6 +82,9 @@ class ExtractLoader:
     Within a country every extract has a partition of its own, and every row keeps its
     ``line_key``. A load skips the keys that other extracts hold and overwrites only its own
     partitions, so running it again after a stop replaces whatever it left behind.
+
+    Equal lines have equal dates. Files are sorted by ``month``, and a load looks only at the months
+    that it brings, so Parquet's statistics let it skip the rest of the table's history.
     """
 
     spark: SparkSession
@@ -124,17 +127,26 @@ class ExtractLoader:
         """The clean lines of an extract that no other extract has put into the table."""
         extract = F.lit(safe_name(name))
         lines = standardized(keyed_lines(source_lines(raw).distinct())).select(
-            *LINE_COLUMNS, "line_key", extract.alias("extract")
+            *LINE_COLUMNS, "line_key", _month("invoice_date"), extract.alias("extract")
         )
         catalog.ensure_database(self.spark, self.database)
         catalog.declare_table(self.spark, self.table_name, lines.schema, _PARTITIONS)
-        others = self.spark.table(self.table_name).where(F.col("extract") != extract)
+        months = raw.select(_month(parse_utc_time("invoicedate"))).distinct().collect()
+        others = self.spark.table(self.table_name).where(
+            (F.col("extract") != extract) & F.col("month").isin([month for (month,) in months])
+        )
         return without(lines, others, ["line_key"])
 
     def write(self, new_lines: DataFrame) -> DataFrame:
         """Replace the extract's own partitions and return the whole table."""
-        return catalog.replace_partitions(new_lines, self.table_name, _PARTITIONS)
+        in_order = clustered(new_lines, _PARTITIONS).sortWithinPartitions(*_PARTITIONS, "month")
+        return catalog.replace_partitions(in_order, self.table_name)
 
     def rows(self) -> DataFrame:
         """The table without its bookkeeping columns."""
         return self.spark.table(self.table_name).select(LINE_COLUMNS)
+
+
+def _month(timestamp: Column | str) -> Column:
+    """The running number of a time's month, and 0 for lines without a date."""
+    return F.zeroifnull(month_number(utc_date(timestamp))).alias("month")

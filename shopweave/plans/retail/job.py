@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
-from shopweave.plans.retail.clean import clean_lines
+from shopweave.plans.retail.clean import clean_lines, source_lines
 from shopweave.plans.retail.reports import top_countries, top_spenders
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
 from shopweave.sinks.files import export_csv, set_aside, stage
 from shopweave.sources import retail_csv
+from shopweave.sources.csv_headers import read_by_header, reordered_headers
 from shopweave.sources.text_files import read_lines
 
 DEFAULT_DATABASE = "retail"
@@ -50,31 +53,48 @@ class RetailJob:
 
     def run(self, raw: DataFrame) -> RetailLoad:
         """Load rows that have the eight source columns."""
-        clean = stage(clean_lines(raw), f"{self.staging_dir}/lines")
-        published, _, rows_read, rows_clean = concurrently(
+        read, kept = Observation(), Observation()
+        lines = clean_lines(source_lines(raw).observe(read, F.count("*").alias("rows")))
+        clean = stage(lines.observe(kept, F.count("*").alias("rows")), f"{self.staging_dir}/lines")
+        rows_clean = kept.get["rows"]
+        # Spark drops the steps before an empty result from its plan, and their counts with them.
+        rows_read = read.get["rows"] if rows_clean else raw.count()
+        published, _, spenders = concurrently(
             self.spark,
             lambda: self._publish(clean),
             lambda: export_csv(clean, self.export_dir, self.single_file),
-            raw.count,
-            clean.count,
+            top_spenders(clean).collect,
         )
-        table_rows, countries, spenders = concurrently(
-            self.spark,
-            published.count,
-            top_countries(published).collect,
-            top_spenders(published).collect,
+        table_rows, countries = concurrently(
+            self.spark, published.count, top_countries(published).collect
         )
         log.info("rows read: %d, clean: %d, in the table: %d", rows_read, rows_clean, table_rows)
         log.info("top countries by lines: %s", dict(countries))
         log.info("top spenders: %s", dict(spenders))
         return RetailLoad(published, rows_read, rows_clean, table_rows, countries, spenders)
 
-    def run_from_csv(self, source_path: str) -> RetailLoad:
-        """Load CSV files with one record per line; broken lines go to ``quarantine`` in staging."""
-        lines = retail_csv.parse_lines(read_lines(self.spark, source_path))
+    def run_from_csv(self, source_path: str, by_header: bool = False) -> RetailLoad:
+        """Load CSV files with one record per line; broken lines go to ``quarantine`` in staging.
+
+        Columns are taken by position, or with ``by_header`` by name. Either way the files whose
+        header has them in another order are listed in ``other_headers`` in staging.
+        """
+        report_dir = f"{self.staging_dir}/other_headers"
+        if by_header:
+            lines = read_by_header(self.spark, source_path, report_dir)
+        else:
+            lines = retail_csv.parse_lines(read_lines(self.spark, source_path))
         parsed = stage(lines, f"{self.staging_dir}/parsed")
-        set_aside(retail_csv.broken_lines(parsed), f"{self.staging_dir}/quarantine", "broken lines")
-        return self.run(retail_csv.sound_lines(parsed))
+
+        def report_damage() -> None:
+            broken = retail_csv.broken_lines(parsed)
+            set_aside(broken, f"{self.staging_dir}/quarantine", "broken lines")
+            if not by_header:
+                what = "files were read by position though their header has another order"
+                set_aside(reordered_headers(broken), report_dir, what)
+
+        load = partial(self.run, retail_csv.sound_lines(parsed))
+        return concurrently(self.spark, load, report_damage)[0]
 
     def _publish(self, clean: DataFrame) -> DataFrame:
         catalog.ensure_database(self.spark, self.database)

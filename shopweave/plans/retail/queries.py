@@ -53,7 +53,7 @@ def retail_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean lines as CSV and return them as a recipient reads them back."""
     lines, folder = read_clean_lines(spark, data_dir), Workspace(spark, "retail").path("export")
     export_csv(lines, folder)
-    return read_export(spark, folder, lines.schema)
+    return read_export(spark, folder, lines.schema, multiline=True)
 
 
 def retail_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:

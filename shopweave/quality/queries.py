@@ -13,7 +13,7 @@ from shopweave.plans.retail.queries import publish_lines
 from shopweave.quality import customers, validation
 from shopweave.quality.lateness import lateness
 from shopweave.quality.layout import partition_sizes
-from shopweave.quality.retail import reconciliation
+from shopweave.quality.retail import reconciliation, schema_preview
 from shopweave.schemas import ENGAGEMENT_RECORD, WEB_RECORD
 from shopweave.session import concurrently
 from shopweave.sinks.catalog import list_tables
@@ -104,3 +104,9 @@ def retail_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, files and bytes of each country in the published retail table."""
     return partition_sizes(spark.table(publish_lines(spark, data_dir)), ["country"])
+
+
+def retail_schema_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every retail column before and after cleaning: its type, nulls, distinct values and range."""
+    raw = tables.retail_extracts(spark, data_dir)
+    return schema_preview(raw, Workspace(spark, "preview").folder)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopweave.operators.profile import column_summary
 from shopweave.operators.rules import first_broken_rule
 from shopweave.plans.retail.clean import (
     REJECTION_RULES,
     UNKNOWN_CUSTOMER,
+    clean_lines,
     source_lines,
     standardized,
 )
+from shopweave.sinks.files import stage
+
+log = logging.getLogger(__name__)
 
 
 def reconciliation(raw: DataFrame) -> DataFrame:
@@ -36,3 +43,16 @@ def reconciliation(raw: DataFrame) -> DataFrame:
     }
     totals = judged.agg(*(total.alias(name) for name, total in measures.items()))
     return totals.unpivot([], list(measures), "measure", "row_count")
+
+
+def schema_preview(raw: DataFrame, preview_dir: str, preview_rows: int = 10) -> DataFrame:
+    """Summarize the columns of the 'raw' and the 'clean' lines, and store some rows of each.
+
+    The rows go, with their whole values, into a folder of the stage's name and into the log.
+    """
+    summaries = []
+    for name, rows in (("raw", source_lines(raw)), ("clean", clean_lines(raw))):
+        preview = stage(rows.limit(preview_rows), f"{preview_dir}/{name}")
+        log.info("%s lines:\n%s", name, "\n".join(map(str, preview.collect())))
+        summaries.append(column_summary(rows).select(F.lit(name).alias("stage"), "*"))
+    return summaries[0].union(summaries[1])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import csv
+import re
 
 import pytest
 
+from shopweave.analytics import retail as reports
 from shopweave.plans.retail.clean import LINE_COLUMNS, clean_lines
 from shopweave.plans.retail.extracts import Appended, ExtractLoader
 from shopweave.plans.retail.job import RetailJob
@@ -86,3 +88,22 @@ def test_appending_all_extracts_gives_the_table_of_one_load(spark, space, folder
     loader = ExtractLoader(spark, space.path("ledger"), space.database)
     loader.load_all(retail_extracts(spark, folder))
     assert_matches_sql(loader.rows(), definition("clean_lines"), folder)
+
+
+def test_a_price_beyond_any_decimal_stops_no_report(spark, job):
+    raw = retail(spark, retail_line(price=1e40), retail_line(customer_id="8", stockcode="Q"))
+    load = job.run(raw)
+    assert list(map(tuple, load.top_spenders)) == [("7", 2e40), ("8", 3.0)]
+    assert rows_of(reports.monthly_revenue(load.rows), "year_to_date") == [(2e40,)]
+    ranking = reports.product_ranking(load.rows)
+    assert rows_of(ranking, "product_rank", "net_amount") == [(1, 2e40), (2, 3.0)]
+
+
+def test_an_append_scans_only_the_months_that_it_brings(spark, space, capsys):
+    loader = ExtractLoader(spark, space.path("ledger"), space.database)
+    undated = retail_line(invoicedate=None)
+    loader.load("old", retail(spark, undated, retail_line("1")))
+    new_lines = loader.new_lines("new", retail(spark, undated, retail_line("2")))
+    assert rows_of(new_lines, "invoice_id") == [("2",)]
+    new_lines.explain("formatted")
+    assert re.search(rf"PushedFilters: .*In\(month, \[0,{2025 * 12 + 3}]", capsys.readouterr().out)
