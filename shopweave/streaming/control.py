@@ -41,10 +41,9 @@ class Progress:
             return writer.toTable(table) if table else writer.start()
 
     def _state_settings(self) -> dict[str, str]:
-        defaults, context = dict(STATE_DEFAULTS), self.spark.sparkContext
-        if context.master.startswith("local"):
-            # Stateful shuffles are never coalesced, and 200 stores would swamp a few cores.
-            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        # Stateful shuffles are never coalesced, so the default is one state store per core.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
         return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
 
 

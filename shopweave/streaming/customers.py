@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shopweave.analytics.sessions import CHECKOUT_PAGE
 from shopweave.functions.dates import parse_date
 from shopweave.functions.scoring import HIGH_VALUE_AMOUNT, is_high_value
-from shopweave.operators.ranking import latest
 from shopweave.plans.customer.engagement import customer_engagement, record_totals, session_rows
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.customer.web import (
@@ -20,7 +19,7 @@ from shopweave.plans.customer.web import (
 )
 from shopweave.plans.ingest.json_feeds import parse_payloads, web_rejects
 from shopweave.schemas import BIGINT, CURATED_ROW, DATE, DOUBLE, TEXT, record
-from shopweave.sinks.ledger import BatchLog
+from shopweave.sinks.ledger import BatchLog, ChangeLog
 from shopweave.sources.json_records import accepted_records
 from shopweave.streaming.control import Progress
 from shopweave.streaming.repeats import first_arrivals
@@ -29,7 +28,7 @@ from shopweave.streaming.repeats import first_arrivals
 STAGED_TRANSACTION = record(
     payload_id=BIGINT, **{name: CURATED_ROW[name].dataType for name in TRANSACTION_COLUMNS}
 )
-SCORE_CHANGE = record(
+SCORE = record(
     customer_id=TEXT,
     loyalty_tier=TEXT,
     loyalty_points=BIGINT,
@@ -37,7 +36,6 @@ SCORE_CHANGE = record(
     total_engagement_sec=BIGINT,
     avg_pages_per_session=DOUBLE,
     engagement_score=DOUBLE,
-    batch_id=BIGINT,
 )
 ALERT = record(
     customer_id=TEXT,
@@ -88,23 +86,11 @@ def keep_table_current(
     return [progress.start("customers", both.writeStream.foreachBatch(merge))]
 
 
-def publish_scores(logs: DataFrame, changes: BatchLog, progress: Progress) -> list[StreamingQuery]:
-    """After each batch, append the new score and loyalty state of the customers it touched.
-
-    A batch thus costs only its own customers. :func:`current_scores` reads the result.
-    """
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        changes.write(f"batch {batch_id}", numbered)
-
-    scores = customer_engagement(record_totals(logs))
-    return [progress.start("scores", scores.writeStream.outputMode("update").foreachBatch(publish))]
-
-
-def current_scores(changes: BatchLog) -> DataFrame:
-    """Each customer's most recently published row."""
-    return latest(changes.read(SCORE_CHANGE), ["customer_id"], ["batch_id"]).drop("batch_id")
+def publish_scores(logs: DataFrame, changes: ChangeLog, progress: Progress) -> list[StreamingQuery]:
+    """After each batch, publish the new score and loyalty state of the customers it touched."""
+    writer = customer_engagement(record_totals(logs)).writeStream.outputMode("update")
+    publish = writer.foreachBatch(lambda changed, batch_id: changes.write(batch_id, changed))
+    return [progress.start("scores", publish)]
 
 
 def raise_alerts(

@@ -10,7 +10,7 @@ from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.retail.job import DEFAULT_TABLE
 from shopweave.schemas import ENGAGEMENT_DELIVERY, PAYLOAD, RETAIL_SOURCE, WEB_DELIVERY
 from shopweave.session import concurrently
-from shopweave.sinks.ledger import BatchLog
+from shopweave.sinks.ledger import BatchLog, ChangeLog
 from shopweave.sources import tables
 from shopweave.streaming import customers, retail
 from shopweave.streaming.control import Progress
@@ -62,9 +62,9 @@ def stream_engagement_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's score and loyalty state current, and return the final ones."""
     space, progress = _new_run(spark)
     feed = _engagement_feed(space, data_dir)
-    changes = BatchLog(spark, space.path("scores"))
+    changes = ChangeLog(spark, space.path("scores"), customers.SCORE, ["customer_id"])
     replay(lambda: customers.publish_scores(feed.stream, changes, progress), feed)
-    return customers.current_scores(changes)
+    return changes.current()
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +90,7 @@ def stream_retail_load(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = line_feed(tables.retail_csv_lines(spark, data_dir), space.path("files"))
     table = space.table(DEFAULT_TABLE)
     replay(lambda: retail.load_lines(feed.stream, table, space.path("quarantine"), progress), feed)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return spark.table(table).drop("batch")
 
 
 def stream_retail_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

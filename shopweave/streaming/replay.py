@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shopweave import storage
-from shopweave.operators.partitioning import spread
 from shopweave.sources.tables import stream_records
 from shopweave.sources.text_files import stream_lines, unpack_archive
 from shopweave.streaming.control import await_all
@@ -68,7 +68,7 @@ def replay(start: Callable[[], Sequence[StreamingQuery]], *feeds: Feed) -> None:
 def _in_deliveries(rows: DataFrame) -> DataFrame:
     """All rows, dealt out in turn to the deliveries."""
     turn = F.pmod(F.monotonically_increasing_id(), F.lit(DELIVERIES))
-    return spread(rows).withColumn("delivery", turn)
+    return rows.withColumn("delivery", turn)
 
 
 def _open_inbox(spark: SparkSession, folder: str) -> int:

@@ -8,8 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopweave.functions.dates import month_label, utc_date, utc_hour
 from shopweave.functions.money import sum_amounts, to_amount
-from shopweave.plans.retail.clean import LINE_COLUMNS, keyed_lines, standardized
-from shopweave.sinks.catalog import declare_table
+from shopweave.operators.rules import passing
+from shopweave.plans.retail.clean import (
+    LINE_COLUMNS,
+    REJECTION_RULES,
+    keyed_lines,
+    line_key,
+    standardized,
+)
+from shopweave.sinks.catalog import declare_table, replace_partitions
+from shopweave.sinks.ledger import BatchLog
 from shopweave.sinks.upsert import KeyedTable
 from shopweave.sources import retail_csv
 from shopweave.streaming.control import Progress
@@ -24,14 +32,34 @@ def _clean_stream(raw: DataFrame) -> DataFrame:
 def load_lines(
     lines: DataFrame, table: str, quarantine_dir: str, progress: Progress
 ) -> list[StreamingQuery]:
-    """Append arriving CSV lines to the table, partitioned by country, and broken ones aside."""
-    parsed = retail_csv.parse_lines(lines)
-    clean = _clean_stream(retail_csv.sound_lines(parsed)).writeStream.format("parquet")
-    broken = retail_csv.broken_lines(parsed).writeStream.format("parquet")
-    return [
-        progress.start("lines", clean.partitionBy("country"), table),
-        progress.start("quarantine", broken.option("path", quarantine_dir)),
-    ]
+    """Append arriving CSV lines to the table, partitioned by country, and broken ones aside.
+
+    A batch is parsed once for both outputs. It has a ``batch`` partition within each country, which
+    a replay overwrites, and its tasks take ranges of countries, so it writes about as many files
+    as there are countries and tasks together.
+    """
+    spark, parsed = lines.sparkSession, retail_csv.parse_lines(lines)
+    # Every broken line gets a key of its own, so that all of them pass.
+    key = F.when(F.isnull("broken_text"), line_key()).otherwise(F.expr("binary(uuid())"))
+    arrivals = first_arrivals(parsed.withColumn("line_key", key), ["line_key"])
+
+    def table_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        clean = standardized(passing(retail_csv.sound_lines(batch), REJECTION_RULES))
+        return clean.select(*LINE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            broken = retail_csv.broken_lines(batch)
+            BatchLog(spark, quarantine_dir).write(f"batch {batch_id}", broken)
+            rows = table_rows(batch, batch_id).repartitionByRange("country", F.hash(*LINE_COLUMNS))
+            replace_partitions(rows, table)
+            spark.catalog.refreshTable(table)
+        finally:
+            batch.unpersist()
+
+    declare_table(spark, table, table_rows(parsed, 0).schema, ["country", "batch"])
+    return [progress.start("lines", arrivals.writeStream.foreachBatch(write))]
 
 
 def keep_hourly_revenue(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.schemas import ENGAGEMENT_DELIVERY, PAYLOAD, WEB_DELIVERY
-from shopweave.sinks.ledger import BatchLog
+from shopweave.sinks.ledger import BatchLog, ChangeLog
 from shopweave.sources.text_files import stream_lines
 from shopweave.streaming import customers, retail
 from shopweave.streaming.control import Progress, await_all
@@ -75,13 +75,14 @@ def test_a_replayed_batch_is_merged_once(spark, space, tmp_path, progress, run_a
 
 def test_only_changed_scores_are_published(spark, space, tmp_path, progress, run_and_crash):
     logs = Inbox(spark, tmp_path / "in", ENGAGEMENT_DELIVERY)
-    changes = BatchLog(spark, space.folder)
+    changes = ChangeLog(spark, space.folder, customers.SCORE, ["customer_id"])
     logs.receive(engagement_record(1, "ann", (60, 1)), engagement_record(2, "bo", tier=None))
     run_and_crash(customers.publish_scores(logs.stream, changes, progress))
     logs.receive(engagement_record(3, "ann", (60, 3), tier="bronze", on="2024-01-01"))
     await_all(customers.publish_scores(logs.stream, changes, progress))
-    assert rows_of(changes.read(), "batch_id", "customer_id") == [(0, "ann"), (0, "bo"), (1, "ann")]
-    current = rows_of(customers.current_scores(changes), "loyalty_tier", "engagement_score")
+    published = rows_of(changes.recent(), "batch_id", "customer_id")
+    assert published == [(0, "ann"), (0, "bo"), (1, "ann")]
+    current = rows_of(changes.current(), "loyalty_tier", "engagement_score")
     assert current == [("gold", 6.0), ("unrated", None)]
 
 
@@ -141,7 +142,19 @@ def test_a_csv_line_is_loaded_once(spark, space, tmp_path, progress, run_and_cra
     (tmp_path / "in" / "b.csv").write_text('"1",P,PEG,02,"",1.50,,Home\n2,P,PEG,2,,1.5,,\n')
     await_all(retail.load_lines(lines, table, quarantine, progress))
     assert rows_of(spark.table(table), "invoice_id", "country") == [("1", "Home"), ("2", None)]
-    assert rows_of(spark.read.parquet(quarantine)) == [("a.csv", "too,short")]
+    assert rows_of(BatchLog(spark, quarantine).read()) == [("a.csv", "too,short")]
+
+
+def test_a_batch_of_lines_writes_few_files(spark, space, tmp_path, progress):
+    (tmp_path / "in").mkdir()
+    # The short lines are made up for the test.
+    text = "".join(f"{n},P,PEG,2,,1.5,,Land {min(n % 60, 19)}\n" for n in range(3000)) + "x\nx\n"
+    (tmp_path / "in" / "a.csv").write_text(text)
+    lines, table = stream_lines(spark, str(tmp_path / "in"), 5), space.table("lines")
+    await_all(retail.load_lines(lines, table, space.path("quarantine"), progress))
+    assert spark.table(table).count() == 3000
+    assert len(spark.table(table).inputFiles()) < 20 + 8
+    assert BatchLog(spark, space.path("quarantine")).read().count() == 2
 
 
 def test_a_late_line_corrects_its_hour(spark, space, tmp_path, progress, run_and_crash):
