@@ -15,6 +15,7 @@ from shopweave.functions.dates import run_stamp
 from shopweave.functions.scoring import HIGH_VALUE_AMOUNT
 from shopweave.models import queries as models
 from shopweave.plans.customer import job as customer_job
+from shopweave.plans.customer import publish
 from shopweave.plans.customer import queries as customer
 from shopweave.plans.customer.curate import preview
 from shopweave.plans.customer.merge import CustomerMerge
@@ -26,7 +27,9 @@ from shopweave.plans.retail.extracts import ExtractLoader, combine_as_csv, conca
 from shopweave.quality import queries as quality
 from shopweave.schemas import ENGAGEMENT_DELIVERY, WEB_DELIVERY
 from shopweave.session import build_session
+from shopweave.sinks.buckets import DEFAULT_BUCKETS
 from shopweave.sinks.catalog import ensure_database, qualified
+from shopweave.sinks.compaction import Compaction
 from shopweave.sources.payloads import fetch_payloads, successful
 from shopweave.sources.retail_csv import read_trusted_csv
 from shopweave.sources.tables import stream_records
@@ -71,6 +74,20 @@ def _stream_options(command: Command) -> None:
     add("--interval", help='keep running and look for files this often, such as "1 minute"')
 
 
+def _bucket_option(command: Command) -> None:
+    meaning = "customer buckets of a new state; about one per 500 MB that the table will grow to"
+    command.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help=meaning)
+
+
+def _multiline_option(command: Command) -> None:
+    meaning = "fields hold line breaks, so each file is read by one task; damage is an error"
+    command.add_argument("--multiline", action="store_true", help=meaning)
+
+
+def _merge_target(spark: SparkSession, options: Options) -> CustomerMerge:
+    return CustomerMerge(spark, options.state_dir, options.database, options.table, options.buckets)
+
+
 def _customers_options(command: Command) -> None:
     add = command.add_argument
     add("--web", required=True, help="landed web JSON, or with --url the folder to land it in")
@@ -81,7 +98,9 @@ def _customers_options(command: Command) -> None:
     add("--high-value-amount", type=float, default=HIGH_VALUE_AMOUNT)
     add("--run-time", type=datetime.fromisoformat, help="load timestamp in UTC; default now")
     add("--resume", action="store_true", help="reuse the finished stages of that --run-time")
-    _table_options(command, customer_job.DEFAULT_DATABASE, customer_job.DEFAULT_TABLE)
+    add("--state-dir", help="leave the state here that merge and stream-customers carry on from")
+    _bucket_option(command)
+    _table_options(command, publish.DEFAULT_DATABASE, publish.DEFAULT_TABLE)
 
 
 def _customers(spark: SparkSession, options: Options) -> None:
@@ -102,6 +121,8 @@ def _customers(spark: SparkSession, options: Options) -> None:
         run_stamp(options.run_time),
         options.resume,
         options.high_value_amount,
+        options.state_dir,
+        options.buckets,
     )
     published = job.run_from_json(options.web, options.engagement, payloads, options.whole_files)
     preview(published).show()
@@ -113,36 +134,37 @@ def _merge_options(command: Command) -> None:
     add("--web", required=True, help="Parquet web records with record_id and pulled_at")
     add("--engagement", required=True, help="Parquet engagement records")
     add("--state-dir", required=True, help="the same folder for every batch of the table")
-    _table_options(command, customer_job.DEFAULT_DATABASE, customer_job.DEFAULT_TABLE)
+    _bucket_option(command)
+    _table_options(command, publish.DEFAULT_DATABASE, publish.DEFAULT_TABLE)
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge a batch of web and engagement records into the curated customer table."""
     web, logs = spark.read.parquet(options.web), spark.read.parquet(options.engagement)
-    table = CustomerMerge(spark, options.state_dir, options.database, options.table)
-    table.merge(options.batch, web, logs)
+    _merge_target(spark, options).merge(options.batch, web, logs)
 
 
 def _stream_customers_options(command: Command) -> None:
     command.add_argument("--web", required=True, help="folder in which Parquet web records arrive")
     command.add_argument("--engagement", required=True, help="the same for engagement records")
     _stream_options(command)
-    _table_options(command, customer_job.DEFAULT_DATABASE, customer_job.DEFAULT_TABLE)
+    _bucket_option(command)
+    _table_options(command, publish.DEFAULT_DATABASE, publish.DEFAULT_TABLE)
 
 
 def _stream_customers(spark: SparkSession, options: Options) -> None:
     """Keep the curated customer table current while records arrive."""
     web = stream_records(spark, options.web, WEB_DELIVERY, options.files_per_batch)
     logs = stream_records(spark, options.engagement, ENGAGEMENT_DELIVERY, options.files_per_batch)
-    table = CustomerMerge(spark, options.state_dir, options.database, options.table)
     progress = Progress(spark, f"{options.state_dir}/progress", options.interval)
-    await_all(keep_table_current(web, logs, table, progress))
+    await_all(keep_table_current(web, logs, _merge_target(spark, options), progress))
 
 
 def _retail_options(command: Command) -> None:
     add = command.add_argument
     add("--source", required=True, help="CSV file or folder")
-    add("--multiline", action="store_true", help="fields hold line breaks; damage is an error")
+    add("--by-header", action="store_true", help="match each file's columns by name, not position")
+    _multiline_option(command)
     add("--export-dir", required=True)
     add("--single-file", action="store_true", help="export one CSV file")
     add("--staging-dir", required=True)
@@ -160,15 +182,16 @@ def _retail(spark: SparkSession, options: Options) -> None:
         options.single_file,
     )
     if options.multiline:
-        job.run(read_trusted_csv(spark, options.source))
+        job.run(read_trusted_csv(spark, options.source, multiline=True))
     else:
-        job.run_from_csv(options.source)
+        job.run_from_csv(options.source, options.by_header)
 
 
 def _append_options(command: Command) -> None:
     add = command.add_argument
     add("extracts", nargs="+", help="CSV file or folder of each extract; loaded ones are skipped")
     add("--ledger-dir", required=True, help="the same folder for every load of the table")
+    _multiline_option(command)
     _table_options(command, retail_job.DEFAULT_DATABASE, retail_job.DEFAULT_TABLE)
 
 
@@ -176,7 +199,7 @@ def _append(spark: SparkSession, options: Options) -> None:
     """Append overlapping retail extracts to a table, each line once."""
     loader = ExtractLoader(spark, options.ledger_dir, options.database, options.table)
     for path in options.extracts:
-        loader.load(path, read_trusted_csv(spark, path))
+        loader.load(path, read_trusted_csv(spark, path, options.multiline))
 
 
 def _stream_retail_options(command: Command) -> None:
@@ -198,18 +221,19 @@ def _stream_retail(spark: SparkSession, options: Options) -> None:
 def _combine_options(command: Command) -> None:
     command.add_argument("extracts", nargs="+", help="CSV file or folder of each extract")
     command.add_argument("--output", required=True)
+    _multiline_option(command)
 
 
 def _combine(spark: SparkSession, options: Options) -> None:
     """Combine retail extracts into one CSV data set."""
-    extracts = {path: read_trusted_csv(spark, path) for path in options.extracts}
+    extracts = {path: read_trusted_csv(spark, path, options.multiline) for path in options.extracts}
     combine_as_csv(concatenate(extracts), options.output)
 
 
 def _warehouse_options(command: Command) -> None:
     command.add_argument("--web", required=True, help="folder of web records as JSON Lines")
     command.add_argument("--engagement", required=True, help="the same for engagement records")
-    _table_options(command, customer_job.DEFAULT_DATABASE)
+    _table_options(command, publish.DEFAULT_DATABASE)
 
 
 def _warehouse(spark: SparkSession, options: Options) -> None:
@@ -218,6 +242,19 @@ def _warehouse(spark: SparkSession, options: Options) -> None:
     inventory(spark, options.database).show(truncate=False)
 
 
+def _compact_options(command: Command) -> None:
+    add = command.add_argument
+    add("--pending-dir", required=True, help="the same folder for every compaction of the table")
+    add("--target-mib", type=int, default=128, help="the size of the new files")
+    _table_options(command, retail_job.DEFAULT_DATABASE, retail_job.DEFAULT_TABLE)
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Rewrite the small files of a partitioned table."""
+    table = qualified(options.database, options.table)
+    Compaction(spark, table, options.pending_dir, options.target_mib << 20).run()
+
+
 def _query_options(command: Command) -> None:
     queries = ready_queries()
     command.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -248,6 +285,7 @@ _COMMANDS = {
     "stream-retail": (_stream_retail, _stream_retail_options),
     "combine": (_combine, _combine_options),
     "warehouse": (_warehouse, _warehouse_options),
+    "compact": (_compact, _compact_options),
     "query": (_query, _query_options),
 }
 

@@ -205,7 +205,14 @@ def write_all(folder: Path, seed: int) -> None:
     ]
     json_lines = [*BAD_JSON, *(make.json_line(make.engagement_record) for _ in range(120))]
     csv_lines = [*BAD_CSV, *(make.csv_line() for _ in range(300))]
+    asking = [record["customer_id"] or "" for record in web[:4]]
+    asking += [f" {asking.pop().swapcase()} ", asking[0], None, "", " ", "nobody", "(.*", "?"]
+    requests = [
+        {"request_id": number, "customer_id": customer, "requested_at": make.delivery()}
+        for number, customer in enumerate(asking)
+    ]
     for name, schema, rows in (
+        ("erasure_requests", schemas.ERASURE_REQUEST, requests),
         ("web_customers", schemas.WEB_DELIVERY, make.with_repeats(web)),
         ("engagement_logs", schemas.ENGAGEMENT_DELIVERY, make.with_repeats(logs)),
         ("retail_extracts", RETAIL_TABLE, retail),

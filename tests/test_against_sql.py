@@ -27,10 +27,16 @@ DEFINED = [
     (customer.sessions_flatten, "flat_sessions"),
     (customer.engagement_rollup_stage, "loyalty_state_rollup"),
     (customer.stitch_staged_sources, "stitched_rows"),
+    (customer.customer_erasure, "stores_after_erasure"),
+    (customer.customer_snapshot_backfill, "monthly_snapshots"),
+    (customer.customer_documents_export, "paged_curated_rows"),
+    (ingest.raw_landing_table, "landed_transactions"),
+    (ingest.staging_schema_evolution, "transactions_with_new_fields"),
+    (quality.retail_schema_preview, "retail_column_summary"),
     (retail.retail_transactions_load, "clean_lines"),
     (retail.retail_csv_to_table, "clean_lines_from_csv"),
     (retail.retail_extracts_concat, "combined_extracts"),
-    (retail.retail_csv_export, "exported_lines"),
+    (retail.retail_csv_export, "clean_lines"),
     (retail.retail_top_countries, "top_countries"),
     (retail.retail_top_spenders, "top_spenders"),
     (ingest.warehouse_bootstrap, "warehouse_inventory"),

@@ -8,6 +8,7 @@ import pytest
 
 from shopweave.cli import main
 from shopweave.schemas import RETAIL_HEADER
+from shopweave.sinks.buckets import MissingState
 from tests.comparison import data_dir, rows_of
 from tests.records import engagement_record, logs, web, web_record
 
@@ -56,7 +57,7 @@ def test_combined_extracts_feed_the_retail_job(spark, space, tmp_path):
     for extract, line_end in zip(extracts, ("\n", "\r\n")):
         lines = [",".join(RETAIL_HEADER), '1,P,"two\nlines",2,,1.5,7.0,Home']
         extract.write_text(line_end.join([*lines, f"{extract.stem},P,PEG,1,,1,,Home", ""]))
-    main(["combine", *map(str, extracts), "--output", space.path("all")])
+    main(["combine", *map(str, extracts), "--multiline", "--output", space.path("all")])
     folders = ["--export-dir", space.path("export"), "--staging-dir", space.path("staging")]
     source = ["--source", space.path("all"), "--multiline"]
     main(["retail", *source, *folders, "--database", space.database])
@@ -116,3 +117,41 @@ def test_overlapping_files_add_each_line_once(spark, space, tmp_path, command):
         main([command, *options, "--database", space.database])
     table = spark.table(space.table("transactions"))
     assert rows_of(table, "invoice_id") == [("1",), ("2",), ("3",)]
+
+
+def test_a_merge_carries_on_from_a_full_run_only_with_its_state(spark, space, tmp_path, customers):
+    (tmp_path / "web.json").write_text(json.dumps(RECORDS))
+    web(spark, web_record(1, "ann", ("t2", 7.0), name="Zoë")).write.parquet(space.path("web"))
+    logs(spark).write.parquet(space.path("logs"))
+    state = ["--state-dir", space.path("state")]
+    batch = ["--batch", "next", "--web", space.path("web"), "--engagement", space.path("logs")]
+
+    customers("--web", str(tmp_path / "web.json"))
+    with pytest.raises(MissingState):
+        main(["merge", *batch, *state, "--database", space.database])
+    customers("--web", str(tmp_path / "web.json"), *state)
+    main(["merge", *batch, *state, "--database", space.database])
+    assert published(spark, space) == [("Zoë", 2.0, 3.0), ("Zoë", 7.0, 3.0)]
+
+
+def test_a_landing_can_be_queried_and_loaded_again(spark, space, tmp_path, customers):
+    (tmp_path / "web.json").write_text(json.dumps(RECORDS, indent=2))
+    landing = ["--web", space.path("landing")]
+    customers(*landing, "--url", (tmp_path / "web.json").as_uri())
+    main(["warehouse", *landing, "--engagement", str(tmp_path), "--database", space.database])
+    raw = spark.table(space.table("raw_webapi_transactions"))
+    assert rows_of(raw, "name", "transactions.amount") == [("Zoë", [n]) for n in (1, 2, 3)]
+    customers(*landing)
+    assert published(spark, space) == [("Zoë", 2.0, 3.0)]
+
+
+@pytest.mark.parametrize("options, country", [([], "PEG"), (["--by-header"], "Home")])
+def test_a_file_with_another_header_order_is_reported(spark, space, tmp_path, options, country):
+    header = "Invoice,StockCode,Country,Quantity,InvoiceDate,Price,Customer ID,Description"
+    (tmp_path / "swapped.csv").write_text(f"{header}\n1,P,Home,1,,1,,PEG\n")
+    folders = ["--export-dir", space.path("export"), "--staging-dir", space.path("staging")]
+    main(["retail", "--source", str(tmp_path), *options, *folders, "--database", space.database])
+    main(["compact", "--pending-dir", space.path("pending"), "--database", space.database])
+    assert rows_of(spark.table(space.table("transactions")), "country") == [(country,)]
+    report = spark.read.parquet(space.path("staging/other_headers"))
+    assert rows_of(report, "moved_columns") == [("Description,Country",)]
