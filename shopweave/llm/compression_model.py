@@ -31,7 +31,7 @@ _TOXIC_BYTES, _ORDINARY_BYTES = 32 << 10, 96 << 10
 _STEM_LENGTHS = (4, 5, 6, 7, 64)
 # A stem sets toxic documents apart if odds of toxicity _LIFT times the usual explain where it
 # occurs better than the usual odds do, by a log-likelihood ratio of _EVIDENCE.
-_LIFT, _EVIDENCE = 100, 8.5
+_LIFT, _EVIDENCE = 100, 9.5
 _CACHED_WORDS = 700_000
 # Zstandard stores a frame raw unless it saves several bytes. Padding makes every byte count.
 _PADDING = b"\n" * 24
@@ -82,7 +82,7 @@ def train_dictionaries(texts: pa.ChunkedArray, toxic: np.ndarray) -> Dictionarie
         return Dictionaries(b"", b"")
     toxic_texts = np.bincount(word[in_toxic], minlength=len(vocabulary))
     ordinary_texts = np.bincount(word[~in_toxic], minlength=len(vocabulary))
-    evidence = _stem_evidence(vocabulary, text, word, toxic)
+    evidence = _stem_evidence(vocabulary, toxic_texts, ordinary_texts)
     telling = (evidence > _EVIDENCE) & (toxic_texts > ordinary_texts)
 
     def frames(chosen: np.ndarray) -> list[bytes]:
@@ -148,25 +148,21 @@ def _word_holdings(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.nda
     words = pa.chunked_array(map(arrays.words, texts.chunks), pa.list_(pa.string()))
     numbered = pc.list_flatten(words).combine_chunks().dictionary_encode()
     text = arrays.owners(arrays.list_lengths(words))
-    return numbered.dictionary, *_distinct_pairs(text, numbered.indices.to_numpy())
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left.astype(np.int64) << 32 | right)
+    pairs = np.sort(text << 32 | numbered.indices.to_numpy())
     pairs = pairs[arrays.runs(pairs)[0]]
-    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+    return numbered.dictionary, (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
-def _stem_evidence(
-    vocabulary: pa.Array, text: np.ndarray, word: np.ndarray, toxic: np.ndarray
-) -> np.ndarray:
-    """For each word, the best evidence that one of its stems sets the toxic texts apart."""
-    usual = toxic[text].mean()
+def _stem_evidence(vocabulary: pa.Array, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """For each word, the best evidence that one of its stems sets the toxic texts apart.
+
+    ``toxic`` and ``ordinary`` count the texts of either class that hold each word.
+    """
+    usual = toxic.sum() / (toxic.sum() + ordinary.sum())
     raised = _LIFT * usual / (_LIFT * usual + 1 - usual)
-    votes = np.where(toxic, np.log(raised / usual), np.log((1 - raised) / (1 - usual)))
+    votes = toxic * np.log(raised / usual) + ordinary * np.log((1 - raised) / (1 - usual))
     ended, evidence = pc.binary_join_element_wise(vocabulary, "", " "), np.zeros(len(vocabulary))
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(ended, 0, length).dictionary_encode().indices.to_numpy()
-        holder, stem = _distinct_pairs(text, stems[word])
-        evidence = np.maximum(evidence, np.bincount(stem, votes[holder])[stems])
+        evidence = np.maximum(evidence, np.bincount(stems, votes)[stems])
     return evidence
