@@ -23,9 +23,10 @@ from shopweave.llm.batches import map_groups
 from shopweave.llm.html_blocks import ARTICLE, MAIN, Block, page_blocks
 from shopweave.llm.urls import url_host
 from shopweave.operators.joins import lookup
-from shopweave.workspace import materialize
+from shopweave.workspace import materialize, scratch
 
 _PAGE_END = -1
+_HTML_PER_TASK = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def extract_main_text(
     url_column: str = "url",
     html_column: str = "html",
     repetition: Repetition = Repetition(),
-    shard_bytes: int = 3 << 20,
+    shard_bytes: int = 1 << 19,
 ) -> DataFrame:
     """One row per page: ``page_id``, ``url``, its ``text``, and its ``boilerplate_chars``.
 
@@ -69,11 +70,16 @@ def extract_main_text(
     rows = pages.select(id_column, url_column, html_column).toDF("page_id", "url", "html")
     rows = rows.withColumn("host", url_host("url"))
     size = F.sum(F.zeroifnull(F.octet_length("html")) + 256)
-    hosts = rows.groupBy("host").agg(F.ceil(size / shard_bytes).alias("shards"))
-    large_hosts = materialize(hosts.where("shards > 1"))
+    with scratch(pages.sparkSession) as store:
+        hosts = store(rows.groupBy("host").agg(size.alias("size")))
+        tasks = (hosts.agg(F.sum("size")).first()[0] or 0) // _HTML_PER_TASK
+        shards = hosts.select("host", F.ceil(F.col("size") / shard_bytes).alias("shards"))
+        large_hosts = materialize(shards.where("shards > 1"))
     sharded = lookup(rows, large_hosts, ["host"]).selectExpr(
         *rows.columns, "pmod(xxhash64(page_id, url, html), coalesce(shards, 1)) AS shard"
     )
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    sharded = sharded.repartition(tasks + cores, "host", "shard")
     schema = rows.selectExpr("page_id", "url", "html AS text", "0L AS boilerplate_chars").schema
     return map_groups(sharded, ["host", "shard"], partial(_extract_shard, repetition), schema)
 
