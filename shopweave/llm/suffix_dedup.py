@@ -38,7 +38,7 @@ def mark_repeats(
     text_column: str = "text",
     min_bytes: int = 50,
     passes: int = 4,
-    suffixes_per_bucket: int = 300_000,
+    suffixes_per_bucket: int = 100_000,
 ) -> DataFrame:
     """Each ``row``, as a struct of all its columns, with the ``spans`` of its text that repeat.
 
@@ -139,10 +139,10 @@ def _cut_excerpts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
 def _suffixes(excerpts: DataFrame, width: int, number: int, passes: int) -> DataFrame:
     """The leading bytes, or ``head``, of the suffixes of one pass. Equal heads share a pass."""
     starts = excerpts.selectExpr("doc_id", "place", "excerpt", "explode_outer(suffixes) AS at")
-    heads = starts.selectExpr(
+    own = starts.where(f"pmod(hash(substring(excerpt, at + 1, 8)), {passes}) = {number}")
+    return own.where(f"at + {width} <= length(excerpt)").selectExpr(
         f"substring(excerpt, at + 1, {width}) AS head", "doc_id", "place + at AS place"
     )
-    return heads.where(f"pmod(xxhash64(head), {passes}) = {number} AND length(head) = {width}")
 
 
 def _sort_bucket(bucket: pa.Table, width: int, buckets: int) -> pa.Table:
