@@ -99,7 +99,8 @@ def test_a_failed_write_leaves_the_old_table(spark, space):
 def test_a_stop_while_tables_change_names_is_made_good(
     spark, space, monkeypatch, renames_before_the_stop
 ):
-    table, new, renames, run = space.table("kept"), [("b", 2, None)], [], spark.sql
+    table, renames, run = space.table("kept"), [], spark.sql
+    new = [("b", 2, None), ("c", 3, "50% of a/b"), ("d", 4, " é ")]
     catalog.replace_table(frame(spark, SHAPE, [("a", 1, "x")]), table, ["part"])
 
     def stopping(statement):
