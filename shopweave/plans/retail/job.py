@@ -59,14 +59,16 @@ class RetailJob:
         rows_clean = kept.get["rows"]
         # Spark drops the steps before an empty result from its plan, and their counts with them.
         rows_read = read.get["rows"] if rows_clean else raw.count()
-        published, _, spenders = concurrently(
+        published, _ = concurrently(
             self.spark,
             lambda: self._publish(clean),
             lambda: export_csv(clean, self.export_dir, self.single_file),
-            top_spenders(clean).collect,
         )
-        table_rows, countries = concurrently(
-            self.spark, published.count, top_countries(published).collect
+        table_rows, countries, spenders = concurrently(
+            self.spark,
+            published.count,
+            top_countries(published).collect,
+            top_spenders(published).collect,
         )
         log.info("rows read: %d, clean: %d, in the table: %d", rows_read, rows_clean, table_rows)
         log.info("top countries by lines: %s", dict(countries))
