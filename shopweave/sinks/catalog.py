@@ -75,7 +75,7 @@ def replace_table(
     for absent in set(names) - set(listed):
         _vacate(spark, f"{spark.catalog.getDatabase(qualified(database)).locationUri}/{absent}")
     if names[2] in listed and name not in listed:
-        _take_name(spark, outgoing, table)
+        _rename(spark, outgoing, table)
 
     # Declaring it first puts the files of an unfinished write into the catalog's care.
     rows.limit(0).write.saveAsTable(incoming, "parquet", "overwrite", list(partition_by))
@@ -84,16 +84,16 @@ def replace_table(
 
     if spark.catalog.tableExists(table):
         spark.sql(f"DROP TABLE IF EXISTS {outgoing}")
-        spark.sql(f"ALTER TABLE {table} RENAME TO {outgoing}")
-    _take_name(spark, incoming, table)
+        _rename(spark, table, outgoing)
+    _rename(spark, incoming, table)
     spark.sql(f"DROP TABLE IF EXISTS {outgoing}")
     return spark.table(table)
 
 
-def _take_name(spark: SparkSession, table: str, name: str) -> None:
+def _rename(spark: SparkSession, table: str, name: str) -> None:
     spark.sql(f"ALTER TABLE {table} RENAME TO {name}")
     if partition_columns(spark, name):
-        # A rename in the in-memory catalog loses the partitions whose paths need escaping.
+        # The in-memory catalog moves all files but can leave a partition's recorded path behind.
         with session_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
             spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 

@@ -116,6 +116,16 @@ def test_a_stop_while_tables_change_names_is_made_good(
     assert catalog.list_tables(spark, space.database) == ["kept"]
 
 
+@pytest.mark.parametrize("location", ["{}/plain", "file://{}/with space"])
+def test_every_replacement_keeps_all_of_its_partitions(spark, space, tmp_path, location):
+    catalog.ensure_database(spark, space.name, location.format(tmp_path))
+    for turn in range(3):
+        parts = [None, "plain", "50% of a/b", " é ", str(turn)]
+        rows = [(str(number), turn, part) for number, part in enumerate(parts)]
+        table = catalog.replace_table(frame(spark, SHAPE, rows), f"{space.name}.Kept", ["part"])
+        assert rows_of(table) == rows
+
+
 def test_files_that_belong_to_no_table_are_kept_and_block_nothing(spark, space):
     table, rows = space.table("kept"), [("a", 1, "x")]
     storage.write_file(spark, space.path("warehouse/kept/left over"), b"x")
