@@ -6,7 +6,7 @@ import pytest
 
 from shopweave import storage
 from shopweave.session import session_settings
-from shopweave.workspace import SHARED_FOLDER_SETTING, shared_folder
+from shopweave.workspace import SHARED_FOLDER_SETTING, scratch, shared_folder
 
 
 def session_like(master, folder=None):
@@ -45,3 +45,20 @@ def test_a_note_cut_short_counts_as_absent(spark, tmp_path):
     (tmp_path / "cut").write_text('{"name": "Z')
     notes = [storage.read_note(spark, str(tmp_path / name)) for name in ("whole", "cut", "absent")]
     assert notes == [{"name": "Zoë"}, None, None]
+
+
+def test_overlapping_blocks_of_settings_may_end_in_any_order(spark):
+    key, before = "spark.sql.shuffle.partitions", spark.conf.getAll
+    first, second = session_settings(spark, {key: "3"}), session_settings(spark, {key: "5"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.getAll == before
+
+
+def test_scratch_files_go_with_their_block(spark):
+    with scratch(spark) as store:
+        files = store(spark.range(3)).inputFiles()
+        assert all(storage.exists(spark, name) for name in files)
+    assert files and not any(storage.exists(spark, name) for name in files)
