@@ -51,14 +51,16 @@ PAGE, MAIN, ARTICLE = range(3)
 class Block(NamedTuple):
     """A run of text between block-level tags.
 
-    ``path`` is a hash of the tags and classes that lead to it, ``parent`` numbers the element
-    around its own, and ``zone`` is ``PAGE``, ``MAIN`` or ``ARTICLE``. ``furniture`` says that the
-    markup declares it a menu, advert, comment or the like, or that it is links outside an article.
+    ``path`` is a hash of the tags and classes that lead to it, and ``parent`` holds the numbers of
+    all blocks in the element around its own. ``zone`` is ``PAGE``, ``MAIN`` or ``ARTICLE``.
+    ``furniture`` says that the markup declares it a menu, advert, comment or the like, or that it
+    is links outside an article.
     """
 
+    number: int
     text: str
     path: int
-    parent: int
+    parent: range
     zone: int
     is_title: bool
     furniture: bool
@@ -76,15 +78,16 @@ class _Mark:
 @dataclass(slots=True)
 class _Element:
     tag: str
-    number: int = 0
     path: int = 0
     zone: int = PAGE
     unseen: bool = False
     linked: bool = False
     mark: _Mark | None = None
-    # Positions in the stack of the nearest block element, and the number of the one around that.
+    # The position in the stack of the nearest block element, which may be this one.
     block: int = 0
-    parent: int = 0
+    parent: _Element | None = None
+    first_block: int = 0
+    end_block: int | None = None
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -94,7 +97,7 @@ def page_blocks(html: str | None) -> list[Block]:
     reader.feed((html or "").replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    page_chars = sum(len(block.text) for block, _ in reader.found)
+    page_chars = sum(len(text) for text, _, _ in reader.found)
 
     def is_furniture(mark: _Mark | None) -> bool:
         # A form or a "sidebar-layout" around the title and most of the text is the page itself.
@@ -102,10 +105,14 @@ def page_blocks(html: str | None) -> list[Block]:
             mark.may_wrap_page and mark.has_title and 2 * mark.chars > page_chars
         )
 
-    return [
-        block._replace(furniture=True) if is_furniture(mark) else block
-        for block, mark in reader.found
-    ]
+    blocks = []
+    for number, (text, linked_chars, element) in enumerate(reader.found):
+        around, is_title = element.parent or element, element.tag == "h1"
+        parent = range(around.first_block, around.end_block or len(reader.found))
+        is_menu = element.zone != ARTICLE and not is_title and 2 * linked_chars > len(text)
+        furniture = is_menu or is_furniture(element.mark)
+        blocks.append(Block(number, text, element.path, parent, element.zone, is_title, furniture))
+    return blocks
 
 
 @lru_cache(maxsize=4096)
@@ -119,11 +126,11 @@ def _furniture_words(tag: str, names: str) -> frozenset[str]:
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.found: list[tuple[Block, _Mark | None]] = []
+        self.found: list[tuple[str, int, _Element]] = []
         self.stack = [_Element("")]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
-        self.linked_chars = self.elements = 0
+        self.linked_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCKS
@@ -147,12 +154,10 @@ class _BlockReader(HTMLParser):
         # Highlighted source code has spans of the class "comment".
         unseen |= bool(hints) and not (is_block or self.open_tags["pre"] or self.open_tags["code"])
         linked = outer.linked or tag == "a" and "href" in given
-        self.elements += 1
-        element = _Element(
-            tag, self.elements, outer.path, outer.zone, unseen, linked, outer.mark, outer.block
-        )
+        element = _Element(tag, outer.path, outer.zone, unseen, linked, outer.mark, outer.block)
         if is_block:
-            element.block, element.parent = len(self.stack), self.stack[outer.block].number
+            element.block, element.parent = len(self.stack), self.stack[outer.block]
+            element.first_block = len(self.found)
             element.path = zlib.crc32(f"{tag}.{given.get('class')}".encode(), outer.path)
             if hints:
                 element.mark = _Mark(may_wrap_page=tag == "form" or tag not in _FURNITURE)
@@ -167,9 +172,10 @@ class _BlockReader(HTMLParser):
         while self.open_tags[tag]:
             if self.stack[-1].tag in _BLOCKS:
                 self.end_block()
-            closed = self.stack.pop().tag
-            self.open_tags[closed] -= 1
-            if closed == tag:
+            closed = self.stack.pop()
+            closed.end_block = len(self.found)
+            self.open_tags[closed.tag] -= 1
+            if closed.tag == tag:
                 return
 
     def handle_data(self, data: str) -> None:
@@ -183,11 +189,8 @@ class _BlockReader(HTMLParser):
             return
         if text := " ".join("".join(self.pieces).split()):
             element = self.stack[self.stack[-1].block]
-            is_title = element.tag == "h1"
-            is_menu = element.zone != ARTICLE and not is_title and 2 * self.linked_chars > len(text)
-            block = Block(text, element.path, element.parent, element.zone, is_title, is_menu)
-            self.found.append((block, element.mark))
+            self.found.append((text, self.linked_chars, element))
             if element.mark:
                 element.mark.chars += len(text)
-                element.mark.has_title |= is_title
+                element.mark.has_title |= element.tag == "h1"
         self.pieces, self.linked_chars = [], 0

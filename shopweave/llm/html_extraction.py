@@ -165,13 +165,9 @@ def _repetition(pages: list[list[Block]], rule: Repetition) -> np.ndarray:
 
 
 def _boilerplate(blocks: list[Block], repeated: list[bool], site_wide: list[bool]) -> list[bool]:
-    """Which blocks go. The body is the element whose children hold most of the page's prose."""
+    """Which blocks go, by the rules of :class:`Repetition`."""
     prose = _article([block for block, is_template in zip(blocks, site_wide) if not is_template])
-    chars: Counter[tuple[int, int]] = Counter()
-    for block in prose:
-        if not block.is_title:
-            chars[block.parent, block.path] += len(block.text)
-    body, paragraph = max(chars, key=chars.get, default=(None, None))
+    body, paragraph = _body(prose)
     children = [at for at, block in enumerate(blocks) if block.parent == body] or [-1]
 
     def goes(at: int, block: Block) -> bool:
@@ -184,13 +180,31 @@ def _boilerplate(blocks: list[Block], repeated: list[bool], site_wide: list[bool
 
 
 def _article(blocks: list[Block]) -> list[Block]:
-    """Leave out furniture, and what lies outside the article or main part if the page has one."""
+    """Leave out furniture, and what lies outside the article.
+
+    Where the markup declares none, it runs from the title to the end of the last element that has
+    paragraphs like those of the body.
+    """
     prose = [block for block in blocks if not block.furniture]
     for zone in (ARTICLE, MAIN):
         inside = [block for block in prose if block.zone >= zone]
         if any(block.is_title for block in inside) or 4 * _chars(inside) > _chars(prose):
             return inside
-    return prose
+    _, paragraph = _body(prose)
+    holders = [block.parent for block in prose if paragraph in (None, block.path)]
+    start = min((holder.start for holder in holders), default=0)
+    end = max((holder.stop for holder in holders), default=0)
+    titles = [block.number for block in prose if block.is_title and block.number < end]
+    return [block for block in prose if min([start, *titles[-1:]]) <= block.number < end]
+
+
+def _body(prose: list[Block]) -> tuple[range | None, int | None]:
+    """The element whose like children hold the most text, and the path of those children."""
+    chars: Counter[tuple[range, int]] = Counter()
+    for block in prose:
+        if not block.is_title:
+            chars[block.parent, block.path] += len(block.text)
+    return max(chars, key=chars.get, default=(None, None))
 
 
 def _chars(blocks: list[Block]) -> int:

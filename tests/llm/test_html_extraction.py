@@ -82,6 +82,9 @@ def test_single_pages_are_judged_by_their_markup(spark, chance):
         <aside>More</aside></div><p>Stray</p><footer>End""": "A & B\none é more\ntwo\nx\ny",
         "<form><h1>Title</h1><p>All in a form</p></form>": "Title\nAll in a form",
         "<div><a href=a>One</a> | <a href=b>Two</a></div><table><td>a<td>b</table>": "a\nb",
+        """<div class=a>Offer</div><div class=b><h1>Title</h1></div>
+        <div class=c><p>The first section</p></div><h2>Next</h2><div class=c><p>The second</p></div>
+        <div class=d><p>Nice post</p></div>""": "Title\nThe first section\nNext\nThe second",
         "<pre>x <span class=comment># y</span></pre>": "x # y",
         "</div>1 < 2 <![odd]><p>cut <b>off": "1 < 2\ncut off",
         "<div>" * 5000 + "deep": "deep",
