@@ -48,6 +48,7 @@ def recommend(lines: DataFrame, cutoff: date, model_dir: str, count: int = 10) -
     ratings = checkpoint(coded.select("user", "item", F.log1p("times").alias("rating")))
 
     blocks = 4 + rating_count // _RATINGS_PER_BLOCK
+    # The rank did best in a backtest that lay wholly before the cutoff.
     estimator = ALS(rank=16, maxIter=8, regParam=0.1, implicitPrefs=True, seed=0)
     model = saved_and_reloaded(estimator.setNumBlocks(blocks).fit(ratings), model_dir)
 

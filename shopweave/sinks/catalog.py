@@ -71,19 +71,22 @@ def replace_table(
     database, name = _split_name(spark, table)
     names = [name, f"{name}__incoming", f"{name}__outgoing"]
     table, incoming, outgoing = (qualified(database, each) for each in names)
-    listed = list_tables(spark, database)
-    for absent in set(names) - set(listed):
-        _vacate(spark, f"{spark.catalog.getDatabase(qualified(database)).locationUri}/{absent}")
-    if names[2] in listed and name not in listed:
+    listed = {qualified(database, each) for each in list_tables(spark, database)}
+    home = spark.catalog.getDatabase(qualified(database)).locationUri
+    for each in names:
+        if qualified(database, each) not in listed:
+            _vacate(spark, f"{home}/{each}")
+    if outgoing in listed and table not in listed:
         _rename(spark, outgoing, table)
+        listed ^= {outgoing, table}
+    for unfinished in listed & {incoming, outgoing}:
+        spark.sql(f"DROP TABLE {unfinished}")
 
     # Declaring it first puts the files of an unfinished write into the catalog's care.
-    rows.limit(0).write.saveAsTable(incoming, "parquet", "overwrite", list(partition_by))
-    in_order = rows.select(*map(qualified, spark.table(incoming).columns))
-    clustered(in_order, partition_by if cluster else ()).write.insertInto(incoming)
+    declare_table(spark, incoming, rows.schema, partition_by)
+    append_rows(clustered(rows, partition_by if cluster else ()), incoming)
 
-    if spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE IF EXISTS {outgoing}")
+    if table in listed:
         _rename(spark, table, outgoing)
     _rename(spark, incoming, table)
     spark.sql(f"DROP TABLE IF EXISTS {outgoing}")
@@ -145,7 +148,7 @@ def append_rows(rows: DataFrame, table: str) -> DataFrame:
     spark = rows.sparkSession
     declared = spark.table(table).columns
     require_columns(rows, declared, table, exact=True)
-    rows.select(declared).write.insertInto(table)
+    rows.select(*map(qualified, declared)).write.insertInto(table)
     return spark.table(table)
 
 
