@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from shopweave.workspace import ship_library
 
 # Array code needs some tens of bytes of working memory for each byte of its input.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -26,6 +26,8 @@ def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     cuts = np.arange(count + 1) * len(batch) // count
     for start, end in zip(cuts, cuts[1:]):
         yield from bounded(batch[start:end])
+    # Workers are reused, and the next task may need its memory outside of Arrow's pool.
+    pa.default_memory_pool().release_unused()
 
 
 def batch_function(
@@ -60,6 +62,7 @@ def map_partitions(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if filled := [batch for batch in batches if len(batch)]:
             yield from function(pa.Table.from_batches(filled)).to_batches()
+            pa.default_memory_pool().release_unused()
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(apply, schema)

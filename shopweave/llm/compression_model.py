@@ -12,8 +12,7 @@ logistic curve, fitted on documents that the dictionaries have not seen, weighs
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,47 +20,40 @@ import pyarrow.compute as pc
 import zstandard
 
 from shopweave.llm import arrays
+from shopweave.llm.memo import WordMemo
 
 WINDOW_WORDS = 128
 GAIN_THRESHOLDS = (2, 3, 4, 5, 6)
 MEASURES = 2 * len(GAIN_THRESHOLDS)
 
+_COUNTS = pa.schema({"word": pa.string(), "toxic": pa.int64(), "ordinary": pa.int64()})
 _LEVEL = 9
 _TOXIC_BYTES, _ORDINARY_BYTES = 32 << 10, 96 << 10
 _STEM_LENGTHS = (4, 5, 6, 7, 64)
 # A stem sets toxic documents apart if odds of toxicity _LIFT times the usual explain where it
 # occurs better than the usual odds do, by a log-likelihood ratio of _EVIDENCE.
 _LIFT, _EVIDENCE = 100, 9.5
-_CACHED_WORDS = 700_000
 # Zstandard stores a frame raw unless it saves several bytes. Padding makes every byte count.
 _PADDING = b"\n" * 24
 
 
-@dataclass
 class Dictionaries:
     """The contents of the toxic and the ordinary dictionary."""
 
-    toxic: bytes
-    ordinary: bytes
-    _known: dict[str, int] = field(default_factory=dict, repr=False, compare=False)
-
-    def gains(self, words: Sequence[str]) -> np.ndarray:
-        """By how many bytes the toxic dictionary compresses each word better."""
-        toxic, ordinary = _length_under(self.toxic), _length_under(self.ordinary)
-        gains = list(map(self._known.get, words))
-        for at in [at for at, gain in enumerate(gains) if gain is None]:
-            frame = _frame(words[at])
-            gains[at] = ordinary(frame) - toxic(frame)
-            if len(frame) <= 64 and len(self._known) < _CACHED_WORDS:
-                self._known[words[at]] = gains[at]
-        return np.array(gains, np.int32)
+    def __init__(self, toxic: bytes, ordinary: bytes) -> None:
+        self.toxic, self.ordinary = toxic, ordinary
+        with_toxic, with_ordinary = _length_under(toxic), _length_under(ordinary)
+
+        def gains(words: list[str]) -> list[int]:
+            return [with_ordinary(frame) - with_toxic(frame) for frame in map(_frame, words)]
+
+        self._gains = WordMemo(gains, pa.int32(), max_bytes=12 << 20)
 
     def measure(self, texts: pa.Array) -> np.ndarray:
         """Per text and threshold, how many words reach it: in the worst window, and overall."""
         words = arrays.words(texts)
-        numbered, lengths = words.flatten().dictionary_encode(), arrays.list_lengths(words)
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        gains, ends = self.gains(distinct)[numbered.indices.to_numpy()], np.cumsum(lengths)
+        gains, lengths = self._gains(words.flatten()).to_numpy(), arrays.list_lengths(words)
+        ends = np.cumsum(lengths)
         measures = []
         for threshold in GAIN_THRESHOLDS:
             hits = np.flatnonzero(gains >= threshold)
@@ -76,12 +68,9 @@ class Dictionaries:
 
 def train_dictionaries(texts: pa.ChunkedArray, toxic: np.ndarray) -> Dictionaries:
     """Train both dictionaries. They are empty if no wording sets the toxic texts apart."""
-    vocabulary, text, word = _word_holdings(texts)
-    in_toxic = toxic[text]
-    if in_toxic.all() or not in_toxic.any():
+    vocabulary, toxic_texts, ordinary_texts = _word_counts(texts, toxic)
+    if not toxic_texts.any() or not ordinary_texts.any():
         return Dictionaries(b"", b"")
-    toxic_texts = np.bincount(word[in_toxic], minlength=len(vocabulary))
-    ordinary_texts = np.bincount(word[~in_toxic], minlength=len(vocabulary))
     evidence = _stem_evidence(vocabulary, toxic_texts, ordinary_texts)
     telling = (evidence > _EVIDENCE) & (toxic_texts > ordinary_texts)
 
@@ -143,14 +132,24 @@ def _train(frames: list[bytes], urgency: np.ndarray, size: int) -> bytes:
     return zstandard.train_dictionary(size, frames, k=200, d=6, split_point=1.0).as_bytes()
 
 
-def _word_holdings(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The vocabulary, and a (text, word) pair for each distinct word of each text."""
-    words = pa.chunked_array(map(arrays.words, texts.chunks), pa.list_(pa.string()))
-    numbered = pc.list_flatten(words).combine_chunks().dictionary_encode()
-    text = arrays.owners(arrays.list_lengths(words))
-    pairs = np.sort(text << 32 | numbered.indices.to_numpy())
-    pairs = pairs[arrays.runs(pairs)[0]]
-    return numbered.dictionary, (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+def _word_counts(
+    texts: pa.ChunkedArray, toxic: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The sorted vocabulary, and how many toxic and how many ordinary texts hold each word."""
+    counted = []
+    for some, first in zip(texts.chunks, arrays.offsets_of([len(some) for some in texts.chunks])):
+        words = arrays.words(some)
+        numbered = words.flatten().dictionary_encode()
+        text = first + arrays.owners(arrays.list_lengths(words))
+        pairs = np.sort(text << 32 | numbered.indices.to_numpy())
+        pairs = pairs[arrays.runs(pairs)[0]]
+        cells = 2 * pairs.astype(np.int32) + toxic[pairs >> 32]
+        counts = np.bincount(cells, minlength=2 * len(numbered.dictionary))
+        counted.append(pa.record_batch([numbered.dictionary, counts[1::2], counts[::2]], _COUNTS))
+    grouped = pa.Table.from_batches(counted, _COUNTS).group_by("word", use_threads=False)
+    totals = grouped.aggregate([("toxic", "sum"), ("ordinary", "sum")]).sort_by("word")
+    vocabulary = totals["word"].combine_chunks()
+    return vocabulary, totals["toxic_sum"].to_numpy(), totals["ordinary_sum"].to_numpy()
 
 
 def _stem_evidence(vocabulary: pa.Array, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:

@@ -13,12 +13,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from shopweave.llm import arrays
 from shopweave.llm.batches import map_batches
+from shopweave.llm.memo import WordMemo
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 700_000
-_WORDS_PER_CALL = 4096
-
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, or else in the folder named by ``TOKENIZER_DIR``."""
@@ -73,7 +71,7 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.word_ids = WordMemo(self._ids, pa.binary())
         splitter = self.tokenizer.pre_tokenizer
         added = self.tokenizer.get_added_tokens_decoder().values()
         # The byte-level pattern never joins a word to the white space that follows it.
@@ -94,30 +92,14 @@ class _Encoder:
         else:
             data, offsets = arrays.flat_bytes(texts)
             bounds = _word_bounds(data, offsets)
-            words = arrays.from_bytes(data, bounds, pa.string()).dictionary_encode()
-            encoded = self._remembered(words.dictionary).take(words.indices)
+            encoded = self.word_ids(arrays.from_bytes(data, bounds, pa.string()))
             text_bounds = np.searchsorted(bounds, offsets)
         ids, byte_offsets = arrays.flat_bytes(encoded)
         return ids.view(ID_TYPE), byte_offsets[text_bounds] // ID_TYPE.itemsize
 
-    def _remembered(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self.known.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(missing, self._ids([words[at] for at in missing])):
-            encoded[at] = ids
-            if len(ids) <= 64 and len(self.known) < _CACHED_WORDS:
-                self.known[words[at]] = ids
-        return pa.array(encoded, pa.binary())
-
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for at in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in self.tokenizer.encode_batch_fast(
-                texts[at : at + _WORDS_PER_CALL], add_special_tokens=False
-            )
-        ]
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
 @lru_cache(maxsize=1)

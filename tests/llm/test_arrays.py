@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from shopweave.llm import arrays
 from shopweave.llm.batches import BATCH_BYTES, bounded
+from shopweave.llm.memo import WordMemo
 
 
 def test_words_ignore_case_and_punctuation_and_never_cross_texts():
@@ -22,3 +23,11 @@ def test_batches_are_cut_by_bytes_and_lose_no_row():
 def test_linked_elements_get_the_smallest_of_their_chain():
     left, right = np.array([5, 4, 3, 6]), np.array([4, 3, 1, 2])
     assert arrays.smallest_linked(7, left, right).tolist() == [0, 1, 2, 1, 1, 1, 2]
+
+
+def test_a_memo_computes_its_first_words_once_and_stays_within_its_size():
+    computed = []
+    lengths = WordMemo(lambda words: computed.extend(words) or [*map(len, words)], pa.int8(), 24)
+    for words in (["a", "bb", "a"], [], ["x" * 30, "bb"], ["a", "x" * 30]):
+        assert lengths(pa.array(words, pa.string())).to_pylist() == [*map(len, words)]
+    assert computed == ["a", "bb", "x" * 30, "x" * 30]
