@@ -29,6 +29,8 @@ MEASURES = 2 * len(GAIN_THRESHOLDS)
 _COUNTS = pa.schema({"word": pa.string(), "toxic": pa.int64(), "ordinary": pa.int64()})
 _LEVEL = 9
 _TOXIC_BYTES, _ORDINARY_BYTES = 32 << 10, 96 << 10
+# Keeps one endless word, such as an encoded image, from filling a dictionary.
+_TRAINED_FRAME_BYTES = 128
 _STEM_LENGTHS = (4, 5, 6, 7, 64)
 # A stem sets toxic documents apart if odds of toxicity _LIFT times the usual explain where it
 # occurs better than the usual odds do, by a log-likelihood ratio of _EVIDENCE.
@@ -125,7 +127,8 @@ def _length_under(content: bytes) -> Callable[[bytes], int]:
 
 def _train(frames: list[bytes], urgency: np.ndarray, size: int) -> bytes:
     """A dictionary of the most urgent frames. Too few for the trainer are simply joined."""
-    frames = [frames[at] for at in np.argsort(-urgency, kind="stable")]
+    ranked = (frames[at] for at in np.argsort(-urgency, kind="stable"))
+    frames = [frame[:_TRAINED_FRAME_BYTES] for frame in ranked]
     frames = frames[: np.searchsorted(np.cumsum([len(frame) for frame in frames]), size)]
     if sum(map(len, frames)) < 2048 or len(frames) < 16:
         return b"".join(frames)

@@ -24,6 +24,7 @@ def examples():
     labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(600)]
     texts = [(n, (insulting if toxic else prose)(chance, 60 * 2 ** (n % 5))) for n, toxic in labels]
     texts += [texts[0], (700, None), (701, ""), (None, "no id"), (702, "no label")]
+    texts, labels = [*texts, (703, "blargh" * 20_000)], [*labels, (703, 1)]
     return texts, [*labels, labels[0], (700, 1), (701, 0), (None, 1), (702, None)]
 
 
