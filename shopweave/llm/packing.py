@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopweave.llm.arrays import offsets_of
 from shopweave.llm.batches import batch_function
 from shopweave.operators.ordered import numbered
-from shopweave.workspace import scratch
+from shopweave.workspace import materialize
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -31,15 +31,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     slot for each copy. A length that is null or outside 1 to ``capacity`` is a ``ValueError``.
     Other columns stay, with those of the added names replaced.
     """
-    spark = pieces.sparkSession
-    with scratch(spark) as store:
-        stored = store(pieces)
-        fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-        counts = dict(stored.groupBy(fitting).count().collect())
-        if None in counts:
-            raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
-        wrapped = stored.select(F.struct("*").alias("row"))
-        ranked = numbered(wrapped, ["row.length", "row.doc_id", "row.piece"], "rank")
+    # Only lengths and addresses are ranked, so that token ids cross the network once at most.
+    stored = materialize(pieces.select(F.struct("*").alias("row"))).selectExpr(
+        "row", "struct(_metadata.file_name, _metadata.row_index) AS address"
+    )
+    slim = stored.select("row.length", "row.doc_id", "row.piece", "address")
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(slim.groupBy(fitting).count().collect())
+    if None in counts:
+        raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
     length, per_bin, bins, first_bin, first_offset = _slots(counts, capacity)
     first_rank = offsets_of(per_bin * bins) + 1
@@ -50,9 +50,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         places = [first_bin[slot] + nth_bin, first_offset[slot] + nth_piece * length[slot]]
         return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
-    placed = batch_function(spark, place, "sequence_id long, offset long")("rank")
-    row = F.col("row").withField("sequence_id", placed["sequence_id"])
-    return ranked.select(row.withField("offset", placed["offset"]).alias("row")).select("row.*")
+    placed = batch_function(pieces.sparkSession, place, "sequence_id long, offset long")("rank")
+    places = numbered(slim, slim.columns, "rank").select("address", placed.alias("place"))
+    row = F.col("row").withField("sequence_id", F.col("place.sequence_id"))
+    row = row.withField("offset", F.col("place.offset"))
+    return stored.join(places, "address", "left").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

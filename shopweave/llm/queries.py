@@ -49,14 +49,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Tokenize and pack documents, with a checksum of each piece's ids in place of the ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces of token ids that fit a sequence, each with the CRC-32 of its ids."""
     pieces = token_pieces(documents, tokenizer_file(), SEQUENCE_TOKENS)
-    digested = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return pack_pieces(digested, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def test_a_mix_that_defeats_best_fit_decreasing_is_packed_without_slack(spark):
 
 
 def test_no_pieces_give_no_sequences_and_unfit_ones_are_refused(spark):
-    assert queries.packing_layout(documents(spark, [])).collect() == []
+    assert pack_pieces(queries.checksummed_pieces(documents(spark, []))).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(table(spark, PIECES, [(1, 0, 0), (2, 0, None), (3, 0, 11), (4, 0, 10)]), 10)
 

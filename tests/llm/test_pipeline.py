@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shopweave.llm.tokenizing import ID_TYPE, tokenizer_file
 from shopweave.workspace import materialize
 from tests.comparison import rows_of
 from tests.llm.corpora import prose, table
@@ -54,6 +57,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, space, planted
 
     packed = corpus_pipeline.run(spark, space.folder)
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(docs, "doc_id")
+    ids = b"".join(ids for _, ids in rows_of(packed.where("doc_id = 304"), "piece", "token_ids"))
+    decode = Tokenizer.from_file(tokenizer_file()).decode
+    assert decode(np.frombuffer(ids, ID_TYPE)[:-1].tolist()) == expected[304]
 
 
 def test_empty_tables_pass_through(spark, space):
