@@ -7,14 +7,18 @@ a copy of another, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.llm.decontamination import find_leaks
-from shopweave.llm.queries import packing_layout, read_table, toxicity_model
+from shopweave.llm.packing import pack_pieces
+from shopweave.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_table, toxicity_model
 from shopweave.llm.simhash import drop_near_duplicates
 from shopweave.llm.suffix_dedup import cut_repeats
 from shopweave.llm.toxicity import drop_toxic
+from shopweave.session import build_session
 from shopweave.workspace import materialize, scratch
 
 
@@ -42,8 +46,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return packing_layout(docs)
+    """Cut the documents into pieces of token ids and give each its place in a sequence."""
+    return pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -63,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(packing(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write the packed pieces."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new Parquet folder")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
