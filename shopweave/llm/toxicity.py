@@ -8,16 +8,16 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.llm import compression_model
 from shopweave.llm.batches import batch_function, bounded, map_partitions
 from shopweave.llm.compression_model import MEASURES, Dictionaries, train_dictionaries
-from shopweave.operators.ranking import top_per_group
 from shopweave.workspace import Store, scratch
 
 _FOLDS = 4
+_DRAWN = pa.schema({"hash": pa.int64(), "label": pa.int32(), "weight": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,9 @@ def train_toxicity_model(
         # Each fold is left out of one fit, which then measures it. One more fit sees every text.
         fits = sample.selectExpr("*", f"explode(sequence(0, {_FOLDS})) AS left_out")
         schema = "left_out int, toxic binary, ordinary binary, examples array<double>"
-        fitted = map_partitions(fits.repartitionById(_FOLDS + 1, "left_out"), _fit, schema).collect()
+        tasks = fits.repartitionById(_FOLDS + 1, "left_out")
+        fitted = sorted(map_partitions(tasks, _fit, schema).collect())
 
-    fitted.sort()
     examples = np.array([value for fit in fitted for value in fit.examples])
     label, weight, *measures = examples.reshape(-1, 2 + MEASURES).T
     weight = weight * len(weight) / max(weight.sum(), 1)
@@ -95,14 +95,16 @@ def _sample(
     sizes = texts.selectExpr("doc_id", "hash", "octet_length(text) AS bytes")
     labelled = sizes.join(marks.where("label IN (0, 1)"), "doc_id").where(f"bytes <= {max_bytes}")
     distinct = store(labelled.groupBy("hash", "bytes").agg(F.max("label").alias("label")))
-    in_class = Window.partitionBy("label")
-    drawn = top_per_group(distinct, ["label"], ["hash"], max_texts, "nth")
-    drawn = drawn.withColumn("through", F.sum("bytes").over(in_class.orderBy("hash")))
-    drawn = drawn.where(F.col("through") <= max_bytes)
-    weighted = drawn.join(distinct.groupBy("label").count(), "label").select(
-        "hash", "label", (F.col("count") / F.max("nth").over(in_class)).alias("weight")
-    )
-    return texts.drop("doc_id").join(F.broadcast(weighted), "hash").dropDuplicates(["hash"])
+    drawn = []
+    for label, population in distinct.groupBy("label").count().collect():
+        # Hashes are uniform, so the smallest all lie below a bound that few others get past.
+        bound = min(2**65 * (max_texts + 20) // population - 2**63, 2**63 - 1)
+        in_class = distinct.where((F.col("label") == label) & (F.col("hash") <= bound))
+        first = in_class.orderBy("hash").limit(max_texts).toArrow()
+        hashes = first["hash"].to_numpy()[np.cumsum(first["bytes"]) <= max_bytes].tolist()
+        drawn += [{"hash": h, "label": label, "weight": population / len(hashes)} for h in hashes]
+    chosen = texts.sparkSession.createDataFrame(pa.Table.from_pylist(drawn, _DRAWN))
+    return texts.drop("doc_id").join(F.broadcast(chosen), "hash").dropDuplicates(["hash"])
 
 
 def _fit(sample: pa.Table) -> pa.Table:
