@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
-from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -13,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shopweave.llm.batches import bounded
+from shopweave.llm.batches import bounded, map_batches
 from shopweave.llm.chat_format import read_turns, unescape
-from shopweave.workspace import ship_library
 
 _DIGESTS = """
     n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long
@@ -29,18 +27,25 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. The parts of a
     long conversation are streamed through the digests and never held together.
     """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
+    digests = StructType.fromDDL(_DIGESTS)
+    schema = StructType([*formatted.schema, *digests]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (row for batch in batches for rows in bounded(batch) for row in rows.to_pylist())
-        digests = (_digest(*group) for group in groupby(parts, itemgetter("conv_id")))
-        while rows := list(islice(digests, 4096)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    def digest_whole(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = [row if row["part"] else _digest(row["conv_id"], [row]) for row in batch.to_pylist()]
+        return pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    ship_library(formatted.sparkSession)
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digest, schema)
+    def digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for some in bounded(batch) for row in some.to_pylist())
+        conversations = groupby(rows, lambda row: (row["conv_id"], bool(row["part"])))
+        done = (_digest(key, own) if split else next(own) for (key, split), own in conversations)
+        while finished := list(islice(done, 4096)):
+            yield pa.RecordBatch.from_pylist(finished, arrow_schema)
+
+    # Only the text of conversations that come in several parts is shuffled.
+    begun = map_batches(formatted, digest_whole, schema)
+    in_order = begun.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(digest_parts, schema).select("conv_id", *digests.names)
 
 
 def _digest(conv_id: Any, parts: Iterable[dict[str, Any]]) -> dict[str, Any]:

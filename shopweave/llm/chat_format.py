@@ -39,11 +39,11 @@ def format_conversations(
     trained_role: str = "assistant",
     turns_per_part: int = 1024,
 ) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, its ``text`` and its ``loss_spans``.
+    """One row per conversation: its ``conv_id``, ``part``, ``text`` and ``loss_spans``.
 
     The spans are half-open, counted in code points, and cover the texts of ``trained_role``. A
-    conversation of more than ``turns_per_part`` turns takes several rows, numbered from 0, whose
-    texts add up to the whole, so that no task has to hold it.
+    conversation of more than ``turns_per_part`` turns takes several rows, whose texts add up to
+    the whole, so that no task has to hold it. Their ``part`` counts from 1, and is 0 otherwise.
 
     Turns are ordered by number, null numbers last, and ties by role and text. A repeated row is a
     repeated turn. Null roles and texts are empty, and the rows without an id form one
@@ -57,7 +57,7 @@ def format_conversations(
     sizes = rows.groupBy("conv_id").count()
     long_ones = materialize(sizes.where(F.col("count") > turns_per_part))
     counted = running(matching(rows, long_ones, ["conv_id"]), ["conv_id"], order, {"nth": F.lit(1)})
-    in_parts = counted.selectExpr(*rows.columns, f"(nth - 1) DIV {turns_per_part} AS part")
+    in_parts = counted.selectExpr(*rows.columns, f"ceil(nth / {turns_per_part}) AS part")
     whole = without(rows, long_ones, ["conv_id"]).withColumn("part", F.lit(0))
     listed = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
     parts = whole.unionByName(in_parts).groupBy("conv_id", "part").agg(listed)
