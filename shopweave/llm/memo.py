@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_WORDS_PER_CALL = 4096
+_CALL_WORDS = 4096
 
 
 class WordMemo:
@@ -31,10 +31,8 @@ class WordMemo:
         unknown = numbered.dictionary.filter(source < 0)
         source[source < 0] = len(self._words) + np.arange(len(unknown))
 
-        computed = (
-            self._function(unknown[at : at + _WORDS_PER_CALL].to_pylist())
-            for at in range(0, len(unknown), _WORDS_PER_CALL)
-        )
+        calls = (unknown[at : at + _CALL_WORDS] for at in range(0, len(unknown), _CALL_WORDS))
+        computed = (self._function(some.to_numpy(zero_copy_only=False).tolist()) for some in calls)
         known = self._results
         results = pa.concat_arrays([known, *(pa.array(part, known.type) for part in computed)])
         if self._words.nbytes + unknown.nbytes + results.nbytes <= self._max_bytes:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +18,10 @@ from shopweave.llm.memo import WordMemo
 
 ID_TYPE = np.dtype("<u4")
 
+_STOPS = ".,:;!?"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, or else in the folder named by ``TOKENIZER_DIR``."""
@@ -74,13 +79,13 @@ class _Encoder:
         self.word_ids = WordMemo(self._ids, pa.binary())
         splitter = self.tokenizer.pre_tokenizer
         added = self.tokenizer.get_added_tokens_decoder().values()
-        # The byte-level pattern never joins a word to the white space that follows it.
+        # The byte-level pattern never joins a word to the white space or stop that follows it.
         self.words_are_independent = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self.tokenizer.normalizer is None
-            and all(token.content.split() == [token.content] for token in added)
+            and all(set(token.content).isdisjoint(f" \n{_STOPS}") for token in added)
             and not any(token.rstrip for token in added)
         )
 
@@ -110,11 +115,12 @@ def _encoder(path: str) -> _Encoder:
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The text offsets, and each space or line feed after a character that is surely visible."""
+    """The text offsets, white space after a surely visible character, and stops after letters."""
     visible = (data > 0x20) & (data < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_bound[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_STOP.take(data[1:])
     is_bound[offsets] = True
     return np.flatnonzero(is_bound)
