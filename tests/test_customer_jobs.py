@@ -214,7 +214,8 @@ def test_a_small_batch_leaves_the_other_buckets_unread_and_unchanged(spark, spac
     for file, content in others.items():
         assert file.read_bytes() == b"unreadable"
         file.write_bytes(content)
-    assert len(others) == 9
+    # Three other buckets, each in the table and in the three data sets of the state.
+    assert len(others) == 3 * 4
     assert rows_of(table.rows().groupBy("region", "txn_amount").count()) == [
         ("EAST", 2.0, 1),
         ("NORTH", 1.0, 39),

@@ -215,8 +215,9 @@ def test_inferred_staging_holds_every_list_value_of_both_feeds_once(spark, folde
         ("web", "preferences.channels[]", "preferences_channels"),
     ]:
         expected = f"SELECT source_id, atom ->> '$' AS {column} FROM {{{{json_values}}}}"
+        expected += f" WHERE source = '{source}' AND path = '{path}' AND {column} NOT NULL"
         values = flat.where(F.col("source") == source).select("source_id", column).dropna()
-        assert_matches_sql(values, f"{expected} WHERE source || path = '{source}{path}'", folder)
+        assert_matches_sql(values, expected, folder)
 
 
 def test_setting_up_the_warehouse_again_changes_nothing(spark, space, tmp_path):
