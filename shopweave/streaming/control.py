@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopweave.session import session_settings
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Used wherever the session has no setting of its own.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -44,6 +45,9 @@ class Progress:
         # Stateful shuffles are never coalesced, so the default is one state store per core.
         cores = str(self.spark.sparkContext.defaultParallelism)
         defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+        if self.spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+            # A join then keeps one store per partition instead of four.
+            defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
         return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
 
 

@@ -105,12 +105,13 @@ def raise_alerts(
 
 
 def match_checkouts(
-    web: DataFrame, logs: DataFrame, matches_dir: str, progress: Progress, salts: int = 4
+    web: DataFrame, logs: DataFrame, matches_dir: str, progress: Progress, salts: int = 4096
 ) -> list[StreamingQuery]:
     """Append each transaction once its customer is known to have checked out on the same day.
 
     Both sides are deduplicated before the join, so a match is made once whichever side comes
-    last. State is spread by customer and day, and one day's transactions over ``salts`` keys.
+    last. One customer's transactions of a day are spread over up to ``salts`` keys. A checkout is
+    copied only to the keys that are in use, so quiet days pay nothing for that.
     """
     day, match = ["customer_id", "txn_date"], CHECKOUT_MATCH.names
     purchases = with_txn_date(flat_transactions(web)).select(match).dropna()
@@ -120,13 +121,10 @@ def match_checkouts(
         .select("customer_id", parse_date("session_date").alias("txn_date"))
         .dropna()
     )
-    own_salt = F.pmod(F.hash("txn_id"), F.lit(salts))
-    every_salt = F.explode(F.lit(list(range(salts))))
-    matches = (
-        first_arrivals(purchases, match)
-        .withColumn("salt", own_salt)
-        .join(first_arrivals(checkouts, day).withColumn("salt", every_salt), [*day, "salt"])
-        .select(match)
-    )
+    salted_day = [*day, "salt"]
+    salted = purchases.withColumn("salt", F.pmod(F.xxhash64("txn_id"), F.lit(salts)))
+    in_use = first_arrivals(salted.select(salted_day), salted_day)
+    checked_out = in_use.join(first_arrivals(checkouts, day), day)
+    matches = first_arrivals(salted, match).join(checked_out, salted_day).select(match)
     writer = matches.writeStream.format("parquet").option("path", matches_dir)
     return [progress.start("matches", writer)]

@@ -132,6 +132,21 @@ def test_a_match_waits_for_its_second_side(spark, space, tmp_path, progress, run
     assert matches == [(name, "t1", date(2025, 1, 2)) for name in everyone]
 
 
+def test_a_busy_day_is_spread_over_all_state_stores(spark, space, tmp_path, progress):
+    web = Inbox(spark, tmp_path / "web", WEB_DELIVERY)
+    logs = Inbox(spark, tmp_path / "logs", ENGAGEMENT_DELIVERY)
+    bought = [{"txn_id": f"t{n}", "timestamp": "2025-01-02T10:00:00Z"} for n in range(6000)]
+    visits = [{"date": "2025-01-02", "pages_viewed": ["checkout"]}]
+    logs.receive({"customer_id": "ann", "sessions": visits})
+    for delivered in (bought[:10], bought):
+        web.receive({"customer_id": "ann", "transactions": delivered})
+        await_all(customers.match_checkouts(web.stream, logs.stream, space.folder, progress))
+    matches = spark.read.parquet(space.folder)
+    assert matches.count() == matches.distinct().count() == len(bought)
+    per_task = rows_of(matches.groupBy("_metadata.file_name").count(), "count")
+    assert max(per_task)[0] < 1.5 * len(bought) / spark.sparkContext.defaultParallelism + 50
+
+
 def test_a_csv_line_is_loaded_once(spark, space, tmp_path, progress, run_and_crash):
     (tmp_path / "in").mkdir()
     lines = stream_lines(spark, str(tmp_path / "in"), files_per_batch=5)
