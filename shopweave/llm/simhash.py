@@ -67,13 +67,7 @@ def simhash_groups(
     blank texts are linked like any others. Other columns and rows without an id are left out.
     """
     prints = materialize(fingerprints(documents, id_column, text_column, shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    with scratch(documents.sparkSession) as store:
-        components = connected_components(_links(distinct, max_distance, bucket_size, store))
-    named = lookup(distinct, components, ["node"]).selectExpr(
-        "fingerprint", "coalesce(component, node) AS component_id"
-    )
-    return lookup(prints, named, ["fingerprint"])
+    return lookup(prints, _components(prints, max_distance, bucket_size), ["fingerprint"])
 
 
 def drop_near_duplicates(
@@ -82,18 +76,31 @@ def drop_near_duplicates(
     text_column: str = "text",
     shingle_words: int = 3,
     max_distance: int = 3,
+    bucket_size: int = 512,
 ) -> DataFrame:
     """One row, unchanged, of each of the :func:`simhash_groups`, and all rows without an id.
 
     The row with the smallest id stays, and of several with that id one with the greatest text.
+    Copies only ever meet in a partial aggregate, so a group of any size is no hot key.
     """
-    groups = simhash_groups(documents, id_column, text_column, shingle_words, max_distance)
+    prints = fingerprints(documents, id_column, text_column, shingle_words)
+    staying = _components(prints, max_distance, bucket_size).selectExpr("component_id AS doc_id")
     rows = documents.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row"))
     once = latest(rows.dropna(subset="doc_id"), ["doc_id"], [f"row.{text_column}"])
-    kept = once.join(groups.where("doc_id != component_id"), "doc_id", "left_anti")
+    kept = once.join(staying.distinct(), "doc_id", "left_semi")
     return kept.union(rows.where("doc_id IS NULL")).select("row.*")
 
 
+def _components(prints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """The ``component_id`` of each distinct ``fingerprint``."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    with scratch(prints.sparkSession) as store:
+        components = connected_components(_links(distinct, max_distance, bucket_size, store))
+    return lookup(distinct, components, ["node"]).selectExpr(
+        "fingerprint", "coalesce(component, node) AS component_id"
+    )
+
+
 def _links(distinct: DataFrame, max_distance: int, bucket_size: int, store: Store) -> DataFrame:
     """Edges that connect exactly the fingerprints that chains of close pairs connect.
 

@@ -55,6 +55,15 @@ def test_one_row_of_each_group_stays(spark, chance):
     assert rows_of(kept, "doc_id", "text") == [rows[4], rows[1], rows[2]]
 
 
+def test_the_rows_that_stay_beside_a_flood_of_copies_match_brute_force(spark, chance):
+    original = prose(chance, 300)
+    texts = [edited(chance, original, chance.randint(0, 6)) for _ in range(100)] + [original] * 500
+    rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts))
+    _, groups = groups_by_brute_force(rows)
+    kept = rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id")
+    assert kept == [(doc_id,) for doc_id in sorted(set(groups.values()))]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
 
