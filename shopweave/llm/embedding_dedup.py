@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopweave.functions.text import fingerprint
 from shopweave.llm import arrays
 from shopweave.llm.batches import batch_function, map_groups, stacked
 from shopweave.operators.components import connected_components
@@ -26,6 +25,8 @@ _USABLE = """
     group IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> abs(x) < double('infinity'))
 """
+# 128 bits that stand in for a usable vector and its group.
+_DIGEST = "struct(xxhash64(1, group, vector), xxhash64(2, size(vector), vector, group))"
 
 
 @dataclass(frozen=True)
@@ -106,9 +107,7 @@ def embedding_groups(
     """
     group = F.col(group_column) if group_column else F.lit(True)
     rows = embeddings.select(id_column, group, vector_column).toDF("vec_id", "group", "vector")
-    rows = rows.dropna(subset="vec_id").withColumn(
-        "digest", F.when(F.expr(_USABLE), fingerprint("group", "vector"))
-    )
+    rows = rows.dropna(subset="vec_id").selectExpr("*", f"if({_USABLE}, {_DIGEST}, NULL) AS digest")
     members = materialize(rows.groupBy("vec_id").agg(F.max("digest").alias("digest")))
     copies = members.dropna().groupBy("digest")
     classes = materialize(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))

@@ -58,5 +58,11 @@ def test_odd_vectors_link_with_nothing(spark):
     ]
 
 
+def test_vectors_with_the_same_components_in_another_order_are_no_copies(spark):
+    vectors = [[1.0, 0.0], [0.0, 1.0], [1.0, -0.0], [-1.0, 0.0], [1.0]]
+    found = groups(spark, [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors)])
+    assert [component for _, _, component, _ in found] == [0, 1, 0, 3, 4]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert groups(spark, []) == []
