@@ -14,7 +14,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     On a stream ``dropDuplicates`` has no map-side step: it sends every copy of a key to the one
     task that holds the key's state. Each Arrow batch therefore drops its own repeats first, so a
-    row delivered a million times reaches that task a few hundred times.
+    row delivered a million times reaches that task a few hundred times. A salted ``dropDuplicates``
+    would do that without Python, but shuffles every row twice and doubles the state.
     """
     keys = list(keys)
 
