@@ -79,6 +79,19 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_cogroups(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """A :func:`map_groups` whose function also gets the ``others`` with the group's keys."""
+    ship_library(rows.sparkSession)
+    paired = rows.groupBy(*keys).cogroup(others.groupBy(*keys))
+    return paired.applyInArrow(lambda group, other_group: function(group, other_group), schema)
+
+
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
     return reduce(DataFrame.unionByName, parts)

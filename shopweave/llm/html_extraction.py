@@ -4,49 +4,33 @@ The pages of a host become one stream of markup and word tokens. Its suffix arra
 the substrings that several pages share, and the blocks that those cover are the host's template.
 What is left is unique to its page, and is kept unless the markup shows it to be something other
 than the article: comments and adverts, for instance, differ from page to page.
+
+A host that is too large for a task is dealt into shards with a suffix array each. Their counts of
+pages per substring are added up, so pages that repeat each other need not share a shard.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.llm import arrays
-from shopweave.llm.batches import map_groups
+from shopweave.llm.batches import map_cogroups, map_groups
 from shopweave.llm.html_blocks import ARTICLE, MAIN, Block, page_blocks
+from shopweave.llm.html_repeats import Repetition, SharedSubstrings
 from shopweave.llm.urls import url_host
 from shopweave.operators.joins import lookup
 from shopweave.workspace import materialize, scratch
 
-_PAGE_END = -1
 _HTML_PER_TASK = 8 << 20
-
-
-@dataclass(frozen=True)
-class Repetition:
-    """When repeated text is boilerplate.
-
-    A block is repeated if substrings of ``min_tokens`` or more that occur in several pages cover
-    ``min_cover`` of it. Only pages with a run of ``own_tokens`` found nowhere else are counted, so
-    copies of an article do not turn it into boilerplate.
-
-    Around the body of a page, two such pages are enough. Articles quote each other, so within the
-    body it takes ``site_share`` of the pages and at least ``site_pages``, and the ordinary
-    paragraphs of an ``<article>`` always stay.
-    """
-
-    min_tokens: int = 6
-    min_cover: float = 0.7
-    own_tokens: int = 12
-    site_share: float = 0.8
-    site_pages: int = 4
+_SHARD = ["host", "shard"]
+_TALLY = "substring long, pages long, holders long, host string, shard long"
 
 
 def extract_main_text(
@@ -60,8 +44,9 @@ def extract_main_text(
     """One row per page: ``page_id``, ``url``, its ``text``, and its ``boilerplate_chars``.
 
     The text is the page's remaining blocks in order, joined by line feeds. The count is of the
-    characters that the suffix array removed. A host with more than ``shard_bytes`` of HTML is dealt
-    at random into shards of that size, each of which has pages enough to show the template.
+    characters that the suffix array removed. A host is dealt at random into shards of about
+    ``shard_bytes`` of HTML, and repeats are counted over all of them. Only whether a page is a
+    near copy of another, and so does not count, is judged within its shard.
 
     Null HTML gives empty text, and broken or very long markup is read to its end. A page without
     a host is judged by its markup alone. Each row is returned, whether its id is null or repeated.
@@ -70,98 +55,67 @@ def extract_main_text(
     rows = pages.select(id_column, url_column, html_column).toDF("page_id", "url", "html")
     rows = rows.withColumn("host", url_host("url"))
     size = F.sum(F.zeroifnull(F.octet_length("html")) + 256)
+    cores = pages.sparkSession.sparkContext.defaultParallelism
     with scratch(pages.sparkSession) as store:
         hosts = store(rows.groupBy("host").agg(size.alias("size")))
-        tasks = (hosts.agg(F.sum("size")).first()[0] or 0) // _HTML_PER_TASK
+        tasks = (hosts.agg(F.sum("size")).first()[0] or 0) // _HTML_PER_TASK + cores
         shards = hosts.select("host", F.ceil(F.col("size") / shard_bytes).alias("shards"))
-        large_hosts = materialize(shards.where("shards > 1"))
-    sharded = lookup(rows, large_hosts, ["host"]).selectExpr(
-        *rows.columns, "pmod(xxhash64(page_id, url, html), coalesce(shards, 1)) AS shard"
-    )
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    sharded = sharded.repartition(tasks + cores, "host", "shard")
+        sharded = lookup(rows, materialize(shards.where("shards > 1")), ["host"]).withColumn(
+            "shard", F.expr("pmod(xxhash64(page_id, url, html), coalesce(shards, 1))")
+        )
+        divided = sharded.where("shards > 1 AND host != ''").repartition(tasks, *_SHARD)
+        tallies = store(map_groups(divided, _SHARD, partial(_tally_shard, repetition), _TALLY))
+        totals = materialize(_host_totals(tallies))
     schema = rows.selectExpr("page_id", "url", "html AS text", "0L AS boilerplate_chars").schema
-    return map_groups(sharded, ["host", "shard"], partial(_extract_shard, repetition), schema)
+    sharded, totals = (side.repartition(tasks, *_SHARD) for side in (sharded, totals))
+    return map_cogroups(sharded, totals, _SHARD, partial(_extract_shard, repetition), schema)
 
 
-def repeated_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The part of the suffix array in which neighbours share ``depth`` tokens, and its run sizes.
+def _host_totals(tallies: DataFrame) -> DataFrame:
+    """For each shard, how many ``pages`` of its host hold those of its substrings that repeat."""
+    keys = ["host", "substring"]
+    without_copies = tallies.drop("shard").distinct()
+    totals = without_copies.groupBy(*keys).agg(F.sum("pages").alias("pages"))
+    return lookup(tallies.select(*keys, "shard"), totals.where("pages > 1"), keys, "inner")
 
-    This is prefix doubling with discarding: a suffix leaves the sort once its prefix is unique.
-    Negative tokens equal nothing.
-    """
-    rank, sorted_to = tokens.astype(np.int64), 1
-    while True:
-        step = min(sorted_to, depth - sorted_to)
-        ahead = rank[step:]
-        suffixes = np.flatnonzero((rank[: len(ahead)] >= 0) & (ahead >= 0))
-        keys = rank[suffixes] << 32 | ahead[suffixes]
-        order = np.argsort(keys)
-        _, sizes = arrays.runs(keys[order])
-        suffixes, sizes = suffixes[order[np.repeat(sizes > 1, sizes)]], sizes[sizes > 1]
-        sorted_to += step
-        if sorted_to == depth:
-            return suffixes, sizes
-        rank = np.full(len(tokens), -1)
-        rank[suffixes] = arrays.owners(sizes)
-
-
-def _extract_shard(rule: Repetition, shard: pa.Table) -> pa.Table:
+
+def _tally_shard(rule: Repetition, shard: pa.Table) -> pa.Table:
     pages = [page_blocks(html.as_py()) for html in shard["html"]]
-    counts = np.array([len(blocks) for blocks in pages])
-    repeated, site_wide = _repetition(pages, rule) & bool(shard["host"][0].as_py())
+    substrings = SharedSubstrings(pages, rule)
+    texts, _ = _main_texts(pages, substrings.repeated_blocks())
+    removable = np.array([flag for blocks in pages for flag in _removable(blocks)], bool)
+    tally = substrings.tally(removable, np.array([zlib.crc32(text.encode()) for text in texts]))
+    for key in _SHARD:
+        tally = tally.append_column(key, pa.repeat(shard[key][0], len(tally)))
+    return tally
+
+
+def _extract_shard(rule: Repetition, shard: pa.Table, totals: pa.Table) -> pa.Table:
+    pages = [page_blocks(html.as_py()) for html in shard["html"]]
+    substrings = SharedSubstrings(pages, rule)
+    if len(totals):
+        substrings.adopt(totals)
+    has_host = bool(shard["host"][0].as_py())
+    texts, removed = _main_texts(pages, substrings.repeated_blocks() & has_host)
+    extracted = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    return extracted.append_column("boilerplate_chars", pa.array(removed, pa.int64()))
+
+
+def _main_texts(pages: list[list[Block]], flags: np.ndarray) -> tuple[list[str], list[int]]:
+    """The text of each page, and how many characters it loses as boilerplate."""
     texts, removed = [], []
-    for blocks, first in zip(pages, arrays.offsets_of(counts)):
-        own = slice(first, first + len(blocks))
-        boilerplate = _boilerplate(blocks, repeated[own].tolist(), site_wide[own].tolist())
+    for blocks, first in zip(pages, arrays.offsets_of([len(blocks) for blocks in pages])):
+        boilerplate = _boilerplate(blocks, *flags[:, first : first + len(blocks)].tolist())
         unique = [block for block, covered in zip(blocks, boilerplate) if not covered]
         texts.append("\n".join(block.text for block in _article(unique)))
         removed.append(_chars(blocks) - _chars(unique))
-    extracted = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-    return extracted.append_column("boilerplate_chars", pa.array(removed, pa.int64()))
+    return texts, removed
 
 
-def _token_stream(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens, and each block's start and length: its opening markup, words and closing."""
-    blocks = [block for page in pages for block in page]
-    words = pc.split_pattern(pa.array([block.text for block in blocks], pa.string()), " ")
-    numbered = words.flatten().dictionary_encode()
-    lengths = arrays.list_lengths(words) + 2
-    starts = arrays.offsets_of(lengths)[:-1] + arrays.owners([len(page) for page in pages])
-    markup = np.unique([block.path for block in blocks], return_inverse=True)[1]
-
-    tokens = np.full(lengths.sum() + len(pages), _PAGE_END)
-    tokens[arrays.ranges(starts + 1, lengths - 2)] = numbered.indices.to_numpy()
-    tokens[starts] = len(numbered.dictionary) + 2 * markup
-    tokens[starts + lengths - 1] = tokens[starts] + 1
-    return tokens, starts, lengths
-
-
-def _repetition(pages: list[list[Block]], rule: Repetition) -> np.ndarray:
-    """Two flags per block: whether several pages repeat it, and whether the whole site does."""
-    tokens, starts, lengths = _token_stream(pages)
-    page_of = np.cumsum(tokens == _PAGE_END)
-    suffixes, sizes = repeated_suffixes(tokens, rule.min_tokens)
-    substring = arrays.owners(sizes)
-    holdings = np.sort(substring * len(pages) + page_of[suffixes])
-    held, holder = np.divmod(holdings[arrays.runs(holdings)[0]], len(pages))
-
-    def covered(counted: np.ndarray, min_pages: float) -> np.ndarray:
-        found = suffixes[(np.bincount(held, counted[holder], len(sizes)) >= min_pages)[substring]]
-        return arrays.covered(found, found + rule.min_tokens, len(tokens))
-
-    is_prose = np.array([not block.furniture for page in pages for block in page], bool)
-    prose = arrays.covered(starts[is_prose], (starts + lengths)[is_prose], len(tokens))
-    own = prose & ~covered(np.ones(len(pages)), 2)
-    firsts, run_lengths = arrays.runs(own)
-    is_distinct = np.zeros(len(pages))
-    is_distinct[page_of[firsts[own[firsts] & (run_lengths >= rule.own_tokens)]]] = 1
-
-    flags = []
-    for min_pages in (2, max(rule.site_pages, rule.site_share * is_distinct.sum())):
-        so_far = arrays.offsets_of(covered(is_distinct, min_pages))
-        flags.append(so_far[starts + lengths] - so_far[starts] >= rule.min_cover * lengths)
-    return np.array(flags)
+def _removable(blocks: list[Block]) -> list[bool]:
+    """All blocks but the ordinary paragraphs of an ``<article>``, which stay whoever holds them."""
+    _, paragraph = _body(_article(blocks))
+    return [block.zone != ARTICLE or block.path != paragraph for block in blocks]
 
 
 def _boilerplate(blocks: list[Block], repeated: list[bool], site_wide: list[bool]) -> list[bool]:

@@ -12,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shopweave.llm import queries
-from shopweave.llm.html_extraction import extract_main_text, repeated_suffixes
+from shopweave.llm.html_extraction import extract_main_text
+from shopweave.llm.html_repeats import repeated_suffixes
 from tests.comparison import data_dir, rows_of
 from tests.llm.corpora import edited, prose, table
 
@@ -41,7 +42,7 @@ def test_the_suffix_array_groups_equal_substrings_in_order(tokens, depth):
     assert found == [starts for _, starts in sorted(places.items()) if len(starts) > 1]
 
 
-@pytest.mark.parametrize("shard_bytes", [30_000, 1 << 20])
+@pytest.mark.parametrize("shard_bytes", [100, 3_000, 30_000, 1 << 20])
 def test_a_template_without_telling_markup_is_found_by_repetition(spark, chance, shard_bytes):
     slogan, appeal, legal, quoted = (prose(chance, 20) for _ in range(4))
     articles = [
@@ -61,14 +62,36 @@ def test_a_template_without_telling_markup_is_found_by_repetition(spark, chance,
     assert texts_of(spark, pages + elsewhere, shard_bytes=shard_bytes) == [*articles, slogan]
 
 
-def test_an_article_loses_the_site_s_box_and_keeps_its_paragraphs(spark, chance):
+@pytest.mark.parametrize("shard_bytes", [100, 5_000, 1 << 20])
+def test_two_pages_of_a_host_are_enough_unless_they_are_copies(spark, chance, shard_bytes):
+    notice, lead = prose(chance, 20), prose(chance, 20)
+    articles = [f"{prose(chance, 60)}\n{prose(chance, 60)}" for _ in range(60)]
+    bodies = [f"<div>{paragraphs(article)}</div>" for article in articles]
+    for n, opening in enumerate([f"{notice} one", f"{notice} two", lead]):
+        bodies[n] = f"<h1>Title {n}</h1><div><div>{opening}</div></div>{bodies[n]}"
+    expected = [f"Title {n}\n{articles[n]}" for n in (0, 1)]
+    expected += [f"Title 2\n{lead}\n{articles[2]}", *articles[3:]]
+    pages = [(f"http://site.example/{n}", body) for n, body in enumerate([*bodies, bodies[2]])]
+    assert texts_of(spark, pages, shard_bytes=shard_bytes) == [*expected, expected[2]]
+
+
+def test_a_quotation_that_fills_one_shard_is_not_taken_for_the_template(spark, chance):
+    quoted = prose(chance, 30)
+    endings = [quoted if n % 2 else prose(chance, 30) for n in range(300)]
+    articles = [f"{prose(chance, 50)}\n{ending}" for ending in endings]
+    pages = [(f"http://site.example/{n}", paragraphs(text)) for n, text in enumerate(articles)]
+    assert texts_of(spark, pages, shard_bytes=4_000) == articles
+
+
+@pytest.mark.parametrize("shard_bytes", [100, 1 << 20])
+def test_an_article_loses_the_site_s_box_and_keeps_its_paragraphs(spark, chance, shard_bytes):
     appeal, credit = prose(chance, 12), prose(chance, 12)
     articles = [f"{prose(chance, 50)}\n{credit}" for _ in range(8)]
     pages = [
         (f"http://site.example/{n}", f"<article>{paragraphs(article)}<div>{appeal}</div></article>")
         for n, article in enumerate(articles)
     ]
-    assert texts_of(spark, pages) == articles
+    assert texts_of(spark, pages, shard_bytes=shard_bytes) == articles
 
 
 def test_single_pages_are_judged_by_their_markup(spark, chance):
@@ -105,6 +128,8 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
         (1, "text"),
     ]
     assert texts_of(spark, []) == []
+    blank = [("s://a", None), ("s://a", ""), ("s://a", "<p>"), ("s://a", "word")]
+    assert texts_of(spark, blank, shard_bytes=1) == ["", "", "", "word"]
 
 
 def test_the_sample_pages_give_their_articles(spark):
