@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by the part that they play.
@@ -45,6 +45,25 @@ _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# What stands between a tag's name and its end. Only a quoted value may hold a ">".
+_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+# Markup that is cut off runs to the end of the page, so no text is scanned twice.
+_MARKUP = re.compile(
+    rf"""<(?:
+        (?P<raw>script|style|textarea|title|iframe|noembed|noframes)(?=[\s/>]){_IN_TAG}(?<!/)>
+            .*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)      # an element that holds no tags
+      | (?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_IN_TAG})>?
+      | !--(?:-?>|.*?(?:--!?>|\Z))                      # a comment
+      | [!?/][^>]*+>?                                   # a declaration
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# Longer attributes, such as embedded images, are too rare and too large to remember.
+_REMEMBERED_CHARS = 256
+
 PAGE, MAIN, ARTICLE = range(3)
 
 
@@ -66,6 +85,17 @@ class Block(NamedTuple):
     furniture: bool
 
 
+class _StartTag(NamedTuple):
+    """What a start tag says about its element. ``hints`` are the words that name furniture."""
+
+    hints: frozenset[str]
+    unseen: bool
+    is_link: bool
+    is_main: bool
+    is_article: bool
+    path_step: bytes
+
+
 @dataclass(slots=True)
 class _Mark:
     """An element that looks like furniture, and the text that no such element inside it holds."""
@@ -93,10 +123,7 @@ class _Element:
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    # Older parsers reject marked sections that they do not know, where browsers skip them.
-    reader.feed((html or "").replace("<![", "<!-["))
-    reader.close()
-    reader.end_block()
+    reader.read(html or "")
     page_chars = sum(len(text) for text, _, _ in reader.found)
 
     def is_furniture(mark: _Mark | None) -> bool:
@@ -115,62 +142,90 @@ def page_blocks(html: str | None) -> list[Block]:
     return blocks
 
 
-@lru_cache(maxsize=4096)
-def _furniture_words(tag: str, names: str) -> frozenset[str]:
-    if tag in ("html", "body", "main"):
-        return frozenset()
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))}
-    return frozenset(words & _FURNITURE_WORDS | {tag} & _FURNITURE)
+def _start_tag(tag: str, attributes: str) -> _StartTag:
+    given = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    hints = {tag} & _FURNITURE
+    if tag not in ("html", "body", "main"):
+        for key in given.keys() & {"class", "id", "role"}:
+            words = _NAME_WORD.findall(_DESCRIPTIVE.sub("", given[key]))
+            hints |= _FURNITURE_WORDS.intersection(map(str.lower, words))
+    hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+    return _StartTag(
+        frozenset(hints),
+        unseen=hidden or tag in _UNSEEN,
+        is_link=tag == "a" and "href" in given,
+        is_main=tag == "main" or given.get("role") == "main",
+        is_article=tag == "article" or given.get("itemprop") == "articleBody",
+        path_step=f"{tag}.{given.get('class')}".encode(),
+    )
+
+
+_remembered_start_tag = lru_cache(maxsize=16384)(_start_tag)
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
         self.found: list[tuple[str, int, _Element]] = []
         self.stack = [_Element("")]
-        self.open_tags: Counter[str] = Counter()
+        self.open_tags: defaultdict[str, int] = defaultdict(int)
         self.pieces: list[str] = []
         self.linked_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BLOCKS
+    def read(self, html: str) -> None:
+        """Follow the tags and the text between them from the start of a page to its end."""
+        parts = _MARKUP.split(_DECIMAL_REFERENCE.sub(r"&#\1", html))
+        self.add_text(parts[0])
+        for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
+            if tag:
+                tag = tag.lower()
+                if tag[0] == "/":
+                    self.close(tag[1:])
+                else:
+                    self.open(tag, attributes)
+                    if attributes.endswith(('"/', "'/", " /")) or attributes == "/":
+                        self.close(tag)
+            if text:
+                self.add_text(text)
+        self.end_block()
+
+    def open(self, tag: str, attributes: str) -> None:
+        stack, is_block = self.stack, tag in _BLOCKS
         if is_block:
             self.end_block()
             ended = _ENDED_BY.get(tag, ())
-            while (open_tag := self.stack[self.stack[-1].block].tag) == "p" or open_tag in ended:
-                self.handle_endtag(open_tag)
+            while (open_tag := stack[stack[-1].block].tag) == "p" or open_tag in ended:
+                self.close(open_tag)
         if tag in _VOID:
             if tag == "br":
-                self.handle_data(" ")
+                self.add_text(" ")
             return
 
-        outer, given = self.stack[-1], dict(attrs)
-        names = " ".join(given.get(key) or "" for key in ("class", "id", "role")) if attrs else ""
-        hints = _furniture_words(tag, names)
-        if outer.zone == ARTICLE:
+        describe = _remembered_start_tag if len(attributes) <= _REMEMBERED_CHARS else _start_tag
+        hints, unseen, is_link, is_main, is_article, path_step = describe(tag, attributes)
+        outer = stack[-1]
+        if hints and outer.zone == ARTICLE:
             hints -= {"header"}
-        hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style") or ""))
-        unseen = outer.unseen or hidden or tag in _UNSEEN
         # Highlighted source code has spans of the class "comment".
-        unseen |= bool(hints) and not (is_block or self.open_tags["pre"] or self.open_tags["code"])
-        linked = outer.linked or tag == "a" and "href" in given
+        if hints and not (is_block or self.open_tags["pre"] or self.open_tags["code"]):
+            unseen = True
+        unseen, linked = outer.unseen or unseen, outer.linked or is_link
         element = _Element(tag, outer.path, outer.zone, unseen, linked, outer.mark, outer.block)
         if is_block:
-            element.block, element.parent = len(self.stack), self.stack[outer.block]
+            element.block, element.parent = len(stack), stack[outer.block]
             element.first_block = len(self.found)
-            element.path = zlib.crc32(f"{tag}.{given.get('class')}".encode(), outer.path)
+            element.path = zlib.crc32(path_step, outer.path)
             if hints:
                 element.mark = _Mark(may_wrap_page=tag == "form" or tag not in _FURNITURE)
-            elif tag == "main" or given.get("role") == "main":
+            elif is_main:
                 element.zone, element.mark = max(outer.zone, MAIN), None
-            if tag == "article" or given.get("itemprop") == "articleBody":
+            if is_article:
                 element.zone = ARTICLE
-        self.stack.append(element)
+        stack.append(element)
         self.open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         while self.open_tags[tag]:
-            if self.stack[-1].tag in _BLOCKS:
+            if self.pieces and self.stack[-1].tag in _BLOCKS:
                 self.end_block()
             closed = self.stack.pop()
             closed.end_block = len(self.found)
@@ -178,11 +233,11 @@ class _BlockReader(HTMLParser):
             if closed.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self.stack[-1].unseen:
-            self.pieces.append(data)
+            self.pieces.append(unescape(text))
             if self.stack[-1].linked:
-                self.linked_chars += len(data.strip())
+                self.linked_chars += len(self.pieces[-1].strip())
 
     def end_block(self) -> None:
         if not self.pieces:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -82,9 +83,9 @@ def _host_totals(tallies: DataFrame) -> DataFrame:
 def _tally_shard(rule: Repetition, shard: pa.Table) -> pa.Table:
     pages = [page_blocks(html.as_py()) for html in shard["html"]]
     substrings = SharedSubstrings(pages, rule)
-    texts, _ = _main_texts(pages, substrings.repeated_blocks())
-    removable = np.array([flag for blocks in pages for flag in _removable(blocks)], bool)
-    tally = substrings.tally(removable, np.array([zlib.crc32(text.encode()) for text in texts]))
+    flags = substrings.repeated_blocks()
+    digests = np.array([zlib.crc32(text.encode()) for text in _main_texts(pages, flags)[0]])
+    tally = substrings.tally(_removable(pages, flags), digests)
     for key in _SHARD:
         tally = tally.append_column(key, pa.repeat(shard[key][0], len(tally)))
     return tally
@@ -94,7 +95,7 @@ def _extract_shard(rule: Repetition, shard: pa.Table, totals: pa.Table) -> pa.Ta
     pages = [page_blocks(html.as_py()) for html in shard["html"]]
     substrings = SharedSubstrings(pages, rule)
     if len(totals):
-        substrings.adopt(totals)
+        substrings.adopt(_removable(pages, substrings.repeated_blocks()), totals)
     has_host = bool(shard["host"][0].as_py())
     texts, removed = _main_texts(pages, substrings.repeated_blocks() & has_host)
     extracted = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
@@ -104,24 +105,38 @@ def _extract_shard(rule: Repetition, shard: pa.Table, totals: pa.Table) -> pa.Ta
 def _main_texts(pages: list[list[Block]], flags: np.ndarray) -> tuple[list[str], list[int]]:
     """The text of each page, and how many characters it loses as boilerplate."""
     texts, removed = [], []
-    for blocks, first in zip(pages, arrays.offsets_of([len(blocks) for blocks in pages])):
-        boilerplate = _boilerplate(blocks, *flags[:, first : first + len(blocks)].tolist())
+    for blocks, repeated, site_wide in _page_by_page(pages, flags):
+        boilerplate = _boilerplate(blocks, repeated, site_wide)
         unique = [block for block, covered in zip(blocks, boilerplate) if not covered]
         texts.append("\n".join(block.text for block in _article(unique)))
         removed.append(_chars(blocks) - _chars(unique))
     return texts, removed
 
 
-def _removable(blocks: list[Block]) -> list[bool]:
+def _removable(pages: list[list[Block]], flags: np.ndarray) -> np.ndarray:
     """All blocks but the ordinary paragraphs of an ``<article>``, which stay whoever holds them."""
-    _, paragraph = _body(_article(blocks))
-    return [block.zone != ARTICLE or block.path != paragraph for block in blocks]
+    removable = []
+    for blocks, _, site_wide in _page_by_page(pages, flags):
+        _, paragraph = _own_body(blocks, site_wide)
+        removable += [block.zone != ARTICLE or block.path != paragraph for block in blocks]
+    return np.array(removable, bool)
+
+
+def _page_by_page(
+    pages: list[list[Block]], flags: np.ndarray
+) -> Iterator[tuple[list[Block], list[bool], list[bool]]]:
+    for blocks, first in zip(pages, arrays.offsets_of([len(blocks) for blocks in pages])):
+        yield blocks, *flags[:, first : first + len(blocks)].tolist()
+
+
+def _own_body(blocks: list[Block], site_wide: list[bool]) -> tuple[range | None, int | None]:
+    """The :func:`_body` of a page without the blocks that its whole site has."""
+    return _body(_article([block for block, common in zip(blocks, site_wide) if not common]))
 
 
 def _boilerplate(blocks: list[Block], repeated: list[bool], site_wide: list[bool]) -> list[bool]:
     """Which blocks go, by the rules of :class:`Repetition`."""
-    prose = _article([block for block, is_template in zip(blocks, site_wide) if not is_template])
-    body, paragraph = _body(prose)
+    body, paragraph = _own_body(blocks, site_wide)
     children = [at for at, block in enumerate(blocks) if block.parent == body] or [-1]
 
     def goes(at: int, block: Block) -> bool:

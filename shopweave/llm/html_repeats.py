@@ -72,11 +72,8 @@ class SharedSubstrings:
         ``holders`` is the sum of those pages' digests, by which another tally's copies of the same
         pages can be told. The null substring stands for the empty one, which all pages hold.
         """
-        reach, page_ends = self._rule.min_tokens - 1, np.flatnonzero(self._tokens == _PAGE_END)
-        touching = self._spanned(self._starts[blocks] - reach, self._ends[blocks])
-        cut_off = self._spanned(page_ends - reach, page_ends + 1)
-        places = np.flatnonzero(touching & ~cut_off & (self._counts > 0))
-        substrings, firsts = np.unique(self._digests()[places], return_index=True)
+        places = self._touching(blocks)
+        substrings, firsts = np.unique(self._digests(places), return_index=True)
         places, counted = places[firsts], page_digests * self._is_distinct
         return pa.table(
             {
@@ -86,10 +83,12 @@ class SharedSubstrings:
             }
         )
 
-    def adopt(self, totals: pa.Table) -> None:
+    def adopt(self, blocks: np.ndarray, totals: pa.Table) -> None:
         """Go by the ``pages`` that a whole host has for each ``substring`` of a :meth:`tally`."""
-        found = pc.index_in(pa.array(self._digests()), totals["substring"].combine_chunks())
-        self._counts = np.maximum(self._counts, totals["pages"].take(found).fill_null(0).to_numpy())
+        places = self._touching(blocks)
+        found = pc.index_in(pa.array(self._digests(places)), totals["substring"].combine_chunks())
+        in_host = totals["pages"].take(found).fill_null(0).to_numpy()
+        self._counts[places] = np.maximum(self._counts[places], in_host)
         everywhere = totals["pages"].filter(totals["substring"].is_null())
         self._distinct_pages = max([self._distinct_pages, *everywhere.to_pylist()])
 
@@ -100,13 +99,21 @@ class SharedSubstrings:
         totals[self._suffixes] = np.repeat(shared, self._sizes)
         return totals
 
-    def _digests(self) -> np.ndarray:
-        """For each token, a hash of its substring that does not depend on the other pages."""
-        names = self._names.cast(pa.binary()).to_pylist()
-        hashes = np.array([*map(xxhash.xxh64_intdigest, names), 0], np.uint64)[self._tokens]
-        digests = np.zeros(len(hashes), np.uint64)
-        for step in range(self._rule.min_tokens):
-            digests = arrays.scrambled(digests ^ np.roll(hashes, -step))
+    def _touching(self, blocks: np.ndarray) -> np.ndarray:
+        """Where the substrings start that lie within a page and touch one of the marked blocks."""
+        reach, page_ends = self._rule.min_tokens - 1, np.flatnonzero(self._tokens == _PAGE_END)
+        touching = self._spanned(self._starts[blocks] - reach, self._ends[blocks])
+        return np.flatnonzero(touching & ~self._spanned(page_ends - reach, page_ends + 1))
+
+    def _digests(self, places: np.ndarray) -> np.ndarray:
+        """Hashes of the substrings at these places that do not depend on the other pages."""
+        tokens = self._tokens[places + np.arange(self._rule.min_tokens)[:, None]]
+        used, hashes = np.unique(tokens), np.zeros(len(self._names), np.uint64)
+        names = self._names.take(used).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes[used] = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64)
+        digests = np.zeros(len(places), np.uint64)
+        for following in hashes[tokens]:
+            digests = arrays.scrambled(digests ^ following)
             digests ^= digests >> np.uint64(29)
         return digests.view(np.int64)
 

@@ -110,6 +110,10 @@ def test_single_pages_are_judged_by_their_markup(spark, chance):
         <div class=d><p>Nice post</p></div>""": "Title\nThe first section\nNext\nThe second",
         "<pre>x <span class=comment># y</span></pre>": "x # y",
         "</div>1 < 2 <![odd]><p>cut <b>off": "1 < 2\ncut off",
+        "<P TITLE='a>b'>a<svg/>b<SCRIPT src='s'/>c<Style>q</STYLE >d<!-->e<b": "abcde",
+        "<p>kept<script>never <p>closed": "kept",
+        "<p>start" + '<a b="' * 50_000: "start",
+        f"<p>&#{'0' * 5000}65;&#{'1' * 5000};": "A\ufffd",
         "<div>" * 5000 + "deep": "deep",
         f"<p>{long_text}": long_text,
         "<nav>only a menu</nav>": "",
