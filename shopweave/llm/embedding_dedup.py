@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 from shopweave.llm import arrays
 from shopweave.llm.batches import batch_function, map_groups, stacked
 from shopweave.operators.components import connected_components
-from shopweave.operators.joins import lookup, stitch
-from shopweave.workspace import materialize, scratch
+from shopweave.operators.joins import lookup, stitch, without
+from shopweave.workspace import Store, materialize, scratch
 
 # Vectors are compared within a space: their group and their number of components.
 _SPACE = ["group", "dimensions"]
 # A leaf is its tree's number above the bits of its path.
 _PATH_BITS = 48
-_DIRECTIONS_PER_LEVEL = 64
+_ROOT = 1
+# Each tree has directions of its own, so that the trees miss a pair independently.
+_DIRECTIONS_PER_LEVEL = 8
+_LEAVES_AT_ONCE = 4096
 _USABLE = """
     group IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> abs(x) < double('infinity'))
@@ -33,55 +37,76 @@ _DIGEST = "struct(xxhash64(1, group, vector), xxhash64(2, size(vector), vector,
 class Forest:
     """The shape of the search.
 
-    Each node splits its vectors by a random plane through the centre of their space, and a tree
-    is deep enough for leaves of about ``leaf_size``. Vectors within ``spill`` standard deviations
-    of a plane go to both sides. Among evenly spread vectors, a pair at cosine 0.93 survives one
-    level with probability 0.94, so eight trees find 95% of such pairs even 20 levels down.
-    Tightly clustered spaces need more trees.
+    Each node splits its unit vectors by a random plane through the origin, and a tree is deep
+    enough for evenly spread vectors to make leaves of about ``leaf_size``. A vector whose Gaussian
+    projection is within ``spill`` times the link radius, ``sqrt(2 - 2 * min_cosine)``, goes to both
+    sides. The chance that a plane parts a pair thus depends on their angle alone, however the other
+    vectors lie. A space gets as many trees as its depth needs to miss a pair at ``min_cosine`` with
+    a probability of at most ``miss_chance``. Closer pairs are missed far less often.
 
-    A leaf that outgrows ``tile_size`` is compared tile by tile in separate tasks, and
-    ``trees_per_pass`` bounds how many copies of the vectors are shuffled at a time.
+    Near copies stay together. A leaf that outgrows ``tile_size`` is compared tile by tile in
+    separate tasks, and a space whose tiled leaves hold more pairs than itself is left unsplit.
+    ``trees_per_pass`` bounds how many trees are shuffled at a time.
     """
 
-    trees: int = 8
+    miss_chance: float = 1e-6
     leaf_size: int = 512
-    spill: float = 0.1
+    spill: float = 0.27
     tile_size: int = 1024
     trees_per_pass: int = 2
     seed: int = 0
 
-    def leaves(self, vectors: pa.Array, centres: pa.Array, populations: pa.Array) -> pa.Array:
+    def trees(self, min_cosine: float, population: int) -> int:
+        """How many trees a space of the given population needs."""
+        missed = 1 - self._survival(min_cosine) ** self._depth(population)
+        return math.ceil(math.log(self.miss_chance, missed)) if missed > 0 else 1
+
+    def leaves(self, min_cosine: float, vectors: pa.Array, populations: pa.Array) -> pa.Array:
         """The leaves, in all trees, of each vector of a space of the given population."""
+        sizes, size = np.unique(populations.to_numpy(), return_inverse=True)
+        depths = np.array([self._depth(population) for population in sizes])[size]
         dimensions = arrays.list_lengths(vectors)
-        depths = np.ceil(np.log2(populations.to_numpy() / self.leaf_size)).clip(min=0)
         found = []
-        for width in np.unique(dimensions):
-            rows = np.flatnonzero(dimensions == width)
-            centre = _matrix(centres.take(rows))
-            spread = np.sqrt((1 - (centre**2).sum(axis=1, keepdims=True)).clip(min=1e-12))
-            points = (_unit_rows(vectors.take(rows)) - centre) / spread
-            point, leaf = self._descend(points, depths[rows])
+        for width, depth in set(zip(dimensions.tolist(), depths.tolist())):
+            rows = np.flatnonzero((dimensions == width) & (depths == depth))
+            trees = self.trees(min_cosine, sizes[size[rows[0]]])
+            points = _unit_rows(vectors.take(rows))
+            point, leaf = self._descend(points, trees, depth, self._margin(min_cosine))
             found.append((rows[point], leaf))
         row, leaf = map(np.concatenate, zip(*found))
         offsets = arrays.offsets_of(np.bincount(row, minlength=len(vectors)))
         return arrays.lists(offsets, leaf[np.argsort(row)])
 
-    def _descend(self, points: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        point, tree = np.divmod(np.arange(len(points) * self.trees), self.trees)
-        node = np.ones(len(point), np.int64)
-        # A point close to the centre is close to every plane and would spill into every leaf.
-        margins = self.spill * np.linalg.norm(points, axis=1).clip(max=1)
-        pool = max(_DIRECTIONS_PER_LEVEL, self.trees)
-        for level in range(int(depths.max())):
+    def _depth(self, population: int) -> int:
+        return math.ceil(math.log2(max(population / self.leaf_size, 1)))
+
+    def _margin(self, min_cosine: float) -> float:
+        return self.spill * math.sqrt(max(2 - 2 * min_cosine, 0))
+
+    def _survival(self, min_cosine: float) -> float:
+        """A lower bound on the chance that a pair at ``min_cosine`` shares a side of a plane."""
+        # A plane between the two, at an angle a from the nearer one, parts them if its normal is
+        # longer than margin / sin(a) within their span. That length has a Rayleigh distribution.
+        angle = math.acos(min(max(min_cosine, -1), 1))
+        if not angle:
+            return 1.0
+        lengths = self._margin(min_cosine) / np.sin(np.linspace(0, angle / 2, 1025)[1:])
+        return 1 - angle / math.pi * float(np.exp(-(lengths**2) / 2).mean())
+
+    def _descend(
+        self, points: np.ndarray, trees: int, depth: int, margin: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        point, tree = np.divmod(np.arange(len(points) * trees), trees)
+        node = np.full(len(point), _ROOT, np.int64)
+        pool = _DIRECTIONS_PER_LEVEL
+        for level in range(depth):
             chance = np.random.default_rng([self.seed, level])
-            projections = points @ chance.standard_normal((points.shape[1], pool))
-            direction = ((arrays.scrambled(node) >> np.uint64(40)).astype(np.int64) + tree) % pool
-            side, margin = projections[point, direction], margins[point]
-            splits = depths[point] > level
-            branches = ~splits, splits & (side < margin), splits & (side >= -margin)
-            stay, left, right = map(np.flatnonzero, branches)
-            node = np.concatenate([node[stay], 2 * node[left], 2 * node[right] + 1])
-            followed = np.concatenate([stay, left, right])
+            projections = points @ chance.standard_normal((points.shape[1], trees * pool))
+            direction = (arrays.scrambled(node) >> np.uint64(40)).astype(np.int64) % pool
+            side = projections[point, tree * pool + direction]
+            left, right = np.flatnonzero(side < margin), np.flatnonzero(side >= -margin)
+            node = np.concatenate([2 * node[left], 2 * node[right] + 1])
+            followed = np.concatenate([left, right])
             point, tree = point[followed], tree[followed]
         return point, tree << _PATH_BITS | node
 
@@ -115,13 +140,12 @@ def embedding_groups(
     with scratch(embeddings.sparkSession) as store:
         distinct = rows.drop("vec_id").dropna(subset="digest").dropDuplicates(["digest"])
         points = distinct.join(classes, "digest").withColumn("dimensions", F.size("vector"))
-        placed = store(_placed(store(points.drop("digest")), forest))
-        sizes = placed.select(*_SPACE, F.explode("leaves").alias("leaf")).groupBy(*_SPACE, "leaf")
-        tiled = sizes.agg(F.ceil(F.count("*") / forest.tile_size).alias("tiles"))
-        tiled = store(tiled.where("tiles > 1"))
+        points = store(points.drop("digest"))
+        spaces = store(points.groupBy(*_SPACE).agg(F.count("*").alias("population")))
+        placed, tiled, trees = _placed(points, spaces, forest, min_cosine, store)
         found = stacked(
             store(_compare_leaves(placed, tiled, first, first + forest.trees_per_pass, min_cosine))
-            for first in range(0, forest.trees, forest.trees_per_pass)
+            for first in range(0, trees, forest.trees_per_pass)
         )
         partners = materialize(found.groupBy("node").agg(F.sum("partners").alias("partners")))
         components = connected_components(found.selectExpr("node AS a", "root AS b"))
@@ -135,21 +159,28 @@ def embedding_groups(
     )
 
 
-def _placed(points: DataFrame, forest: Forest) -> DataFrame:
-    """The points with their ``leaves``."""
-    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS norm"
-    parts = points.selectExpr(*_SPACE, "vector", norm).selectExpr("*", "posexplode(vector)")
-    means = parts.groupBy(*_SPACE, "pos").agg(
-        F.expr("avg(zeroifnull(try_divide(col, norm))) AS mean"), F.count("*").alias("population")
+def _placed(
+    points: DataFrame, spaces: DataFrame, forest: Forest, min_cosine: float, store: Store
+) -> tuple[DataFrame, DataFrame, int]:
+    """The points with their ``leaves``, the ``tiles`` of large leaves, and the number of trees."""
+    leaves = batch_function(points.sparkSession, partial(forest.leaves, min_cosine), "array<long>")
+    placed = lookup(points, spaces, _SPACE).withColumn("leaves", leaves("vector", "population"))
+    placed, keys = store(placed), [*_SPACE, "population"]
+    sizes = placed.select(*keys, F.explode("leaves").alias("leaf")).groupBy(*keys, "leaf")
+    large = store(sizes.agg(F.count("*").alias("size")).where(F.col("size") > forest.tile_size))
+
+    work = large.groupBy(*keys).agg(F.expr("sum(pow(size, 2)) AS pairs"))
+    unsplit = work.where("pairs >= pow(population, 2)").selectExpr(
+        *keys, f"{_ROOT}L AS leaf", "population AS size"
     )
-    spaces = means.groupBy(*_SPACE).agg(
-        F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre"),
-        F.max("population").alias("population"),
+    placed = lookup(placed, unsplit.select(*_SPACE, "leaf"), _SPACE).select(
+        *points.columns, F.expr("if(leaf IS NULL, leaves, array(leaf)) AS leaves")
     )
-    leaves = batch_function(points.sparkSession, forest.leaves, "array<long>")
-    return lookup(points, spaces, _SPACE).select(
-        *points.columns, leaves("vector", "centre", "population").alias("leaves")
+    tiled = stacked([without(large, unsplit, _SPACE), unsplit]).select(
+        *_SPACE, "leaf", F.ceil(F.col("size") / forest.tile_size).alias("tiles")
     )
+    largest = without(spaces, unsplit, _SPACE).agg(F.max("population")).first()[0]
+    return placed, store(tiled), forest.trees(min_cosine, largest or 0)
 
 
 def _compare_leaves(
@@ -188,9 +219,12 @@ def _compare_tiles(min_cosine: float, members: pa.Table) -> pa.Table:
 
     earlier = members["earlier_leaves"].combine_chunks()
     leaves, leaf = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
-    visited = np.zeros((len(members), len(leaves)), np.float32)
-    visited[arrays.owners(arrays.list_lengths(earlier)), leaf] = 1
-    linked &= visited @ visited.T == 0
+    visitor = arrays.owners(arrays.list_lengths(earlier))
+    for first in range(0, len(leaves), _LEAVES_AT_ONCE):
+        among = (first <= leaf) & (leaf < first + _LEAVES_AT_ONCE)
+        visited = np.zeros((len(members), min(len(leaves) - first, _LEAVES_AT_ONCE)), np.float32)
+        visited[visitor[among], leaf[among] - first] = 1
+        linked &= visited @ visited.T == 0
 
     root = arrays.smallest_linked(len(members), *np.nonzero(np.triu(linked)))
     partners = linked @ members["copies"].to_numpy()

@@ -3,6 +3,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from shopweave.llm.embedding_dedup import Forest, embedding_groups
 from tests.comparison import rows_of
@@ -66,3 +68,34 @@ def test_vectors_with_the_same_components_in_another_order_are_no_copies(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert groups(spark, []) == []
+
+
+def brute_force(vectors):
+    linked = unit(vectors) @ unit(vectors).T >= 0.93
+    roots = components(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    return [(n, linked[n].sum() - 1, root, root == n) for n, root in roots.items()]
+
+
+@pytest.mark.parametrize("jitter, tile_size", [(0.03, 100), (0.03, 1024), (0.35, 1024)])
+def test_a_label_filled_by_one_cluster_keeps_all_its_links(spark, jitter, tile_size):
+    chance = np.random.default_rng(3)
+    vectors = np.ones(64) + jitter * chance.standard_normal((500, 64))
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+    found = groups(spark, rows, forest=Forest(leaf_size=8, tile_size=tile_size, trees_per_pass=8))
+    expected = brute_force(vectors)
+    assert sum(row[1] for row in found) == sum(row[1] for row in expected)
+    assert found == expected
+
+
+@pytest.mark.parametrize("min_cosine, depth", [(0.93, 20), (0.7, 8)])
+def test_pairs_at_the_threshold_share_a_leaf_at_any_depth(min_cosine, depth):
+    chance = np.random.default_rng(4)
+    first, noise = unit(2 + chance.standard_normal((500, 64))), chance.standard_normal((500, 64))
+    aside = unit(noise - first * (noise * first).sum(axis=1, keepdims=True))
+    second = min_cosine * first + math.sqrt(1 - min_cosine**2) * aside
+    populations = pa.array([512 << depth] * 500)
+    leaves = [
+        Forest().leaves(min_cosine, pa.array(side.tolist()), populations).to_pylist()
+        for side in (first, second)
+    ]
+    assert all(set(one) & set(other) for one, other in zip(*leaves))
