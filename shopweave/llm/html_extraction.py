@@ -5,33 +5,33 @@ the substrings that several pages share, and the blocks that those cover are the
 What is left is unique to its page, and is kept unless the markup shows it to be something other
 than the article: comments and adverts, for instance, differ from page to page.
 
-A host that is too large for a task is dealt into shards with a suffix array each. Their counts of
-pages per substring are added up, so pages that repeat each other need not share a shard.
+A host that is too large for a task is dealt into shards with a suffix array each. They compare all
+their substrings, so the text does not depend on which pages share a shard.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.llm import arrays
-from shopweave.llm.batches import map_cogroups, map_groups
-from shopweave.llm.html_blocks import ARTICLE, MAIN, Block, page_blocks
+from shopweave.llm.batches import map_cogroups, stacked
+from shopweave.llm.html_blocks import ARTICLE, MAIN, Block
 from shopweave.llm.html_repeats import Repetition, SharedSubstrings
+from shopweave.llm.html_shards import FLAGS, SHARD, flag_blocks, read_flags, read_pages
 from shopweave.llm.urls import url_host
 from shopweave.operators.joins import lookup
 from shopweave.workspace import materialize, scratch
 
 _HTML_PER_TASK = 8 << 20
-_SHARD = ["host", "shard"]
-_TALLY = "substring long, pages long, holders long, host string, shard long"
+# The digests of a host take more disk than its pages, so large hosts take turns.
+_TURNS = 3
 
 
 def extract_main_text(
@@ -46,8 +46,8 @@ def extract_main_text(
 
     The text is the page's remaining blocks in order, joined by line feeds. The count is of the
     characters that the suffix array removed. A host is dealt at random into shards of about
-    ``shard_bytes`` of HTML, and repeats are counted over all of them. Only whether a page is a
-    near copy of another, and so does not count, is judged within its shard.
+    ``shard_bytes`` of HTML, but both repeats and near copies, which do not count, are judged over
+    the whole host. The result is thus the same for every ``shard_bytes``.
 
     Null HTML gives empty text, and broken or very long markup is read to its end. A page without
     a host is judged by its markup alone. Each row is returned, whether its id is null or repeated.
@@ -56,48 +56,41 @@ def extract_main_text(
     rows = pages.select(id_column, url_column, html_column).toDF("page_id", "url", "html")
     rows = rows.withColumn("host", url_host("url"))
     size = F.sum(F.zeroifnull(F.octet_length("html")) + 256)
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    with scratch(pages.sparkSession) as store:
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    with scratch(spark) as store:
         hosts = store(rows.groupBy("host").agg(size.alias("size")))
-        tasks = (hosts.agg(F.sum("size")).first()[0] or 0) // _HTML_PER_TASK + cores
-        shards = hosts.select("host", F.ceil(F.col("size") / shard_bytes).alias("shards"))
-        sharded = lookup(rows, materialize(shards.where("shards > 1")), ["host"]).withColumn(
-            "shard", F.expr("pmod(xxhash64(page_id, url, html), coalesce(shards, 1))")
-        )
-        divided = sharded.where("shards > 1 AND host != ''").repartition(tasks, *_SHARD)
-        tallies = store(map_groups(divided, _SHARD, partial(_tally_shard, repetition), _TALLY))
-        totals = materialize(_host_totals(tallies))
+        total = hosts.agg(F.sum("size")).first()[0] or 0
+        hosts = hosts.withColumn("shards", F.ceil(F.col("size") / shard_bytes))
+        large = materialize(hosts.where("shards > 1").withColumn("turn", _turn(total, cores)))
+    sharded = lookup(rows, large.drop("size"), ["host"]).withColumn(
+        "shard", F.expr("pmod(xxhash64(page_id, url, html), coalesce(shards, 1))")
+    )
+    flagged = [
+        flag_blocks(sharded.where(F.col("turn") == turn), repetition, n // _HTML_PER_TASK + cores)
+        for turn, n in large.dropna(subset="turn").groupBy("turn").sum("size").collect()
+    ]
+    flags = stacked(flagged) if flagged else spark.createDataFrame([], FLAGS)
     schema = rows.selectExpr("page_id", "url", "html AS text", "0L AS boilerplate_chars").schema
-    sharded, totals = (side.repartition(tasks, *_SHARD) for side in (sharded, totals))
-    return map_cogroups(sharded, totals, _SHARD, partial(_extract_shard, repetition), schema)
-
-
-def _host_totals(tallies: DataFrame) -> DataFrame:
-    """For each shard, how many ``pages`` of its host hold those of its substrings that repeat."""
-    keys = ["host", "substring"]
-    without_copies = tallies.drop("shard").distinct()
-    totals = without_copies.groupBy(*keys).agg(F.sum("pages").alias("pages"))
-    return lookup(tallies.select(*keys, "shard"), totals.where("pages > 1"), keys, "inner")
-
-
-def _tally_shard(rule: Repetition, shard: pa.Table) -> pa.Table:
-    pages = [page_blocks(html.as_py()) for html in shard["html"]]
-    substrings = SharedSubstrings(pages, rule)
-    flags = substrings.repeated_blocks()
-    digests = np.array([zlib.crc32(text.encode()) for text in _main_texts(pages, flags)[0]])
-    tally = substrings.tally(_removable(pages, flags), digests)
-    for key in _SHARD:
-        tally = tally.append_column(key, pa.repeat(shard[key][0], len(tally)))
-    return tally
-
-
-def _extract_shard(rule: Repetition, shard: pa.Table, totals: pa.Table) -> pa.Table:
-    pages = [page_blocks(html.as_py()) for html in shard["html"]]
-    substrings = SharedSubstrings(pages, rule)
-    if len(totals):
-        substrings.adopt(_removable(pages, substrings.repeated_blocks()), totals)
-    has_host = bool(shard["host"][0].as_py())
-    texts, removed = _main_texts(pages, substrings.repeated_blocks() & has_host)
+    tasks = total // _HTML_PER_TASK + cores
+    sharded, flags = (side.repartition(tasks, *SHARD) for side in (sharded.drop("turn"), flags))
+    return map_cogroups(sharded, flags, SHARD, partial(_extract_shard, repetition), schema)
+
+
+def _turn(total: int, cores: int) -> Column:
+    """When a host is compared: alone if it dominates, and with all others if cores would idle."""
+    dealt = f"if(size > {total // (_TURNS + 1)}, xxhash64(host), pmod(xxhash64(host), {_TURNS}))"
+    return F.when(F.col("host") != "", F.expr(dealt if total > cores * _HTML_PER_TASK else "0L"))
+
+
+def _extract_shard(rule: Repetition, shard: pa.Table, flagged: pa.Table) -> pa.Table:
+    shard, pages = read_pages(shard)
+    if len(flagged):
+        flags = read_flags(flagged)
+    else:
+        substrings, has_host = SharedSubstrings.of(pages, rule), bool(shard["host"][0].as_py())
+        flags = substrings.repeated_blocks(substrings.page_counts()) & has_host
+    texts, removed = _main_texts(pages, flags)
     extracted = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
     return extracted.append_column("boilerplate_chars", pa.array(removed, pa.int64()))
 
@@ -113,15 +106,6 @@ def _main_texts(pages: list[list[Block]], flags: np.ndarray) -> tuple[list[str],
     return texts, removed
 
 
-def _removable(pages: list[list[Block]], flags: np.ndarray) -> np.ndarray:
-    """All blocks but the ordinary paragraphs of an ``<article>``, which stay whoever holds them."""
-    removable = []
-    for blocks, _, site_wide in _page_by_page(pages, flags):
-        _, paragraph = _own_body(blocks, site_wide)
-        removable += [block.zone != ARTICLE or block.path != paragraph for block in blocks]
-    return np.array(removable, bool)
-
-
 def _page_by_page(
     pages: list[list[Block]], flags: np.ndarray
 ) -> Iterator[tuple[list[Block], list[bool], list[bool]]]:

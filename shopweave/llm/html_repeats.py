@@ -36,94 +36,85 @@ class Repetition:
 
 
 class SharedSubstrings:
-    """How many distinct pages hold the substring that starts at each token of some pages."""
-
-    def __init__(self, pages: list[list[Block]], rule: Repetition) -> None:
-        self._rule = rule
-        self._tokens, self._names, self._starts, self._ends = _token_stream(pages)
-        is_end = self._tokens == _PAGE_END
-        self._page_of = np.cumsum(is_end) - is_end
-        self._suffixes, self._sizes = repeated_suffixes(self._tokens, rule.min_tokens)
-        holdings = np.sort(arrays.owners(self._sizes) * len(pages) + self._page_of[self._suffixes])
-        held, self._holders = np.divmod(holdings[arrays.runs(holdings)[0]], len(pages))
-        self._first_holders = arrays.offsets_of(arrays.runs(held)[1])
-
-        is_prose = np.array([not block.furniture for page in pages for block in page], bool)
-        shared = self._covered(self._sum_over_holders(np.ones(len(pages), np.int64)) > 1)
-        own = self._spanned(self._starts[is_prose], self._ends[is_prose]) & ~shared
+    """Some pages, reduced to the number of the substring that starts at each of their tokens.
+
+    Tokens too close to the end of their page start the empty substring, which all pages hold.
+    """
+
+    def __init__(self, rule: Repetition, *parts: np.ndarray) -> None:
+        self._rule, self._parts = rule, parts
+        page_sizes, block_sizes, is_prose, self._numbers = parts
+        self._is_prose = is_prose.astype(bool)
+        self._starts = arrays.offsets_of(block_sizes)[:-1] + arrays.owners(page_sizes)
+        self._ends = self._starts + block_sizes
+        self._pages = len(page_sizes)
+        self._page_of = arrays.owners(arrays.sums(block_sizes, arrays.offsets_of(page_sizes)) + 1)
+
+    @classmethod
+    def of(cls, pages: list[list[Block]], rule: Repetition) -> SharedSubstrings:
+        """The substrings of pages that are compared with no others."""
+        tokens, _, layout = _token_stream(pages)
+        return cls(rule, *layout, _representatives(tokens, rule.min_tokens))
+
+    @classmethod
+    def digested(
+        cls, pages: list[list[Block]], rule: Repetition
+    ) -> tuple[SharedSubstrings, np.ndarray]:
+        """The substrings, numbered in the order of their digests, and those digests."""
+        tokens, names, layout = _token_stream(pages)
+        representatives = _representatives(tokens, rule.min_tokens)
+        places = np.flatnonzero(representatives == np.arange(len(tokens)))
+        digests = np.append(_digests(tokens, names, places[:-1], rule.min_tokens), np.uint64(0))
+        order, numbers = np.argsort(digests), np.zeros(len(tokens), np.int64)
+        numbers[places[order]] = np.arange(len(places))
+        return cls(rule, *layout, numbers[representatives]), digests[order]
+
+    @classmethod
+    def unpacked(cls, packed: np.ndarray, rule: Repetition) -> SharedSubstrings:
+        """The reverse of :meth:`packed`."""
+        return cls(rule, *np.split(packed[3:].astype(np.int64), np.cumsum(packed[:3])))
+
+    def packed(self) -> np.ndarray:
+        """All but the rule, as one array."""
+        sizes = [len(part) for part in self._parts[:3]]
+        return np.concatenate([sizes, *self._parts]).astype(np.int32)
+
+    def page_counts(self, elsewhere: np.ndarray | None = None) -> np.ndarray:
+        """For each substring, how many of these pages hold it and have a run of their own.
+
+        ``elsewhere`` are the numbers of the substrings that other pages of the host hold too.
+        """
+        holdings = np.sort(self._numbers * self._pages + self._page_of)
+        held, holders = np.divmod(holdings[arrays.runs(holdings)[0]], self._pages)
+        shared = np.bincount(held) > 1
+        if elsewhere is not None:
+            shared[elsewhere] = True
+        prose = self._spanned(self._starts[self._is_prose], self._ends[self._is_prose])
+        own = prose & ~self._covered(shared)
         firsts, lengths = arrays.runs(own)
-        self._is_distinct = np.zeros(len(pages), np.int64)
-        self._is_distinct[self._page_of[firsts[own[firsts] & (lengths >= rule.own_tokens)]]] = 1
-        self._counts = self._sum_over_holders(self._is_distinct)
-        self._distinct_pages = int(self._is_distinct.sum())
-
-    def repeated_blocks(self) -> np.ndarray:
-        """Two flags per block: whether several pages repeat it, and whether the whole site does."""
-        rule, flags = self._rule, []
-        for min_pages in (2, max(rule.site_pages, rule.site_share * self._distinct_pages)):
-            so_far = arrays.offsets_of(self._covered(self._counts >= min_pages))
+        is_distinct = np.zeros(self._pages, bool)
+        is_distinct[self._page_of[firsts[own[firsts] & (lengths >= self._rule.own_tokens)]]] = True
+        return np.bincount(held[is_distinct[holders]], minlength=len(shared))
+
+    def repeated_blocks(self, counts: np.ndarray) -> np.ndarray:
+        """Two flags per block: whether several pages repeat it, and whether the whole site does.
+
+        ``counts`` are the :meth:`page_counts` of the whole host.
+        """
+        rule, flags, distinct_pages = self._rule, [], counts[self._numbers[-1]]
+        for min_pages in (2, max(rule.site_pages, rule.site_share * distinct_pages)):
+            so_far = arrays.offsets_of(self._covered(counts >= min_pages))
             cover = so_far[self._ends] - so_far[self._starts]
             flags.append(cover >= rule.min_cover * (self._ends - self._starts))
         return np.array(flags)
 
-    def tally(self, blocks: np.ndarray, page_digests: np.ndarray) -> pa.Table:
-        """The digest of each ``substring`` that touches the marked blocks, and its ``pages``.
-
-        ``holders`` is the sum of those pages' digests, by which another tally's copies of the same
-        pages can be told. The null substring stands for the empty one, which all pages hold.
-        """
-        places = self._touching(blocks)
-        substrings, firsts = np.unique(self._digests(places), return_index=True)
-        places, counted = places[firsts], page_digests * self._is_distinct
-        return pa.table(
-            {
-                "substring": pa.concat_arrays([pa.array(substrings), pa.nulls(1, pa.int64())]),
-                "pages": np.append(self._counts[places], self._distinct_pages),
-                "holders": np.append(self._sum_over_holders(counted)[places], counted.sum()),
-            }
-        )
-
-    def adopt(self, blocks: np.ndarray, totals: pa.Table) -> None:
-        """Go by the ``pages`` that a whole host has for each ``substring`` of a :meth:`tally`."""
-        places = self._touching(blocks)
-        found = pc.index_in(pa.array(self._digests(places)), totals["substring"].combine_chunks())
-        in_host = totals["pages"].take(found).fill_null(0).to_numpy()
-        self._counts[places] = np.maximum(self._counts[places], in_host)
-        everywhere = totals["pages"].filter(totals["substring"].is_null())
-        self._distinct_pages = max([self._distinct_pages, *everywhere.to_pylist()])
-
-    def _sum_over_holders(self, values: np.ndarray) -> np.ndarray:
-        """For each token, the sum of the values of the pages that hold its substring."""
-        totals = values[self._page_of]
-        shared = arrays.sums(values[self._holders], self._first_holders)
-        totals[self._suffixes] = np.repeat(shared, self._sizes)
-        return totals
-
-    def _touching(self, blocks: np.ndarray) -> np.ndarray:
-        """Where the substrings start that lie within a page and touch one of the marked blocks."""
-        reach, page_ends = self._rule.min_tokens - 1, np.flatnonzero(self._tokens == _PAGE_END)
-        touching = self._spanned(self._starts[blocks] - reach, self._ends[blocks])
-        return np.flatnonzero(touching & ~self._spanned(page_ends - reach, page_ends + 1))
-
-    def _digests(self, places: np.ndarray) -> np.ndarray:
-        """Hashes of the substrings at these places that do not depend on the other pages."""
-        tokens = self._tokens[places + np.arange(self._rule.min_tokens)[:, None]]
-        used, hashes = np.unique(tokens), np.zeros(len(self._names), np.uint64)
-        names = self._names.take(used).cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes[used] = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64)
-        digests = np.zeros(len(places), np.uint64)
-        for following in hashes[tokens]:
-            digests = arrays.scrambled(digests ^ following)
-            digests ^= digests >> np.uint64(29)
-        return digests.view(np.int64)
-
-    def _covered(self, begins: np.ndarray) -> np.ndarray:
-        """The tokens of the substrings that start at the marked ones."""
-        starts = np.flatnonzero(begins)
+    def _covered(self, substrings: np.ndarray) -> np.ndarray:
+        """The tokens of the marked substrings."""
+        starts = np.flatnonzero(substrings[self._numbers] & (self._numbers != self._numbers[-1]))
         return self._spanned(starts, starts + self._rule.min_tokens)
 
     def _spanned(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return arrays.covered(starts.clip(min=0), ends, len(self._tokens))
+        return arrays.covered(starts, ends, len(self._numbers))
 
 
 def repeated_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,13 +139,38 @@ def repeated_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.nd
         rank[suffixes] = arrays.owners(sizes)
 
 
-def _token_stream(pages: list[list[Block]]) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """The tokens, their names, and each block's start and end: opening markup, words, closing."""
+def _representatives(tokens: np.ndarray, depth: int) -> np.ndarray:
+    """For each token, one place that stands for its substring. The last is the empty one's."""
+    places = np.arange(len(tokens))
+    suffixes, sizes = repeated_suffixes(tokens, depth)
+    places[suffixes] = np.repeat(suffixes[arrays.offsets_of(sizes)[:-1]], sizes)
+    ends = np.flatnonzero(tokens == _PAGE_END) + 1
+    places[arrays.covered((ends - depth).clip(min=0), ends, len(tokens))] = len(tokens) - 1
+    return places
+
+
+def _digests(tokens: np.ndarray, names: pa.Array, places: np.ndarray, depth: int) -> np.ndarray:
+    """Hashes of the substrings at these places that do not depend on the other pages."""
+    spelled = names.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled), np.uint64)
+    digests = np.zeros(len(places), np.uint64)
+    for step in range(depth):
+        digests = arrays.scrambled(digests ^ hashes[tokens[places + step]])
+        digests ^= digests >> np.uint64(29)
+    return digests
+
+
+def _token_stream(pages: list[list[Block]]) -> tuple[np.ndarray, pa.Array, list[np.ndarray]]:
+    """The tokens, their names, and the layout: blocks per page, their tokens, and which are prose.
+
+    A block is its opening markup, its words and its closing markup.
+    """
+    page_sizes = np.array([len(page) for page in pages])
     blocks = [block for page in pages for block in page]
     words = pc.split_pattern(pa.array([block.text for block in blocks], pa.string()), " ")
     numbered = words.flatten().dictionary_encode()
     lengths = arrays.list_lengths(words) + 2
-    starts = arrays.offsets_of(lengths)[:-1] + arrays.owners([len(page) for page in pages])
+    starts = arrays.offsets_of(lengths)[:-1] + arrays.owners(page_sizes)
     paths, markup = np.unique([block.path for block in blocks], return_inverse=True)
     # No word holds a space, so none has the name of a tag.
     tags = pa.array([f"{side} {path}" for path in paths for side in "<>"], pa.string())
@@ -163,4 +179,5 @@ def _token_stream(pages: list[list[Block]]) -> tuple[np.ndarray, pa.Array, np.nd
     tokens[arrays.ranges(starts + 1, lengths - 2)] = numbered.indices.to_numpy()
     tokens[starts] = len(numbered.dictionary) + 2 * markup
     tokens[starts + lengths - 1] = tokens[starts] + 1
-    return tokens, pa.concat_arrays([numbered.dictionary, tags]), starts, starts + lengths
+    is_prose = np.array([not block.furniture for block in blocks], bool)
+    return tokens, pa.concat_arrays([numbered.dictionary, tags]), [page_sizes, lengths, is_prose]

@@ -75,6 +75,24 @@ def test_two_pages_of_a_host_are_enough_unless_they_are_copies(spark, chance, sh
     assert texts_of(spark, pages, shard_bytes=shard_bytes) == [*expected, expected[2]]
 
 
+@pytest.mark.parametrize("shard_bytes", [100, 5_000, 1 << 20])
+def test_near_copies_keep_all_their_sections_in_any_shards(spark, chance, shard_bytes):
+    slogan = prose(chance, 20)
+    articles = [[f"Title {n}", *(prose(chance, size) for size in (25, 90, 40))] for n in range(30)]
+    articles += [[*parts[:2], edited(chance, parts[2], 1), parts[3]] for parts in articles[:10]]
+    pages = [
+        (
+            f"http://site.example/{n}",
+            f"<main><h1>{title}</h1><div><div>{slogan}</div></div><div><p>{lead}</p></div>"
+            f"<section><p>{first}</p></section><section><p>{second}</p></section></main>",
+        )
+        for n, (title, lead, first, second) in enumerate(articles)
+    ]
+    texts = texts_of(spark, pages, shard_bytes=shard_bytes)
+    whole = sum(text == "\n".join(parts) for text, parts in zip(texts, articles, strict=True))
+    assert whole == len(articles)
+
+
 def test_a_quotation_that_fills_one_shard_is_not_taken_for_the_template(spark, chance):
     quoted = prose(chance, 30)
     endings = [quoted if n % 2 else prose(chance, 30) for n in range(300)]
