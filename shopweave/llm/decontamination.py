@@ -3,6 +3,9 @@
 Items are cut into sections, which are the entries of a BM25 index. Documents are cut into passages
 that overlap by a whole section, so a copy of a section always lies within one passage. Every
 passage is a query, and every section it retrieves is then compared with it word for word.
+
+A leak can be pieced together from single runs of words, so a section is retrieved at the score of
+its weakest run. To keep that cheap, a query leaves out the words that lie in no run of any section.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +32,11 @@ SECTION_WORDS = 32
 # A word of an item overlaps with a passage if it lies in a run of this many words that both hold.
 RUN_WORDS = 4
 
+# A section is compared with this many words on either side, for the runs that cross its ends.
+_MARGIN = RUN_WORDS - 1
 _VERIFIED_AT_ONCE = 2048
 _UNKNOWN_WORD, _PAST_SECTION = -1, -2
+_ROUNDING = 1e-9
 
 
 def find_leaks(
@@ -40,15 +47,15 @@ def find_leaks(
     item_column: str = "item_id",
     question_column: str = "text",
     answer_column: str | None = None,
-    min_score: float = 0.5,
     min_overlap: float = 0.5,
     telling_words: int = 13,
     index_bytes: int = 16 << 20,
 ) -> DataFrame:
     """One row per leak: ``doc_id``, ``item_id``, ``score`` and the overlaps of the item's parts.
 
-    A passage retrieves every section for which it reaches ``min_score`` of the section's own BM25
-    score. A document leaks an item if its ``question_overlap`` and ``answer_overlap``, the shares
+    A passage retrieves every section with which it shares a run of ``RUN_WORDS`` words, and
+    ``score`` is the largest share of a section's own BM25 score that such a passage reaches.
+    A document leaks an item if its ``question_overlap`` and ``answer_overlap``, the shares
     of their words that it repeats, both reach ``min_overlap``. One of them is enough if the
     document repeats ``telling_words`` or more. Without an ``answer_column`` an item is a text to
     be continued, whose second half is the answer. Case and punctuation are ignored.
@@ -64,15 +71,16 @@ def find_leaks(
     schema = StructType([texts.schema["doc_id"], *added])
     with scratch(spark) as store:
         sections = store(_sections(items, item_column, question_column, answer_column))
-        entries = store(sections.select("entry", "words").join(term_shares(sections), "entry"))
-        size = "sum(2 * octet_length(concat_ws('', words)) + 64 * size(words))"
+        entries = sections.select("entry", "words", "context", "lead")
+        entries = store(entries.join(term_shares(sections), "entry"))
+        size = "sum(2 * octet_length(concat_ws('', context)) + 80 * size(context))"
         shards = (entries.selectExpr(size).first()[0] or 0) // index_bytes + 1
         hits = []
         for shard in range(shards):
             own = entries.where(f"pmod(xxhash64(entry), {shards}) = {shard}").toArrow()
             index = spark.sparkContext.broadcast(_SectionIndex(own) if len(own) else None)
             searched = texts.where(F.lit(len(own) > 0))
-            hits.append(store(map_batches(searched, partial(_search, index, min_score), schema)))
+            hits.append(store(map_batches(searched, partial(_search, index), schema)))
             index.destroy()
 
         overlaps = _overlaps(stacked(hits), sections)
@@ -102,7 +110,10 @@ def contamination_report(
 
 
 def _sections(items: DataFrame, item: str, question: str, answer: str | None) -> DataFrame:
-    """The ``words`` of each section (``entry``). The first ``asked`` are the question's."""
+    """The ``words`` of each section (``entry``). The first ``asked`` are the question's.
+
+    Its ``context`` has the item's neighbouring words too, ``lead`` of them in front.
+    """
     words = batch_function(items.sparkSession, arrays.words, "array<string>")
     parts = items.select(item, words(question), words(F.col(answer) if answer else F.lit("")))
     parts = parts.toDF("item_id", "question", "answer").distinct()
@@ -119,6 +130,7 @@ def _sections(items: DataFrame, item: str, question: str, answer: str | None) ->
         """inline(transform(sequence(1, sections), n -> named_struct(
             'start', (n - 1) * item_words DIV sections, 'end', n * item_words DIV sections)))""",
     )
+    cut = cut.withColumn("lead", F.least("start", F.lit(_MARGIN)))
     return cut.withColumn("entry", fingerprint("item", "start")).selectExpr(
         "entry",
         "item",
@@ -126,6 +138,8 @@ def _sections(items: DataFrame, item: str, question: str, answer: str | None) ->
         "question_words",
         "item_words - question_words AS answer_words",
         "slice(words, int(start + 1), int(end - start)) AS words",
+        f"slice(words, int(start - lead + 1), int(lead + end - start + {_MARGIN})) AS context",
+        "lead",
         "int(greatest(least(question_words, end) - start, 0)) AS asked",
     )
 
@@ -136,7 +150,7 @@ def _overlaps(hits: DataFrame, sections: DataFrame) -> DataFrame:
         F.max("score").alias("score"), F.bit_or("matched").alias("matched")
     )
     keys = ["doc_id", "item", "item_id", "question_words", "answer_words"]
-    per_item = lookup(best, sections.drop("words"), ["entry"]).groupBy(*keys)
+    per_item = lookup(best, sections.drop("words", "context", "lead"), ["entry"]).groupBy(*keys)
     return per_item.agg(
         F.max("score").alias("score"),
         F.expr("sum(bit_count(matched)) AS repeated_words"),
@@ -152,38 +166,80 @@ def _overlaps(hits: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 class _SectionIndex:
-    """One shard of the sections: their inverted index, and their words as term numbers."""
+    """One shard of the sections: their inverted index, their runs, and their numbered words."""
 
     def __init__(self, entries: pa.Table) -> None:
-        terms, words = entries["terms"].combine_chunks(), entries["words"].combine_chunks()
+        terms, context = entries["terms"].combine_chunks(), entries["context"].combine_chunks()
         names, shares = terms.flatten().flatten()
-        numbered = names.dictionary_encode()
+        numbered = pa.concat_arrays([names, context.flatten()]).dictionary_encode()
         self.keys = entries["entry"].combine_chunks()
         self.vocabulary = numbered.dictionary
+        self.lengths = arrays.list_lengths(entries["words"].combine_chunks())
+
+        places = np.arange(SECTION_WORDS + 2 * _MARGIN) - _MARGIN
+        in_context = places + entries["lead"].to_numpy()[:, None]
+        filled = (in_context >= 0) & (in_context < arrays.list_lengths(context)[:, None])
+        self.words = np.full(filled.shape, _PAST_SECTION, np.int32)
+        self.words[filled] = self.numbers(context)
+        is_run = filled[:, :-_MARGIN] & filled[:, _MARGIN:]
+        self.runs = pa.array(_run_digests(self.words)[is_run]).unique()
+
+        term, shares = numbered.indices.to_numpy()[: len(names)], shares.to_numpy()
         holders = arrays.owners(arrays.list_lengths(terms))
-        self.postings = BlockMaxIndex(numbered.indices.to_numpy(), holders, shares.to_numpy())
-        self.words = np.full((len(entries), SECTION_WORDS), _PAST_SECTION, np.int32)
-        filled = np.arange(SECTION_WORDS) < arrays.list_lengths(words)[:, None]
-        self.words[filled] = self.numbers(words)
+        occurs = self.words[holders] == term[:, None]
+        self.shares = np.zeros(filled.shape)
+        self.shares[holders, occurs.argmax(axis=1)] = shares
+        posting, run = np.nonzero(sliding_window_view(occurs, RUN_WORDS, axis=1).any(axis=2))
+        run_scores = np.zeros(is_run.shape)
+        np.add.at(run_scores, (holders[posting], run), shares[posting])
+        weakest = run_scores.min(axis=1, where=is_run, initial=1) * (1 - _ROUNDING)
+        # In units of its weakest run, the threshold of every section is one.
+        self.postings = BlockMaxIndex(term, holders, (shares / weakest[holders]).clip(max=1))
+        self.indexed_terms = int(term.max()) + 1
+
+    def in_runs(self, terms: np.ndarray) -> np.ndarray:
+        """The terms, with those unknown that have no postings or lie in no run of a section."""
+        known = pc.is_in(pa.array(_run_digests(terms)), self.runs)
+        starts = np.flatnonzero(known.to_numpy(zero_copy_only=False))
+        places = (starts + np.arange(RUN_WORDS)[:, None]).ravel()
+        places = places[terms[places] < self.indexed_terms]
+        kept = np.full_like(terms, _UNKNOWN_WORD)
+        kept[places] = terms[places]
+        return kept
 
     def numbers(self, words: pa.ListArray) -> np.ndarray:
         """The term number of every word of the lists."""
         return pc.index_in(words.flatten(), self.vocabulary).fill_null(_UNKNOWN_WORD).to_numpy()
 
 
-def _search(shared: Broadcast, min_score: float, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _run_digests(terms: np.ndarray) -> np.ndarray:
+    """A hash of the run that starts at each place of the last axis."""
+    terms, count = terms.astype(np.uint64), max(terms.shape[-1] - _MARGIN, 0)
+    digests = terms[..., :count]
+    for step in range(1, RUN_WORDS):
+        digests = arrays.scrambled(digests) + terms[..., step : step + count]
+    return digests
+
+
+def _search(shared: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
     index: _SectionIndex = shared.value
     words = arrays.words(batch["text"])
-    passages, documents = _passages(index.numbers(words), arrays.list_lengths(words))
-    ordered = np.sort(passages, axis=1)
+    terms, lengths = index.numbers(words), arrays.list_lengths(words)
+    passages, documents = _passages(terms, lengths)
+    asked, _ = _passages(index.in_runs(terms), lengths)
+    has_run = (asked != _UNKNOWN_WORD).any(axis=1)
+    passages, documents = passages[has_run], documents[has_run]
+    ordered = np.sort(asked[has_run], axis=1)
     distinct = np.diff(ordered, axis=1, prepend=np.int32(_UNKNOWN_WORD)) > 0
     queries = arrays.offsets_of(distinct.sum(axis=1)), ordered[distinct]
 
     hits = [(np.empty(0, np.int64),) * 2 + (np.empty(0), np.empty(0, np.int64))]
-    for found in index.postings.search(*queries, min_score):
+    for found in index.postings.search(*queries, threshold=1):
         for at in range(0, len(found[0]), _VERIFIED_AT_ONCE):
-            passage, entry, score = (values[at : at + _VERIFIED_AT_ONCE] for values in found)
-            matched = _matched_words(index.words[entry], passages[passage])
+            passage, entry, _ = (values[at : at + _VERIFIED_AT_ONCE] for values in found)
+            same = index.words[entry][:, :, None] == passages[passage][:, None, :]
+            score = (same.any(axis=2) * index.shares[entry]).sum(axis=1)
+            matched = (_matched_words(same) >> _MARGIN) & ((1 << index.lengths[entry]) - 1)
             hits.append([values[matched != 0] for values in (passage, entry, score, matched)])
     passage, entry, score, matched = map(np.concatenate, zip(*hits))
     found = [batch["doc_id"].take(documents[passage]), index.keys.take(entry), score, matched]
@@ -200,9 +256,8 @@ def _passages(terms: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.hstack([padded[starts], padded[starts + 1]]), arrays.owners(halves - 1)
 
 
-def _matched_words(sections: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    """For each pair, one bit per word of the section that lies in a run which both hold."""
-    same = sections[:, :, None] == passages[:, None, :]
+def _matched_words(same: np.ndarray) -> np.ndarray:
+    """From each pair's equal words, one bit per word of the context that lies in a shared run."""
     for _ in range(RUN_WORDS - 1):
         same = same[:, :-1, :-1] & same[:, 1:, 1:]
     run_starts = same.any(axis=2) @ (1 << np.arange(same.shape[1]))

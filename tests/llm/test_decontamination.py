@@ -78,6 +78,39 @@ def test_question_and_answer_are_measured_apart(spark, chance):
     ]
 
 
+def leaked_overlaps(item, text):
+    runs = {tuple(text[at : at + 4]) for at in range(len(text) - 3)}
+    starts = [at for at in range(len(item) - 3) if tuple(item[at : at + 4]) in runs]
+    repeated, asked = {at + step for at in starts for step in range(4)}, (len(item) + 1) // 2
+    answered = sum(at >= asked for at in repeated)
+    shares = (len(repeated) - answered) / asked, answered / (len(item) - asked)
+    return shares if min(shares) >= 0.5 or max(shares) >= 0.5 and len(repeated) >= 13 else None
+
+
+@pytest.mark.parametrize("index_bytes", [20_000, 1 << 20])
+def test_partial_and_scattered_quotes_match_the_leak_rule(spark, chance, index_bytes):
+    items = [prose(chance, words).split() for words in (4, 16, 26, 32, 40, 50, 70, 100)]
+    quotes = [[item[at : at + 13]] for item in items for at in range(len(item))]
+    quotes += [[item[at : at + 25]] for item in items for at in range(len(item))]
+    quotes += [[item[at : at + 4] for at in range(0, len(item), 5)] for item in items]
+    texts = [
+        [word for piece in pieces for word in prose(chance, 70).split() + piece]
+        for pieces in quotes
+    ]
+    expected = [
+        (doc_id, item_id, *shares)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (shares := leaked_overlaps(item, text))
+    ]
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    leaks = find_leaks(corpus, benchmark, index_bytes=index_bytes)
+    found = rows_of(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap")
+    assert len(found) == len(expected)
+    assert found == expected
+
+
 def test_empty_tables_leak_nothing(spark, chance):
     rows = [(1, prose(chance, 20))]
     assert find_leaks(documents(spark, []), table(spark, ITEMS, rows)).collect() == []
