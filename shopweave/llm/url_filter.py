@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave import storage
@@ -111,13 +112,17 @@ def compile_rules(
     )
     files = [None] * (size // file_bytes + 1)
     dealt = entries.repartitionById(len(files), F.pmod("digest", F.lit(len(files))).cast("int"))
-    space = Workspace(spark, "url_index")
-    built = map_partitions(dealt, _sorted_file, "first_digest long, content binary")
-    for first_digest, content in built.toLocalIterator():
-        shard = first_digest % len(files)
-        files[shard] = f"{space.name}_{shard}.arrow"
-        storage.write_file(spark, space.path(files[shard]), content)
-        spark.sparkContext.addFile(space.path(files[shard]))
+    built = map_partitions(dealt, partial(_sorted_file, len(files)), "shard long, content binary")
+    # The text writer reaches any file system and keeps the bytes. Its line feed comes after the
+    # end of the Arrow stream and is never read.
+    folder = Workspace(spark, "url_index").folder
+    contents = built.selectExpr("shard", "string(content)")
+    contents.write.partitionBy("shard").text(folder, compression="none")
+    file_system, location = storage.locate(spark, folder)
+    for child in (status.getPath() for status in file_system.listStatus(location)):
+        if shard := child.getName().partition("shard=")[2]:
+            (file,) = file_system.listStatus(child)
+            files[int(shard)] = _handed_out(spark, file.getPath())
     return UrlIndex(tuple(files), longest_host)
 
 
@@ -138,18 +143,26 @@ def judge_urls(
     return pages.withColumns({"host": host, "path": path, "rule": best["key"], "verdict": verdict})
 
 
-def _sorted_file(entries: pa.Table) -> pa.Table:
+def _sorted_file(shards: int, entries: pa.Table) -> pa.Table:
     entries, sink = entries.cast(ENTRY).sort_by("digest").combine_chunks(), pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, ENTRY) as file:
+    with pa.ipc.new_stream(sink, ENTRY) as file:
         file.write_table(entries)
     content = sink.getvalue().to_pybytes()
-    return pa.table({"first_digest": entries["digest"][:1], "content": [content]})
+    return pa.table({"shard": [entries["digest"][0].as_py() % shards], "content": [content]})
+
+
+def _handed_out(spark: SparkSession, path: Any) -> str:
+    """How tasks find a file: by its path if it is mounted, or else by the name of their copy."""
+    if path.toUri().getScheme() == "file":
+        return path.toUri().getPath()
+    spark.sparkContext.addFile(path.toString())
+    return path.getName()
 
 
 @lru_cache(maxsize=4096)
 def _mapped(name: str) -> pa.RecordBatch:
-    with pa.memory_map(SparkFiles.get(name)) as file:
-        return pa.ipc.open_file(file).get_batch(0)
+    with pa.memory_map(name if name.startswith("/") else SparkFiles.get(name)) as file:
+        return pa.ipc.open_stream(file).read_next_batch()
 
 
 def _best_rules(index: UrlIndex, hosts: pa.Array, paths: pa.Array) -> pa.Array:

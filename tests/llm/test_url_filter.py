@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shopweave import storage
 from shopweave.llm import queries
 from shopweave.llm.url_filter import compile_rules, judge_urls, search
 from shopweave.specs import definition
+from shopweave.workspace import ship_library
 from tests.comparison import assert_matches_sql, data_dir, rows_of
 from tests.llm.corpora import table
 
@@ -67,6 +69,22 @@ def test_many_rules_in_several_files_match_brute_force(spark, chance):
     assert judged(spark, [f"s://{host}{path}" for host, path, *_ in expected], index) == expected
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_the_tasks_write_the_files_of_the_index(spark, monkeypatch, tmp_path, mounted):
+    ship_library(spark)
+    link = "fs.viewfs.mounttable.rules.link./shared"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    folder = str(tmp_path) if mounted else "viewfs://rules/shared"
+    with monkeypatch.context() as patch:
+        patch.setattr("shopweave.workspace.shared_folder", lambda _: folder)
+        patch.setattr(storage, "write_file", lambda *_: pytest.fail("written outside a task"))
+        rules = [(f"site{n}.example", "/", "block") for n in range(0, 100, 2)]
+        index = index_of(spark, rules, file_bytes=1000)
+    assert len(set(index.files)) > 4
+    found = judged(spark, [f"http://site{n}.example/" for n in range(100)], index)
+    assert [verdict for *_, verdict in found] == ["block", "allow"] * 50
+
+
 def test_stored_keys_decide_among_equal_digests():
     entries = pa.record_batch({"digest": [1, 5, 5, 5], "key": ["a", "b", "c", "d"]})
     found = search(entries, np.array([5, 5, 1, 9, 5]), pa.array(["d", "x", "b", "a", "b"]))
