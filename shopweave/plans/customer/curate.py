@@ -52,9 +52,18 @@ def curate(
     Both sides are reduced to one row per key before they meet, so the join never multiplies
     rows. Customers without engagement stay; customers with nothing but engagement do not appear.
     """
-    stitched = stitch(
-        newest_transactions(versioned), customer_engagement(engagement_totals), ["customer_id"]
-    )
+    newest = newest_transactions(versioned)
+    return curate_current(newest, engagement_totals, run_time, high_value_amount)
+
+
+def curate_current(
+    transactions: DataFrame,
+    engagement_totals: DataFrame,
+    run_time: datetime | None = None,
+    high_value_amount: float = HIGH_VALUE_AMOUNT,
+) -> DataFrame:
+    """:func:`curate` for transactions that are free of repeats and have their defaults."""
+    stitched = stitch(transactions, customer_engagement(engagement_totals), ["customer_id"])
     derived = {
         "is_high_value": is_high_value("txn_amount", high_value_amount),
         "load_timestamp": F.lit(run_stamp(run_time)),

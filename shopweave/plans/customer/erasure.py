@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopweave.functions.text import ascii_lower, loose_id
 from shopweave.operators.joins import lookup, without
+from shopweave.operators.sizing import broadcast_if_small
 from shopweave.plans.customer import engagement
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.customer.web import flat_transactions
@@ -24,7 +25,7 @@ _UNIT = ["source", "source_id", "unit_no"]
 
 def without_customers(ids: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of all other customers. Outer spaces and ASCII case of an id do not matter."""
-    others = ids.toDF("erased_id")
+    others = broadcast_if_small(ids.toDF("erased_id"))
     return rows.join(others, loose_id("customer_id") == others["erased_id"], "left_anti")
 
 

@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopweave.functions.scoring import HIGH_VALUE_AMOUNT
 from shopweave.functions.text import loose_id
-from shopweave.operators.joins import lookup
 from shopweave.operators.ranking import latest
-from shopweave.plans.customer.curate import check_sources, curate
+from shopweave.operators.sizing import combined_in_ranges, in_ranges
+from shopweave.plans.customer.curate import check_sources, curate_current
 from shopweave.plans.customer.engagement import record_totals, roll_up
 from shopweave.plans.customer.publish import DEFAULT_DATABASE, DEFAULT_TABLE, fitted_points
-from shopweave.plans.customer.web import TRANSACTION_KEY, versioned_transactions
+from shopweave.plans.customer.web import TRANSACTION_KEY, versioned_transactions, with_defaults
 from shopweave.schemas import CURATED_ROW
-from shopweave.session import concurrently
+from shopweave.session import concurrently, session_settings
 from shopweave.sinks import catalog
 from shopweave.sinks.buckets import DEFAULT_BUCKETS, BucketedState, Change
+from shopweave.sinks.files import unsorted_writes
+from shopweave.storage import read_note, write_note
 
 _CONTENT_KEY = [*TRANSACTION_KEY, "content"]
 _STAMP = [*_CONTENT_KEY, "load_timestamp"]
+_LAYOUT = ["bucket", *TRANSACTION_KEY]
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 _PARTITIONS = ["region", "bucket"]
 _VERSION = "struct<pulled_at:timestamp_ntz,record_id:bigint,position:int>"
 
@@ -64,11 +70,12 @@ class CustomerMerge:
         buckets = state.buckets_of(web.select("customer_id").union(logs.select("customer_id")))
         history = concurrently(
             self.spark,
-            lambda: state.extend("transactions", versioned_transactions(web), buckets, _newest),
+            lambda: _extend_transactions(state, versioned_transactions(web), buckets),
             lambda: state.extend("engagement", roll_up(record_totals(logs)), buckets, roll_up),
         )
-        self._republish(state, buckets, history, run_time)
-        state.commit(buckets, batch)
+        with self._rewriting(buckets):
+            self._republish(state, buckets, history, run_time)
+            state.commit(buckets, batch)
         log.info("merged batch %s into %d buckets of %s", batch, len(buckets), self._name)
 
     def seed(self, versioned: DataFrame, rollup: DataFrame, curated: DataFrame) -> DataFrame:
@@ -89,18 +96,26 @@ class CustomerMerge:
             lambda: state.write("stamps", _with_content(curated).select(_STAMP), state.all_buckets),
         )
         catalog.ensure_database(self.spark, self.database)
-        catalog.replace_table(rows, self._name, _PARTITIONS)
-        state.commit(state.all_buckets)
+        with self._rewriting(state.all_buckets):
+            catalog.replace_table(rows, self._name, _PARTITIONS)
+            state.commit(state.all_buckets)
         return self.rows()
 
     def erase(self, customers: DataFrame, keep: Change) -> None:
-        """In the buckets of these customers, reduce state and table to the rows to keep."""
+        """In the buckets of these customers, reduce state and table to the rows to keep.
+
+        The table is only filtered, unless a stopped write may have left those buckets damaged.
+        """
         state = self._open()
         buckets = state.buckets_of(customers)
-        state.purge(buckets, keep)
-        if "transactions" in state:
-            history = [state.read(name, buckets) for name in ("transactions", "engagement")]
-            self._republish(state, buckets, history)
+        is_whole = self._whole_buckets().issuperset(buckets)
+        with self._rewriting(buckets):
+            state.purge(buckets, keep)
+            if is_whole or "transactions" not in state:
+                self._publish(keep(self._published(buckets)), buckets)
+            else:
+                history = [state.read(name, buckets) for name in ("transactions", "engagement")]
+                self._republish(state, buckets, history)
 
     def rows(self) -> DataFrame:
         """The rows read from the table."""
@@ -111,6 +126,22 @@ class CustomerMerge:
     def _name(self) -> str:
         return catalog.qualified(self.database, self.table)
 
+    @property
+    def _whole_note(self) -> str:
+        return f"{self.state_dir}/published.json"
+
+    def _whole_buckets(self) -> set[int]:
+        """The buckets in which the table is known to agree with the committed state."""
+        return set((read_note(self.spark, self._whole_note) or {}).get("buckets", []))
+
+    @contextmanager
+    def _rewriting(self, buckets: Sequence[int]) -> Iterator[None]:
+        """These buckets count as damaged until the block has run to its end."""
+        others = self._whole_buckets().difference(buckets)
+        write_note(self.spark, self._whole_note, {"buckets": sorted(others)})
+        yield
+        write_note(self.spark, self._whole_note, {"buckets": sorted(others.union(buckets))})
+
     def _state(self) -> BucketedState:
         # All spellings of an id share a bucket, which is where an erasure looks for them.
         return BucketedState(self.spark, self.state_dir, loose_id("customer_id"), self.buckets)
@@ -136,19 +167,49 @@ class CustomerMerge:
     ) -> None:
         """Curate whole buckets again, which also restores what a stopped write left damaged."""
         declared = self.spark.table(self._name).schema
-        current = curate(*history, run_time, self.high_value_amount)
-        rows = _with_content(current.withColumn("loyalty_points", fitted_points(declared)))
-        if "stamps" in state:
-            earlier = state.read("stamps", buckets).withColumnRenamed("load_timestamp", "loaded")
-            rows = lookup(rows, earlier, _CONTENT_KEY)
-            rows = rows.withColumn("load_timestamp", F.coalesce("loaded", "load_timestamp"))
-        published = rows.select(*CURATED_ROW.names, state.bucket.alias("bucket"))
-        in_buckets = F.col("bucket").isin(buckets)
-        concurrently(
-            self.spark,
-            lambda: state.write("stamps", rows.select(_STAMP), buckets),
-            lambda: catalog.replace_where(published, self._name, in_buckets, ["bucket"]),
+        transactions, engagement = history
+        rows = curate_current(
+            with_defaults(transactions), engagement, run_time, self.high_value_amount
         )
+        rows = rows.withColumn("loyalty_points", fitted_points(declared))
+        self._publish(_stamped_by_bucket(state, rows, buckets), buckets)
+        state.write("stamps", _with_content(self._published(buckets)).select(_STAMP), buckets)
+
+    def _published(self, buckets: list[int]) -> DataFrame:
+        return self.spark.table(self._name).where(F.col("bucket").isin(buckets))
+
+    def _publish(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Make rows that lie together by bucket the whole contents of these buckets."""
+        with unsorted_writes(self.spark), session_settings(self.spark, _COMPACT_FILES):
+            catalog.replace_where(rows, self._name, F.col("bucket").isin(buckets))
+
+
+def _by_bucket(state: BucketedState, rows: DataFrame) -> DataFrame:
+    return in_ranges(rows.withColumn("bucket", state.bucket), _LAYOUT)
+
+
+def _extend_transactions(state: BucketedState, added: DataFrame, buckets: list[int]) -> DataFrame:
+    """One shuffle brings the copies of a transaction together and lays out the files too."""
+    copies = state.with_committed("transactions", added, buckets).withColumn("bucket", state.bucket)
+    newest = combined_in_ranges(copies, _LAYOUT, lambda rows: latest(rows, _LAYOUT, ["version"]))
+    return state.write("transactions", newest.drop("bucket"), buckets, cluster=False)
+
+
+def _stamped_by_bucket(state: BucketedState, rows: DataFrame, buckets: list[int]) -> DataFrame:
+    """The rows with their ``bucket``. Those that did not change get back their load timestamp.
+
+    The stamps travel in the shuffle that gathers the buckets; a join would add one of its own.
+    """
+    if "stamps" not in state:
+        return _by_bucket(state, rows)
+    stamp = F.struct("content", "load_timestamp").alias("stamp")
+    stamps = state.read("stamps", buckets).select(*TRANSACTION_KEY, stamp)
+    both = _by_bucket(state, rows.unionByName(stamps, allowMissingColumns=True))
+    earlier = F.first("stamp", ignorenulls=True).over(Window.partitionBy(_LAYOUT))
+    paired = _with_content(both.withColumn("earlier", earlier).where("stamp IS NULL"))
+    kept = F.when(F.col("earlier.content") == F.col("content"), F.col("earlier.load_timestamp"))
+    stamped = paired.withColumn("load_timestamp", F.coalesce(kept, "load_timestamp"))
+    return stamped.select(*CURATED_ROW.names, "bucket")
 
 
 def _newest(versioned: DataFrame) -> DataFrame:

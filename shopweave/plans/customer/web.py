@@ -62,7 +62,12 @@ def newest_transactions(versioned: DataFrame) -> DataFrame:
     A customer's transactions without an id cannot be told apart and count as one.
     """
     newest = latest(versioned.where("customer_id IS NOT NULL"), TRANSACTION_KEY, ["version"])
-    filled = newest.drop("version").fillna(TRANSACTION_DEFAULTS)
+    return with_defaults(newest)
+
+
+def with_defaults(versioned: DataFrame) -> DataFrame:
+    """Transactions without their ``version`` and with defaults filled in."""
+    filled = versioned.drop("version").fillna(TRANSACTION_DEFAULTS)
     return filled.withColumn("region", empty_to_null("region"))
 
 

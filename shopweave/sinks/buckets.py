@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopweave.sinks.files import clustered
+from shopweave.sinks.files import clustered, unsorted_writes
 from shopweave.sinks.ledger import Ledger
 from shopweave.storage import read_note, write_note
 
@@ -69,26 +69,43 @@ class BucketedState:
         wanted = self.all_buckets if buckets is None else buckets
         return self._read(name, {b: slots[b] for b in wanted if slots[b] is not None})
 
-    def write(self, name: str, rows: DataFrame, buckets: Sequence[int]) -> DataFrame:
-        """Prepare ``rows`` as the next contents of these buckets and return them from the files."""
+    def write(
+        self, name: str, rows: DataFrame, buckets: Sequence[int], cluster: bool = True
+    ) -> DataFrame:
+        """Prepare ``rows`` as the next contents of these buckets and return them from the files.
+
+        Rows that already lie together by bucket need no ``cluster``, and then no shuffle.
+        """
         self._manifest["schemas"][name] = rows.schema.jsonValue()
         idle = [int(slot == 0) for slot in self._manifest["slots"]]
-        # A blank entry makes sure that a bucket which ends up empty is overwritten too.
-        blanks = self._spark.range(1).select(F.explode(F.lit(list(buckets)).cast("array<int>")))
+
+        def overwrite(entries: DataFrame) -> None:
+            placed = entries.withColumn("slot", F.get(F.lit(idle), "bucket"))
+            writer = placed.write.options(partitionOverwriteMode="dynamic", compression="zstd")
+            with unsorted_writes(placed.sparkSession):
+                writer.parquet(f"{self._folder}/{name}", "overwrite", ["bucket", "slot"])
+
         entries = rows.withColumns({"bucket": self.bucket, "is_row": F.lit(True)})
-        entries = entries.unionByName(blanks.toDF("bucket"), allowMissingColumns=True)
-        placed = clustered(entries, ["bucket"]).withColumn("slot", F.get(F.lit(idle), "bucket"))
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("bucket", "slot").parquet(f"{self._folder}/{name}")
+        entries, filled = clustered(entries, ["bucket"] if cluster else ()), Observation()
+        overwrite(entries.observe(filled, F.collect_set("bucket").alias("buckets")))
+        # A blank entry makes sure that a bucket which ends up empty is overwritten too.
+        if empty := sorted(set(buckets).difference(filled.get["buckets"])):
+            blanks = self._spark.range(1).select(F.explode(F.lit(empty)).alias("bucket"))
+            overwrite(blanks.withColumn("is_row", F.lit(False)))
         return self._read(name, {bucket: idle[bucket] for bucket in buckets})
 
     def extend(
         self, name: str, rows: DataFrame, buckets: Sequence[int], compact: Change | None = None
     ) -> DataFrame:
         """:meth:`write` the committed rows of the buckets and the new ones, compacted together."""
-        if name in self:
-            rows = self.read(name, buckets).unionByName(rows)
-        return self.write(name, compact(rows) if compact else rows, buckets)
+        if compact:
+            return self.write(name, compact(self.with_committed(name, rows, buckets)), buckets)
+        added = clustered(rows.withColumn("bucket", self.bucket), ["bucket"]).drop("bucket")
+        return self.write(name, self.with_committed(name, added, buckets), buckets, cluster=False)
+
+    def with_committed(self, name: str, rows: DataFrame, buckets: Sequence[int]) -> DataFrame:
+        """The committed rows of these buckets, if there are any, followed by ``rows``."""
+        return self.read(name, buckets).unionByName(rows) if name in self else rows
 
     def commit(self, buckets: Sequence[int], batch: str | None = None) -> None:
         """Let what was written to these buckets take effect, and record the batch with it."""
@@ -101,11 +118,15 @@ class BucketedState:
         write_note(self._spark, self._manifest_path(manifest["version"] % 2), manifest)
 
     def purge(self, buckets: Sequence[int], keep: Change) -> None:
-        """Reduce every data set to the rows to keep, in both slots so that no copy remains."""
-        for _ in range(2 if self._manifest["schemas"] and buckets else 0):
-            for name in self._manifest["schemas"]:
-                self.write(name, keep(self.read(name, buckets)), buckets)
-            self.commit(buckets)
+        """Reduce every data set to the rows to keep, then blank the slots that held the others."""
+        names = list(self._manifest["schemas"])
+        if not (names and buckets):
+            return
+        for name in names:
+            self.write(name, keep(self.read(name, buckets)), buckets, cluster=False)
+        self.commit(buckets)
+        for name in names:
+            self.write(name, self.read(name, buckets).limit(0), buckets, cluster=False)
 
     def _read(self, name: str, slots: dict[int, int]) -> DataFrame:
         schema = StructType.fromJson(self._manifest["schemas"][name]).add("is_row", "boolean")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from shopweave.session import session_settings
+
 # Standard CSV in which every text survives: quotes are doubled, a backslash is plain text,
 # and spaces stay.
 _CSV_DIALECT = {
@@ -32,6 +35,14 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task keeps a file open for each of the few partitions that it writes.
+
+    Otherwise it first sorts all of its rows by partition, in memory or by spilling them.
+    """
+    return session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "32"})
+
+
 def replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces its whole target, whatever overwrite mode the session has."""
     writer = clustered(rows, partition_by).write.mode("overwrite")
