@@ -80,3 +80,10 @@ def test_an_erasure_only_filters_the_table_unless_a_write_stopped(
         erase()
     erase()
     assert rows_of(table.rows()) == remaining
+
+
+def test_a_batch_shuffles_the_stored_transactions_once(spark, space, writes):
+    table = two_customers(spark, space)
+    table.merge("second", web(spark, web_record(3, "ann", ("t", 3.0))), logs(spark))
+    assert shuffles(writes["transactions"]) == 1
+    assert rows_of(table.rows(), "customer_id", "txn_amount") == [("ann", 3.0), ("bo", 2.0)]
