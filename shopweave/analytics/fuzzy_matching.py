@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopweave.analytics.identity import contact_keys, held_keys
@@ -73,24 +73,56 @@ def _shortened(text: str) -> str:
     return f"transform(sequence(0, length({text})), n -> left({text}, n) || substr({text}, n + 2))"
 
 
+def _with_name_keys(profiles: DataFrame) -> DataFrame:
+    """Add ``names``: keys that two profiles share exactly if they share a shortened name.
+
+    Most shortened forms belong to one name alone, and many others to the same few names. A key
+    stands for such a set of names, so a profile gets a few keys where it has dozens of forms.
+    """
+    named = profiles.withColumn("name_id", F.xxhash64("spelling"))
+    forms = f"explode(array_union({_shortened('spelling')}, {_shortened('sorted_spelling')}))"
+    holders = F.bit_xor("name_id").over(Window.partitionBy("form"))
+    shared = (
+        named.select("name_id", "spelling", "sorted_spelling")
+        .distinct()
+        .selectExpr("name_id", f"{forms} AS form")
+        .withColumn("form", F.xxhash64("form"))
+        .withColumn("holders", holders)
+        .where("holders != name_id")
+        .groupBy("name_id")
+        .agg(F.collect_set("holders").alias("shared"))
+    )
+    names = F.coalesce("shared", F.array("name_id"))
+    return lookup(named, shared, ["name_id"]).select(*profiles.columns, names.alias("names"))
+
+
 def _candidates(profiles: DataFrame) -> DataFrame:
     """The first accounts and profiles of the pairs that may be a typo apart in name and postcode.
 
     Only as many profiles can share a shortened name and postcode as there are ways to insert a
     character, however crowded a place is. A city is looked up only for lack of a postcode.
     """
-    names = f"explode(array_union({_shortened('spelling')}, {_shortened('sorted_spelling')}))"
+    keyed = materialize(_with_name_keys(profiles).select("profile", "names", "postcode", "city"))
     places = f"array_union(coalesce({_shortened('postcode')}, array()), array('in ' || city))"
     keys = (
-        profiles.selectExpr("*", "postcode IS NULL AS unplaced", f"{places} AS places")
-        .selectExpr("profile", "unplaced", "places", f"{names} AS name")
+        keyed.selectExpr("*", "postcode IS NULL AS unplaced", f"{places} AS places")
+        .selectExpr("profile", "unplaced", "places", "explode(names) AS name")
         .selectExpr("profile", "unplaced", "name", "explode_outer(places) AS place")
         .where("place IS NOT NULL")
-        .withColumn("key", F.xxhash64("name", "place"))
+        .selectExpr("xxhash64(name, place)", "profile", "unplaced OR NOT startswith(place, 'in ')")
+    )
+    # With the same rows on both sides, the join shuffles them only once.
+    others = keys.toDF("key", "met", "met_probes").hint("merge")
+    pairs = (
+        keys.toDF("key", "profile", "probes")
+        .join(others, "key")
+        .where("profile < met AND (probes OR met_probes)")
+        .selectExpr("stack(2, profile, met, probes, met, profile, met_probes)")
+        .toDF("profile", "met", "probes")
+        .where("probes")
+        .select("profile", "met")
+        .distinct()
     )
-    probes = keys.where("unplaced OR NOT startswith(place, 'in ')").select("key", "profile")
-    met = probes.join(keys.selectExpr("key", "profile AS met").hint("merge"), "key")
-    pairs = met.where("profile != met").select("profile", "met").distinct()
     details = profiles.select("profile", "first_account", F.struct(_PROFILE))
     return (
         pairs.join(details.toDF("profile", "a", "one"), "profile")

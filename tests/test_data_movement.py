@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shopweave.analytics import fuzzy_matching
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.sinks import catalog
 from shopweave.sinks.buckets import BucketedState
@@ -87,3 +88,15 @@ def test_a_batch_shuffles_the_stored_transactions_once(spark, space, writes):
     table.merge("second", web(spark, web_record(3, "ann", ("t", 3.0))), logs(spark))
     assert shuffles(writes["transactions"]) == 1
     assert rows_of(table.rows(), "customer_id", "txn_amount") == [("ann", 3.0), ("bo", 2.0)]
+
+
+def test_a_name_has_one_key_for_each_set_of_similar_names(spark):
+    # The names are made up for the test.
+    names = ["anna berg", "berg anna", "anna borg", "carl dunn"]
+    spellings = [(name, " ".join(sorted(name.split()))) for name in names]
+    profiles = frame(spark, "spelling string, sorted_spelling string", spellings)
+    keyed = fuzzy_matching._with_name_keys(profiles).collect()
+    keys = {row.spelling: set(row.names) for row in keyed}
+    assert [len(keys[name]) for name in names] == [2, 2, 1, 1]
+    assert keys["anna berg"] & keys["berg anna"] & keys["anna borg"]
+    assert not any(keys["carl dunn"] & keys[name] for name in names[:3])
