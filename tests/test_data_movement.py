@@ -100,3 +100,14 @@ def test_a_name_has_one_key_for_each_set_of_similar_names(spark):
     assert [len(keys[name]) for name in names] == [2, 2, 1, 1]
     assert keys["anna berg"] & keys["berg anna"] & keys["anna borg"]
     assert not any(keys["carl dunn"] & keys[name] for name in names[:3])
+
+
+def test_a_merge_curates_once_for_the_table_and_its_stamps(spark, space, writes):
+    table = two_customers(spark, space)
+    before = dict(rows_of(table.rows(), "customer_id", "load_timestamp"))
+    table.merge("second", web(spark, web_record(3, "ann", ("t", 3.0))), logs(spark))
+    assert "Join" not in writes["stamps"]
+    assert "row_number" not in writes[table.table]
+    after = dict(rows_of(table.rows(), "customer_id", "load_timestamp"))
+    assert after["ann"] > before["ann"]
+    assert after["bo"] == before["bo"]
