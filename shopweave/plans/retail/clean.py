@@ -1,7 +1,9 @@
-"""The clean retail lines, as pure transformations that serve batches and streams alike."""
+"""The clean retail lines, as transformations that serve batches and streams alike."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shopweave.functions.dates import parse_utc_time, utc_date
 from shopweave.functions.money import line_total
 from shopweave.functions.text import empty_to_null, fingerprint
 from shopweave.operators.rules import passing
+from shopweave.operators.sizing import combined_in_ranges
 from shopweave.schemas import RETAIL_SOURCE, require_schema
 
 # The customer of a line that names none.
@@ -43,19 +46,32 @@ REJECTION_RULES = {
     "negative_price": "price < 0",
 }
 
+# From what many lines share to what few do. The price is left out because Spark groups by a
+# normalized form of a double, and would shuffle once more for it.
+_LAYOUT = "country invoicedate invoice customer_id stockcode description quantity".split()
+
 
 def source_lines(raw: DataFrame) -> DataFrame:
     """The eight source columns, after checking that they are there."""
     return require_schema(raw, RETAIL_SOURCE, "retail source").select(RETAIL_SOURCE.names)
 
 
+def merge_repeats(lines: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge equal source lines in tasks of bounded size, each a stretch of countries and time."""
+    return merge(lines) if lines.isStreaming else combined_in_ranges(lines, _LAYOUT, merge)
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """One table row per distinct source line that breaks no rule.
 
     Repeats are judged before any value is repaired, so lines that only become equal all stay.
     """
-    distinct = passing(source_lines(raw), REJECTION_RULES).distinct()
-    return standardized(distinct).select(LINE_COLUMNS)
+    return standardized(distinct_lines(raw)).select(LINE_COLUMNS)
+
+
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """The source lines that break no rule, each once, lying together by country and time."""
+    return merge_repeats(passing(source_lines(raw), REJECTION_RULES), lambda rows: rows.distinct())
 
 
 def line_key() -> Column:

@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from shopweave.functions.dates import month_number, parse_utc_time, utc_date
 from shopweave.functions.money import sum_amounts, to_amount
 from shopweave.operators.joins import without
-from shopweave.plans.retail.clean import LINE_COLUMNS, keyed_lines, source_lines, standardized
+from shopweave.plans.retail.clean import (
+    LINE_COLUMNS,
+    distinct_lines,
+    line_key,
+    source_lines,
+    standardized,
+)
 from shopweave.plans.retail.job import DEFAULT_DATABASE, DEFAULT_TABLE
 from shopweave.schemas import RETAIL_HEADER
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
-from shopweave.sinks.files import clustered, export_csv
+from shopweave.sinks.files import clustered, export_csv, unsorted_writes
 from shopweave.sinks.ledger import Ledger
 from shopweave.sources.retail_csv import read_trusted_csv
 from shopweave.storage import safe_name
@@ -124,29 +130,43 @@ class ExtractLoader:
         return figures
 
     def new_lines(self, name: str, raw: DataFrame) -> DataFrame:
-        """The clean lines of an extract that no other extract has put into the table."""
-        extract = F.lit(safe_name(name))
-        lines = standardized(keyed_lines(source_lines(raw).distinct())).select(
-            *LINE_COLUMNS, "line_key", _month("invoice_date"), extract.alias("extract")
-        )
+        """The clean lines of an extract that no other extract has put into the table.
+
+        They lie together by country. Only those of months that another extract has are looked up.
+        """
+        extract, month = F.lit(safe_name(name)), _month(parse_utc_time("invoicedate"))
+
+        def table_rows(rows: DataFrame) -> DataFrame:
+            return standardized(distinct_lines(rows).withColumn("line_key", line_key())).select(
+                *LINE_COLUMNS, "line_key", _month("invoice_date"), extract.alias("extract")
+            )
+
+        lines = table_rows(raw)
         catalog.ensure_database(self.spark, self.database)
         catalog.declare_table(self.spark, self.table_name, lines.schema, _PARTITIONS)
-        months = raw.select(_month(parse_utc_time("invoicedate"))).distinct().collect()
         others = self.spark.table(self.table_name).where(
-            (F.col("extract") != extract) & F.col("month").isin([month for (month,) in months])
+            (F.col("extract") != extract) & F.col("month").isin(_months(raw, month))
         )
-        return without(lines, others, ["line_key"])
+        if not (shared := _months(others, F.col("month"))):
+            return lines
+        unseen = without(table_rows(raw.where(month.isin(shared))), others, ["line_key"])
+        return table_rows(raw.where(~month.isin(shared))).union(clustered(unseen, ["country"]))
 
     def write(self, new_lines: DataFrame) -> DataFrame:
         """Replace the extract's own partitions and return the whole table."""
-        in_order = clustered(new_lines, _PARTITIONS).sortWithinPartitions(*_PARTITIONS, "month")
-        return catalog.replace_partitions(in_order, self.table_name)
+        in_order = new_lines.sortWithinPartitions(*_PARTITIONS, "month")
+        with unsorted_writes(self.spark):
+            return catalog.replace_partitions(in_order, self.table_name)
 
     def rows(self) -> DataFrame:
         """The table without its bookkeeping columns."""
         return self.spark.table(self.table_name).select(LINE_COLUMNS)
 
 
+def _months(rows: DataFrame, month: Column) -> list[int]:
+    return [number for (number,) in rows.select(month).distinct().collect()]
+
+
 def _month(timestamp: Column | str) -> Column:
     """The running number of a time's month, and 0 for lines without a date."""
     return F.zeroifnull(month_number(utc_date(timestamp))).alias("month")

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shopweave.analytics import fuzzy_matching
+from shopweave.operators import sizing
 from shopweave.plans.customer.merge import CustomerMerge
+from shopweave.plans.retail.clean import clean_lines
+from shopweave.plans.retail.extracts import ExtractLoader
 from shopweave.sinks import catalog
 from shopweave.sinks.buckets import BucketedState
+from shopweave.sinks.files import stage
 from tests.comparison import rows_of
-from tests.records import frame, logs, web, web_record
+from tests.records import frame, logs, retail, retail_line, web, web_record
 from tests.test_query_plans import plan_of
 
 
@@ -111,3 +115,32 @@ def test_a_merge_curates_once_for_the_table_and_its_stamps(spark, space, writes)
     after = dict(rows_of(table.rows(), "customer_id", "load_timestamp"))
     assert after["ann"] > before["ann"]
     assert after["bo"] == before["bo"]
+
+
+@pytest.fixture
+def source(spark, space, monkeypatch):
+    """A file of 2,000 lines, half of them copies of one, which counts as large."""
+    monkeypatch.setattr(sizing, "_CROWD_ROWS", 200)
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(2000)))
+    lines = retail(spark, retail_line()).withColumn("invoice", numbers)
+    lines = lines.withColumn("invoice", F.expr("string(least(invoice, 1001))"))
+    stored = stage(lines, space.path("retail_extracts.parquet"))
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "_TASK_BYTES", sizing.source_bytes(stored) // tasks)
+    return stored
+
+
+def test_copies_of_a_crowded_line_shrink_before_they_are_shuffled(source):
+    lines = clean_lines(source)
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate", plan_of(lines))
+    assert sorted(int(row.invoice_id) for row in lines.collect()) == list(range(1, 1002))
+
+
+def test_an_append_of_new_months_shuffles_once_and_no_line_keys(spark, space, writes):
+    loader = ExtractLoader(spark, space.path("ledger"), space.database)
+    loader.load("march", retail(spark, retail_line()))
+    april = retail(spark, retail_line(invoicedate="2025-04-01 10:15:00"))
+    assert loader.load("april", april).table_rows == 2
+    plan = writes[loader.table]
+    assert shuffles(plan) == 1
+    assert "sha2" not in plan.partition("Exchange")[2]
