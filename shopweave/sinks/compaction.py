@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.sinks import catalog
-from shopweave.sinks.files import stage
+from shopweave.sinks.files import stage, unsorted_writes
 from shopweave.storage import read_note, write_note
 
+# Neighbouring rows tend to be alike and compress well together, so they move in runs.
+_RUN_ROWS = 64
+
 log = logging.getLogger(__name__)
 
 
@@ -90,8 +93,10 @@ class Compaction:
             counts = list(files.values())
             place = F.array_position(F.lit(list(files)), self._label).cast("int") - 1
             first, count = (F.get(F.lit(n), place) for n in ([0, *accumulate(counts)], counts))
-            spread = F.hash("_metadata.file_name", "_metadata.row_index")
-            dealt = rows.repartitionById(sum(counts), first + F.pmod(spread, count))
-            catalog.replace_partitions(dealt, self.table)
+            run = F.floor(F.col("_metadata.row_index") / _RUN_ROWS)
+            spread = F.hash("_metadata.file_name") + run
+            dealt = rows.repartitionById(sum(counts), first + F.pmod(spread, count).cast("int"))
+            with unsorted_writes(self.spark):
+                catalog.replace_partitions(dealt, self.table)
             write_note(self.spark, self._note, {})
         stage(stored.limit(0), folder)

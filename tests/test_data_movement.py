@@ -18,6 +18,7 @@ from shopweave.plans.retail.clean import clean_lines
 from shopweave.plans.retail.extracts import ExtractLoader
 from shopweave.sinks import catalog
 from shopweave.sinks.buckets import BucketedState
+from shopweave.sinks.compaction import Compaction
 from shopweave.sinks.files import stage
 from tests.comparison import rows_of
 from tests.records import frame, logs, retail, retail_line, web, web_record
@@ -144,3 +145,12 @@ def test_an_append_of_new_months_shuffles_once_and_no_line_keys(spark, space, wr
     plan = writes[loader.table]
     assert shuffles(plan) == 1
     assert "sha2" not in plan.partition("Exchange")[2]
+
+
+def test_compaction_keeps_neighbouring_rows_together(spark, space):
+    rows = spark.range(12_000, numPartitions=12).withColumn("part", F.lit("only"))
+    catalog.replace_table(rows, space.table("appended"), ["part"], cluster=False)
+    compacted = Compaction(spark, space.table("appended"), space.path("pending"), 20_000).run()
+    files = dict(compacted.select("id", "_metadata.file_name").collect())
+    assert len(set(files.values())) > 1
+    assert sum(files[number] != files[number + 1] for number in range(11_999)) < 500
