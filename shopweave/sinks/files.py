@@ -63,12 +63,16 @@ def set_aside(rows: DataFrame, folder: str, what: str) -> None:
         log.warning("%d %s, see %s", count, what, folder)
 
 
-def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
+def export_csv(
+    rows: DataFrame, folder: str, single_file: bool = False, rows_per_file: int = 250_000
+) -> None:
     """Replace a folder of CSV files with headers. Timestamps are written in UTC.
 
+    A reader cannot split CSV with line breaks in its fields, so files end at ``rows_per_file``.
     ``single_file`` funnels the export through one task and suits small outputs only.
     """
     writer = replacing(rows.repartition(1) if single_file else rows)
+    writer = writer.option("maxRecordsPerFile", 0 if single_file else rows_per_file)
     writer.options(**_CSV_DIALECT, lineSep="\n").csv(folder)
 
 

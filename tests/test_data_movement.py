@@ -15,7 +15,7 @@ from shopweave.analytics import fuzzy_matching
 from shopweave.operators import sizing
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.retail.clean import clean_lines
-from shopweave.plans.retail.extracts import ExtractLoader
+from shopweave.plans.retail.extracts import ExtractLoader, combine_as_csv
 from shopweave.sinks import catalog
 from shopweave.sinks.buckets import BucketedState
 from shopweave.sinks.compaction import Compaction
@@ -154,3 +154,11 @@ def test_compaction_keeps_neighbouring_rows_together(spark, space):
     files = dict(compacted.select("id", "_metadata.file_name").collect())
     assert len(set(files.values())) > 1
     assert sum(files[number] != files[number + 1] for number in range(11_999)) < 500
+
+
+def test_one_task_writes_a_large_csv_as_several_files(spark, space):
+    line = retail(spark, retail_line(description="two\nlines"))
+    lines = spark.range(300_000, numPartitions=1).crossJoin(F.broadcast(line))
+    combined = combine_as_csv(lines, space.path("combined"))
+    assert len(combined.inputFiles()) == 2
+    assert rows_of(combined.groupBy("description").count()) == [("two\nlines", 300_000)]
