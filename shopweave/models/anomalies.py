@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopweave.operators.joins import stitch
+from shopweave.operators.sizing import broadcast_if_small
 from shopweave.plans.retail.clean import of_known_customers
 from shopweave.session import concurrently
-from shopweave.workspace import checkpoint
+from shopweave.workspace import checkpoint, materialize
 
 # Logarithms are counted in steps of this size, about 1%, which bounds the steps per group.
 _STEP = 0.01
@@ -40,7 +41,8 @@ def suspicious_lines(
         lambda: _habits(measured, "product_id", F.col("log_price"), "price", min_lines),
         lambda: _habits(measured, "product_id", F.col("log_units"), "lot", min_lines),
     )
-    compared = stitch(measured, prices.join(lots, "product_id", "full"), ["product_id"])
+    products = materialize(prices.join(lots, "product_id", "full"))
+    compared = stitch(measured, broadcast_if_small(products), ["product_id"])
     excess = F.col("log_units") - F.col("lot")
     appetites = _habits(of_known_customers(compared), "customer_id", excess, "appetite", min_lines)
     usual_units = F.col("lot") + F.zeroifnull("appetite")
@@ -53,7 +55,11 @@ def suspicious_lines(
     quantity = beyond_limit(F.col("log_units") - usual_units, "lot_scatter", "appetite_scatter")
     reasons = {"price_too_high": price, "price_too_low": -price, "quantity_too_high": quantity}
     found = [F.when(distance > 1, name) for name, distance in reasons.items()]
-    judged = stitch(compared, appetites, ["customer_id"]).select(
+    # A line that would be usual even for the most frugal customer need not meet its own.
+    frugal = min(appetites.agg(F.min("appetite")).first()[0] or 0.0, 0.0)
+    at_most = beyond_limit(F.col("log_units") - (F.col("lot") + frugal), "lot_scatter")
+    suspects = compared.where((F.abs(price) > 1) | (at_most > 1))
+    judged = stitch(suspects, appetites, ["customer_id"]).select(
         *lines.columns,
         F.round(F.exp("price"), 2).alias("usual_price"),
         F.round(F.exp(usual_units), 1).alias("usual_quantity"),
@@ -85,4 +91,4 @@ def _habits(rows: DataFrame, key: str, value: Column, name: str, min_lines: int)
             ((quantile(0.75) - quantile(0.25)) / _QUARTILE_DEVIATIONS).alias(f"{name}_scatter"),
         )
     )
-    return checkpoint(habits.where(F.col("lines") >= min_lines).drop("lines"))
+    return materialize(habits.where(F.col("lines") >= min_lines).drop("lines"))

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shopweave.analytics import fuzzy_matching
+from shopweave.models.anomalies import suspicious_lines
 from shopweave.operators import sizing
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.retail.clean import clean_lines
 from shopweave.plans.retail.extracts import ExtractLoader, combine_as_csv
+from shopweave.session import session_settings
 from shopweave.sinks import catalog
 from shopweave.sinks.buckets import BucketedState
 from shopweave.sinks.compaction import Compaction
@@ -162,3 +164,14 @@ def test_one_task_writes_a_large_csv_as_several_files(spark, space):
     combined = combine_as_csv(lines, space.path("combined"))
     assert len(combined.inputFiles()) == 2
     assert rows_of(combined.groupBy("description").count()) == [("two\nlines", 300_000)]
+
+
+def test_only_suspect_lines_are_shuffled_to_their_customers(spark):
+    usual = [retail_line(str(number)) for number in range(20)]
+    lines = clean_lines(retail(spark, *usual, retail_line("odd", quantity=2000)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        flagged = suspicious_lines(lines)
+        plan = plan_of(flagged)
+    assert not re.search(r"Exchange hashpartitioning\(coalesce\(product_id", plan)
+    assert re.search(r"Exchange hashpartitioning.*\n(.*Project.*\n)?.*Filter.*lot_scatter", plan)
+    assert rows_of(flagged, "invoice_id", "reason") == [("odd", "quantity_too_high")]
