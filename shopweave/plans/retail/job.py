@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.plans.retail.clean import clean_lines, source_lines
+from shopweave.plans.retail.clean import clean_lines
 from shopweave.plans.retail.reports import top_countries, top_spenders
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
-from shopweave.sinks.files import export_csv, set_aside, stage
+from shopweave.sinks.files import export_csv, set_aside, stage, unsorted_writes
 from shopweave.sources import retail_csv
 from shopweave.sources.csv_headers import read_by_header, reordered_headers
 from shopweave.sources.text_files import read_lines
@@ -53,12 +53,12 @@ class RetailJob:
 
     def run(self, raw: DataFrame) -> RetailLoad:
         """Load rows that have the eight source columns."""
-        read, kept = Observation(), Observation()
-        lines = clean_lines(source_lines(raw).observe(read, F.count("*").alias("rows")))
-        clean = stage(lines.observe(kept, F.count("*").alias("rows")), f"{self.staging_dir}/lines")
+        kept = Observation()
+        lines = clean_lines(raw).observe(kept, F.count("*").alias("rows"))
+        clean, rows_read = concurrently(
+            self.spark, lambda: stage(lines, f"{self.staging_dir}/lines"), raw.count
+        )
         rows_clean = kept.get["rows"]
-        # Spark drops the steps before an empty result from its plan, and their counts with them.
-        rows_read = read.get["rows"] if rows_clean else raw.count()
         published, _ = concurrently(
             self.spark,
             lambda: self._publish(clean),
@@ -101,4 +101,6 @@ class RetailJob:
     def _publish(self, clean: DataFrame) -> DataFrame:
         catalog.ensure_database(self.spark, self.database)
         name = catalog.qualified(self.database, self.table)
-        return catalog.replace_table(clean, name, ["country"])
+        # The staged files are already grouped by country.
+        with unsorted_writes(self.spark):
+            return catalog.replace_table(clean, name, ["country"], cluster=False)

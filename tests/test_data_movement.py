@@ -17,6 +17,7 @@ from shopweave.operators import sizing
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.retail.clean import clean_lines
 from shopweave.plans.retail.extracts import ExtractLoader, combine_as_csv
+from shopweave.plans.retail.job import RetailJob
 from shopweave.session import session_settings
 from shopweave.sinks import catalog
 from shopweave.sinks.buckets import BucketedState
@@ -175,3 +176,10 @@ def test_only_suspect_lines_are_shuffled_to_their_customers(spark):
     assert not re.search(r"Exchange hashpartitioning\(coalesce\(product_id", plan)
     assert re.search(r"Exchange hashpartitioning.*\n(.*Project.*\n)?.*Filter.*lot_scatter", plan)
     assert rows_of(flagged, "invoice_id", "reason") == [("odd", "quantity_too_high")]
+
+
+def test_the_retail_job_shuffles_its_lines_once(spark, space, source, writes):
+    job = RetailJob(spark, space.path("export"), space.path("staging"), space.database)
+    load = job.run(source.where("invoice != '1001'"))
+    assert (load.rows_read, load.rows_clean, load.table_rows) == (1000, 1000, 1000)
+    assert sum(map(shuffles, writes.values())) == 1
