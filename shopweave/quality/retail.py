@@ -13,6 +13,7 @@ from shopweave.plans.retail.clean import (
     REJECTION_RULES,
     UNKNOWN_CUSTOMER,
     clean_lines,
+    merge_repeats,
     source_lines,
     standardized,
 )
@@ -22,13 +23,16 @@ log = logging.getLogger(__name__)
 
 
 def reconciliation(raw: DataFrame) -> DataFrame:
-    """One row per measure, computed in a single pass with the job's own rules.
+    """One row per measure, computed from one shuffle of the lines with the job's own rules.
 
     'duplicate', the rejection rules and 'clean' add up to 'read'. The remaining measures count
     clean rows that lack a customer, a date or a country.
     """
     lines = source_lines(raw)
-    distinct = lines.groupBy(lines.columns).agg(F.count("*").alias("copies"))
+    distinct = merge_repeats(
+        lines.withColumn("copies", F.lit(1)),
+        lambda rows: rows.groupBy(lines.columns).agg(F.sum("copies").alias("copies")),
+    )
     judged = standardized(distinct.withColumn("rule", first_broken_rule(REJECTION_RULES)))
     clean = F.isnull("rule")
     read = F.zeroifnull(F.sum("copies"))

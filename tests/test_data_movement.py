@@ -18,6 +18,7 @@ from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.retail.clean import clean_lines
 from shopweave.plans.retail.extracts import ExtractLoader, combine_as_csv
 from shopweave.plans.retail.job import RetailJob
+from shopweave.quality.retail import reconciliation
 from shopweave.session import session_settings
 from shopweave.sinks import catalog
 from shopweave.sinks.buckets import BucketedState
@@ -183,3 +184,15 @@ def test_the_retail_job_shuffles_its_lines_once(spark, space, source, writes):
     load = job.run(source.where("invoice != '1001'"))
     assert (load.rows_read, load.rows_clean, load.table_rows) == (1000, 1000, 1000)
     assert sum(map(shuffles, writes.values())) == 1
+
+
+def range_tasks(plan):
+    """The tasks of the shuffle that brings repeated lines together."""
+    return int(re.search(r"Exchange rangepartitioning\(country.*invoicedate.*?, (\d+)\)", plan)[1])
+
+
+def test_reconciling_more_lines_takes_more_tasks(source):
+    once, twice = reconciliation(source), reconciliation(source.union(source))
+    assert range_tasks(plan_of(twice)) >= 2 * range_tasks(plan_of(once)) - 1
+    counts = dict(once.collect())
+    assert (counts["read"], counts["duplicate"], counts["clean"]) == (2000, 999, 1001)
