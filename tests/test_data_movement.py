@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shopweave.analytics import fuzzy_matching
+from shopweave.analytics import retail as reports
 from shopweave.models.anomalies import suspicious_lines
 from shopweave.operators import sizing
 from shopweave.plans.customer.merge import CustomerMerge
@@ -196,3 +197,21 @@ def test_reconciling_more_lines_takes_more_tasks(source):
     assert range_tasks(plan_of(twice)) >= 2 * range_tasks(plan_of(once)) - 1
     counts = dict(once.collect())
     assert (counts["read"], counts["duplicate"], counts["clean"]) == (2000, 999, 1001)
+
+
+@pytest.fixture
+def checkpoints(source, monkeypatch):
+    """The plans of all checkpoints, in order."""
+    plans, checkpoint = [], type(source).checkpoint
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(source), "checkpoint", recorded)
+    return plans
+
+
+def test_the_catalog_of_a_large_source_takes_more_tasks_than_cores(spark, source, checkpoints):
+    assert rows_of(reports.product_catalog(clean_lines(source)), "line_count") == [(1001,)]
+    assert range_tasks(checkpoints[0]) > spark.sparkContext.defaultParallelism
