@@ -215,3 +215,8 @@ def checkpoints(source, monkeypatch):
 def test_the_catalog_of_a_large_source_takes_more_tasks_than_cores(spark, source, checkpoints):
     assert rows_of(reports.product_catalog(clean_lines(source)), "line_count") == [(1001,)]
     assert range_tasks(checkpoints[0]) > spark.sparkContext.defaultParallelism
+
+
+def test_the_ranking_of_a_large_source_takes_more_tasks_than_cores(spark, source, checkpoints):
+    assert rows_of(reports.product_ranking(clean_lines(source)), "net_amount") == [(3003.0,)]
+    assert range_tasks(checkpoints[0]) > spark.sparkContext.defaultParallelism
