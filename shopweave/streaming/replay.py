@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shopweave import storage
+from shopweave.sinks.files import unsorted_writes
 from shopweave.sources.tables import stream_records
 from shopweave.sources.text_files import stream_lines, unpack_archive
 from shopweave.streaming.control import await_all
@@ -42,7 +43,8 @@ class Feed:
 def record_feed(records: DataFrame, declared: StructType, folder: str) -> Feed:
     """A table's rows as a stream of Parquet files with the declared schema."""
     deliveries = _in_deliveries(records.to(declared))
-    deliveries.write.partitionBy("delivery").parquet(f"{folder}/outbox")
+    with unsorted_writes(records.sparkSession):
+        deliveries.write.partitionBy("delivery").parquet(f"{folder}/outbox")
     files_per_batch = _open_inbox(records.sparkSession, folder)
     stream = stream_records(records.sparkSession, f"{folder}/inbox", declared, files_per_batch)
     return Feed(stream, folder)

@@ -20,11 +20,13 @@ from shopweave.plans.retail.clean import clean_lines
 from shopweave.plans.retail.extracts import ExtractLoader, combine_as_csv
 from shopweave.plans.retail.job import RetailJob
 from shopweave.quality.retail import reconciliation
+from shopweave.schemas import RETAIL_SOURCE
 from shopweave.session import session_settings
 from shopweave.sinks import catalog
 from shopweave.sinks.buckets import BucketedState
 from shopweave.sinks.compaction import Compaction
 from shopweave.sinks.files import stage
+from shopweave.streaming.replay import record_feed
 from tests.comparison import rows_of
 from tests.records import frame, logs, retail, retail_line, web, web_record
 from tests.test_query_plans import plan_of
@@ -220,3 +222,17 @@ def test_the_catalog_of_a_large_source_takes_more_tasks_than_cores(spark, source
 def test_the_ranking_of_a_large_source_takes_more_tasks_than_cores(spark, source, checkpoints):
     assert rows_of(reports.product_ranking(clean_lines(source)), "net_amount") == [(3003.0,)]
     assert range_tasks(checkpoints[0]) > spark.sparkContext.defaultParallelism
+
+
+def test_a_feed_is_dealt_into_deliveries_without_a_sort(spark, space, source, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, folder):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    record_feed(source, RETAIL_SOURCE, space.path("feed"))
+    deliveries = spark.read.parquet(space.path("feed/outbox")).groupBy("delivery").count()
+    assert rows_of(deliveries) == [(0, 667), (1, 667), (2, 666)]
+    assert open_files[0] > 3
