@@ -19,6 +19,7 @@ from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.retail.clean import clean_lines
 from shopweave.plans.retail.extracts import ExtractLoader, combine_as_csv
 from shopweave.plans.retail.job import RetailJob
+from shopweave.plans.retail.queries import retail_csv_export
 from shopweave.quality.retail import reconciliation
 from shopweave.schemas import RETAIL_SOURCE
 from shopweave.session import session_settings
@@ -236,3 +237,8 @@ def test_a_feed_is_dealt_into_deliveries_without_a_sort(spark, space, source, mo
     deliveries = spark.read.parquet(space.path("feed/outbox")).groupBy("delivery").count()
     assert rows_of(deliveries) == [(0, 667), (1, 667), (2, 666)]
     assert open_files[0] > 3
+
+
+def test_the_export_of_a_large_source_takes_more_tasks_than_cores(spark, space, source, writes):
+    assert rows_of(retail_csv_export(spark, space.folder)) == rows_of(clean_lines(source))
+    assert range_tasks(writes["export"]) > spark.sparkContext.defaultParallelism
