@@ -45,7 +45,11 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
 
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
-    """One header per invoice and customer: when and where, size, value, and sale or return."""
+    """One header per invoice and customer: when and where, size, value, and sale or return.
+
+    Products are counted in a set, which the product range bounds. A distinct count would shuffle
+    all of an invoice's running figures once for each of its products.
+    """
     kind = (
         F.when(F.min("quantity") > 0, "sale")
         .when(F.max("quantity") < 0, "return")
@@ -58,7 +62,7 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
             F.min("invoice_date").alias("invoice_date"),
             F.min("country").alias("country"),
             F.count("*").alias("line_count"),
-            F.count_distinct("product_id").alias("product_count"),
+            F.size(F.collect_set("product_id")).cast("bigint").alias("product_count"),
             F.sum("quantity").alias("units"),
             to_amount(sum_amounts("total_amount")).alias("invoice_total"),
             kind.alias("kind"),

@@ -242,3 +242,10 @@ def test_a_feed_is_dealt_into_deliveries_without_a_sort(spark, space, source, mo
 def test_the_export_of_a_large_source_takes_more_tasks_than_cores(spark, space, source, writes):
     assert rows_of(retail_csv_export(spark, space.folder)) == rows_of(clean_lines(source))
     assert range_tasks(writes["export"]) > spark.sparkContext.defaultParallelism
+
+
+def test_invoice_totals_shuffle_no_row_per_product(spark, space):
+    raw = [retail_line(stockcode=code, quantity=n) for code in ("P", "Q", None) for n in (1, 2)]
+    totals = reports.invoice_totals(stage(clean_lines(retail(spark, *raw)), space.path("lines")))
+    assert shuffles(plan_of(totals)) == 1
+    assert rows_of(totals, "line_count", "product_count") == [(6, 2)]
