@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopweave.analytics import fuzzy_matching
 from shopweave.analytics import retail as reports
+from shopweave.models import queries as models
 from shopweave.models.anomalies import suspicious_lines
 from shopweave.operators import sizing
 from shopweave.plans.customer.merge import CustomerMerge
@@ -249,3 +250,8 @@ def test_invoice_totals_shuffle_no_row_per_product(spark, space):
     totals = reports.invoice_totals(stage(clean_lines(retail(spark, *raw)), space.path("lines")))
     assert shuffles(plan_of(totals)) == 1
     assert rows_of(totals, "line_count", "product_count") == [(6, 2)]
+
+
+def test_a_forecast_from_a_large_source_takes_more_tasks_than_cores(spark, space, checkpoints):
+    assert rows_of(models.retail_demand_forecast(spark, space.folder), "product_id") == [("P",)] * 4
+    assert range_tasks(checkpoints[0]) > spark.sparkContext.defaultParallelism
