@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shopweave.analytics import fuzzy_matching
+from shopweave.analytics import estimates, fuzzy_matching
 from shopweave.analytics import retail as reports
 from shopweave.models import queries as models
 from shopweave.models.anomalies import suspicious_lines
@@ -255,3 +255,9 @@ def test_invoice_totals_shuffle_no_row_per_product(spark, space):
 def test_a_forecast_from_a_large_source_takes_more_tasks_than_cores(spark, space, checkpoints):
     assert rows_of(models.retail_demand_forecast(spark, space.folder), "product_id") == [("P",)] * 4
     assert range_tasks(checkpoints[0]) > spark.sparkContext.defaultParallelism
+
+
+def test_the_sketches_of_a_large_source_take_more_tasks_than_cores(spark, source):
+    sketches = estimates.customer_sketches(clean_lines(source))
+    assert range_tasks(plan_of(sketches)) > spark.sparkContext.defaultParallelism
+    assert rows_of(sketches, "line_count") == [(1001,)]
