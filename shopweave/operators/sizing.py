@@ -23,6 +23,11 @@ def source_bytes(rows: DataFrame) -> int | None:
     return total if total < 1 << 60 else None
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` are known to need more tasks than there are cores."""
+    return _tasks(rows) is not None
+
+
 def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows to tasks by ranges of their keys. More input makes more tasks, not larger ones.
 
@@ -43,7 +48,7 @@ def combined_in_ranges(
     to no gain. So that is done only for the keys that a sample of a large input, which is taken
     at once, shows to be crowded. The sample decides where rows go, never the result.
     """
-    if _tasks(rows):
+    if is_large(rows):
         digest = F.xxhash64(*keys)
         counts = rows.sample(_CROWD_SAMPLED / _CROWD_ROWS, seed=0).groupBy(digest).count()
         if crowds := counts.where(F.col("count") >= _CROWD_SAMPLED).collect():

@@ -11,8 +11,9 @@ from shopweave.functions.dates import parse_utc_time, utc_date
 from shopweave.functions.money import line_total
 from shopweave.functions.text import empty_to_null, fingerprint
 from shopweave.operators.rules import passing
-from shopweave.operators.sizing import combined_in_ranges
+from shopweave.operators.sizing import combined_in_ranges, is_large
 from shopweave.schemas import RETAIL_SOURCE, require_schema
+from shopweave.sinks.files import clustered
 
 # The customer of a line that names none.
 UNKNOWN_CUSTOMER = "UNKNOWN"
@@ -57,8 +58,19 @@ def source_lines(raw: DataFrame) -> DataFrame:
 
 
 def merge_repeats(lines: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge equal source lines in tasks of bounded size, each a stretch of countries and time."""
-    return merge(lines) if lines.isStreaming else combined_in_ranges(lines, _LAYOUT, merge)
+    """Merge equal source lines in tasks of bounded size.
+
+    A large source is cut into stretches of countries and time. A small one is spared the scans
+    that this takes.
+    """
+    if lines.isStreaming or not is_large(lines):
+        return merge(lines)
+    return combined_in_ranges(lines, _LAYOUT, merge)
+
+
+def by_country(lines: DataFrame) -> DataFrame:
+    """Freshly cleaned lines gathered by country, as those of a large source already are."""
+    return lines if is_large(lines) else clustered(lines, ["country"])
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
@@ -70,7 +82,7 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """The source lines that break no rule, each once, lying together by country and time."""
+    """The source lines that break no rule, each once."""
     return merge_repeats(passing(source_lines(raw), REJECTION_RULES), lambda rows: rows.distinct())
 
 

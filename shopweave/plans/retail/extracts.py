@@ -17,6 +17,7 @@ from shopweave.functions.money import sum_amounts, to_amount
 from shopweave.operators.joins import without
 from shopweave.plans.retail.clean import (
     LINE_COLUMNS,
+    by_country,
     distinct_lines,
     line_key,
     source_lines,
@@ -148,9 +149,10 @@ class ExtractLoader:
             (F.col("extract") != extract) & F.col("month").isin(_months(raw, month))
         )
         if not (shared := _months(others, F.col("month"))):
-            return lines
+            return by_country(lines)
         unseen = without(table_rows(raw.where(month.isin(shared))), others, ["line_key"])
-        return table_rows(raw.where(~month.isin(shared))).union(clustered(unseen, ["country"]))
+        fresh = by_country(table_rows(raw.where(~month.isin(shared))))
+        return fresh.union(clustered(unseen, ["country"]))
 
     def write(self, new_lines: DataFrame) -> DataFrame:
         """Replace the extract's own partitions and return the whole table."""

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.plans.retail.clean import clean_lines
+from shopweave.plans.retail.clean import by_country, clean_lines
 from shopweave.plans.retail.reports import top_countries, top_spenders
 from shopweave.session import concurrently
 from shopweave.sinks import catalog
@@ -54,7 +54,7 @@ class RetailJob:
     def run(self, raw: DataFrame) -> RetailLoad:
         """Load rows that have the eight source columns."""
         kept = Observation()
-        lines = clean_lines(raw).observe(kept, F.count("*").alias("rows"))
+        lines = by_country(clean_lines(raw)).observe(kept, F.count("*").alias("rows"))
         clean, rows_read = concurrently(
             self.spark, lambda: stage(lines, f"{self.staging_dir}/lines"), raw.count
         )

@@ -146,11 +146,10 @@ def test_copies_of_a_crowded_line_shrink_before_they_are_shuffled(source):
     assert sorted(int(row.invoice_id) for row in lines.collect()) == list(range(1, 1002))
 
 
-def test_an_append_of_new_months_shuffles_once_and_no_line_keys(spark, space, writes):
+def test_an_append_of_new_months_shuffles_once_and_no_line_keys(spark, space, source, writes):
     loader = ExtractLoader(spark, space.path("ledger"), space.database)
-    loader.load("march", retail(spark, retail_line()))
-    april = retail(spark, retail_line(invoicedate="2025-04-01 10:15:00"))
-    assert loader.load("april", april).table_rows == 2
+    loader.load("february", retail(spark, retail_line(invoicedate="2025-02-01 10:15:00")))
+    assert loader.load("march", source.where("invoice != '1001'")).table_rows == 1001
     plan = writes[loader.table]
     assert shuffles(plan) == 1
     assert "sha2" not in plan.partition("Exchange")[2]
@@ -261,3 +260,8 @@ def test_the_sketches_of_a_large_source_take_more_tasks_than_cores(spark, source
     sketches = estimates.customer_sketches(clean_lines(source))
     assert range_tasks(plan_of(sketches)) > spark.sparkContext.defaultParallelism
     assert rows_of(sketches, "line_count") == [(1001,)]
+
+
+def test_the_scores_of_a_large_source_take_more_tasks_than_cores(spark, source, checkpoints):
+    assert rows_of(reports.rfm_scores(clean_lines(source)), "frequency") == [(1001,)]
+    assert range_tasks(checkpoints[0]) > spark.sparkContext.defaultParallelism
