@@ -14,17 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the other columns of ``table`` to ``rows``. Null keys match each other."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    same_keys = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add the other columns of ``table`` to ``rows``. Null keys match each other.
+
+    Sides that are already dealt to the same tasks by the columns ``within`` are joined in place.
+    """
+    renamed = {key: f"_other_{key}" for key in [*within, *keys]}
+    same_keys = " AND ".join(
+        f"`{key}` {'=' if key in within else '<=>'} `{other}`" for key, other in renamed.items()
+    )
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same_keys), how)
     return joined.drop(*renamed.values())
 
 
-def stitch(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stitch(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
     """A left join in which a null key matches nothing and each key column appears once."""
-    return lookup(rows, table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)), keys)
+    known = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    return lookup(rows, known, keys, within=within)
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

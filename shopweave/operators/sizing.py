@@ -1,15 +1,17 @@
-"""Shuffles and joins that are sized by the files that they read."""
+"""Shuffles and joins that are sized by what they read."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows take up to twenty times more room in a hash table or a sort than in Parquet.
 _TASK_BYTES = 4 << 20
+_TASK_ROWS = 250_000
 _BROADCAST_BYTES = 16 << 20
 _MAX_TASKS = 100_000
 # A key is crowded from about so many rows on, of which the sample shows so many.
@@ -57,6 +59,46 @@ def combined_in_ranges(
     return combine(in_ranges(rows, keys))
 
 
+class SharedTasks:
+    """Deals several data sets to the same tasks, so that they join ``within`` the column ``task``.
+
+    ``rows`` are counted at once. Each of the ``buckets``, which must follow from the ``key``, gets
+    tasks of its own, and more of them for more rows. The rows of a key stay together unless it is
+    crowded; then the column ``spread_by`` divides them among all tasks of their bucket.
+    """
+
+    def __init__(
+        self, rows: DataFrame, bucket: Column, buckets: Sequence[int], key: str, spread_by: str
+    ) -> None:
+        crowded = F.when(F.col("count") > _TASK_ROWS // 2, F.xxhash64(key))
+        by_bucket = rows.groupBy(key).count().groupBy(bucket)
+        sizes = by_bucket.agg(F.sum("count"), F.collect_list(crowded)).collect()
+        needed = dict.fromkeys(buckets, 1) | {b: math.ceil(n / _TASK_ROWS) for b, n, _ in sizes}
+        widths = [needed.get(number, 0) for number in range(max(needed, default=0) + 1)]
+        # Spark may shuffle the sides of a join again if they lie in a single task.
+        self._key, self._spread_by, self._tasks = key, spread_by, max(sum(widths), 2)
+        self._width = F.get(F.lit(widths), bucket)
+        self._first = F.get(F.lit([0, *accumulate(widths)]), bucket)
+        self._crowded = F.xxhash64(key).isin([digest for *_, found in sizes for digest in found])
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Each row in one task of its key."""
+        turn = F.when(self._crowded, F.hash(self._spread_by)).otherwise(F.hash(self._key))
+        return self._placed(rows, self._task(turn))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Each row in every task of its key."""
+        every = F.sequence(self._first, self._first + self._width - 1)
+        own = F.array(self._task(F.hash(self._key)))
+        return self._placed(rows, F.explode(F.when(self._crowded, every).otherwise(own)))
+
+    def _task(self, turn: Column) -> Column:
+        return self._first + F.pmod(turn, self._width)
+
+    def _placed(self, rows: DataFrame, task: Column) -> DataFrame:
+        return rows.withColumn("task", task).repartitionById(self._tasks, "task").hint("merge")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Let a join copy ``table`` to every executor if it comes from small files."""
     size = source_bytes(table)

@@ -53,22 +53,21 @@ def curate(
     rows. Customers without engagement stay; customers with nothing but engagement do not appear.
     """
     newest = newest_transactions(versioned)
-    return curate_current(newest, engagement_totals, run_time, high_value_amount)
+    stitched = stitch(newest, customer_engagement(engagement_totals), ["customer_id"])
+    return completed(stitched, run_time, high_value_amount).select(CURATED_ROW.names)
 
 
-def curate_current(
-    transactions: DataFrame,
-    engagement_totals: DataFrame,
+def completed(
+    stitched: DataFrame,
     run_time: datetime | None = None,
     high_value_amount: float = HIGH_VALUE_AMOUNT,
 ) -> DataFrame:
-    """:func:`curate` for transactions that are free of repeats and have their defaults."""
-    stitched = stitch(transactions, customer_engagement(engagement_totals), ["customer_id"])
+    """Give stitched transactions their engagement defaults, flag and load timestamp."""
     derived = {
         "is_high_value": is_high_value("txn_amount", high_value_amount),
         "load_timestamp": F.lit(run_stamp(run_time)),
     }
-    return stitched.fillna(ENGAGEMENT_DEFAULTS).withColumns(derived).select(CURATED_ROW.names)
+    return stitched.fillna(ENGAGEMENT_DEFAULTS).withColumns(derived)
 
 
 def curated_rows(web: DataFrame, logs: DataFrame, run_time: datetime | None = None) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from shopweave.functions.scoring import HIGH_VALUE_AMOUNT
 from shopweave.functions.text import loose_id
+from shopweave.operators.joins import lookup, stitch
 from shopweave.operators.ranking import latest
-from shopweave.operators.sizing import combined_in_ranges, in_ranges
-from shopweave.plans.customer.curate import check_sources, curate_current
-from shopweave.plans.customer.engagement import record_totals, roll_up
+from shopweave.operators.sizing import SharedTasks, combined_in_ranges
+from shopweave.plans.customer.curate import check_sources, completed
+from shopweave.plans.customer.engagement import customer_engagement, record_totals, roll_up
 from shopweave.plans.customer.publish import DEFAULT_DATABASE, DEFAULT_TABLE, fitted_points
 from shopweave.plans.customer.web import TRANSACTION_KEY, versioned_transactions, with_defaults
 from shopweave.schemas import CURATED_ROW
@@ -165,15 +166,23 @@ class CustomerMerge:
         history: list[DataFrame],
         run_time: datetime | None = None,
     ) -> None:
-        """Curate whole buckets again, which also restores what a stopped write left damaged."""
+        """Curate whole buckets again, which also restores what a stopped write left damaged.
+
+        Transactions, engagement and stamps are shuffled once, to the tasks that write their files.
+        """
         declared = self.spark.table(self._name).schema
         transactions, engagement = history
-        rows = curate_current(
-            with_defaults(transactions), engagement, run_time, self.high_value_amount
-        )
+        customers = transactions.select("customer_id").union(engagement.select("customer_id"))
+        tasks = SharedTasks(customers, state.bucket, buckets, "customer_id", spread_by="txn_id")
+        current, scores = with_defaults(transactions), customer_engagement(engagement)
+        stitched = stitch(tasks.deal(current), tasks.copy(scores), ["customer_id"], within=["task"])
+        rows = completed(stitched, run_time, self.high_value_amount)
         rows = rows.withColumn("loyalty_points", fitted_points(declared))
-        self._publish(_stamped_by_bucket(state, rows, buckets), buckets)
-        state.write("stamps", _with_content(self._published(buckets)).select(_STAMP), buckets)
+        if "stamps" in state:
+            rows = _restamped(rows, tasks.deal(state.read("stamps", buckets)))
+        self._publish(rows.select(*CURATED_ROW.names, state.bucket.alias("bucket")), buckets)
+        stamps = _with_content(self._published(buckets)).select(_STAMP)
+        state.write("stamps", stamps, buckets)
 
     def _published(self, buckets: list[int]) -> DataFrame:
         return self.spark.table(self._name).where(F.col("bucket").isin(buckets))
@@ -184,10 +193,6 @@ class CustomerMerge:
             catalog.replace_where(rows, self._name, F.col("bucket").isin(buckets))
 
 
-def _by_bucket(state: BucketedState, rows: DataFrame) -> DataFrame:
-    return in_ranges(rows.withColumn("bucket", state.bucket), _LAYOUT)
-
-
 def _extend_transactions(state: BucketedState, added: DataFrame, buckets: list[int]) -> DataFrame:
     """One shuffle brings the copies of a transaction together and lays out the files too."""
     copies = state.with_committed("transactions", added, buckets).withColumn("bucket", state.bucket)
@@ -195,21 +200,11 @@ def _extend_transactions(state: BucketedState, added: DataFrame, buckets: list[i
     return state.write("transactions", newest.drop("bucket"), buckets, cluster=False)
 
 
-def _stamped_by_bucket(state: BucketedState, rows: DataFrame, buckets: list[int]) -> DataFrame:
-    """The rows with their ``bucket``. Those that did not change get back their load timestamp.
-
-    The stamps travel in the shuffle that gathers the buckets; a join would add one of its own.
-    """
-    if "stamps" not in state:
-        return _by_bucket(state, rows)
-    stamp = F.struct("content", "load_timestamp").alias("stamp")
-    stamps = state.read("stamps", buckets).select(*TRANSACTION_KEY, stamp)
-    both = _by_bucket(state, rows.unionByName(stamps, allowMissingColumns=True))
-    earlier = F.first("stamp", ignorenulls=True).over(Window.partitionBy(_LAYOUT))
-    paired = _with_content(both.withColumn("earlier", earlier).where("stamp IS NULL"))
-    kept = F.when(F.col("earlier.content") == F.col("content"), F.col("earlier.load_timestamp"))
-    stamped = paired.withColumn("load_timestamp", F.coalesce(kept, "load_timestamp"))
-    return stamped.select(*CURATED_ROW.names, "bucket")
+def _restamped(rows: DataFrame, stamps: DataFrame) -> DataFrame:
+    """The rows that did not change get back their load timestamp."""
+    earlier = stamps.withColumnRenamed("load_timestamp", "earlier")
+    paired = lookup(_with_content(rows), earlier, _CONTENT_KEY, within=["task"])
+    return paired.withColumn("load_timestamp", F.coalesce("earlier", "load_timestamp"))
 
 
 def _newest(versioned: DataFrame) -> DataFrame:

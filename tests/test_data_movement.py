@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -16,6 +17,7 @@ from shopweave.analytics import retail as reports
 from shopweave.models import queries as models
 from shopweave.models.anomalies import suspicious_lines
 from shopweave.operators import sizing
+from shopweave.operators.joins import stitch
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.plans.retail.clean import clean_lines
 from shopweave.plans.retail.extracts import ExtractLoader, combine_as_csv
@@ -104,6 +106,25 @@ def test_a_batch_shuffles_the_stored_transactions_once(spark, space, writes):
     assert rows_of(table.rows(), "customer_id", "txn_amount") == [("ann", 3.0), ("bo", 2.0)]
 
 
+def test_a_batch_joins_in_the_tasks_that_write_the_table(spark, space, writes):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = two_customers(spark, space)
+        table.merge("second", web(spark, web_record(3, "ann", ("t", 3.0))), logs(spark))
+    exchanges = re.findall(r"\bExchange (\w+)", writes[table.table])
+    assert sorted(exchanges) == ["hashpartitioning"] + 3 * ["shufflepartitionidpassthrough"]
+    assert rows_of(table.rows(), "customer_id", "txn_amount") == [("ann", 3.0), ("bo", 2.0)]
+
+
+def test_a_crowded_key_is_joined_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "_TASK_ROWS", 100)
+    rows = spark.range(1000).withColumn("key", F.least("id", F.lit(200)))
+    tasks = sizing.SharedTasks(rows, F.expr("int(key % 2)"), [0, 1], "key", spread_by="id")
+    table = spark.range(201).selectExpr("id AS key", "-id AS value")
+    joined = stitch(tasks.deal(rows), tasks.copy(table), ["key"], within=["task"]).collect()
+    assert sorted((row.id, row.value) for row in joined) == [(n, -min(n, 200)) for n in range(1000)]
+    assert max(Counter(row.task for row in joined).values()) < 150
+
+
 def test_a_name_has_one_key_for_each_set_of_similar_names(spark):
     # The names are made up for the test.
     names = ["anna berg", "berg anna", "anna borg", "carl dunn"]
