@@ -182,7 +182,7 @@ class CustomerMerge:
             rows = _restamped(rows, tasks.deal(state.read("stamps", buckets)))
         self._publish(rows.select(*CURATED_ROW.names, state.bucket.alias("bucket")), buckets)
         stamps = _with_content(self._published(buckets)).select(_STAMP)
-        state.write("stamps", stamps, buckets)
+        state.write("stamps", stamps, buckets, cluster=False)
 
     def _published(self, buckets: list[int]) -> DataFrame:
         return self.spark.table(self._name).where(F.col("bucket").isin(buckets))

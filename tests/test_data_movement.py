@@ -148,6 +148,11 @@ def test_a_merge_curates_once_for_the_table_and_its_stamps(spark, space, writes)
     assert after["bo"] == before["bo"]
 
 
+def test_a_merge_stores_its_stamps_without_a_shuffle(spark, space, writes):
+    two_customers(spark, space)
+    assert shuffles(writes["stamps"]) == 0
+
+
 @pytest.fixture
 def source(spark, space, monkeypatch):
     """A file of 2,000 lines, half of them copies of one, which counts as large."""
