@@ -5,13 +5,15 @@ import re
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopweave.llm import queries
+from shopweave.llm import arrays, parcels, queries, suffix_ranges, suffix_screen
 from shopweave.llm.suffix_dedup import cut_repeats, mark_repeats
 from shopweave.llm.suffix_sort import multikey_quicksort
+from shopweave.workspace import materialize
 from tests.comparison import data_dir, rows_of
 from tests.llm.corpora import documents, edited, prose
 
@@ -72,6 +74,35 @@ def test_texts_of_two_letters_match_brute_force(spark, chance, width):
     assert_marks(spark, list(enumerate(texts)), width, passes=1, suffixes_per_bucket=700)
 
 
+def test_a_shared_phrase_far_below_the_width_needs_few_suffixes(chance):
+    phrases = [chance.randbytes(30) for _ in range(500)]
+    texts = [chance.randbytes(60) + phrase + chance.randbytes(60) for phrase in 2 * phrases]
+    found = suffix_screen.stretches(*arrays.flat_bytes(pa.array(texts)), np.arange(1000), 50)
+    assert len(suffix_screen.chosen_suffixes(suffix_screen.choose(found))[0]) < 200
+
+
+def test_suffixes_travel_in_few_rows_and_equal_ones_spread_over_buckets(spark, chance):
+    texts = [chance.randbytes(5049), b"a" * 5049]
+    excerpts = spark.createDataFrame(
+        [(number, 0, text, list(range(5000))) for number, text in enumerate(texts)],
+        "doc_id long, place long, excerpt binary, suffixes array<int>",
+    )
+    bounds = suffix_ranges.splitters(excerpts, 50, 1000, materialize)
+    rows = suffix_ranges.dealt(excerpts, 50, bounds, range(len(bounds) + 1)).toArrow()
+    suffixes = parcels.unpack_plain(rows, suffix_ranges.suffix_type(50))
+    expected = [(text[at : at + 50], n, at) for n, text in enumerate(texts) for at in range(5000)]
+    assert sorted(suffixes.tolist()) == sorted(expected)
+    assert len(rows) < 50
+    assert max(map(len, rows["parcel"].to_pylist())) < 2500 * suffixes.itemsize
+
+
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(-2, 2), st.integers(-(2**63), 2**63 - 1))))
+def test_records_are_ordered_stably_by_several_columns(rows):
+    order = arrays.order_of(*np.array(rows, np.int64).reshape(-1, 2).T)
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
 def test_cutting_leaves_whole_characters_and_the_other_columns(spark):
     shared = "0123456789" * 6
     rows = [(1, f"é{shared}é"), (2, f"a©{shared}èz"), (3, shared), (4, None), (5, "")]
