@@ -59,12 +59,6 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
 
 
-def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in at least one of the half-open spans."""
-    change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(change[:size]) > 0
-
-
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """Integers mapped one to one onto 64-bit hashes whose high bits spread evenly."""
     return numbers.astype(np.uint64, copy=False) * _GOLDEN_RATIO
@@ -84,6 +78,27 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_hashes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of all bytes of each string. Nulls count as empty."""
+
+    def mixed(numbers: np.ndarray) -> np.ndarray:
+        for shift in (32, 29, 32):
+            numbers = scrambled(numbers ^ numbers >> np.uint64(shift))
+        return numbers
+
+    data, offsets = flat_bytes(values)
+    octets = np.ndarray(len(data) + 1, np.uint64, np.append(data, np.zeros(8, np.uint8)), strides=1)
+    sizes = np.diff(offsets)
+    counts = (sizes >> 3) + 1
+    steps, lasts = ranges(0, counts), np.cumsum(counts) - 1
+    pieces = octets[np.repeat(offsets[:-1], counts) + 8 * steps]
+    # The last piece has less than eight bytes of its own, and a set bit marks their end.
+    end = np.uint64(1) << (8 * (sizes & 7)).astype(np.uint64)
+    pieces[lasts] = pieces[lasts] & end - np.uint64(1) | end
+    totals = np.cumsum(mixed(mixed(pieces) + steps.view(np.uint64)))
+    return np.diff(totals[lasts], prepend=np.uint64(0))
+
+
 def from_bytes(data: np.ndarray | pa.Buffer, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     """A string or binary array over the given bytes, which are not copied."""
     bounds = pa.array(offsets).cast(pa.int32()).buffers()[1]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -87,8 +89,13 @@ def map_groups(
     schema: StructType | str,
 ) -> DataFrame:
     """Replace each group of rows by other rows. The caller bounds the size of the groups."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        with _short_lived_memory():
+            return function(group)
+
     ship_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
 def map_cogroups(
@@ -99,9 +106,28 @@ def map_cogroups(
     schema: StructType | str,
 ) -> DataFrame:
     """A :func:`map_groups` whose function also gets the ``others`` with the group's keys."""
+
+    def apply(group: pa.Table, other_group: pa.Table) -> pa.Table:
+        with _short_lived_memory():
+            return function(group, other_group)
+
     ship_library(rows.sparkSession)
     paired = rows.groupBy(*keys).cogroup(others.groupBy(*keys))
-    return paired.applyInArrow(lambda group, other_group: function(group, other_group), schema)
+    return paired.applyInArrow(apply, schema)
+
+
+@contextmanager
+def _short_lived_memory() -> Iterator[None]:
+    """A block whose many objects and arrays all go at its end, and need no tidying before."""
+    # After freeing one large array, the allocator keeps its pages instead of fetching them anew.
+    np.empty(4 * BATCH_BYTES, np.uint8)
+    was_collecting = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_collecting:
+            gc.enable()
 
 
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:

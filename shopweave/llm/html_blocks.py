@@ -173,7 +173,7 @@ class _BlockReader:
 
     def read(self, html: str) -> None:
         """Follow the tags and the text between them from the start of a page to its end."""
-        parts = _MARKUP.split(_DECIMAL_REFERENCE.sub(r"&#\1", html))
+        parts = _MARKUP.split(_DECIMAL_REFERENCE.sub(r"&#\1", html) if "#" in html else html)
         self.add_text(parts[0])
         for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
             if tag:
@@ -224,25 +224,31 @@ class _BlockReader:
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
-        while self.open_tags[tag]:
-            if self.pieces and self.stack[-1].tag in _BLOCKS:
+        stack, open_tags = self.stack, self.open_tags
+        while open_tags[tag]:
+            if self.pieces and stack[-1].tag in _BLOCKS:
                 self.end_block()
-            closed = self.stack.pop()
+            closed = stack.pop()
             closed.end_block = len(self.found)
-            self.open_tags[closed.tag] -= 1
+            open_tags[closed.tag] -= 1
             if closed.tag == tag:
                 return
 
     def add_text(self, text: str) -> None:
-        if not self.stack[-1].unseen:
-            self.pieces.append(unescape(text))
-            if self.stack[-1].linked:
+        element = self.stack[-1]
+        if not element.unseen:
+            self.pieces.append(unescape(text) if "&" in text else text)
+            if element.linked:
                 self.linked_chars += len(self.pieces[-1].strip())
 
     def end_block(self) -> None:
         if not self.pieces:
             return
-        if text := " ".join("".join(self.pieces).split()):
+        text = "".join(self.pieces).strip()
+        # Most text has only single spaces, and no other white space is printable.
+        if not text.isprintable() or "  " in text:
+            text = " ".join(text.split())
+        if text:
             element = self.stack[self.stack[-1].block]
             self.found.append((text, self.linked_chars, element))
             if element.mark:

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
 from shopweave.llm import arrays
 from shopweave.llm.html_blocks import Block
@@ -84,17 +82,19 @@ class SharedSubstrings:
 
         ``elsewhere`` are the numbers of the substrings that other pages of the host hold too.
         """
-        holdings = np.sort(self._numbers * self._pages + self._page_of)
+        counts = np.bincount(self._numbers)
+        recurs = (counts > 1)[self._numbers]
+        holdings = np.sort(self._numbers[recurs] * self._pages + self._page_of[recurs])
         held, holders = np.divmod(holdings[arrays.runs(holdings)[0]], self._pages)
-        shared = np.bincount(held) > 1
+        shared = np.bincount(held, minlength=len(counts)) > 1
         if elsewhere is not None:
             shared[elsewhere] = True
-        prose = self._spanned(self._starts[self._is_prose], self._ends[self._is_prose])
-        own = prose & ~self._covered(shared)
+        own = self._prose() & ~self._covered(shared)
         firsts, lengths = arrays.runs(own)
         is_distinct = np.zeros(self._pages, bool)
         is_distinct[self._page_of[firsts[own[firsts] & (lengths >= self._rule.own_tokens)]]] = True
-        return np.bincount(held[is_distinct[holders]], minlength=len(shared))
+        counts[held] = counts[self._numbers[~is_distinct[self._page_of]]] = 0
+        return counts + np.bincount(held[is_distinct[holders]], minlength=len(counts))
 
     def repeated_blocks(self, counts: np.ndarray) -> np.ndarray:
         """Two flags per block: whether several pages repeat it, and whether the whole site does.
@@ -110,11 +110,17 @@ class SharedSubstrings:
 
     def _covered(self, substrings: np.ndarray) -> np.ndarray:
         """The tokens of the marked substrings."""
-        starts = np.flatnonzero(substrings[self._numbers] & (self._numbers != self._numbers[-1]))
-        return self._spanned(starts, starts + self._rule.min_tokens)
+        starts = substrings[self._numbers] & (self._numbers != self._numbers[-1])
+        covered = starts.copy()
+        for step in range(1, self._rule.min_tokens):
+            covered[step:] |= starts[:-step]
+        return covered
 
-    def _spanned(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return arrays.covered(starts, ends, len(self._numbers))
+    def _prose(self) -> np.ndarray:
+        """The tokens of the blocks that are no furniture."""
+        bounds = np.column_stack([self._starts, self._ends])[self._is_prose].ravel()
+        lengths = np.diff(bounds, prepend=0, append=len(self._numbers))
+        return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
 
 def repeated_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,13 +129,14 @@ def repeated_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.nd
     This is prefix doubling with discarding: a suffix leaves the sort once its prefix is unique.
     Negative tokens equal nothing.
     """
-    rank, sorted_to = tokens.astype(np.int64), 1
+    known = tokens.astype(np.int64).clip(min=-1)
+    rank, sorted_to = np.where(np.bincount(known + 1)[known + 1] > 1, known, -1), 1
     while True:
         step = min(sorted_to, depth - sorted_to)
         ahead = rank[step:]
         suffixes = np.flatnonzero((rank[: len(ahead)] >= 0) & (ahead >= 0))
-        keys = rank[suffixes] << 32 | ahead[suffixes]
-        order = np.argsort(keys)
+        keys = rank[suffixes] * (rank.max(initial=0) + 1) + ahead[suffixes]
+        order = arrays.order_of(keys)
         _, sizes = arrays.runs(keys[order])
         suffixes, sizes = suffixes[order[np.repeat(sizes > 1, sizes)]], sizes[sizes > 1]
         sorted_to += step
@@ -145,19 +152,19 @@ def _representatives(tokens: np.ndarray, depth: int) -> np.ndarray:
     suffixes, sizes = repeated_suffixes(tokens, depth)
     places[suffixes] = np.repeat(suffixes[arrays.offsets_of(sizes)[:-1]], sizes)
     ends = np.flatnonzero(tokens == _PAGE_END) + 1
-    places[arrays.covered((ends - depth).clip(min=0), ends, len(tokens))] = len(tokens) - 1
+    places[(ends[:, None] - 1 - np.arange(depth)).clip(min=0)] = len(tokens) - 1
     return places
 
 
 def _digests(tokens: np.ndarray, names: pa.Array, places: np.ndarray, depth: int) -> np.ndarray:
     """Hashes of the substrings at these places that do not depend on the other pages."""
-    spelled = names.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled), np.uint64)
-    digests = np.zeros(len(places), np.uint64)
+    hashes, count = arrays.text_hashes(names), max(len(tokens) - depth + 1, 0)
+    # A page's end gets a hash too, though no substring holds it.
+    spelled, digests = np.append(hashes, np.uint64(0))[tokens], np.zeros(count, np.uint64)
     for step in range(depth):
-        digests = arrays.scrambled(digests ^ hashes[tokens[places + step]])
+        digests = arrays.scrambled(digests ^ spelled[step : step + count])
         digests ^= digests >> np.uint64(29)
-    return digests
+    return digests[places]
 
 
 def _token_stream(pages: list[list[Block]]) -> tuple[np.ndarray, pa.Array, list[np.ndarray]]:
@@ -167,12 +174,13 @@ def _token_stream(pages: list[list[Block]]) -> tuple[np.ndarray, pa.Array, list[
     """
     page_sizes = np.array([len(page) for page in pages])
     blocks = [block for page in pages for block in page]
-    words = pc.split_pattern(pa.array([block.text for block in blocks], pa.string()), " ")
-    numbered = words.flatten().dictionary_encode()
-    lengths = arrays.list_lengths(words) + 2
+    data, offsets = arrays.flat_bytes(pa.array([block.text + " " for block in blocks], pa.string()))
+    words = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
+    numbered = arrays.from_bytes(data, words, pa.string()).dictionary_encode()
+    lengths = np.diff(np.searchsorted(words, offsets)) + 2
     starts = arrays.offsets_of(lengths)[:-1] + arrays.owners(page_sizes)
     paths, markup = np.unique([block.path for block in blocks], return_inverse=True)
-    # No word holds a space, so none has the name of a tag.
+    # Every word ends with its space, so none has the name of a tag.
     tags = pa.array([f"{side} {path}" for path in paths for side in "<>"], pa.string())
 
     tokens = np.full(lengths.sum() + len(pages), _PAGE_END)

@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shopweave.llm import arrays
@@ -89,10 +90,13 @@ def _index_shard(rule: Repetition, shard: pa.Table) -> pa.Table:
 def _find_shared(parcels: pa.Table) -> pa.Table:
     """Substrings of several shards: their ``numbers`` in each, and ``slots`` in the bucket."""
     digests, offsets = _unpack(parcels["digests"], np.uint64)
-    _, slots, holders = np.unique(digests, return_inverse=True, return_counts=True)
-    numbers = arrays.ranges(parcels["first"].to_numpy(), np.diff(offsets))
-    shared = np.flatnonzero(holders[slots] > 1)
-    numbers, slots = numbers[shared].astype(np.int32), slots[shared].astype(np.int32)
+    ordered = np.sort(digests)
+    twice = pa.array(ordered[1:][ordered[1:] == ordered[:-1]]).unique()
+    found = pc.index_in(pa.array(digests), value_set=twice)
+    shared = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+    parcel = np.searchsorted(offsets, shared, "right") - 1
+    numbers = (shared - offsets[parcel] + parcels["first"].to_numpy()[parcel]).astype(np.int32)
+    slots = found.drop_null().to_numpy()
     return _answers(parcels, np.searchsorted(shared, offsets), numbers=numbers, slots=slots)
 
 

@@ -7,11 +7,13 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopweave.llm import queries
+from shopweave.llm import arrays, queries
+from shopweave.llm.html_blocks import page_blocks
 from shopweave.llm.html_extraction import extract_main_text
 from shopweave.llm.html_repeats import repeated_suffixes
 from tests.comparison import data_dir, rows_of
@@ -142,6 +144,20 @@ def test_single_pages_are_judged_by_their_markup(spark, chance):
         assert texts_of(spark, [(url, page) for page in expected]) == list(expected.values())
 
 
+def test_a_word_s_hash_depends_on_all_of_its_bytes_and_on_no_other_word():
+    words = ["a" * size + end for size in range(40) for end in ("", "\0", "b", "é")]
+    words += ["12345678abcdefgh", "abcdefgh12345678"]
+    hashes = arrays.text_hashes(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words)
+    assert hashes == [arrays.text_hashes(pa.array([word]))[0] for word in words]
+
+
+def test_every_kind_of_white_space_becomes_one_space():
+    spaces = ["  ", *filter(str.isspace, map(chr, range(0x110000)))]
+    blocks = page_blocks("".join(f"<p>{space}a{space}b{space}" for space in spaces))
+    assert [block.text for block in blocks] == ["a b"] * len(spaces)
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = [(None, None, None), (1, "s://a", "<p>text"), (1, "s://a", "<p>text")]
     assert rows_of(extract_main_text(table(spark, PAGES, rows)), "page_id", "text") == [
