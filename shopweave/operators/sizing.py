@@ -1,14 +1,18 @@
-"""Shuffles and joins that are sized by what they read."""
+"""Scans, shuffles and joins that are sized by what they read."""
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopweave.session import sibling_session
+
 # Rows take up to twenty times more room in a hash table or a sort than in Parquet.
 _TASK_BYTES = 4 << 20
 _TASK_ROWS = 250_000
@@ -30,6 +34,27 @@ def is_large(rows: DataFrame) -> bool:
     return _tasks(rows) is not None
 
 
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Call ``read``, and have a large source scanned in splits that fit a task's memory.
+
+    A shuffle into more than 200 tasks buffers the whole split that feeds it. A scan takes its
+    split size from the session that opened the files, but only when it runs. So they are opened in
+    a session of their own and handed over as a view, and the caller's settings stay as they are.
+    """
+    # The buffer holds a row once, where the task that receives it keeps several hash tables.
+    rows, split_bytes = read(spark), 4 * _TASK_BYTES
+    cached = rows.storageLevel != StorageLevel.NONE
+    if cached or not is_large(rows) or spark._jconf.filesMaxPartitionBytes() <= split_bytes:
+        return rows
+    reader = sibling_session(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    view = f"source_{uuid.uuid4().hex}"
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows to tasks by ranges of their keys. More input makes more tasks, not larger ones.
 

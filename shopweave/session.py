@@ -42,6 +42,15 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the SQL and file system settings of ``spark``, and ``settings`` on top."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and restore the earlier ones afterwards.

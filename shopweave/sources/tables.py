@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopweave import schemas
+from shopweave.operators.sizing import in_small_splits
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
@@ -27,7 +28,9 @@ def engagement_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines, with the ``extract_name`` they came in."""
-    return _read(spark, data_dir, "retail_extracts", schemas.RETAIL_SOURCE)
+    return in_small_splits(
+        spark, lambda session: _read(session, data_dir, "retail_extracts", schemas.RETAIL_SOURCE)
+    )
 
 
 def web_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

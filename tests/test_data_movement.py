@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shopweave.analytics import estimates, fuzzy_matching
+from shopweave.analytics import queries as analytics
 from shopweave.analytics import retail as reports
 from shopweave.models import queries as models
 from shopweave.models.anomalies import suspicious_lines
@@ -25,11 +26,12 @@ from shopweave.plans.retail.job import RetailJob
 from shopweave.plans.retail.queries import retail_csv_export
 from shopweave.quality.retail import reconciliation
 from shopweave.schemas import RETAIL_SOURCE
-from shopweave.session import session_settings
+from shopweave.session import session_settings, sibling_session
 from shopweave.sinks import catalog
 from shopweave.sinks.buckets import BucketedState
 from shopweave.sinks.compaction import Compaction
 from shopweave.sinks.files import stage
+from shopweave.sources.tables import retail_extracts
 from shopweave.streaming.replay import record_feed
 from tests.comparison import rows_of
 from tests.records import frame, logs, retail, retail_line, web, web_record
@@ -291,3 +293,54 @@ def test_the_sketches_of_a_large_source_take_more_tasks_than_cores(spark, source
 def test_the_scores_of_a_large_source_take_more_tasks_than_cores(spark, source, checkpoints):
     assert rows_of(reports.rfm_scores(clean_lines(source)), "frequency") == [(1001,)]
     assert range_tasks(checkpoints[0]) > spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture
+def long_extract(spark, tmp_path, monkeypatch):
+    """A folder with one file of 1,000 lines, each twice, in 20 row groups. It counts as large."""
+    lines = [retail_line(str(number), stockcode="PPPQ"[number % 4]) for number in range(1000)]
+    file = tmp_path / "retail_extracts.parquet"
+    pq.write_table(retail(spark, *lines, *lines).toArrow(), file, row_group_size=100)
+    tasks = max(32, 2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(sizing, "_TASK_BYTES", file.stat().st_size // tasks)
+    return str(tmp_path)
+
+
+@pytest.fixture
+def splits(monkeypatch):
+    """How many lines each task hands to the shuffle that brings repeated lines together."""
+    sizes, in_ranges = [], sizing.in_ranges
+
+    def recorded(rows, keys):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return in_ranges(rows, keys)
+
+    monkeypatch.setattr(sizing, "in_ranges", recorded)
+    return sizes
+
+
+def test_the_catalog_reads_a_large_source_in_small_splits(spark, long_extract, splits):
+    products = analytics.retail_product_catalog(spark, long_extract)
+    assert rows_of(products, "product_id", "line_count") == [("P", 750), ("Q", 250)]
+    assert sum(splits) == 2000
+    assert max(splits) <= 600
+
+
+def test_small_splits_leave_the_session_and_its_cache_alone(spark, long_extract):
+    settings = spark.conf.getAll
+    lines = retail_extracts(spark, long_extract).cache()
+    try:
+        assert retail_extracts(spark, long_extract).storageLevel.useMemory
+    finally:
+        lines.unpersist()
+    assert lines.sparkSession is spark
+    assert spark.conf.getAll == settings
+    assert spark.catalog.listTables("global_temp", "source_*") == []
+
+
+def test_a_sibling_session_inherits_sql_and_file_system_settings(spark):
+    inherited = {"spark.sql.caseSensitive": "true", "fs.s3a.connection.maximum": "7"}
+    own = {"spark.sql.shuffle.partitions": "3"}
+    with session_settings(spark, inherited):
+        sibling = sibling_session(spark, own)
+    assert (inherited | own).items() <= sibling.conf.getAll.items()
