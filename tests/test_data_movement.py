@@ -344,3 +344,11 @@ def test_a_sibling_session_inherits_sql_and_file_system_settings(spark):
     with session_settings(spark, inherited):
         sibling = sibling_session(spark, own)
     assert (inherited | own).items() <= sibling.conf.getAll.items()
+
+
+def test_the_ranking_reads_a_large_source_in_small_splits(spark, long_extract, splits):
+    ranking = analytics.retail_product_ranking(spark, long_extract)
+    places = rows_of(ranking, "product_id", "product_rank", "cumulative_share")
+    assert places == [("P", 1, 0.75), ("Q", 2, 1.0)]
+    assert sum(splits) == 2000
+    assert max(splits) <= 600
