@@ -352,3 +352,10 @@ def test_the_ranking_reads_a_large_source_in_small_splits(spark, long_extract, s
     assert places == [("P", 1, 0.75), ("Q", 2, 1.0)]
     assert sum(splits) == 2000
     assert max(splits) <= 600
+
+
+def test_the_forecast_reads_a_large_source_in_small_splits(spark, long_extract, splits):
+    forecast = models.retail_demand_forecast(spark, long_extract)
+    assert rows_of(forecast, "product_id", "actual_units") == [("P", 0)] * 4 + [("Q", 0)] * 4
+    assert sum(splits) == 2000
+    assert max(splits) <= 600
