@@ -10,6 +10,7 @@ from shopweave.functions.money import sum_amounts, sum_totals, to_amount, total_
 from shopweave.functions.text import empty_to_null
 from shopweave.operators.joins import lookup, matching
 from shopweave.operators.ordered import as_of_join, exact_median, running, with_quantile_bands
+from shopweave.operators.sizing import in_small_tasks
 from shopweave.plans.retail.clean import of_known_customers, purchases, with_invoice_day
 from shopweave.workspace import checkpoint
 
@@ -107,6 +108,10 @@ def product_catalog(lines: DataFrame) -> DataFrame:
 
 def product_ranking(lines: DataFrame) -> DataFrame:
     """The products that earn money in each country, best first, with their cumulative share."""
+    return in_small_tasks(lines, _ranked_products)
+
+
+def _ranked_products(lines: DataFrame) -> DataFrame:
     earners = (
         lines.where("product_id IS NOT NULL")
         .groupBy("country", "product_id")
@@ -116,8 +121,9 @@ def product_ranking(lines: DataFrame) -> DataFrame:
     )
     sums = {"product_rank": F.lit(1), "exact": F.col("net.exact"), "huge": F.col("net.huge")}
     ranked = running(earners, ["country"], [F.desc("net_amount"), "product_id"], sums)
+    # One row per country. A shuffle to meet it would gather all products of a country again.
     totals = ranked.groupBy("country").agg(sum_totals("net").alias("country_net"))
-    return lookup(ranked, totals, ["country"]).select(
+    return lookup(ranked, F.broadcast(totals), ["country"]).select(
         "country",
         "product_id",
         "net_amount",

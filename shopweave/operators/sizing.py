@@ -11,7 +11,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.session import sibling_session
+from shopweave.session import session_settings, sibling_session
+from shopweave.workspace import checkpoint
 
 # Rows take up to twenty times more room in a hash table or a sort than in Parquet.
 _TASK_BYTES = 4 << 20
@@ -84,6 +85,26 @@ def combined_in_ranges(
     return combine(in_ranges(rows, keys))
 
 
+def in_small_tasks(rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``compute``, and give each of its shuffles as many tasks as large ``rows`` need.
+
+    A grouping still combines before its shuffle, which an explicit repartition would prevent, and
+    Spark merges the tasks that prove small. The settings count only while a job runs, so the
+    result for large ``rows`` is computed at once and stored.
+    """
+    spark, needed = rows.sparkSession, _tasks(rows)
+    if needed is None:
+        return compute(rows)
+    tasks = str(max(needed, spark._jconf.numShufflePartitions()))
+    settings = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES),
+    }
+    with session_settings(spark, settings):
+        return checkpoint(compute(rows))
+
+
 class SharedTasks:
     """Deals several data sets to the same tasks, so that they join ``within`` the column ``task``.
 

@@ -359,3 +359,45 @@ def test_the_forecast_reads_a_large_source_in_small_splits(spark, long_extract,
     assert rows_of(forecast, "product_id", "actual_units") == [("P", 0)] * 4 + [("Q", 0)] * 4
     assert sum(splits) == 2000
     assert max(splits) <= 600
+
+
+@pytest.fixture
+def wide_range(spark, space, monkeypatch):
+    """Clean lines of 2,000 products, n units of product n, too large for a session of 2 tasks."""
+    lines = [retail_line(stockcode=str(n), quantity=n, price=1.0) for n in range(1, 2001)]
+    stored = stage(retail(spark, *lines).coalesce(1), space.path("lines"))
+    tasks = max(32, 2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(sizing, "_TASK_BYTES", sizing.source_bytes(stored) // tasks)
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with session_settings(spark, settings):
+        yield clean_lines(stored)
+
+
+@pytest.fixture
+def stored_shares(wide_range, monkeypatch):
+    """For each checkpoint, the share of its rows that its largest task stores."""
+    shares, checkpoint = [], type(wide_range).checkpoint
+
+    def recorded(rows):
+        shares.append(largest_share(stored := checkpoint(rows)))
+        return stored
+
+    monkeypatch.setattr(type(wide_range), "checkpoint", recorded)
+    return shares
+
+
+def largest_share(rows):
+    sizes = rows.rdd.glom().map(len).collect()
+    return max(sizes) / sum(sizes)
+
+
+def test_many_products_are_ranked_in_small_tasks(spark, wide_range, stored_shares):
+    settings = spark.conf.getAll
+    ranking = reports.product_ranking(wide_range)
+    assert max(*stored_shares, largest_share(ranking)) < 0.25
+    places = sorted(ranking.select("product_rank", "net_units", "cumulative_share").collect())
+    assert places == [(n, 2001 - n, n * (4001 - n) / (2000 * 2001)) for n in range(1, 2001)]
+    assert spark.conf.getAll == settings
