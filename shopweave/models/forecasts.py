@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopweave.functions.money import sum_amounts, to_amount
 from shopweave.models.training import as_seen_from, fit_linear, with_features
+from shopweave.operators.sizing import in_small_tasks
 from shopweave.plans.retail.clean import of_known_customers, purchases, with_invoice_day
 from shopweave.workspace import checkpoint
 
@@ -36,6 +37,10 @@ def demand(lines: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
     in lots, which puts the median week, the forecast with the least absolute error, about half a
     lot below the mean one.
     """
+    return in_small_tasks(lines, lambda rows: _weekly_demand(rows, first_week, weeks))
+
+
+def _weekly_demand(lines: DataFrame, first_week: date, weeks: int) -> DataFrame:
     week = F.floor(F.datediff("day", F.lit(first_week)) / 7).alias("week")
     weekly = checkpoint(
         with_invoice_day(purchases(lines).where("product_id IS NOT NULL"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from shopweave.analytics import estimates, fuzzy_matching
 from shopweave.analytics import queries as analytics
 from shopweave.analytics import retail as reports
+from shopweave.models import forecasts
 from shopweave.models import queries as models
 from shopweave.models.anomalies import suspicious_lines
 from shopweave.operators import sizing
@@ -401,3 +403,12 @@ def test_many_products_are_ranked_in_small_tasks(spark, wide_range, stored_share
     places = sorted(ranking.select("product_rank", "net_units", "cumulative_share").collect())
     assert places == [(n, 2001 - n, n * (4001 - n) / (2000 * 2001)) for n in range(1, 2001)]
     assert spark.conf.getAll == settings
+
+
+def test_many_products_are_forecast_in_small_tasks(spark, wide_range, stored_shares):
+    settings = spark.conf.getAll
+    forecast = forecasts.demand(wide_range, date(2025, 3, 3), weeks=1)
+    assert max(*stored_shares, largest_share(forecast)) < 0.25
+    units = sorted((int(row.product_id), row.forecast_units) for row in forecast.collect())
+    assert units == [(n, pytest.approx(n / 2)) for n in range(1, 2001)]
+    assert spark.conf.getAll == settings
