@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.text import ascii_lower, loose_id
@@ -18,7 +18,7 @@ from shopweave.plans.ingest.json_feeds import all_rejects
 from shopweave.session import concurrently
 from shopweave.sinks.buckets import BucketedState
 from shopweave.storage import make_folder
-from shopweave.workspace import scratch
+from shopweave.workspace import Store, scratch
 
 _UNIT = ["source", "source_id", "unit_no"]
 
@@ -65,14 +65,15 @@ class CustomerStores:
     ) -> None:
         """Merge a batch of records into all stores, and quarantine its unreadable raw units."""
         erased = self.erased_ids()
-        units = without_mentions(erased, all_rejects(payloads, lines))
+        rejects = all_rejects(payloads, lines)
         with scratch(self._spark) as store:
-            web, logs = (store(without_customers(erased, rows)) for rows in (web, logs))
+            web, web_buckets = _stored(without_customers(erased, web), store, self._staging)
+            logs, log_buckets = _stored(without_customers(erased, logs), store, self._staging)
             concurrently(
                 self._spark,
                 lambda: self.curated.merge(batch, web, logs),
-                lambda: self._stage(batch, web, logs),
-                lambda: self._set_aside(batch, store(units)),
+                lambda: self._stage(batch, web, logs, sorted({*web_buckets, *log_buckets})),
+                lambda: self._set_aside(batch, rejects, erased, store),
             )
 
     def erase(self, requests: DataFrame) -> None:
@@ -82,16 +83,18 @@ class CustomerStores:
         under way. An erasure that stopped has to be run again, and repeating one is harmless.
         """
         ids = requests.select(loose_id("customer_id").alias("customer_id"))
-        ids = ids.where("customer_id != ''").distinct()
-        without(ids, self.erased_ids(), ["customer_id"]).write.mode("append").parquet(self._erased)
-        others = partial(without_customers, ids)
         staging, quarantine = self._staging, self._quarantine
-        concurrently(
-            self._spark,
-            lambda: self.curated.erase(ids, others),
-            lambda: staging.purge(staging.buckets_of(ids), others),
-            lambda: quarantine.purge(quarantine.all_buckets, partial(without_mentions, ids)),
-        )
+        with scratch(self._spark) as store:
+            ids = store(ids.where("customer_id != ''").distinct())
+            new_ids = without(ids, self.erased_ids(), ["customer_id"])
+            new_ids.write.mode("append").parquet(self._erased)
+            others = partial(without_customers, ids)
+            concurrently(
+                self._spark,
+                lambda: self.curated.erase(ids, others),
+                lambda: staging.purge(staging.buckets_of(ids), others),
+                lambda: quarantine.purge(quarantine.all_buckets, partial(without_mentions, ids)),
+            )
 
     def erased_ids(self) -> DataFrame:
         """The ids of all erased customers, trimmed and in lower case."""
@@ -125,19 +128,31 @@ class CustomerStores:
         folder, key = f"{self.folder}/quarantine", F.col("source_id")
         return BucketedState(self._spark, folder, key, self.curated.buckets)
 
-    def _stage(self, batch: str, web: DataFrame, logs: DataFrame) -> None:
+    def _stage(self, batch: str, web: DataFrame, logs: DataFrame, buckets: list[int]) -> None:
         staging = self._staging
         if not staging.holds(batch):
-            customers = web.select("customer_id").union(logs.select("customer_id"))
-            buckets = staging.buckets_of(customers)
             combine = partial(engagement.roll_up, keys=engagement.LOYALTY_STATE_KEY)
             staging.extend("transactions", flat_transactions(web), buckets)
             staging.extend("engagement", engagement.loyalty_state_rollup(logs), buckets, combine)
             staging.commit(buckets, batch)
 
-    def _set_aside(self, batch: str, units: DataFrame) -> None:
+    def _set_aside(self, batch: str, rejects: DataFrame, erased: DataFrame, store: Store) -> None:
         quarantine = self._quarantine
         if not quarantine.holds(batch):
-            buckets = quarantine.buckets_of(units)
+            # The search reads the rejects three times, and each time would parse both feeds. They
+            # may still mention erased customers, so they are cached rather than stored.
+            rejects.persist()
+            try:
+                rejects.count()
+                units, buckets = _stored(without_mentions(erased, rejects), store, quarantine)
+            finally:
+                rejects.unpersist(blocking=True)
             quarantine.extend("units", units, buckets)
             quarantine.commit(buckets, batch)
+
+
+def _stored(rows: DataFrame, store: Store, state: BucketedState) -> tuple[DataFrame, list[int]]:
+    """A stored copy of the rows, and their buckets in ``state``, noted while it is written."""
+    seen = Observation()
+    copy = store(rows.observe(seen, F.collect_set(state.bucket).alias("buckets")))
+    return copy, sorted(seen.get["buckets"])

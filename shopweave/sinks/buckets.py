@@ -77,21 +77,12 @@ class BucketedState:
         Rows that already lie together by bucket need no ``cluster``, and then no shuffle.
         """
         self._manifest["schemas"][name] = rows.schema.jsonValue()
-        idle = [int(slot == 0) for slot in self._manifest["slots"]]
-
-        def overwrite(entries: DataFrame) -> None:
-            placed = entries.withColumn("slot", F.get(F.lit(idle), "bucket"))
-            writer = placed.write.options(partitionOverwriteMode="dynamic", compression="zstd")
-            with unsorted_writes(placed.sparkSession):
-                writer.parquet(f"{self._folder}/{name}", "overwrite", ["bucket", "slot"])
-
         entries = rows.withColumns({"bucket": self.bucket, "is_row": F.lit(True)})
         entries, filled = clustered(entries, ["bucket"] if cluster else ()), Observation()
-        overwrite(entries.observe(filled, F.collect_set("bucket").alias("buckets")))
-        # A blank entry makes sure that a bucket which ends up empty is overwritten too.
+        self._overwrite(name, entries.observe(filled, F.collect_set("bucket").alias("buckets")))
         if empty := sorted(set(buckets).difference(filled.get["buckets"])):
-            blanks = self._spark.range(1).select(F.explode(F.lit(empty)).alias("bucket"))
-            overwrite(blanks.withColumn("is_row", F.lit(False)))
+            self._blank(name, empty)
+        idle = self._idle_slots()
         return self._read(name, {bucket: idle[bucket] for bucket in buckets})
 
     def extend(
@@ -126,7 +117,22 @@ class BucketedState:
             self.write(name, keep(self.read(name, buckets)), buckets, cluster=False)
         self.commit(buckets)
         for name in names:
-            self.write(name, self.read(name, buckets).limit(0), buckets, cluster=False)
+            self._blank(name, buckets)
+
+    def _idle_slots(self) -> list[int]:
+        return [int(slot == 0) for slot in self._manifest["slots"]]
+
+    def _overwrite(self, name: str, entries: DataFrame) -> None:
+        placed = entries.withColumn("slot", F.get(F.lit(self._idle_slots()), "bucket"))
+        writer = placed.write.options(partitionOverwriteMode="dynamic", compression="zstd")
+        with unsorted_writes(placed.sparkSession):
+            writer.parquet(f"{self._folder}/{name}", "overwrite", ["bucket", "slot"])
+
+    def _blank(self, name: str, buckets: Sequence[int]) -> None:
+        """Empty the idle slots. Each gets a blank entry, or Spark would not overwrite it."""
+        numbers = F.explode(F.lit(list(buckets))).alias("bucket")
+        blanks = self._spark.range(1, numPartitions=1).select(numbers)
+        self._overwrite(name, blanks.withColumn("is_row", F.lit(False)))
 
     def _read(self, name: str, slots: dict[int, int]) -> DataFrame:
         schema = StructType.fromJson(self._manifest["schemas"][name]).add("is_row", "boolean")

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -128,18 +128,23 @@ def replace_partitions(rows: DataFrame, table: str, cluster_by: Sequence[str] =
 def replace_where(
     rows: DataFrame, table: str, partitions: Column, cluster_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Make ``rows`` the whole contents of the partitions that meet a condition."""
+    """Make ``rows`` the whole contents of the partitions that meet a condition.
+
+    Every write names its files anew, so a file that outlives it marks a partition that got no
+    rows and has to be emptied. Listings show these files, and no others are read.
+    """
     spark = rows.sparkSession
-    partition = F.struct(*partition_columns(spark, table)).alias("partition")
 
-    def first_files() -> set[Row]:
-        files = spark.table(table).where(partitions).select(partition, "_metadata.file_path")
-        return set(files.groupBy("partition").agg(F.min("file_path")).collect())
+    def file_names() -> set[str]:
+        paths = spark.table(table).where(partitions).inputFiles()
+        return {path.rpartition("/")[2] for path in paths}
 
-    before = first_files()
+    before = file_names()
     replace_partitions(rows, table, cluster_by)
-    for vacated, _ in before and before & first_files():
-        empty_partition(spark, table, vacated.asDict())
+    if outdated := before and before & file_names():
+        left = spark.table(table).where(partitions & F.col("_metadata.file_name").isin(outdated))
+        for vacated in left.select(partition_columns(spark, table)).distinct().collect():
+            empty_partition(spark, table, vacated.asDict())
     return spark.table(table)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -60,6 +62,21 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     )
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(status.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def files_in(spark: SparkSession, folder: str) -> list[str]:
     """All data files below a folder. Spark names each written file anew."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
