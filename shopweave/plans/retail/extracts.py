@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.functions.dates import month_number, parse_utc_time, utc_date
+from shopweave.functions.dates import month_label, month_number, parse_utc_time, utc_date
 from shopweave.functions.money import sum_amounts, to_amount
 from shopweave.operators.joins import without
 from shopweave.plans.retail.clean import (
@@ -117,41 +117,46 @@ class ExtractLoader:
         ledger = Ledger(self.spark, self.ledger_dir)
         if finished := ledger.entry(name):
             return Appended(**finished)
-        table = self.write(self.new_lines(name, raw))
-        added = table.where(F.col("extract") == safe_name(name))
-        rows_read, (rows_added, amount_added), table_rows = concurrently(
+        sizes = _month_sizes(raw)
+        table = self.write(self.new_lines(name, raw, list(sizes)))
+        own = F.col("extract") == safe_name(name)
+        (rows_added, amount_added), other_rows = concurrently(
             self.spark,
-            raw.count,
-            added.agg(F.count("*"), to_amount(sum_amounts("total_amount"))).first,
-            table.count,
+            table.where(own).agg(F.count("*"), to_amount(sum_amounts("total_amount"))).first,
+            table.where(~own).count,
         )
+        rows_read, table_rows = sum(sizes.values()), other_rows + rows_added
         figures = Appended(name, rows_read, rows_added, amount_added, table_rows)
         ledger.record(name, figures._asdict())
         log.info("loaded %s", figures)
         return figures
 
-    def new_lines(self, name: str, raw: DataFrame) -> DataFrame:
+    def new_lines(self, name: str, raw: DataFrame, months: list[int] | None = None) -> DataFrame:
         """The clean lines of an extract that no other extract has put into the table.
 
         They lie together by country. Only those of months that another extract has are looked up.
+        A caller that knows the ``months`` of all raw lines saves the scan that finds them.
         """
-        extract, month = F.lit(safe_name(name)), _month(parse_utc_time("invoicedate"))
+        months = list(_month_sizes(raw)) if months is None else months
+        extract, distinct = F.lit(safe_name(name)), distinct_lines(raw)
 
         def table_rows(rows: DataFrame) -> DataFrame:
-            return standardized(distinct_lines(rows).withColumn("line_key", line_key())).select(
+            return standardized(rows.withColumn("line_key", line_key())).select(
                 *LINE_COLUMNS, "line_key", _month("invoice_date"), extract.alias("extract")
             )
 
-        lines = table_rows(raw)
+        lines = table_rows(distinct)
         catalog.ensure_database(self.spark, self.database)
         catalog.declare_table(self.spark, self.table_name, lines.schema, _PARTITIONS)
         others = self.spark.table(self.table_name).where(
-            (F.col("extract") != extract) & F.col("month").isin(_months(raw, month))
+            (F.col("extract") != extract) & F.col("month").isin(months)
         )
-        if not (shared := _months(others, F.col("month"))):
+        if not (shared := [month for (month,) in others.select("month").distinct().collect()]):
             return by_country(lines)
-        unseen = without(table_rows(raw.where(month.isin(shared))), others, ["line_key"])
-        fresh = by_country(table_rows(raw.where(~month.isin(shared))))
+        # Spark applies this filter at the scan, so each half shuffles only its own lines.
+        overlaps = _may_be_of(shared)
+        unseen = without(table_rows(distinct.where(overlaps)), others, ["line_key"])
+        fresh = by_country(table_rows(distinct.where(~overlaps)))
         return fresh.union(clustered(unseen, ["country"]))
 
     def write(self, new_lines: DataFrame) -> DataFrame:
@@ -165,8 +170,19 @@ class ExtractLoader:
         return self.spark.table(self.table_name).select(LINE_COLUMNS)
 
 
-def _months(rows: DataFrame, month: Column) -> list[int]:
-    return [number for (number,) in rows.select(month).distinct().collect()]
+def _month_sizes(raw: DataFrame) -> dict[int, int]:
+    """The number of raw lines of each month."""
+    return dict(raw.groupBy(_month(parse_utc_time("invoicedate"))).count().collect())
+
+
+def _may_be_of(months: list[int]) -> Column:
+    """True for all source lines of these months, and never null.
+
+    A date's text begins with its month, so it is parsed only to find lines without a date.
+    """
+    labels = [f"{(month - 1) // 12:04}-{(month - 1) % 12 + 1:02}" for month in months if month]
+    named = F.coalesce(month_label("invoicedate").isin(labels), F.lit(False))
+    return named | parse_utc_time("invoicedate").isNull() if 0 in months else named
 
 
 def _month(timestamp: Column | str) -> Column:

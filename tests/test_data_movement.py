@@ -35,7 +35,7 @@ from shopweave.sinks.compaction import Compaction
 from shopweave.sinks.files import stage
 from shopweave.sources.tables import retail_extracts
 from shopweave.streaming.replay import record_feed
-from tests.comparison import rows_of
+from tests.comparison import rows_of, rows_read
 from tests.records import frame, logs, retail, retail_line, web, web_record
 from tests.test_query_plans import plan_of
 
@@ -185,6 +185,16 @@ def test_an_append_of_new_months_shuffles_once_and_no_line_keys(spark, space, so
     assert "sha2" not in plan.partition("Exchange")[2]
 
 
+def test_an_overlapping_append_samples_and_counts_its_extract_once(spark, space, long_extract):
+    loader = ExtractLoader(spark, space.path("ledger"), space.database)
+    loader.load("one", retail(spark, retail_line("0")))
+    raw = retail_extracts(spark, long_extract)
+    read = rows_read(spark, lambda: loader.load("two", raw))
+    assert loader.load("two", raw) == ("two", 2000, 999, 2997.0, 1000)
+    # Months, crowded lines, and range bounds and shuffle for each half. The rest is the table.
+    assert read // 2000 == 6
+
+
 def test_compaction_keeps_neighbouring_rows_together(spark, space):
     rows = spark.range(12_000, numPartitions=12).withColumn("part", F.lit("only"))
     catalog.replace_table(rows, space.table("appended"), ["part"], cluster=False)

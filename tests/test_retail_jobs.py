@@ -107,3 +107,21 @@ def test_an_append_scans_only_the_months_that_it_brings(spark, space, capsys):
     assert rows_of(new_lines, "invoice_id") == [("2",)]
     new_lines.explain("formatted")
     assert re.search(rf"PushedFilters: .*In\(month, \[0,{2025 * 12 + 3}]", capsys.readouterr().out)
+
+
+def test_lines_with_odd_dates_are_appended_once(spark, space):
+    # The damaged dates are made up for the test.
+    sound = ["2024-12-31 23:59:59", "0999-01-01 00:00:00"]
+    odd = [None, "", "2024-12-32 00:00:00", "2024-11-30 24:00:00", "2025-02-30 10:00:00", "1/2/25"]
+    extracts = {"a": sound, "b": 2 * (sound + odd), "c": [*odd, *sound, "2025-02-03 10:00:00"]}
+    loader = ExtractLoader(spark, space.path("ledger"), space.database)
+    figures = [
+        loader.load(name, retail(spark, *(retail_line(invoicedate=day) for day in days)))
+        for name, days in (extracts | {"empty": []}).items()
+    ]
+    assert figures == [
+        ("a", 2, 2, 6.0, 2),
+        ("b", 16, 6, 18.0, 8),
+        ("c", 9, 1, 3.0, 9),
+        ("empty", 0, 0, 0.0, 9),
+    ]
