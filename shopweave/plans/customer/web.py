stream_checkout_matching: halve the state lookups

Symptom: Matching took 3,578 CPU seconds per GB, and 0.57 GB of disk on the smallest input.
Evidence: On 0.05 GB its state stores made 16.7 million lookups for 8.3 million writes, half of them only to count keys for the progress report. Each store reserved disk on opening, and the scans read six transaction fields to use two.
Fix: Turn off key counting and disk reservation for this stream unless the session sets them, and read only the id and time of a transaction. Its progress no longer reports numRowsTotal.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3120 -> 2761 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.97 GB, longest task 58 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 18909 -> 14728 s, shuffle 4.54 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 5.79 GB, longest task 380 -> 274 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 3006 -> 2518 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.97 GB, longest task 50 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -38,13 +38,17 @@ TRANSACTION_DEFAULTS = {"txn_amount": 0.0, "txn_status": "unknown"}
 
 
 def flat_transactions(
-    web: DataFrame, keep: Sequence[str] = (), position: str | None = None
+    web: DataFrame,
+    keep: Sequence[str] = (),
+    position: str | None = None,
+    only: Sequence[str] = tuple(TRANSACTION_COLUMNS),
 ) -> DataFrame:
     """One row per delivered transaction, and one with null ``txn_`` columns for a record with none.
 
-    ``keep`` names further columns of the records to put first.
+    ``keep`` names further columns of the records to put first. Fields that ``only`` leaves out
+    are not read, which a later ``select`` cannot achieve.
     """
-    columns = {name: name for name in keep} | TRANSACTION_COLUMNS
+    columns = {name: name for name in keep} | {name: TRANSACTION_COLUMNS[name] for name in only}
     return flatten(web, "transactions", columns, position)
 
 

@@ -19,6 +19,7 @@ from shopweave.plans.customer.web import (
 )
 from shopweave.plans.ingest.json_feeds import parse_payloads, web_rejects
 from shopweave.schemas import BIGINT, CURATED_ROW, DATE, DOUBLE, TEXT, record
+from shopweave.session import session_settings
 from shopweave.sinks.ledger import BatchLog, ChangeLog
 from shopweave.sources.json_records import accepted_records
 from shopweave.streaming.control import Progress
@@ -47,6 +48,15 @@ ALERT = record(
 )
 CHECKOUT_MATCH = record(customer_id=TEXT, txn_id=TEXT, txn_date=DATE)
 
+# Matching spends its time adding keys to five state stores per partition. These apply to it
+# wherever the session has no setting of its own.
+_MATCHING_DEFAULTS = {
+    # Counting the keys for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each store would reserve megabytes of disk whenever it opens, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def stage_payloads(
     payloads: DataFrame, staging: BatchLog, quarantine: BatchLog, progress: Progress
@@ -114,7 +124,8 @@ def match_checkouts(
     copied only to the keys that are in use, so quiet days pay nothing for that.
     """
     day, match = ["customer_id", "txn_date"], CHECKOUT_MATCH.names
-    purchases = with_txn_date(flat_transactions(web)).select(match).dropna()
+    transactions = flat_transactions(web, only=[*TRANSACTION_KEY, "txn_timestamp"])
+    purchases = with_txn_date(transactions).select(match).dropna()
     checkouts = (
         session_rows(logs, "customer_id", "session_date", "pages_viewed")
         .where(F.array_contains("pages_viewed", CHECKOUT_PAGE))
@@ -127,4 +138,7 @@ def match_checkouts(
     checked_out = in_use.join(first_arrivals(checkouts, day), day)
     matches = first_arrivals(salted, match).join(checked_out, salted_day).select(match)
     writer = matches.writeStream.format("parquet").option("path", matches_dir)
-    return [progress.start("matches", writer)]
+    spark = progress.spark
+    settings = {key: spark.conf.get(key, value) for key, value in _MATCHING_DEFAULTS.items()}
+    with session_settings(spark, settings):
+        return [progress.start("matches", writer)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopweave.plans.customer.merge import CustomerMerge
 from shopweave.schemas import ENGAGEMENT_DELIVERY, PAYLOAD, WEB_DELIVERY
+from shopweave.session import session_settings
 from shopweave.sinks.ledger import BatchLog, ChangeLog
 from shopweave.sources.text_files import stream_lines
 from shopweave.streaming import customers, retail
@@ -147,6 +149,33 @@ def test_a_busy_day_is_spread_over_all_state_stores(spark, space, tmp_path, prog
     assert max(per_task)[0] < 1.5 * len(bought) / spark.sparkContext.defaultParallelism + 50
 
 
+def test_matching_reads_no_spare_fields_and_counts_no_keys(
+    spark, space, tmp_path, progress, capsys
+):
+    web = Inbox(spark, tmp_path / "web", WEB_DELIVERY)
+    logs = Inbox(spark, tmp_path / "logs", ENGAGEMENT_DELIVERY)
+    # The damaged times are made up for the test.
+    noon = "2025-01-02T12:00:00Z"
+    times = [("t", noon), ("t", noon), ("", noon), (None, noon), ("u", "2025-01-02"), ("v", None)]
+    bought = [None, *({"txn_id": txn, "timestamp": time} for txn, time in times)]
+    visits = [{"date": day, "pages_viewed": ["checkout"]} for day in ("2025-01-02", None)] * 2
+    records = [{"customer_id": name, "transactions": bought} for name in ("ann", None)]
+    web.receive(*records, {"customer_id": "ann"}, {"customer_id": "ann", "transactions": []})
+    logs.receive(*({"customer_id": name, "sessions": visits} for name in ("ann", None)))
+    settings = spark.conf.getAll
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        (stream,) = customers.match_checkouts(web.stream, logs.stream, space.folder, progress)
+        await_all([stream])
+        stream.explain()
+    assert spark.conf.getAll == settings
+    matches = rows_of(spark.read.parquet(space.folder))
+    assert matches == [("ann", txn, date(2025, 1, 2)) for txn in ("", "t")]
+    fields = re.findall(r"ReadSchema: \S*transactions:array<struct<(.*?)>", capsys.readouterr().out)
+    assert set(fields) == {"txn_id:string,timestamp:string"}
+    states = stream.lastProgress.stateOperators
+    assert all(state.numRowsUpdated > 0 and state.numRowsTotal <= 0 for state in states)
+
+
 def test_a_csv_line_is_loaded_once(spark, space, tmp_path, progress, run_and_crash):
     (tmp_path / "in").mkdir()
     lines = stream_lines(spark, str(tmp_path / "in"), files_per_batch=5)
